@@ -1,0 +1,181 @@
+"""A relational database reached over JDBC: its address, its dialect, and parallel transfers."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType
+
+from molharbor.errors import DatabaseError, MissingTableError
+from molharbor.storage import checkpoint
+
+MAX_CHUNK_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """What differs between kinds of database."""
+
+    url: str
+    port: int | None = None
+    id_type: str = "BIGINT"
+    text_type: str = "TEXT"
+    quote: str = '"'
+    remainder: str = "MOD({}, {})"
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+
+# The properties make PostgreSQL and MySQL send a chunk as multi-row statements.
+DIALECTS = {
+    "postgres": Dialect(
+        "jdbc:postgresql://{host}:{port}/{name}", 5432, properties={"reWriteBatchedInserts": "true"}
+    ),
+    "mysql": Dialect(
+        "jdbc:mysql://{host}:{port}/{name}",
+        3306,
+        text_type="LONGTEXT",
+        quote="`",
+        properties={"rewriteBatchedStatements": "true", "databaseTerm": "SCHEMA"},
+    ),
+    "oracle": Dialect("jdbc:oracle:thin:@//{host}:{port}/{name}", 1521, "NUMBER(19)", "CLOB"),
+    "sqlite": Dialect("jdbc:sqlite:{name}", remainder="({} % {})"),
+    "derby": Dialect("jdbc:derby:{name};create=true", text_type="CLOB"),
+}
+
+
+@dataclass(frozen=True)
+class Database:
+    """Where a database is and how to use it.
+
+    ``kind`` is a key of ``DIALECTS``, and its JDBC jar must be on Spark's class path. For SQLite
+    and embedded Derby ``name`` is a local path, so they only suit a single-machine session.
+    """
+
+    spark: SparkSession
+    kind: str
+    name: str
+    host: str = "localhost"
+    port: int | None = None
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+    schema: str | None = None
+    connections: int = 8
+    chunk_rows: int = 50_000
+
+    def __post_init__(self) -> None:
+        if self.kind not in DIALECTS:
+            raise ValueError(f"Unknown kind of database {self.kind!r}; use one of {list(DIALECTS)}.")
+        if not 0 < self.chunk_rows <= MAX_CHUNK_ROWS:
+            raise ValueError(f"chunk_rows must be between 1 and {MAX_CHUNK_ROWS}.")
+
+    @property
+    def dialect(self) -> Dialect:
+        return DIALECTS[self.kind]
+
+    @property
+    def url(self) -> str:
+        port = self.port or self.dialect.port
+        return self.dialect.url.format(host=self.host, port=port, name=self.name)
+
+    @property
+    def properties(self) -> dict[str, str]:
+        login = {"user": self.user, "password": self.password}
+        return {**self.dialect.properties, **{k: v for k, v in login.items() if v is not None}}
+
+    def quoted(self, identifier: str) -> str:
+        quote = self.dialect.quote
+        return quote + identifier.replace(quote, quote * 2) + quote
+
+    def qualified(self, table: str) -> str:
+        """A table's quoted name, with the schema if one is set."""
+        return ".".join(self.quoted(part) for part in (self.schema, table) if part)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Connect, and commit when the block ends well. Any error rolls everything back."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        try:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+            try:
+                connection.setAutoCommit(False)
+                yield Transaction(connection, self.schema or connection.getSchema())
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+            finally:
+                connection.close()
+        except Py4JJavaError as error:
+            raise DatabaseError(f"{self.url}: {error.java_exception.getMessage()}") from error
+
+    def read(self, table: str, id_column: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Copy a table out of the database once, over several connections.
+
+        Rows are dealt to the connections by the remainder of a whole-number ``id_column``, which
+        stays even when IDs are sparse; rows without an ID get a share of their own. Everything
+        after the copy runs in Spark, so the database's rules for comparing text play no part.
+        """
+        with self.transaction() as transaction:
+            if not transaction.has_table(table):
+                raise MissingTableError(f"There is no table {self.qualified(table)} in {self.url}.")
+        name, properties = self.qualified(table), {**self.properties, "fetchsize": "10000"}
+        rows = self.spark.read.jdbc(self.url, name, properties=properties)
+        id_type = rows.schema[id_column].dataType
+        if isinstance(id_type, IntegralType) or (
+            isinstance(id_type, DecimalType) and id_type.scale == 0
+        ):
+            remainder = self.dialect.remainder.format(self.quoted(id_column), self.connections)
+            shares = [f"ABS({remainder}) = {share}" for share in range(self.connections)]
+            shares.append(f"{self.quoted(id_column)} IS NULL")
+            rows = self.spark.read.jdbc(self.url, name, predicates=shares, properties=properties)
+        return checkpoint(rows.select(*columns))
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows in chunks of ``chunk_rows`` over parallel connections."""
+        writers = 1 if self.kind == "sqlite" else self.connections
+        rows.repartition(writers).write.option("batchsize", self.chunk_rows).jdbc(
+            self.url, self.qualified(table), "append", self.properties
+        )
+
+
+class Transaction:
+    """Statements on one open connection."""
+
+    def __init__(self, connection: Any, schema: str | None) -> None:
+        self._connection = connection
+        self._schema = schema
+
+    def execute(self, sql: str) -> None:
+        self._connection.createStatement().execute(sql)
+
+    def count(self, qualified_table: str) -> int:
+        statement = self._connection.createStatement()
+        result = statement.executeQuery(f"SELECT COUNT(*) FROM {qualified_table}")
+        result.next()
+        total = result.getLong(1)
+        statement.close()
+        return total
+
+    def has_table(self, table: str) -> bool:
+        found = self._connection.getMetaData().getTables(None, self._schema, table, None)
+        return table in _column_values(found, "TABLE_NAME")
+
+    def primary_key(self, table: str) -> list[str]:
+        found = self._connection.getMetaData().getPrimaryKeys(None, self._schema, table)
+        return _column_values(found, "COLUMN_NAME")
+
+
+def _column_values(result: Any, column: str) -> list[str]:
+    values = []
+    while result.next():
+        values.append(result.getString(column))
+    result.close()
+    return values
