@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from molharbor.errors import StrictLoadError
 from molharbor.operators import worklist
-from molharbor.operators.merge import MergePolicy, surviving_rows
+from molharbor.operators.merge import MergePolicy, decisive_uses, surviving_rows
 from molharbor.sinks.journal import ABSENT, Journal, LoadReport
 from molharbor.sinks.stores import Store
 from molharbor.sources.feeds import Feed
-from molharbor.storage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -52,9 +51,9 @@ class Loader:
 
     def load(self, job: str, work: DataFrame, labels: Sequence[str] = ()) -> LoadReport:
         """Load a work list. ``labels`` names its columns to store with each row."""
-        work = checkpoint(work)
-        with self.intake(job, work) as (rows, report):
-            batch = surviving_rows(rows, work, self.policy, labels)
+        uses = decisive_uses(work, self.policy)
+        with self.intake(job, uses.rows) as (rows, report):
+            batch = surviving_rows(rows, uses, self.policy, labels)
             return self.journal.record(self.publish(batch, report))
 
     @contextmanager
@@ -64,7 +63,7 @@ class Loader:
         """Read the files of a work list, and give their loadable rows and the report so far."""
         absent = work.where("NOT listed").select("file_path", F.lit(ABSENT).alias("reason"))
         with self.feed.open(work.where("listed")) as content:
-            rejects = content.rejects.unionByName(absent.distinct(), allowMissingColumns=True)
+            rejects = content.rejects.unionByName(absent, allowMissingColumns=True)
             if other_rejects is not None:
                 rejects = rejects.unionByName(other_rejects)
             if self.strict:

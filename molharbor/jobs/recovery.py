@@ -13,10 +13,9 @@ from molharbor.jobs.daily import period_work
 from molharbor.jobs.loader import Loader
 from molharbor.operators import screening
 from molharbor.operators.dedup import keep_last
-from molharbor.operators.merge import replace_rows, surviving_rows
+from molharbor.operators.merge import decisive_uses, replace_rows, surviving_rows
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 from molharbor.sinks.journal import LoadReport
-from molharbor.storage import checkpoint
 
 DAMAGED_TABLE = "(damaged table)"
 
@@ -29,12 +28,12 @@ def recover(loader: Loader, damaged: DataFrame, pending: date, position: str = "
     only read, and the report's ``count_before`` is its size.
     """
     folder = paths.day_folder(pending)
-    work = checkpoint(period_work(loader, loader.listing([folder]), folder))
+    uses = decisive_uses(period_work(loader, loader.listing([folder]), folder))
     stored = damaged.select(
         F.lit(DAMAGED_TABLE).alias("file_path"), F.col(position).alias("line_no"), *STRUCTURE_COLUMNS
     )
     repaired = keep_last(screening.accepted_rows(stored), [KEY], ["line_no"], STRUCTURE_COLUMNS)
-    with loader.intake(f"recovery of {pending}", work, screening.rejected_rows(stored)) as intake:
-        rows, report = intake
-        report = loader.publish(replace_rows(repaired, surviving_rows(rows, work)), report)
+    unsound = screening.rejected_rows(stored)
+    with loader.intake(f"recovery of {pending}", uses.rows, unsound) as (rows, report):
+        report = loader.publish(replace_rows(repaired, surviving_rows(rows, uses)), report)
     return loader.journal.record(replace(report, count_before=damaged.count()))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def keep_first(
@@ -24,7 +25,7 @@ def keep_first(
     Null keys form a group like any other. ``columns`` narrows the output, and ``count_as`` adds a
     column with the size of each group.
     """
-    return _keep(F.min_by, rows, keys, order, columns or rows.columns, count_as)
+    return _keep(F.min, rows, keys, order, columns or rows.columns, count_as)
 
 
 def keep_last(
@@ -35,7 +36,7 @@ def keep_last(
     count_as: str | None = None,
 ) -> DataFrame:
     """Like :func:`keep_first`, for the row that comes last in ``order``."""
-    return _keep(F.max_by, rows, keys, order, columns or rows.columns, count_as)
+    return _keep(F.max, rows, keys, order, columns or rows.columns, count_as)
 
 
 def drop_superseded(rows: DataFrame, key: str, position: str) -> DataFrame:
@@ -47,18 +48,29 @@ def drop_superseded(rows: DataFrame, key: str, position: str) -> DataFrame:
     return keep_last(apart, [key, "_keyless"], [position], rows.columns)
 
 
+def group_by_text(rows: DataFrame, *keys: str) -> GroupedData:
+    """``rows.groupBy(*keys)`` with a hash of the keys as an additional, leading ``_hash`` column.
+
+    Spark sorts to aggregate texts and structs, and its sort is only fast when the first eight
+    bytes of the first key differ. InChIs, paths and patent numbers all begin alike.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def _keep(
-    pick: Callable[[Column, Column], Column],
+    extreme: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     columns: Sequence[str],
     count_as: str | None,
 ) -> DataFrame:
+    # The values follow the order in one struct, so they also settle ties the same way every time.
     values = [name for name in columns if name not in keys]
+    ranked_row = F.struct(F.struct(*order).alias("_order"), *values)
     counted = [count_as] if count_as else []
-    groups = rows.groupBy(*keys).agg(
-        pick(F.struct(*values), F.struct(*order)).alias("_kept"),
-        *[F.count("*").alias(name) for name in counted],
+    leads_with_text = isinstance(rows.schema[keys[0]].dataType, StringType)
+    groups = (group_by_text(rows, *keys) if leads_with_text else rows.groupBy(*keys)).agg(
+        extreme(ranked_row).alias("_kept"), *[F.count("*").alias(name) for name in counted]
     )
     return groups.select(*keys, "_kept.*", *counted).select(*columns, *counted)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from molharbor.operators.joins import measure
 from molharbor.operators.merge import MergePolicy, place_rows, surviving_rows
 from molharbor.operators.worklist import as_daily_batches
 from molharbor.schema import KEY, TEXT_COLUMNS
@@ -36,7 +37,7 @@ def order_sensitive_compounds(rows: DataFrame, files: DataFrame) -> DataFrame:
     row = F.struct("feed_date", *TEXT_COLUMNS)
     day, place = F.col("batch_seq"), ("file_seq", "line_no")
     winners = (
-        place_rows(rows, as_daily_batches(files), ["feed_date"])
+        place_rows(rows, measure(as_daily_batches(files)), ["feed_date"])
         .groupBy(KEY)
         .agg(
             F.min_by(row, F.struct(day, *place)).alias("batch"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,6 +41,10 @@ class Measured(NamedTuple):
         """The rows, marked for broadcast only if they are small enough."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
+    def narrowed(self, rows: DataFrame) -> Measured:
+        """A subset of these rows or their columns, for which the measurements are upper bounds."""
+        return self._replace(rows=rows)
+
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint rows of scalar columns, and take their exact count and size on the way.
@@ -60,6 +65,12 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(saved, totals["rows"], fits)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are so small that Spark would broadcast them unasked."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "inner"
 ) -> DataFrame:
@@ -76,42 +87,59 @@ def lookup_join(
 
 def many_to_one_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join in which only ``rows`` may have hot keys, for a lookup too large to checkpoint."""
+    if is_small(lookup) or is_small(rows):
+        return rows.join(lookup, key, how)
     (lanes,) = hot_key_lanes(rows.select(key))
     return salted_join(rows, lookup, key, how, lanes)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which either side may have hot keys."""
+    if is_small(left) or is_small(right):
+        return left.join(right, key)
     left_lanes, right_lanes = hot_key_lanes(left.select(key), right.select(key))
     return salted_join(left, right, key, "inner", left_lanes, right_lanes)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` is not in ``wanted``, if that can be done without shuffling them.
+
+    Only 64-bit hashes of the wanted keys are broadcast, and only if they fit. Other rows may
+    remain, so this saves work before a join and does not replace it.
+    """
+    if not rows.isStreaming and is_small(rows):
+        return rows
+    hashes = measure(wanted.select(F.xxhash64(key).alias("_wanted")).distinct())
+    if not hashes.fits_broadcast:
+        return rows
+    return rows.join(hashes.join_side(), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def hot_key_lanes(*key_columns: DataFrame) -> list[Lanes]:
     """For each one-column frame, how widely to spread the keys that would overload a task.
 
     All frames are tallied in one job, which returns at most ``SLOTS`` counts per frame. The answer
     only affects the balance of a join, never its rows.
     """
-    slots = None
-    for side, keys in enumerate(key_columns):
-        tagged = keys.select(F.lit(side).alias("side"), _slot(keys[0]).alias("slot"))
-        slots = tagged if slots is None else slots.unionByName(tagged)
+    lanes: list[Lanes] = [{} for _ in key_columns]
+    large = {side: keys for side, keys in enumerate(key_columns) if not is_small(keys)}
+    if not large:
+        return lanes
+    slots = reduce(
+        DataFrame.union, (keys.select(F.lit(side), _slot(keys[0])) for side, keys in large.items())
+    ).toDF("side", "slot")
     totals = Observation()
-    side_totals = [
-        F.sum(F.when(F.col("side") == side, F.col("count"))).alias(str(side))
-        for side in range(len(key_columns))
-    ]
+    side_totals = [F.sum(F.when(slots.side == n, F.col("count"))).alias(str(n)) for n in large]
     tally = slots.groupBy("side", "slot").count().observe(totals, *side_totals)
-    crowded = tally.where(F.col("count") > MIN_LANE_ROWS).collect()
-
-    lanes: list[Lanes] = [{} for _ in key_columns]
-    if crowded:
-        partitions = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_totals = totals.get
-        for side, slot, count in crowded:
-            lane_rows = max(MIN_LANE_ROWS, row_totals[str(side)] / min(4 * partitions, MAX_LANES))
-            if count > 2 * lane_rows:
-                lanes[side][slot] = math.ceil(count / lane_rows)
+    crowded = tally.where(F.col("count") > 2 * MIN_LANE_ROWS).collect()
+
+    # A lane gets about a quarter of an average task's rows, as several lanes may share a task.
+    shares = min(4 * int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
+    row_totals = totals.get if crowded else {}
+    for side, slot, count in crowded:
+        lane_rows = max(MIN_LANE_ROWS, row_totals[str(side)] / shares)
+        if count > 2 * lane_rows:
+            lanes[side][slot] = math.ceil(count / lane_rows)
     return lanes
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from molharbor.functions import paths
 from molharbor.functions.inchi import strip_stereo
-from molharbor.operators.joins import lookup_join, many_to_many_join, many_to_one_join
+from molharbor.operators.dedup import group_by_text
+from molharbor.operators.joins import lookup_join, many_to_many_join, many_to_one_join, prefilter
 from molharbor.operators.linking import EXACT, NO_STEREO, identified, probes, stored_inchis
 from molharbor.schema import KEY
 from molharbor.storage import checkpoint
@@ -20,7 +21,7 @@ from molharbor.storage import checkpoint
 
 def without_exact_match(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of IDs with no exact link, and how many stored rows their flat form finds."""
-    records = _records_per_inchi(stored)
+    records = checkpoint(_records_per_inchi(stored, compounds))
     matched = many_to_one_join(identified(compounds), records, "inchi", "left_semi")
     rest = _excluding_ids(compounds.select("compound_id", "inchi"), matched)
     rest = rest.withColumn("flat_inchi", strip_stereo("inchi"))
@@ -33,7 +34,7 @@ def without_exact_match(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 def stereoisomer_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """For IDs that neither tier links, the stored rows with the same flat form."""
     named = identified(compounds)
-    linked = many_to_one_join(probes(named), _records_per_inchi(stored), "inchi", "left_semi")
+    linked = _hits(named, stored)
     flat_form = strip_stereo("inchi").alias("flat_inchi")
     wanted = _excluding_ids(named, linked).select("compound_id", flat_form).distinct()
     isomers = stored_inchis(stored).select(KEY, flat_form, F.col("inchi").alias("std_inchi"))
@@ -42,7 +43,7 @@ def stereoisomer_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 
 def coverage_by_set(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """Per set: its distinct IDs, split by the tier they link in, and how many link ambiguously."""
-    hits = many_to_one_join(probes(identified(compounds)), _records_per_inchi(stored), "inchi")
+    hits = _hits(identified(compounds), stored)
     # An ID links to one stored row exactly when its least and greatest partner are the same.
     partner_range = [
         extreme(F.when(F.col(tier), F.col(bound))).alias(f"{tier}_{bound}")
@@ -82,13 +83,8 @@ def set_overlaps(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     Structures are grouped by the combination of sets that reaches them. Pairs of sets are then
     formed once per distinct combination, not per compound, and every such pair is a result row.
     """
-    hits = checkpoint(
-        many_to_one_join(
-            probes(compounds.select("compound_id", "compound_set", "inchi")),
-            _records_per_inchi(stored),
-            "inchi",
-        ).drop("inchi", "last_id")
-    )
+    hits = _hits(compounds.select("compound_id", "compound_set", "inchi"), stored)
+    hits = checkpoint(hits.drop("inchi", "last_id"))
     exact = hits.where("is_own")
     reached = exact.unionByName(_excluding_ids(hits.where(~F.col("is_own")), exact))
     combinations = checkpoint(
@@ -118,12 +114,13 @@ def link_changes(compounds: DataFrame, stored: DataFrame, batch: DataFrame) -> D
     A link can only change if the load changes the stored row's InChI, or opens or closes the
     second tier for the compound. Only those pairs are formed.
     """
-    versions = checkpoint(_inchi_versions(stored, batch))
+    asked = probes(identified(compounds))
+    versions = checkpoint(prefilter(_inchi_versions(stored, batch), asked, "inchi"))
     availability = versions.groupBy("inchi").agg(
         F.bool_or("before").alias("before"), F.bool_or("after").alias("after")
     )
     claims = checkpoint(
-        many_to_one_join(probes(identified(compounds)), availability, "inchi")
+        many_to_one_join(asked, availability, "inchi")
         .groupBy("compound_id", "inchi", "before", "after")
         .agg(F.bool_or("is_own").alias("is_own"))
     )
@@ -165,20 +162,22 @@ def link_changes(compounds: DataFrame, stored: DataFrame, batch: DataFrame) -> D
 
 def first_sightings(compounds: DataFrame, archive: DataFrame, daily: DataFrame) -> DataFrame:
     """When and in which patent each of the user's structures first came, and how many cite it."""
+    wanted = identified(compounds)
     sightings = (
         archive.withColumn("_feed", F.lit(0))
         .unionByName(daily.withColumn("_feed", F.lit(1)))
+        .withColumnRenamed("std_inchi", "inchi")
         .withColumn("year", paths.delivery_year("file_path"))
-        .where(F.col("year").isNotNull() & (F.col("std_inchi") != ""))
+        .where(F.col("year").isNotNull() & (F.col("inchi") != ""))
     )
     in_order = F.struct("year", "file_path", "line_no", "_feed", "patent_no")
-    per_structure = (
-        sightings.groupBy(F.col("std_inchi").alias("inchi"), "patent_no")
-        .agg(F.min(in_order).alias("first"))
-        .groupBy("inchi")
-        .agg(F.min("first").alias("first"), F.count("patent_no").alias("patent_total"))
+    per_patent = group_by_text(prefilter(sightings, wanted, "inchi"), "inchi", "patent_no").agg(
+        F.min(in_order).alias("first")
     )
-    return many_to_one_join(identified(compounds).distinct(), per_structure, "inchi").select(
+    per_structure = group_by_text(per_patent, "inchi").agg(
+        F.min("first").alias("first"), F.count("patent_no").alias("patent_total")
+    )
+    return many_to_one_join(wanted.distinct(), per_structure, "inchi").select(
         "compound_id",
         "inchi",
         F.col("first.year").alias("first_year"),
@@ -188,9 +187,10 @@ def first_sightings(compounds: DataFrame, archive: DataFrame, daily: DataFrame)
     )
 
 
-def _records_per_inchi(stored: DataFrame) -> DataFrame:
+def _records_per_inchi(stored: DataFrame, compounds: DataFrame) -> DataFrame:
+    """The number and ID range of the stored rows of at least each InChI that compounds ask for."""
     return (
-        stored_inchis(stored)
+        prefilter(stored_inchis(stored), probes(compounds), "inchi")
         .groupBy("inchi")
         .agg(
             F.count("*").alias("records"), F.min(KEY).alias("first_id"), F.max(KEY).alias("last_id")
@@ -198,6 +198,10 @@ def _records_per_inchi(stored: DataFrame) -> DataFrame:
     )
 
 
+def _hits(compounds: DataFrame, stored: DataFrame) -> DataFrame:
+    return many_to_one_join(probes(compounds), _records_per_inchi(stored, compounds), "inchi")
+
+
 def _excluding_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup_join(rows, others.select("compound_id").distinct(), "compound_id", "left_anti")
 

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.functions.inchi import strip_stereo
-from molharbor.operators.joins import hot_key_lanes, salted_join
+from molharbor.operators.joins import (
+    hot_key_lanes,
+    is_small,
+    many_to_many_join,
+    prefilter,
+    salted_join,
+)
 from molharbor.schema import KEY
+from molharbor.storage import checkpoint
 
 EXACT = "exact"
 NO_STEREO = "no_stereo"
@@ -39,22 +46,31 @@ def link_compounds(
         compounds[id_column].alias("id"), compounds[inchi_column].alias("inchi")
     ).where(F.col("inchi").isNotNull())
     records = stored_inchis(stored)
-    key_columns = [records.select("inchi"), wanted.select("inchi")]
     if ignore_stereo:
-        key_columns += [wanted.select("id"), wanted.select(strip_stereo("inchi"))]
-    record_lanes, inchi_lanes, *second_tier_lanes = hot_key_lanes(*key_columns)
-
-    exact = salted_join(wanted, records, "inchi", "inner", inchi_lanes, record_lanes)
-    links = exact.select("id", KEY, F.lit(EXACT))
-    if ignore_stereo:
-        id_lanes, flat_lanes = second_tier_lanes
-        unmatched = salted_join(wanted, exact.select("id").distinct(), "id", "left_anti", id_lanes)
-        flattened = unmatched.withColumn("inchi", strip_stereo("inchi"))
-        fallback = salted_join(flattened, records, "inchi", "inner", flat_lanes, record_lanes)
-        links = links.union(fallback.select("id", KEY, F.lit(NO_STEREO)))
+        exact, fallback = _both_tiers(wanted, records)
+        links = exact.select("id", KEY, F.lit(EXACT)).union(
+            fallback.select("id", KEY, F.lit(NO_STEREO))
+        )
+    else:
+        links = many_to_many_join(wanted, records, "inchi").select("id", KEY, F.lit(EXACT))
     return links.toDF(id_column, KEY, "match_type")
 
 
+def _both_tiers(wanted: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    if is_small(wanted) and not is_small(records):
+        # The usual case: one scan of the store, without a shuffle, finds the rows for both tiers.
+        records = checkpoint(prefilter(records, probes(wanted), "inchi"))
+    flat = strip_stereo("inchi")
+    record_lanes, own_lanes, flat_lanes, id_lanes = hot_key_lanes(
+        records.select("inchi"), wanted.select("inchi"), wanted.select(flat), wanted.select("id")
+    )
+    exact = salted_join(wanted, records, "inchi", "inner", own_lanes, record_lanes)
+    exact = checkpoint(exact.select("id", KEY))
+    unmatched = salted_join(wanted, exact.select("id").distinct(), "id", "left_anti", id_lanes)
+    flattened = unmatched.withColumn("inchi", flat)
+    return exact, salted_join(flattened, records, "inchi", "inner", flat_lanes, record_lanes)
+
+
 def stored_inchis(stored: DataFrame) -> DataFrame:
     """The linkable side of the store: ``chem_id`` and a non-null ``inchi``."""
     return stored.select(KEY, F.col("std_inchi").alias("inchi")).where(F.col("inchi").isNotNull())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.operators.dedup import keep_first
@@ -27,15 +27,23 @@ class MergePolicy(str, Enum):
     APPEND = "append"
 
 
-def place_rows(rows: DataFrame, work: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def place_rows(rows: DataFrame, work: Measured, labels: Sequence[str] = ()) -> DataFrame:
     """Each feed row once per use of its file, with that use's place in the work list."""
-    uses = work.where("listed").select("file_path", "batch_seq", *PLACE_IN_BATCH, *labels)
+    columns = dict.fromkeys(["file_path", "batch_seq", *PLACE_IN_BATCH, *labels])
+    uses = work.narrowed(work.rows.where("listed").select(*columns))
     return lookup_join(rows.select("file_path", "line_no", *STRUCTURE_COLUMNS), uses, "file_path")
 
 
+def decisive_uses(work: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> Measured:
+    """A work list without the uses that cannot win, because their file has a better one."""
+    if policy != MergePolicy.APPEND:
+        work = keep_first(work, ["file_path"], _precedence(policy))
+    return measure(work)
+
+
 def surviving_rows(
     rows: DataFrame,
-    work: DataFrame,
+    work: DataFrame | Measured,
     policy: MergePolicy = MergePolicy.REPLACE,
     labels: Sequence[str] = (),
 ) -> DataFrame:
@@ -43,18 +51,13 @@ def surviving_rows(
 
     However many batches there are, this is one aggregation: under ``REPLACE`` the last batch
     that holds a compound wins, under ``KEEP`` the first, and under ``APPEND`` each batch keeps
-    its own row. ``labels`` names columns of the work list to carry along with each row.
+    its own row. ``labels`` names columns of the work list to carry along with each row. ``work``
+    may have been through :func:`decisive_uses` already.
     """
-    policy = MergePolicy(policy)
-    if policy is MergePolicy.APPEND:
-        keys, precedence = [KEY, "batch_seq"], [*PLACE_IN_BATCH]
-    else:
-        direction = 1 if policy is MergePolicy.KEEP else -1
-        keys, precedence = [KEY], [direction * F.col("batch_seq"), *PLACE_IN_BATCH]
-        # A file that serves several batches can only win through its best use.
-        work = keep_first(work, ["file_path"], precedence)
-    placed = place_rows(rows, work, [label for label in labels if label != "file_path"])
-    return keep_first(placed, keys, [*precedence, "line_no"], [*STRUCTURE_COLUMNS, *labels])
+    uses = work if isinstance(work, Measured) else decisive_uses(work, policy)
+    keys = [KEY, "batch_seq"] if policy == MergePolicy.APPEND else [KEY]
+    order = [*_precedence(policy), "line_no"]
+    return keep_first(place_rows(rows, uses, labels), keys, order, [*STRUCTURE_COLUMNS, *labels])
 
 
 def replace_rows(stored: DataFrame, batch: DataFrame, ids: Measured | None = None) -> DataFrame:
@@ -81,3 +84,8 @@ def current_rows(stored: DataFrame, batch: DataFrame, version: str) -> DataFrame
     rivals = stored.select(KEY, F.col(version).alias("_stored")).where(F.col("_stored") > oldest)
     outdated = F.col("_stored").isNotNull() & (F.col("_stored") > F.col(version))
     return batch.join(rivals, KEY, "left").where(~outdated).drop("_stored")
+
+
+def _precedence(policy: MergePolicy) -> list[Column | str]:
+    batch = F.col("batch_seq")
+    return [-batch if policy == MergePolicy.REPLACE else batch, *PLACE_IN_BATCH]

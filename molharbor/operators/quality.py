@@ -16,20 +16,12 @@ from molharbor.operators.screening import key_too_long
 from molharbor.schema import KEY, TEXT_COLUMNS
 
 
-def require_key(rows: DataFrame, key: str) -> int:
-    """Return the number of rows, or raise if ``key`` is null or repeats in any of them."""
-    broken = F.col(key).isNull() | (F.col("count") > 1)
-    row_total, broken_keys, example = (
-        rows.groupBy(key)
-        .count()
-        .agg(F.sum("count"), F.count_if(broken), F.min(F.when(broken, F.col(key))))
-        .first()
-    )
-    if broken_keys:
-        raise KeyViolationError(
-            f"{key} must be unique and filled, but {broken_keys} values are not, such as {example}."
-        )
-    return row_total or 0
+def require_key(rows: DataFrame, key: str) -> None:
+    """Raise ``KeyViolationError`` if ``key`` is null or repeats in any of the rows."""
+    broken = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    if examples := broken.orderBy(key).take(5):
+        found = ", ".join(f"{value} in {count} rows" for value, count in examples)
+        raise KeyViolationError(f"{key} must be unique and filled, but has {found}.")
 
 
 def find_violations(rows: DataFrame, position: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, cloudpickle
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash joins spare the sort on long InChIs wherever every partition is known to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # One load generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Spark removes a checkpoint once the frame that it backs is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
@@ -27,6 +32,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, except those for which the session has made a choice."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

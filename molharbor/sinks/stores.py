@@ -16,7 +16,6 @@ from molharbor.operators.quality import require_key
 from molharbor.schema import KEY, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA, TEXT_COLUMNS
 from molharbor.sinks.table import VersionedTable
 from molharbor.sources.database import Database
-from molharbor.storage import checkpoint
 
 _STAGING_ATTEMPTS = 3
 
@@ -98,11 +97,12 @@ class DatabaseStore:
         return rows.withColumn(KEY, rows[KEY].cast("long"))
 
     def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
-        batch = checkpoint(batch.select(*STRUCTURE_COLUMNS))
-        keyed = policy != MergePolicy.APPEND
-        compounds = require_key(batch, KEY) if keyed else batch.count()
+        batch, compounds, _ = measure(batch.select(*STRUCTURE_COLUMNS))
         if not compounds:
             return self._apply([], compounds)
+        keyed = policy != MergePolicy.APPEND
+        if keyed:
+            require_key(batch, KEY)
         with self._staged(batch, compounds, keyed) as staging:
             return self._apply(self._merge_statements(staging, policy), compounds)
 

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from molharbor.errors import UnreadableFeedError
 from molharbor.operators import parsing, screening
-from molharbor.operators.joins import lookup_join, measure
+from molharbor.operators.joins import Measured, lookup_join, measure
 from molharbor.schema import DEFAULT_FORMAT, FileFormat
 from molharbor.sources.fetch import fetch_files
-from molharbor.sources.gzip_files import SOUND_STATUSES, inspect_files
+from molharbor.sources.gzip_files import SOUND_STATUSES, inspect_files, unpack_lines
 from molharbor.sources.lines import read_lines
 from molharbor.sources.listing import list_feed
 from molharbor.sources.locations import Location
 from molharbor.storage import exists, literal_path, qualified, scratch_folder
 
 # What Spark and the unpacking tasks report about a damaged file.
-_DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "ArrowInvalid")
+_DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "UnicodeDecodeError")
 
 
 class FeedContent(NamedTuple):
@@ -78,11 +78,13 @@ class FileFeed:
             named = ", ".join(f"{path} ({reason})" for path, reason in examples)
             raise UnreadableFeedError(f"Cannot load {named}.")
 
-        sound = inspected._replace(rows=inspected.rows.where(is_sound))
-        parsed = parsing.parse_bound_lines(read_lines(sound, root), self.file_format)
+        sound = inspected.narrowed(inspected.rows.where(is_sound))
+        # Files that were verified are unpacked by the code that verified them.
+        lines = unpack_lines(sound.rows, root) if self.skip_bad_files else read_lines(sound, root)
+        parsed = parsing.parse_bound_lines(lines, self.file_format)
         with scratch_folder(self.spark, "parsed") as folder:
             parsed = self._stage(parsed, f"{folder}/lines")
-            rejects = _numbered_from_header(parsing.rejected_lines(parsed))
+            rejects = _numbered_from_header(parsing.rejected_lines(parsed), sound)
             yield FeedContent(
                 sound.rows.select("file_path"),
                 parsing.loadable_lines(parsed),
@@ -136,11 +138,11 @@ class TableFeed:
         yield FeedContent(chosen.rows, screening.accepted_rows(rows), screening.rejected_rows(rows))
 
 
-def _numbered_from_header(rejected: DataFrame) -> DataFrame:
+def _numbered_from_header(rejected: DataFrame, files: Measured) -> DataFrame:
     """Drop each file's header, which never parses as a row, and count lines from it as line 1."""
     headers = rejected.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
     return (
-        lookup_join(rejected, headers, "file_path")
+        lookup_join(rejected, files.narrowed(headers), "file_path")
         .withColumn("line_no", F.col("line_no") - F.col("header_no") + 1)
         .where(F.col("line_no") > 1)
         .drop("header_no")

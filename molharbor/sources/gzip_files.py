@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ SOUND_STATUSES = ("ok", "header_only")
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _HEADER_BLOCK_BYTES = 1 << 13
+_BATCH_ROWS = 5000
 _FINDINGS = "file_path string, byte_total bigint, header string, line_total bigint"
 _ARROW_FINDINGS = pa.schema(
     {
@@ -97,12 +98,26 @@ def unpack_lines(files: DataFrame, root: str) -> DataFrame:
                 first = 1
                 for lines in _split_lines(_unpack(tree.blocks(path))):
                     numbers = pa.array(np.arange(first, first + len(lines)))
-                    repeated = batch.take(np.full(len(lines), index))
-                    yield repeated.append_column("line_no", numbers).append_column("line_text", lines)
+                    repeated = batch.take(np.full(len(lines), index)).append_column("line_no", numbers)
+                    yield repeated.append_column("line_text", pa.array(lines, pa.string()))
                     first += len(lines)
 
     added = {"line_no": F.lit(None).cast("long"), "line_text": F.lit(None).cast("string")}
-    return _spread(files).mapInArrow(unpack, files.withColumns(added).schema)
+    schema = files.withColumns(added).schema
+    return _spread(files).mapInArrow(lambda batches: _gathered(unpack(batches)), schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of small files, since each batch costs a trip to the JVM."""
+    held, held_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_rows += batch.num_rows
+        if held_rows >= _BATCH_ROWS:
+            yield pa.concat_batches(held)
+            held, held_rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -136,20 +151,16 @@ def _unpack(packed_blocks: Iterable[bytes]) -> Iterator[bytes]:
         raise zlib.error("The file ends inside a gzip member.")
 
 
-def _split_lines(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
-    """Arrays of whole lines, cut at LF. Raises ``ArrowInvalid`` unless they are UTF-8."""
+def _split_lines(blocks: Iterable[bytes]) -> Iterator[list[str]]:
+    """Lists of whole lines without their ends. Raises ``UnicodeError`` unless they are UTF-8."""
     pending: list[bytes] = []
-    for block in blocks:
+    for block in chain(blocks, [b"\n"]):
         whole, line_end, rest = block.rpartition(b"\n")
         if line_end:
-            yield _lines_of(b"".join([*pending, whole]))
+            text = b"".join([*pending, whole]).decode()
+            yield text.removesuffix("\r").replace("\r\n", "\n").split("\n")
             pending = []
         pending.append(rest)
-    yield _lines_of(b"".join(pending))
-
-
-def _lines_of(text: bytes) -> pa.Array:
-    return pc.split_pattern(pa.array([text]).cast(pa.string()), "\n").flatten()
 
 
 def _read_through(packed_blocks: Iterable[bytes]) -> dict:
@@ -157,15 +168,15 @@ def _read_through(packed_blocks: Iterable[bytes]) -> dict:
     try:
         for lines in _split_lines(_unpack(packed_blocks)):
             if header is None:
-                header, lines = lines[0].as_py().removesuffix("\r"), lines[1:]
-            line_total += pc.is_in(lines, pa.array(["", "\r"])).false_count
-    except (zlib.error, pa.ArrowInvalid):
+                header = lines.pop(0)
+            line_total += len(lines) - lines.count("")
+    except (zlib.error, UnicodeError):
         return {}
     return {"header": header, "line_total": line_total}
 
 
 def _read_header(packed_blocks: Iterable[bytes]) -> dict:
     try:
-        return {"header": next(_split_lines(_unpack(packed_blocks)))[0].as_py().removesuffix("\r")}
-    except (zlib.error, pa.ArrowInvalid):
+        return {"header": next(_split_lines(_unpack(packed_blocks)))[0]}
+    except (zlib.error, UnicodeError):
         return {}

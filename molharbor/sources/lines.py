@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molharbor.operators.joins import Measured
+from molharbor.session import default_settings
 from molharbor.sources.gzip_files import unpack_lines
 from molharbor.storage import literal_path
 
@@ -19,6 +20,9 @@ LARGE_FILE_BYTES = 16 << 20
 # percent-encodes paths. These are the paths on which none of that matters.
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][A-Za-z0-9_.-]*/)*+[A-Za-z0-9][A-Za-z0-9_.-]*\.gz\z"
 
+# Left alone, Spark starts one task per path just to look the file up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_lines(files: Measured, root: str) -> DataFrame:
     """Repeat each row of ``files`` for every line of its file, the header included.
@@ -30,7 +34,7 @@ def read_lines(files: Measured, root: str) -> DataFrame:
     too long to broadcast is unpacked by Python tasks instead, as are files with unusual names.
     """
     if not files.fits_broadcast:
-        return _without_carriage_return(unpack_lines(files.rows, root))
+        return unpack_lines(files.rows, root)
 
     is_plain = F.col("file_path").rlike(_PLAIN_PATH)
     described = files.rows.select("file_path", "byte_total", is_plain).collect()
@@ -41,10 +45,10 @@ def read_lines(files: Measured, root: str) -> DataFrame:
     scans = [_scan(spark, root, small)] if small else []
     if large:
         scans.append(_scan(spark, root, list(large)).repartition(_tasks(spark, large), "line_no"))
-    parts = [scan.join(files.join_side(), "file_path", "left") for scan in scans]
+    parts = [_as_text(scan).join(files.join_side(), "file_path", "left") for scan in scans]
     if len(small) + len(large) < len(described) or not parts:
         parts.append(unpack_lines(files.rows.where(~is_plain), root))
-    return _without_carriage_return(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
@@ -53,13 +57,14 @@ def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     The row ID is taken directly on the scan. A gzip file is never split, so the IDs of its lines
     are consecutive and come out the same when a task is rerun.
     """
-    text = spark.read.text([literal_path(f"{root}/{path}") for path in paths], lineSep="\n")
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        text = spark.read.text([literal_path(f"{root}/{path}") for path in paths], lineSep="\n")
     address = F.col("_metadata.file_path")
     root_length = F.length(F.substring_index(address, "/", root.count("/") + 1))
     return text.select(
         F.substr(address, root_length + 2).alias("file_path"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.validate_utf8("value").alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -69,7 +74,8 @@ def _tasks(spark: SparkSession, sizes: dict[str, int]) -> int:
     return max(spark.sparkContext.defaultParallelism, min(by_size, limit))
 
 
-def _without_carriage_return(lines: DataFrame) -> DataFrame:
+def _as_text(lines: DataFrame) -> DataFrame:
+    """Fail on bytes that are not UTF-8, and drop the CR of a CRLF."""
     text = F.col("line_text")
     stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", stripped)
+    return lines.withColumn("line_text", F.validate_utf8(stripped))

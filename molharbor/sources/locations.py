@@ -119,9 +119,6 @@ class FolderTree:
         for block in self.blocks(path):
             write(block)
 
-    def create_root(self) -> None:
-        self._files.create_dir(self._root)
-
     @contextmanager
     def create(self, path: str) -> Iterator[Callable[[bytes], object]]:
         """Write a file that appears under its name only once the block has ended well."""

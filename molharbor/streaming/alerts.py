@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molharbor.functions import paths
-from molharbor.operators.joins import many_to_many_join, measure
+from molharbor.operators.joins import many_to_many_join, prefilter
 from molharbor.operators.linking import identified
 from molharbor.schema import KEY
 from molharbor.sinks.table import VersionedTable
-from molharbor.streaming.batches import Change, first_deliveries, maintain_table
+from molharbor.storage import checkpoint
+from molharbor.streaming.batches import Change, maintain_table
 
 ALERT_SCHEMA = (
     "compound_id bigint, chem_id bigint, first_date date, last_date date, mention_total bigint"
@@ -34,19 +35,17 @@ def keep_alerts(
         F.col("std_inchi").alias("inchi"),
         paths.feed_date("file_path").alias("feed_date"),
     ).dropna()
-    # Most of the feed is of no interest. If it can be dropped without a shuffle, it is dropped
+    # A line is known by its file and number. Most of the feed is of no interest, and is dropped
     # before it takes up state.
-    hashes = measure(watched.select(F.xxhash64("inchi").alias("hash")).distinct())
-    if hashes.fits_broadcast:
-        mentions = mentions.join(hashes.join_side(), F.xxhash64("inchi") == F.col("hash"), "semi")
+    mentions = prefilter(mentions, watched, "inchi").dropDuplicates(["file_path", "line_no"])
 
     def update(current: DataFrame, batch: DataFrame) -> Change:
         per_structure = batch.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
-        hits = many_to_many_join(per_structure, watched, "inchi").drop("inchi")
+        hits = many_to_many_join(checkpoint(per_structure), watched, "inchi").drop("inchi")
         merged = current.unionByName(hits).groupBy("compound_id", KEY)
         return Change(merged.agg(*_totals("first_date", "last_date", F.col("mention_total"))))
 
-    return maintain_table(first_deliveries(mentions), alerts, ALERT_SCHEMA, update, every)
+    return maintain_table(mentions, alerts, ALERT_SCHEMA, update, every)
 
 
 def _totals(first: str, last: str, mentions: Column) -> list[Column]:

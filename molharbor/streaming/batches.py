@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from molharbor.errors import WriteConflictError
+from molharbor.session import default_settings
 from molharbor.sinks.table import VersionedTable
-from molharbor.storage import checkpoint
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it is kept on the executors' disks and not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Change(NamedTuple):
@@ -24,15 +28,6 @@ class Change(NamedTuple):
     append: bool = False
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Drop feed rows that have been seen before, even in a stream file of another name.
-
-    A line is known by its ``file_path`` and ``line_no``. That key has no hot values, and its state
-    lies in RocksDB on the executors' disks.
-    """
-    return rows.dropDuplicates(["file_path", "line_no"])
-
-
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -46,7 +41,7 @@ def start_stream(
     what has arrived and stops, which suits a daily schedule.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
         return (
             stream.writeStream.foreachBatch(handle)
             .outputMode(output_mode)
@@ -74,28 +69,15 @@ def maintain_table(
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Even a repeat must be computed to its end, or Spark cannot save the stream's state.
-        batch = checkpoint(batch)
         base = table.latest()
         if base.note and base.note["stream"] != stream_id:
             raise WriteConflictError(f"{table.path} was filled from another stream checkpoint.")
         if base.note and base.note["batch"] >= number:
+            # Even a repeat must be computed to its end, or Spark cannot save the stream's state.
+            batch.write.save(format="noop", mode="append")
             return
         change = update(table.read(base), batch)
         note = {"stream": stream_id, "batch": number}
         table.publish(change.rows, base, append=change.append, note=note)
 
     return start_stream(stream, handle, f"{table.path}/checkpoint", every, output_mode)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with RocksDB as its state store, unless the session has chosen one."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from molharbor.functions import paths
 from molharbor.jobs.loader import Loader
 from molharbor.operators import worklist
-from molharbor.operators.merge import MergePolicy, current_rows, surviving_rows
+from molharbor.operators.merge import MergePolicy, current_rows, decisive_uses, surviving_rows
 from molharbor.sinks.stores import ParquetStore
 from molharbor.sources.feeds import FileFeed
 from molharbor.sources.tables import ANY_FILE_AGE
@@ -48,9 +48,9 @@ def ingest_feed(
 
     def load_arrivals(batch: DataFrame, number: int) -> None:
         files = checkpoint(loader.day_files(loader.listing([paths.DAILY_ROOT])))
-        work = checkpoint(worklist.as_daily_batches(_of_affected_days(files, batch)))
-        with loader.intake(f"arrival {number}", work) as (rows, report):
-            winners = surviving_rows(rows, work, labels=["feed_date"])
+        uses = decisive_uses(worklist.as_daily_batches(_of_affected_days(files, batch)))
+        with loader.intake(f"arrival {number}", uses.rows) as (rows, report):
+            winners = surviving_rows(rows, uses, labels=["feed_date"])
             current = checkpoint(current_rows(loader.store.read(), winners, "feed_date"))
             loader.journal.record(loader.publish(current, report))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from molharbor.functions import paths
 from molharbor.operators.screening import is_accepted
 from molharbor.sinks.table import VersionedTable
-from molharbor.streaming.batches import Change, first_deliveries, maintain_table
+from molharbor.streaming.batches import Change, maintain_table
 
 LEDGER_SCHEMA = (
     "feed_date date, row_total bigint, rejected_rows bigint, late_rows bigint, days_late int"
@@ -26,18 +26,24 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Count streamed feed rows, and the rejected and late ones among them, under their own day.
 
-    The stream keeps two counts per file. Lateness comes from the listing, which is read afresh
-    for every micro-batch, so a file may be listed after its rows have arrived.
+    The stream's state is one bit per line, in 64-bit words per file. Setting a bit twice changes
+    nothing, so a line counts once however often it is delivered, and the words are combined before
+    the shuffle. Lateness comes from the listing, which is read afresh for every micro-batch, so a
+    file may be listed after its rows have arrived.
     """
-    lines = rows.select("file_path", "line_no", is_accepted().alias("accepted"))
-    per_file = first_deliveries(lines).groupBy("file_path").agg(
-        F.count("*").alias("rows"), F.count_if(~F.col("accepted")).alias("rejected")
+    line_bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    words = rows.groupBy("file_path", F.shiftright("line_no", 6).alias("word")).agg(
+        F.bit_count(F.bit_or(line_bit)).alias("rows"),
+        F.bit_count(F.bit_or(F.when(is_accepted(), 0).otherwise(line_bit))).alias("rejected"),
     )
 
-    def update(_: DataFrame, totals: DataFrame) -> Change:
-        return Change(_per_day(totals, read_listing()))
+    def update(_: DataFrame, all_words: DataFrame) -> Change:
+        per_file = all_words.groupBy("file_path").agg(
+            F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected")
+        )
+        return Change(_per_day(per_file, read_listing()))
 
-    return maintain_table(per_file, ledger, LEDGER_SCHEMA, update, every, output_mode="complete")
+    return maintain_table(words, ledger, LEDGER_SCHEMA, update, every, output_mode="complete")
 
 
 def _per_day(per_file: DataFrame, listing: DataFrame) -> DataFrame:
