@@ -78,8 +78,6 @@ def absent_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def current_rows(stored: DataFrame, batch: DataFrame, version: str) -> DataFrame:
     """The rows of a batch for which the store has nothing with a greater ``version``."""
-    if version not in stored.columns:
-        return batch
     oldest = batch.agg(F.min(version)).scalar()
     rivals = stored.select(KEY, F.col(version).alias("_stored")).where(F.col("_stored") > oldest)
     outdated = F.col("_stored").isNotNull() & (F.col("_stored") > F.col(version))

@@ -160,7 +160,7 @@ def replay_daily_schedule(
         store.table.adopt(table_path(data_dir, "structures"))
     feed = TableFeed(*read_tables(spark, data_dir, "feed_files", "daily_rows"))
     replay_schedule(Loader(feed, store, Journal(spark, f"{target}/journal"), strict=strict))
-    return store.read()
+    return store.read("feed_date", "run_date")
 
 
 _RUN_ORDER = "run_date DESC, feed_date <> run_date, feed_date, file_seq, line_no"

@@ -10,6 +10,14 @@ STRUCTURE_COLUMNS = (KEY, *TEXT_COLUMNS)
 STRUCTURE_SCHEMA = "chem_id bigint, smiles string, std_inchi string, std_inchikey string"
 INCHIKEY_LENGTH = 27
 
+# Columns that some jobs store with each row to say where it came from, and their types.
+LABEL_TYPES = {
+    "file_path": "string",
+    "archive_dir": "string",
+    "feed_date": "date",
+    "run_date": "date",
+}
+
 
 @dataclass(frozen=True)
 class FileFormat:

@@ -8,12 +8,13 @@ from contextlib import contextmanager
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from molharbor.errors import DatabaseError
 from molharbor.operators.joins import measure
 from molharbor.operators.merge import MergePolicy, absent_rows, replace_rows
 from molharbor.operators.quality import require_key
-from molharbor.schema import KEY, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA, TEXT_COLUMNS
+from molharbor.schema import KEY, LABEL_TYPES, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA, TEXT_COLUMNS
 from molharbor.sinks.table import VersionedTable
 from molharbor.sources.database import Database
 
@@ -42,7 +43,7 @@ class Store(Protocol):
 
 
 class ParquetStore:
-    """A store in a versioned Parquet table. A batch may bring extra columns, which are kept.
+    """A store in a versioned Parquet table. The labels that a batch brings are kept.
 
     ``KEEP`` and ``APPEND`` only add files. ``REPLACE`` writes a new copy of the table.
     """
@@ -53,8 +54,11 @@ class ParquetStore:
     def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
         self.table.create_if_absent(STRUCTURE_SCHEMA)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, *labels: str) -> DataFrame:
+        """The structure columns and ``labels``, which are null in rows stored without them."""
+        rows = self.table.read()
+        unknown = {n: F.lit(None).cast(LABEL_TYPES[n]) for n in labels if n not in rows.columns}
+        return rows.withColumns(unknown).select(*STRUCTURE_COLUMNS, *labels)
 
     def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
         base = self.table.latest()

@@ -51,7 +51,8 @@ def ingest_feed(
         uses = decisive_uses(worklist.as_daily_batches(_of_affected_days(files, batch)))
         with loader.intake(f"arrival {number}", uses.rows) as (rows, report):
             winners = surviving_rows(rows, uses, labels=["feed_date"])
-            current = checkpoint(current_rows(loader.store.read(), winners, "feed_date"))
+            stored = loader.store.read("feed_date")
+            current = checkpoint(current_rows(stored, winners, "feed_date"))
             loader.journal.record(loader.publish(current, report))
 
     return start_stream(arrivals.select("file_path"), load_arrivals, checkpoint_dir, every)
