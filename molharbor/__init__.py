@@ -1,5 +1,6 @@
 """Load patent compounds into a keyed store and link other collections to it, on Spark."""
 
+from molharbor.databases import Database, open_database
 from molharbor.jobs.archive import backfill, backfill_in_steps, rebuild
 from molharbor.jobs.daily import (
     import_backlog,
@@ -20,7 +21,6 @@ from molharbor.session import build_session
 from molharbor.sinks.journal import Journal, LoadReport
 from molharbor.sinks.stores import DatabaseStore, ParquetStore
 from molharbor.sinks.table import VersionedTable
-from molharbor.sources.database import Database
 from molharbor.sources.feeds import FileFeed, RemoteFeed, TableFeed
 from molharbor.sources.fetch import fetch_files
 from molharbor.sources.locations import Location
@@ -50,6 +50,7 @@ __all__ = [
     "load_daily",
     "load_deliveries",
     "load_due_days",
+    "open_database",
     "rebuild",
     "recover",
     "replay_schedule",

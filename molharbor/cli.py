@@ -16,6 +16,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from molharbor.databases import KINDS, Database, open_database
 from molharbor.errors import MolharborError
 from molharbor.jobs.dispatch import run_load
 from molharbor.jobs.loader import Loader
@@ -27,7 +28,6 @@ from molharbor.session import build_session
 from molharbor.sinks.journal import Journal
 from molharbor.sinks.stores import DatabaseStore, ParquetStore, Store
 from molharbor.sinks.table import VersionedTable
-from molharbor.sources.database import DIALECTS, Database
 from molharbor.sources.feeds import Feed, FileFeed, RemoteFeed
 from molharbor.sources.locations import Location
 
@@ -86,17 +86,21 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     if not arguments.db_name:
         raise MolharborError("--db-kind needs --db-name.")
-    parts = ("kind", "name", "host", "port", "user", "schema")
-    address = {part: getattr(arguments, f"db_{part}") for part in parts}
-    return Database(spark, password=os.environ.get("MOLHARBOR_DB_PASSWORD"), **address)
+    options = {name: getattr(arguments, f"db_{name}") for name in ("host", "port", "user", "schema")}
+    if arguments.db_user:
+        options["password"] = os.environ.get("MOLHARBOR_DB_PASSWORD")
+    given = {name: value for name, value in options.items() if value is not None}
+    if arguments.db_kind == "sqlite" and given:
+        raise MolharborError("SQLite takes only --db-name, the path of its file.")
+    return open_database(spark, arguments.db_kind, arguments.db_name, **given)
 
 
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="a folder, or a table name with --db-kind")
-    store.add_argument("--db-kind", choices=sorted(DIALECTS))
+    store.add_argument("--db-kind", choices=sorted(KINDS))
     store.add_argument("--db-name")
-    store.add_argument("--db-host", default="localhost")
+    store.add_argument("--db-host")
     store.add_argument("--db-port", type=int)
     store.add_argument("--db-user")
     store.add_argument("--db-schema")

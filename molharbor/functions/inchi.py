@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The markers that open an InChI's double-bond and tetrahedral stereo layers.
 STEREO_LAYERS = ("/b", "/t")
 
+# The markers that open its charge, proton and isotope layers.
+VARIANT_LAYERS = ("/q", "/p", "/i")
+
 # The form of a standard InChIKey.
 INCHIKEY_PATTERN = r"\A[A-Z]{14}-[A-Z]{10}-[A-Z]\z"
 
@@ -17,11 +20,33 @@ def strip_stereo(inchi: Column | str) -> Column:
 
     Every later layer goes too, isotopes included. An InChI without stereo layers is unchanged.
     """
-    for marker in STEREO_LAYERS:
-        inchi = F.substring_index(inchi, marker, 1)
-    return inchi
+    return _before_any(inchi, STEREO_LAYERS)
+
+
+def skeleton(inchi: Column | str) -> Column:
+    """An InChI's formula, bonds and hydrogens, without charges, stereochemistry and isotopes."""
+    return _before_any(inchi, STEREO_LAYERS + VARIANT_LAYERS)
+
+
+def without_prefix(inchi: Column | str) -> Column:
+    """An InChI without its leading 'InChI=', in whatever case that is written."""
+    return F.regexp_replace(inchi, r"(?i)\AInChI=", "")
+
+
+def tolerant_form(inchi: Column | str) -> Column:
+    """An InChI without padding, prefix and case; null if nothing is left.
+
+    Case tells cobalt from carbon and oxygen, so equal forms are a hint and not a proof.
+    """
+    return F.nullif(F.lower(without_prefix(F.trim(inchi))), F.lit(""))
 
 
 def is_well_formed_key(inchikey: Column | str) -> Column:
     """Whether a text has exactly the form of a standard InChIKey."""
     return F.rlike(inchikey, F.lit(INCHIKEY_PATTERN))
+
+
+def _before_any(text: Column | str, markers: tuple[str, ...]) -> Column:
+    for marker in markers:
+        text = F.substring_index(text, marker, 1)
+    return text

@@ -10,9 +10,9 @@ from molharbor.functions import paths
 from molharbor.jobs.loader import Loader
 from molharbor.operators import worklist
 from molharbor.operators.merge import MergePolicy
+from molharbor.operators.sizing import measure
 from molharbor.operators.worklist import FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR
 from molharbor.sinks.journal import LoadReport
-from molharbor.storage import checkpoint
 
 
 def backfill(
@@ -42,7 +42,7 @@ def backfill_in_steps(
     if loader.policy == MergePolicy.APPEND:
         raise ValueError("A repeated step would append its rows twice; use backfill() instead.")
     listing = loader.listing([paths.ARCHIVE_ROOT])
-    work = checkpoint(worklist.archive_files(listing, start_year, end_year))
+    work = measure(worklist.archive_files(listing, start_year, end_year)).rows
     years = dict(sorted(work.select("archive_dir", "archive_year").distinct().collect()))
 
     # Later directories must be applied last, so whatever follows an unfinished one is due again.

@@ -88,7 +88,8 @@ def import_backlog(journal: Journal, backlog_lines: DataFrame) -> None:
 def period_work(loader: Loader, listing: DataFrame, folder: str) -> DataFrame:
     """The work list of the days in a year's, month's or day's directory, as one batch."""
     day_folder = F.date_format("feed_date", f"'{paths.DAILY_ROOT}'/yyyy/MM/dd/")
-    return worklist.as_one_batch(loader.day_files(listing).where(day_folder.startswith(f"{folder}/")))
+    in_period = day_folder.startswith(f"{folder}/")
+    return worklist.as_one_batch(loader.day_files(listing).where(in_period))
 
 
 def _missing(listing: DataFrame, days: list[date]) -> list[date]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from molharbor.jobs.loader import Loader
 from molharbor.operators.dedup import keep_first
+from molharbor.operators.sizing import measure
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 from molharbor.sinks.journal import LoadReport
 
@@ -21,6 +22,7 @@ def load_deliveries(loader: Loader, expected: DataFrame | None = None) -> LoadRe
     files = loader.listing([""]).select("file_path")
     if expected is not None:
         files = files.unionByName(expected.select("file_path"))
-    with loader.intake("deliveries", files.withColumn("listed", F.lit(True))) as (rows, report):
+    work = measure(files.withColumn("listed", F.lit(True)))
+    with loader.intake("deliveries", work) as (rows, report):
         batch = keep_first(rows, [KEY], ["file_path", "line_no"], STRUCTURE_COLUMNS)
         return loader.journal.record(loader.publish(batch, report))

@@ -11,12 +11,12 @@ from molharbor.functions import paths
 from molharbor.jobs.archive import backfill
 from molharbor.jobs.daily import load_daily
 from molharbor.jobs.loader import Loader
-from molharbor.operators.audit import batch_totals
+from molharbor.operators.audit import batch_totals, compounds_by
 from molharbor.operators.merge import MergePolicy, decisive_uses, surviving_rows
 from molharbor.operators.requests import INVALID, requested_work, with_load_mode
+from molharbor.operators.sizing import Measured, measure
 from molharbor.operators.worklist import FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR
 from molharbor.sinks.journal import LoadReport
-from molharbor.storage import checkpoint
 
 
 def run_load(
@@ -48,24 +48,25 @@ def run_requests(loader: Loader, requests: DataFrame) -> list[LoadReport]:
     if loader.policy == MergePolicy.APPEND:
         raise ValueError("Queued calls need a keyed store; append them one by one with run_load().")
     listing = loader.listing([paths.ARCHIVE_ROOT, paths.DAILY_ROOT])
-    work = checkpoint(requested_work(requests, listing, loader.day_files(listing)))
-    uses = decisive_uses(work, loader.policy)
-    with loader.intake("requests", uses.rows) as (rows, run):
+    work = measure(requested_work(requests, listing, loader.day_files(listing)))
+    uses = decisive_uses(work.rows, loader.policy)
+    with loader.intake("requests", uses) as (rows, run):
         calls = _totals_per_call(requests, work, rows, loader.store.read()).collect()
         run = loader.publish(surviving_rows(rows, uses, loader.policy), run)
     return [loader.journal.record(report) for report in [*map(_call_report, calls), run]]
 
 
 def _totals_per_call(
-    requests: DataFrame, work: DataFrame, rows: DataFrame, stored: DataFrame
+    requests: DataFrame, work: Measured, rows: DataFrame, stored: DataFrame
 ) -> DataFrame:
     by_call = {"batch_seq": F.col("request_id")}
-    uses = work.withColumns(by_call).select("batch_seq", "file_path", "listed").distinct()
+    uses = work.rows.withColumns(by_call).select("batch_seq", "file_path", "listed").distinct()
     files = uses.groupBy("batch_seq").agg(
         F.count_if("listed").alias("files"), F.count_if(~F.col("listed")).alias("absent_files")
     )
     calls = with_load_mode(requests).withColumns(by_call).join(files, "batch_seq", "left")
-    return batch_totals(calls.fillna(0, files.columns), uses, rows, stored).orderBy("request_id")
+    held = compounds_by(rows, work.narrowed(uses), "batch_seq")
+    return batch_totals(calls.fillna(0, files.columns), held, stored).orderBy("request_id")
 
 
 def _call_report(call: Row) -> LoadReport:

@@ -20,7 +20,9 @@ from molharbor.sinks.journal import LoadReport
 DAMAGED_TABLE = "(damaged table)"
 
 
-def recover(loader: Loader, damaged: DataFrame, pending: date, position: str = "row_pos") -> LoadReport:
+def recover(
+    loader: Loader, damaged: DataFrame, pending: date, position: str = "row_pos"
+) -> LoadReport:
     """Publish the sound rows of a table without a key, together with the day that was pending.
 
     Of a compound's rows in ``damaged`` the one at the greatest ``position`` stays, unless the
@@ -29,11 +31,9 @@ def recover(loader: Loader, damaged: DataFrame, pending: date, position: str = "
     """
     folder = paths.day_folder(pending)
     uses = decisive_uses(period_work(loader, loader.listing([folder]), folder))
-    stored = damaged.select(
-        F.lit(DAMAGED_TABLE).alias("file_path"), F.col(position).alias("line_no"), *STRUCTURE_COLUMNS
-    )
+    stored = damaged.withColumns({"file_path": F.lit(DAMAGED_TABLE), "line_no": F.col(position)})
     repaired = keep_last(screening.accepted_rows(stored), [KEY], ["line_no"], STRUCTURE_COLUMNS)
     unsound = screening.rejected_rows(stored)
-    with loader.intake(f"recovery of {pending}", uses.rows, unsound) as (rows, report):
+    with loader.intake(f"recovery of {pending}", uses, unsound) as (rows, report):
         report = loader.publish(replace_rows(repaired, surviving_rows(rows, uses)), report)
     return loader.journal.record(replace(report, count_before=damaged.count()))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molharbor.operators import schedule, worklist
-from molharbor.operators.joins import lookup_join, measure
+from molharbor.operators.joins import lookup_join
 from molharbor.operators.screening import is_accepted
+from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import KEY, TEXT_COLUMNS
-from molharbor.storage import checkpoint
 
 
 def with_row_totals(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -24,79 +23,85 @@ def with_row_totals(files: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*files.columns, F.zeroifnull("row_total").alias("row_total"))
 
 
-def batch_totals(
-    batches: DataFrame, work: DataFrame, rows: DataFrame, stored: DataFrame
-) -> DataFrame:
+def compounds_by(rows: DataFrame, work: Measured, *columns: str) -> DataFrame:
+    """The ID of each row, once per use of its file, with those columns of the work list."""
+    uses = work.narrowed(work.rows.where("listed").select("file_path", *columns))
+    return lookup_join(rows.select("file_path", KEY), uses, "file_path").drop("file_path")
+
+
+def batch_totals(batches: DataFrame, held: DataFrame, stored: DataFrame) -> DataFrame:
     """The report of every batch as if they were loaded one by one onto ``stored``.
 
-    ``batches`` has one row per ``batch_seq``, and gains ``compounds``, ``new_compounds`` and
-    ``final_count``. A compound is new in the first batch that holds it, so the merges need not be
-    replayed, and only IDs are shuffled. The running sum sees one row per batch.
+    ``batches`` has one row per ``batch_seq``, and ``held`` says which IDs each of them holds. The
+    batches gain the sums of any other columns of ``held``, then ``compounds``, ``new_compounds``
+    and ``final_count``.
+
+    A compound is new in the first batch that holds it, so the merges need not be replayed and only
+    IDs are shuffled. The store counts as a batch without a number, which sorts before all others.
+    Neither window holds more than one row per batch.
     """
-    held = _compounds_by(rows, work, ["batch_seq"]).distinct()
-    compounds = held.groupBy("batch_seq").agg(F.count("*").alias("compounds"))
-    new_compounds = (
-        held.groupBy(KEY)
-        .agg(F.min("batch_seq").alias("batch_seq"))
-        .join(stored.select(KEY), KEY, "left_anti")
+    sums = {name: F.sum(name).alias(name) for name in held.drop(KEY, "batch_seq").columns}
+    is_new = F.row_number().over(Window.partitionBy(KEY).orderBy("batch_seq")) == 1
+    totals = (
+        held.unionByName(stored.select(KEY), allowMissingColumns=True)
+        .groupBy(KEY, "batch_seq")
+        .agg(F.col(KEY).isNotNull().alias("is_compound"), *sums.values())
+        .withColumn("is_new", F.col("is_compound") & is_new)
         .groupBy("batch_seq")
-        .agg(F.count("*").alias("new_compounds"))
+        .agg(
+            *sums.values(),
+            F.count_if("is_compound").alias("compounds"),
+            F.count_if("is_new").alias("new_compounds"),
+        )
     )
-    added_so_far = F.sum("new_compounds").over(Window.orderBy("batch_seq"))
     return (
-        batches.join(compounds.join(new_compounds, "batch_seq", "left"), "batch_seq", "left")
-        .fillna(0, ["compounds", "new_compounds"])
-        .withColumn("final_count", added_so_far)
-        .withColumn("final_count", F.col("final_count") + stored.agg(F.count("*")).scalar())
+        batches.join(totals, "batch_seq", "full")
+        .fillna(0, [*sums, "compounds", "new_compounds"])
+        .withColumn("final_count", F.sum("new_compounds").over(Window.orderBy("batch_seq")))
+        .where(F.col("batch_seq").isNotNull())
     )
 
 
 def audit_daily_loads(listing: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """One load report per delivered day: its files, compounds, new compounds and store size."""
-    work = checkpoint(worklist.as_daily_batches(worklist.day_files(listing)).where("listed"))
+    work = measure(worklist.as_daily_batches(worklist.day_files(listing)).where("listed"))
     names = F.array_join(F.sort_array(F.collect_list("file_path")), ", ")
     days = (
-        schedule.present_days(listing)
-        .join(work.groupBy("feed_date").agg(names.alias("loaded_files")), "feed_date", "left")
-        .select("feed_date", "loaded_files", F.unix_date("feed_date").alias("batch_seq"))
-        .fillna({"loaded_files": ""})
+        work.rows.unionByName(schedule.present_days(listing), allowMissingColumns=True)
+        .groupBy("feed_date")
+        .agg(names.alias("loaded_files"), F.unix_date("feed_date").alias("batch_seq"))
     )
-    return batch_totals(days, work, rows.where(is_accepted()), stored).drop("batch_seq")
+    held = compounds_by(rows.where(is_accepted()), work, "batch_seq")
+    return batch_totals(days, held, stored).drop("batch_seq")
 
 
 def audit_backfill(
     listing: DataFrame, rows: DataFrame, stored: DataFrame, start_year: int, end_year: int
 ) -> DataFrame:
     """Follow each archive directory's rows through rejection and each step of deduplication."""
-    work = checkpoint(worklist.archive_files(listing, start_year, end_year))
-    per_file = checkpoint(
-        lookup_join(rows, work.select("file_path", "batch_seq"), "file_path")
-        .groupBy("batch_seq", "file_path", F.when(is_accepted(), F.col(KEY)).alias(KEY))
-        .count()
-    )
-    funnel = {
-        "row_total": F.sum("count"),
-        "rejected_rows": F.sum(F.when(F.col(KEY).isNull(), F.col("count"))),
-        "file_compounds": F.count(KEY),
-    }
-    per_batch = per_file.groupBy("batch_seq").agg(*[c.alias(name) for name, c in funnel.items()])
-    directories = (
-        worklist.archive_directories(listing, start_year, end_year)
-        .join(per_batch, "batch_seq", "left")
-        .fillna(0, list(funnel))
+    work = worklist.archive_files(listing, start_year, end_year)
+    has_id, row_total = F.col(KEY).isNotNull(), F.col("row_total")
+    # Rejected rows lose their ID, so each file has one group for all of them.
+    per_file = (
+        lookup_join(rows, work.select("file_path", "batch_seq", "file_seq"), "file_path")
+        .groupBy("batch_seq", "file_seq", F.when(is_accepted(), F.col(KEY)).alias(KEY))
+        .agg(F.count("*").alias("row_total"))
+        .withColumn("rejected_rows", F.when(~has_id, row_total))
+        .withColumn("file_compounds", has_id.cast("long"))
+        .drop("file_seq")
     )
-    accepted = per_file.where(F.col(KEY).isNotNull())
-    return batch_totals(directories, work, accepted, stored).drop("batch_seq")
+    directories = worklist.archive_directories(listing, start_year, end_year)
+    return batch_totals(directories, per_file, stored).drop("batch_seq")
 
 
 def settle_backlog(
     listing: DataFrame, rows: DataFrame, backlog_lines: DataFrame, as_of: date
 ) -> DataFrame:
     """For today and each queued day: is it still missing, and how many compounds would it win."""
-    due = checkpoint(schedule.due_days(backlog_lines, as_of))
-    work = worklist.day_files(listing).join(due, "feed_date")
+    due = measure(schedule.due_days(backlog_lines, as_of)).rows
+    work = measure(worklist.day_files(listing).join(due, "feed_date"))
     won = (
-        _compounds_by(rows.where(is_accepted()), work, ["load_seq"])
+        compounds_by(rows.where(is_accepted()), work, "load_seq")
         .groupBy(KEY)
         .agg(F.min("load_seq").alias("load_seq"))
         .groupBy("load_seq")
@@ -116,12 +121,10 @@ def settle_backlog(
 
 def last_file_losses(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """What reading only the last file of each directory would drop, per day and directory."""
-    files = checkpoint(worklist.mark_last_per_directory(worklist.day_files(listing)).where("listed"))
+    files = measure(worklist.mark_last_per_directory(worklist.day_files(listing)).where("listed"))
     drops_a_file = F.bool_or(~F.col("is_last")).over(Window.partitionBy("feed_date"))
-    affected = files.withColumn("_affected", drops_a_file).where("_affected")
-    held = _compounds_by(
-        rows.where(F.col(KEY).isNotNull()), affected, ["feed_date", "dir_path", "is_last"]
-    )
+    affected = files.narrowed(files.rows.withColumn("_affected", drops_a_file).where("_affected"))
+    held = compounds_by(rows.dropna(subset=KEY), affected, "feed_date", "dir_path", "is_last")
     kept = held.where("is_last").select("feed_date", KEY).distinct()
     lost = (
         held.where(~F.col("is_last"))
@@ -131,7 +134,7 @@ def last_file_losses(listing: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("compounds_lost"))
     )
     return (
-        files.groupBy("feed_date", "dir_path")
+        files.rows.groupBy("feed_date", "dir_path")
         .agg(
             F.max_by("file_path", "is_last").alias("kept_path"),
             (F.count("*") - 1).alias("files_dropped"),
@@ -194,11 +197,6 @@ def reconcile(stored: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def _compounds_by(rows: DataFrame, work: DataFrame, columns: Sequence[str]) -> DataFrame:
-    uses = work.where("listed").select("file_path", *columns)
-    return lookup_join(rows.select("file_path", KEY), uses, "file_path").drop("file_path")
-
-
 def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     texts = F.struct(*TEXT_COLUMNS)
     return old.select(KEY, texts.alias("old")).join(new.select(KEY, texts.alias("new")), KEY, how)

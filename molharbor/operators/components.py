@@ -10,6 +10,7 @@ chains.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from molharbor.operators.joins import lookup_join
 from molharbor.session import ship_with_tasks
-from molharbor.storage import checkpoint
+from molharbor.storage import checkpoint, scratch_folder, written_to
 
 # The most edges that a task contracts at once, which bounds its memory.
 CHUNK_EDGES = 2_000_000
@@ -34,15 +35,17 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     a, b = edges[0], edges[1]
     edges = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     edges = checkpoint(edges.distinct())
-    while True:
-        edges = checkpoint(
-            edges.repartitionByRange("node", "root")
-            .sortWithinPartitions("node", "root")
-            .mapInArrow(lambda batches: _contract(batches, chunk_edges), "node long, root long")
-        )
-        if _are_stars(edges):
-            return edges
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        for step in count():
+            edges = checkpoint(
+                edges.repartitionByRange("node", "root")
+                .sortWithinPartitions("node", "root")
+                .mapInArrow(lambda batches: _contract(batches, chunk_edges), "node long, root long")
+            )
+            if _are_stars(edges):
+                return edges
+            # A checkpoint would pass on Spark's size estimate, which every self-join squares.
+            edges = written_to(f"{folder}/{step}", _small_star(checkpoint(_large_star(edges))))
 
 
 def _are_stars(edges: DataFrame) -> bool:

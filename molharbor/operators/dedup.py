@@ -69,8 +69,8 @@ def _keep(
     values = [name for name in columns if name not in keys]
     ranked_row = F.struct(F.struct(*order).alias("_order"), *values)
     counted = [count_as] if count_as else []
-    leads_with_text = isinstance(rows.schema[keys[0]].dataType, StringType)
-    groups = (group_by_text(rows, *keys) if leads_with_text else rows.groupBy(*keys)).agg(
+    has_text_key = any(isinstance(rows.schema[key].dataType, StringType) for key in keys)
+    groups = (group_by_text(rows, *keys) if has_text_key else rows.groupBy(*keys)).agg(
         extreme(ranked_row).alias("_kept"), *[F.count("*").alias(name) for name in counted]
     )
     return groups.select(*keys, "_kept.*", *counted).select(*columns, *counted)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molharbor.operators.joins import measure
 from molharbor.operators.merge import MergePolicy, place_rows, surviving_rows
+from molharbor.operators.sizing import measure
 from molharbor.operators.worklist import as_daily_batches
 from molharbor.schema import KEY, TEXT_COLUMNS
 

@@ -9,87 +9,41 @@ joins here. So the skew is measured first, and only the hot keys are salted.
 from __future__ import annotations
 
 import math
-import re
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
-from molharbor.storage import checkpoint
+from molharbor.operators.sizing import Measured, is_small, measure
 
 # Keys are tallied by hash slot, which bounds the tally whatever the number of distinct keys.
 SLOTS = 1 << 16
 MAX_LANES = 1 << 12
 MIN_LANE_ROWS = 1000
 
-_BYTES_PER_FIELD = 16
-
 # For each hash slot that holds a hot key, the number of tasks ("lanes") to spread it over.
 Lanes = dict[int, int]
 
 
-class Measured(NamedTuple):
-    """Checkpointed rows whose size is known."""
-
-    rows: DataFrame
-    row_total: int
-    fits_broadcast: bool
-
-    def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast only if they are small enough."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
-
-    def narrowed(self, rows: DataFrame) -> Measured:
-        """A subset of these rows or their columns, for which the measurements are upper bounds."""
-        return self._replace(rows=rows)
-
-
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint rows of scalar columns, and take their exact count and size on the way.
-
-    Spark's estimate of a derived table can be far off, and by the time adaptive execution learns
-    better it has shuffled the other side. The limit is ``spark.sql.autoBroadcastJoinThreshold``.
-    """
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, BinaryType))]
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for name in texts:
-        row_bytes += F.zeroifnull(F.octet_length(name))
-    observation = Observation()
-    saved = checkpoint(
-        rows.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    )
-    totals = observation.get
-    fits = (totals["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
-    return Measured(saved, totals["rows"], fits)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so small that Spark would broadcast them unasked."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(rows.sparkSession)
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a derived table that has few rows per key.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, with
-    the hot keys of ``rows`` salted.
+    the hot keys of ``rows`` salted. Few ``rows`` are not worth the measuring.
     """
-    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.fits_broadcast:
-        return rows.join(measured.join_side(), key, how)
-    return many_to_one_join(rows, measured.rows, key, how)
+    if not isinstance(lookup, Measured):
+        if is_small(rows):
+            return rows.join(lookup, key, how)
+        lookup = measure(lookup)
+    (lanes,) = [{}] if lookup.fits_broadcast else hot_key_lanes(rows.select(key))
+    return salted_join(rows, lookup.join_side(), key, how, lanes)
 
 
 def many_to_one_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join in which only ``rows`` may have hot keys, for a lookup too large to checkpoint."""
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, key, how)
-    (lanes,) = hot_key_lanes(rows.select(key))
+    (lanes,) = [{}] if is_small(lookup) else hot_key_lanes(rows.select(key))
     return salted_join(rows, lookup, key, how, lanes)
 
 
@@ -101,6 +55,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return salted_join(left, right, key, "inner", left_lanes, right_lanes)
 
 
+def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``."""
+    return lookup_join(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` is not in ``wanted``, if that can be done without shuffling them.
 
@@ -171,10 +130,10 @@ def salted_join(
 def _with_lane(rows: DataFrame, key: str, scattered: Lanes, copied: Lanes) -> DataFrame:
     lane = F.lit(0)
     if scattered:
-        # The partition number spreads identical rows. Unlike a random or positional salt, it
-        # sends each row to the same lane again when a lost task is rerun.
-        salt = F.hash(F.struct("*"), F.spark_partition_id())
-        lane = F.pmod(salt, _lane_count(key, scattered))
+        # The partition number deals identical rows to the lanes in turn. Unlike a random or
+        # positional salt, it sends each row to the same lane again when a lost task is rerun.
+        salt = F.hash(F.struct("*")).cast("long") + F.spark_partition_id()
+        lane = F.pmod(salt, _lane_count(key, scattered)).cast("int")
     rows = rows.withColumn("_lane", lane)
     if copied:
         last_lane = F.col("_lane") + _lane_count(key, copied) - 1
@@ -191,9 +150,3 @@ def _lane_count(key: str, lanes: Lanes) -> Column:
 
 def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(SLOTS))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

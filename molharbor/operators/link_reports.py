@@ -7,12 +7,12 @@ that they do not return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molharbor.functions import paths
-from molharbor.functions.inchi import strip_stereo
-from molharbor.operators.dedup import group_by_text
+from molharbor.functions.inchi import skeleton, strip_stereo, tolerant_form, without_prefix
 from molharbor.operators.joins import lookup_join, many_to_many_join, many_to_one_join, prefilter
 from molharbor.operators.linking import EXACT, NO_STEREO, identified, probes, stored_inchis
 from molharbor.schema import KEY
@@ -33,12 +33,35 @@ def without_exact_match(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 
 def stereoisomer_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """For IDs that neither tier links, the stored rows with the same flat form."""
-    named = identified(compounds)
-    linked = _hits(named, stored)
-    flat_form = strip_stereo("inchi").alias("flat_inchi")
-    wanted = _excluding_ids(named, linked).select("compound_id", flat_form).distinct()
-    isomers = stored_inchis(stored).select(KEY, flat_form, F.col("inchi").alias("std_inchi"))
-    return many_to_many_join(wanted, isomers, "flat_inchi").drop("flat_inchi")
+    return _missed_pairs(compounds, stored, strip_stereo)
+
+
+def skeleton_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
+    """For IDs that neither tier links, the stored rows with the same atoms and bonds.
+
+    ``relation`` is 'stereoisomer' if the flat forms agree, and otherwise 'charge_or_isotope'.
+    """
+    is_isomer = F.bool_or(strip_stereo("inchi") == strip_stereo("std_inchi"))
+    return (
+        _missed_pairs(compounds, stored, skeleton, "inchi")
+        .groupBy("compound_id", KEY)
+        .agg(F.when(is_isomer, "stereoisomer").otherwise("charge_or_isotope").alias("relation"))
+    )
+
+
+def misspelt_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
+    """For IDs that neither tier links, the stored rows whose InChI is only written differently.
+
+    ``difference`` is the mildest repair that makes the two equal: 'spaces', 'prefix' or 'case'.
+    """
+    own, found = F.trim("inchi"), F.trim("std_inchi")
+    difference = (
+        F.when(own == found, "spaces")
+        .when(without_prefix(own) == without_prefix(found), "prefix")
+        .otherwise("case")
+    )
+    pairs = _missed_pairs(compounds, stored, tolerant_form, "inchi")
+    return pairs.withColumn("difference", difference)
 
 
 def coverage_by_set(compounds: DataFrame, stored: DataFrame) -> DataFrame:
@@ -160,31 +183,15 @@ def link_changes(compounds: DataFrame, stored: DataFrame, batch: DataFrame) -> D
     )
 
 
-def first_sightings(compounds: DataFrame, archive: DataFrame, daily: DataFrame) -> DataFrame:
-    """When and in which patent each of the user's structures first came, and how many cite it."""
-    wanted = identified(compounds)
-    sightings = (
-        archive.withColumn("_feed", F.lit(0))
-        .unionByName(daily.withColumn("_feed", F.lit(1)))
-        .withColumnRenamed("std_inchi", "inchi")
-        .withColumn("year", paths.delivery_year("file_path"))
-        .where(F.col("year").isNotNull() & (F.col("inchi") != ""))
-    )
-    in_order = F.struct("year", "file_path", "line_no", "_feed", "patent_no")
-    per_patent = group_by_text(prefilter(sightings, wanted, "inchi"), "inchi", "patent_no").agg(
-        F.min(in_order).alias("first")
-    )
-    per_structure = group_by_text(per_patent, "inchi").agg(
-        F.min("first").alias("first"), F.count("patent_no").alias("patent_total")
-    )
-    return many_to_one_join(wanted.distinct(), per_structure, "inchi").select(
-        "compound_id",
-        "inchi",
-        F.col("first.year").alias("first_year"),
-        F.col("first.file_path").alias("first_path"),
-        F.col("first.patent_no").alias("first_patent"),
-        "patent_total",
-    )
+def _missed_pairs(
+    compounds: DataFrame, stored: DataFrame, form: Callable[[str], Column], *columns: str
+) -> DataFrame:
+    """Pair the IDs that neither tier links with the stored rows whose InChI has the same form."""
+    named = identified(compounds)
+    shape = form("inchi").alias("_form")
+    missed = _excluding_ids(named, _hits(named, stored)).select("compound_id", *columns, shape)
+    records = stored_inchis(stored).select(KEY, shape, F.col("inchi").alias("std_inchi"))
+    return many_to_many_join(checkpoint(missed.distinct()), records, "_form").drop("_form")
 
 
 def _records_per_inchi(stored: DataFrame, compounds: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.operators.dedup import keep_first
-from molharbor.operators.joins import Measured, lookup_join, measure
+from molharbor.operators.joins import lookup_join, prefilter
+from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 
 PLACE_IN_BATCH = ("day_seq", "file_seq")
@@ -60,20 +61,26 @@ def surviving_rows(
     return keep_first(place_rows(rows, uses, labels), keys, order, [*STRUCTURE_COLUMNS, *labels])
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, ids: Measured | None = None) -> DataFrame:
-    """The store after a batch has replaced or added its compounds.
+def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The rows whose key is not in a one-column frame.
 
-    Only the batch's IDs meet the store. When they are few enough to broadcast, the store streams
-    through without a shuffle. Pass ``ids`` if they have been measured already.
+    When the keys are few enough to broadcast, the rows stream through without a shuffle.
     """
-    ids = ids or measure(batch.select(KEY))
-    untouched = stored.join(ids.join_side(), KEY, "left_anti")
+    (key,) = keys.rows.columns
+    if not keys.fits_broadcast:
+        keys = keys.narrowed(keys.rows.distinct())
+    return lookup_join(rows, keys, key, "left_anti").select(*rows.columns)
+
+
+def replace_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The store after a batch has replaced or added its compounds."""
+    untouched = without_keys(stored, measure(batch.select(KEY)))
     return untouched.unionByName(batch, allowMissingColumns=True)
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a batch whose compound is not stored."""
-    return batch.join(stored.select(KEY), KEY, "left_anti")
+    """The rows of a deduplicated batch whose compound is not stored."""
+    return batch.join(prefilter(stored.select(KEY), batch, KEY), KEY, "left_anti")
 
 
 def current_rows(stored: DataFrame, batch: DataFrame, version: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molharbor.functions import paths
-from molharbor.functions.tsv import null_if_empty
+from molharbor.operators.dedup import group_by_text
 from molharbor.schema import KEY
 
 # HyperLogLog sketches have 2**15 registers, for a standard error of about 0.6%.
@@ -20,10 +20,12 @@ MERGE_GROUPS = 256
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Rows, and estimated distinct IDs and InChIs, per directory and (null path) overall."""
-    directories = rows.groupBy(paths.dir_path("file_path").alias("dir_path")).agg(
+    inchi_hash = F.when(F.col("std_inchi") != "", F.xxhash64("std_inchi")).alias("inchi_hash")
+    narrow = rows.select(paths.dir_path("file_path").alias("dir_path"), KEY, inchi_hash)
+    directories = group_by_text(narrow, "dir_path").agg(
         F.count("*").alias("row_total"),
         F.hll_sketch_agg(KEY, REGISTER_BITS).alias("compounds"),
-        F.hll_sketch_agg(null_if_empty("std_inchi").cast("binary"), REGISTER_BITS).alias("inchis"),
+        F.hll_sketch_agg("inchi_hash", REGISTER_BITS).alias("inchis"),
     )
     overall = directories.agg(
         F.zeroifnull(F.sum("row_total")).alias("row_total"),

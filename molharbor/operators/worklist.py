@@ -46,7 +46,7 @@ def catalog(listing: DataFrame) -> DataFrame:
 
 def audit_manifests(listing: DataFrame) -> DataFrame:
     """Every non-empty manifest line, with the reason why its file is or is not loaded."""
-    entries = _mark_listed(_manifest_entries(_dated(listing)), listing)
+    entries = _mentions(listing).where(F.col("entry_no") > 0)
     first_mention = F.min("entry_no").over(Window.partitionBy("feed_date", "file_path"))
     verdict = (
         F.when(~F.col("line").contains(DATA_MARKER), "not_chemicals")
@@ -67,23 +67,17 @@ def day_files(listing: DataFrame) -> DataFrame:
     none. Any other day gets its own data files by name. ``file_seq`` numbers a day's listed files
     from 1 by their first mention, and ``last_entry_no`` keeps the last mention.
     """
-    dated = _dated(listing)
-    line = F.col("line")
-    selected = line.contains(DATA_MARKER) & ~line.contains(SUPPLEMENT_MARKER)
-    named = _mark_listed(_manifest_entries(dated).where(selected), listing).select(
-        "feed_date", "file_path", "entry_no", "listed", F.lit("manifest").alias("resolved_by")
-    )
-    found = (
-        dated.where(F.col("file_path").endswith(paths.DAILY_SUFFIX))
-        .join(dated.where(_is_manifest()).select("feed_date"), "feed_date", "left_anti")
-        .select("feed_date", "file_path")
-        .withColumns({"entry_no": F.lit(0), "listed": F.lit(True), "resolved_by": F.lit("listing")})
-    )
+    line, is_own_row = F.col("line"), F.col("entry_no") == 0
+    has_manifest = F.bool_or(is_own_row & _is_manifest()).over(Window.partitionBy("feed_date"))
+    found = ~F.col("has_manifest") & F.col("file_path").endswith(paths.DAILY_SUFFIX)
+    named = line.contains(DATA_MARKER) & ~line.contains(SUPPLEMENT_MARKER)
+    resolved_by = F.when(is_own_row, "listing").otherwise("manifest").alias("resolved_by")
     in_day = Window.partitionBy("feed_date").orderBy(F.desc("listed"), "entry_no", "file_path")
     return (
-        named.unionByName(found)
-        .repartition("feed_date")
-        .groupBy("feed_date", "file_path", "listed", "resolved_by")
+        _mentions(listing)
+        .withColumn("has_manifest", has_manifest)
+        .where(F.when(is_own_row, found).otherwise(named))
+        .groupBy("feed_date", "file_path", "listed", resolved_by)
         .agg(F.min("entry_no").alias("entry_no"), F.max("entry_no").alias("last_entry_no"))
         .withColumn("file_seq", F.row_number().over(in_day))
         .drop("entry_no")
@@ -149,30 +143,25 @@ def _archived(listing: DataFrame, start_year: int, end_year: int) -> DataFrame:
     ).where(F.col("archive_year").between(start_year, end_year))
 
 
-def _dated(listing: DataFrame) -> DataFrame:
-    dated = listing.withColumn("feed_date", paths.feed_date("file_path"))
-    return dated.where(F.col("feed_date").isNotNull())
-
-
 def _is_manifest() -> Column:
     return F.col("file_path").endswith(f"/{paths.MANIFEST_NAME}")
 
 
-def _manifest_entries(dated: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split("manifest_text", r"\r?\n")).alias("position", "line")
+def _mentions(listing: DataFrame) -> DataFrame:
+    """Every mention of a path on a day, and whether the feed has that path.
+
+    A file's own row in the listing is its mention number 0. Manifest lines count from 1.
+    """
+    is_day_manifest = _is_manifest() & F.col("feed_date").isNotNull()
+    text = F.coalesce(F.when(is_day_manifest, F.concat(F.lit("\n"), "manifest_text")), F.lit(""))
+    entries = F.posexplode(F.split(text, r"\r?\n")).alias("entry_no", "line")
+    is_own_row = F.col("entry_no") == 0
+    named_path = F.concat(F.lit(paths.DAILY_ROOT), "line")
     return (
-        dated.where(_is_manifest())
-        .select("feed_date", lines)
-        .where(F.col("line") != "")
-        .select(
-            "feed_date",
-            (F.col("position") + 1).alias("entry_no"),
-            "line",
-            F.concat(F.lit(paths.DAILY_ROOT), "line").alias("file_path"),
-        )
+        listing.withColumn("feed_date", paths.feed_date("file_path"))
+        .select("feed_date", "file_path", entries)
+        .where(is_own_row | (F.col("line") != ""))
+        .withColumn("file_path", F.when(is_own_row, F.col("file_path")).otherwise(named_path))
+        .withColumn("listed", F.bool_or(is_own_row).over(Window.partitionBy("file_path")))
+        .where(F.col("feed_date").isNotNull())
     )
-
-
-def _mark_listed(entries: DataFrame, listing: DataFrame) -> DataFrame:
-    known = listing.select("file_path", F.lit(True).alias("listed"))
-    return entries.join(known, "file_path", "left").fillna({"listed": False})

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from molharbor.operators import link_reports
+from molharbor.operators import link_reports, sightings
 from molharbor.operators.dedup import keep_first
 from molharbor.operators.linking import link_compounds
 from molharbor.operators.screening import accepted_rows
 from molharbor.plans import sql
 from molharbor.schema import KEY
-from molharbor.sources.tables import read_table, read_tables
+from molharbor.sources.tables import read_delivered_rows, read_table, read_tables
 
 
 def _compounds_and_store(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -59,6 +59,39 @@ STEREOISOMER_LINKS_SQL = f"""
     WHERE compound_id IS NOT NULL"""
 
 
+def link_same_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patented forms of the compounds that both tiers miss: isomers, ions and labelled forms."""
+    return link_reports.skeleton_links(*_compounds_and_store(spark, data_dir))
+
+
+SKELETON_LINKS_SQL = f"""
+    SELECT compound_id, chem_id,
+           if(bool_or({sql.flat("std_inchi")} = {sql.flat("inchi")}),
+              'stereoisomer', 'charge_or_isotope') AS relation
+    FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
+    JOIN structures ON regexp_replace(std_inchi, '(?s)/[qpbti].*', '')
+                     = regexp_replace(inchi, '(?s)/[qpbti].*', '')
+    WHERE compound_id IS NOT NULL GROUP BY compound_id, chem_id"""
+
+
+def link_misspelt_inchis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that are lost only to padding, a missing prefix or letter case, for repair."""
+    return link_reports.misspelt_links(*_compounds_and_store(spark, data_dir))
+
+
+MISSPELT_LINKS_SQL = f"""
+    WITH missed AS (
+        SELECT DISTINCT compound_id, inchi, regexp_replace(trim(inchi, ' '), '(?i)^inchi=', '') AS a
+        FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
+        WHERE compound_id IS NOT NULL),
+    stored AS (
+        SELECT *, regexp_replace(trim(std_inchi, ' '), '(?i)^inchi=', '') AS b FROM structures)
+    SELECT compound_id, inchi, chem_id, std_inchi,
+           CASE WHEN trim(inchi, ' ') = trim(std_inchi, ' ') THEN 'spaces'
+                WHEN a = b THEN 'prefix' ELSE 'case' END AS difference
+    FROM missed JOIN stored ON lower(a) = lower(b) WHERE a <> ''"""
+
+
 def link_coverage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each collection appears in patents, by tier, and how many links are ambiguous."""
     return link_reports.coverage_by_set(*_compounds_and_store(spark, data_dir))
@@ -112,7 +145,7 @@ LINK_CHANGES_SQL = f"""
 def first_patent_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each of the user's structures first came, in which patent, and how many cite it."""
     tables = read_tables(spark, data_dir, "house_compounds", "archive_rows", "daily_rows")
-    return link_reports.first_sightings(*tables)
+    return sightings.first_sightings(*tables)
 
 
 FIRST_SIGHTINGS_SQL = r"""
@@ -127,3 +160,36 @@ FIRST_SIGHTINGS_SQL = r"""
         QUALIFY row_number() OVER (same ORDER BY y, file_path, line_no, turn) = 1)
     SELECT DISTINCT compound_id, inchi, first_year, first_path, first_patent, patent_total
     FROM house_compounds JOIN firsts USING (inchi) WHERE compound_id IS NOT NULL"""
+
+
+def novelty_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the user's compounds was already in a patent when it was registered."""
+    compounds = read_table(spark, data_dir, "house_compounds")
+    return sightings.novelty_at_registration(compounds, read_delivered_rows(spark, data_dir))
+
+
+NOVELTY_SQL = f"""
+    SELECT compound_id, {sql.utc_day("min(registered_at)")} AS registered_on,
+           min(coalesce({sql.day_of("file_path")},
+                        make_date({sql.archive_of("file_path")}[:4]::INT, 1, 1))) AS published_on,
+           CASE WHEN published_on IS NULL THEN 'unpublished' WHEN registered_on IS NULL THEN 'undated'
+                WHEN published_on <= registered_on THEN 'known' ELSE 'published_later' END AS novelty
+    FROM house_compounds LEFT JOIN {sql.DELIVERED} ON nullif(std_inchi, '') = inchi
+    WHERE compound_id IS NOT NULL GROUP BY compound_id"""
+
+
+def patents_citing_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patents that cite structures of each collection, and how much of them that is."""
+    compounds = read_table(spark, data_dir, "house_compounds")
+    return sightings.citing_patents(compounds, read_delivered_rows(spark, data_dir))
+
+
+CITING_PATENTS_SQL = f"""
+    WITH cited AS (
+        SELECT DISTINCT patent_no, std_inchi,
+               count(DISTINCT std_inchi) OVER (PARTITION BY patent_no) AS patent_structures
+        FROM {sql.DELIVERED} WHERE patent_no <> '' AND std_inchi <> '')
+    SELECT patent_no, compound_set, count(DISTINCT inchi) AS shared_structures, patent_structures,
+           shared_structures / patent_structures AS patent_share
+    FROM cited JOIN house_compounds ON inchi = std_inchi WHERE compound_set IS NOT NULL
+    GROUP BY patent_no, compound_set, patent_structures"""

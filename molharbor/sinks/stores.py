@@ -10,13 +10,13 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molharbor.databases import Database
 from molharbor.errors import DatabaseError
-from molharbor.operators.joins import measure
-from molharbor.operators.merge import MergePolicy, absent_rows, replace_rows
+from molharbor.operators.merge import MergePolicy, absent_rows
 from molharbor.operators.quality import require_key
+from molharbor.operators.sizing import measure
 from molharbor.schema import KEY, LABEL_TYPES, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA, TEXT_COLUMNS
 from molharbor.sinks.table import VersionedTable
-from molharbor.sources.database import Database
 
 _STAGING_ATTEMPTS = 3
 
@@ -45,7 +45,7 @@ class Store(Protocol):
 class ParquetStore:
     """A store in a versioned Parquet table. The labels that a batch brings are kept.
 
-    ``KEEP`` and ``APPEND`` only add files. ``REPLACE`` writes a new copy of the table.
+    A batch that is small beside the store only adds files, under every policy.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -62,17 +62,16 @@ class ParquetStore:
 
     def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
         base = self.table.latest()
-        stored = self.table.read(base)
-        ids = measure(batch.select(KEY))
-        if not ids.row_total:
-            version = base
-        elif policy == MergePolicy.REPLACE:
-            version = self.table.publish(replace_rows(stored, batch, ids), base, key=KEY)
+        if batch.isEmpty():
+            return MergeCounts(0, base.row_total, base.row_total)
+        if policy == MergePolicy.REPLACE:
+            version = self.table.upsert(batch, base, key=KEY)
         elif policy == MergePolicy.KEEP:
-            version = self.table.publish(absent_rows(stored, batch), base, append=True, key=KEY)
+            version = self.table.append(absent_rows(self.table.read(base), batch), base, key=KEY)
         else:
-            version = self.table.publish(batch, base, append=True)
-        return MergeCounts(ids.row_total, base.row_total, version.row_total)
+            version = self.table.append(batch, base)
+        compounds = batch.count() if policy == MergePolicy.KEEP else version.rows_given
+        return MergeCounts(compounds, base.row_total, version.row_total)
 
 
 class DatabaseStore:
@@ -90,11 +89,12 @@ class DatabaseStore:
 
     def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
         """Connect, create the table if need be, and give it its key unless loads only append."""
+        keyed = policy != MergePolicy.APPEND
         with self.database.transaction() as transaction:
             if not transaction.has_table(self.table):
-                transaction.execute(self._create_statement(self._name))
-            if policy != MergePolicy.APPEND and transaction.primary_key(self.table) != [KEY]:
-                transaction.execute(f"ALTER TABLE {self._name} ADD PRIMARY KEY ({self._key})")
+                transaction.execute(self._create_statement(self._name, keyed))
+            elif keyed and transaction.primary_key(self.table) != [KEY]:
+                transaction.add_primary_key(self.table, KEY)
 
     def read(self) -> DataFrame:
         rows = self.database.read(self.table, KEY, STRUCTURE_COLUMNS)
@@ -112,10 +112,10 @@ class DatabaseStore:
 
     def _apply(self, statements: list[str], compounds: int) -> MergeCounts:
         with self.database.transaction() as transaction:
-            count_before = transaction.count(self._name)
+            count_before = transaction.count(self.table)
             for statement in statements:
                 transaction.execute(statement)
-            return MergeCounts(compounds, count_before, transaction.count(self._name))
+            return MergeCounts(compounds, count_before, transaction.count(self.table))
 
     @contextmanager
     def _staged(self, batch: DataFrame, row_total: int, keyed: bool) -> Iterator[str]:
@@ -128,13 +128,13 @@ class DatabaseStore:
             table = f"staging_{uuid.uuid4().hex[:20]}"
             staging = self.database.qualified(table)
             with self.database.transaction() as transaction:
-                transaction.execute(self._create_statement(staging))
+                transaction.execute(self._create_statement(staging, keyed=False))
             try:
                 self.database.append(batch, table)
                 with self.database.transaction() as transaction:
-                    is_exact = transaction.count(staging) == row_total
+                    is_exact = transaction.count(table) == row_total
                     if is_exact and keyed:
-                        transaction.execute(f"ALTER TABLE {staging} ADD PRIMARY KEY ({self._key})")
+                        transaction.add_primary_key(table, KEY)
                 if is_exact:
                     yield staging
                     return
@@ -143,10 +143,11 @@ class DatabaseStore:
                     transaction.execute(f"DROP TABLE {staging}")
         raise DatabaseError(f"Could not stage the batch in {_STAGING_ATTEMPTS} attempts.")
 
-    def _create_statement(self, name: str) -> str:
-        dialect, quoted = self.database.dialect, self.database.quoted
-        texts = ", ".join(f"{quoted(column)} {dialect.text_type}" for column in TEXT_COLUMNS)
-        return f"CREATE TABLE {name} ({self._key} {dialect.id_type} NOT NULL, {texts})"
+    def _create_statement(self, name: str, keyed: bool) -> str:
+        spelling, quoted = self.database.spelling, self.database.quoted
+        key = f"{self._key} {spelling.id_type} NOT NULL{' PRIMARY KEY' if keyed else ''}"
+        texts = ", ".join(f"{quoted(column)} {spelling.text_type}" for column in TEXT_COLUMNS)
+        return f"CREATE TABLE {name} ({key}, {texts})"
 
     def _merge_statements(self, staging: str, policy: MergePolicy) -> list[str]:
         name, key = self._name, self._key

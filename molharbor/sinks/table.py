@@ -3,37 +3,68 @@
 Plain Parquet cannot be updated, and overwriting a folder destroys it before its replacement is
 safe. So rows are written to a new folder under ``data/``, checked, and only then named in a new
 record under ``versions/``. Readers follow the newest record and never see an unfinished write.
-Nothing is deleted: earlier versions stay readable until their folders are expired by other means.
+Published folders are never deleted: earlier versions stay readable until expired by other means.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molharbor.errors import MissingTableError
+from molharbor.operators.joins import prefilter
+from molharbor.operators.merge import without_keys
 from molharbor.operators.quality import require_key
+from molharbor.operators.sizing import Measured, size_metrics
 from molharbor.storage import RecordLog, literal_path, new_folder, qualified
 
+# An upsert rewrites the table once the patch would hold more than this share of its rows.
+MAX_PATCH_SHARE = 0.25
+
+# An append rewrites the table once it consists of this many folders.
+MAX_PARTS = 500
+
+Note = dict[str, Any]
+
+
+class Patch(NamedTuple):
+    """Recent rows that hide the table's other rows with the same ``key``."""
+
+    parts: list[str]
+    key: str | None
+    row_total: int
+    key_bytes: int
+
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that does not exist yet."""
+    """One published state of a table. Number 0 stands for a table that does not exist yet.
+
+    ``checked_key`` is a column known to be unique and filled, ``rows_given`` counts the rows that
+    the writer of this version brought, and ``note`` is whatever it saved along with them.
+    """
 
     number: int = 0
     schema: str = ""
     parts: list[str] = field(default_factory=list)
     row_total: int = 0
-    note: dict[str, Any] = field(default_factory=dict)
+    patch: Patch | None = None
+    checked_key: str | None = None
+    rows_given: int = 0
+    note: Note = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table in the folder ``path``. It takes one writer at a time."""
+    """The table in the folder ``path``. It takes one writer at a time.
+
+    Every write takes ``base``, the version that its rows were derived from, and raises
+    ``WriteConflictError`` if another has been published since.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -44,17 +75,19 @@ class VersionedTable:
         return self.version(self._versions.last_number())
 
     def version(self, number: int) -> Version:
-        return Version(**self._versions.read(number)) if number else Version()
+        version = Version(**self._versions.read(number)) if number else Version()
+        return replace(version, patch=version.patch and Patch(*version.patch))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect them."""
         version = version or self.latest()
         if not version.number:
             raise MissingTableError(f"There is no table at {self.path}.")
-        if not version.parts:
-            return self.spark.createDataFrame([], version.schema).limit(0)
-        folders = [literal_path(self._address(part)) for part in version.parts]
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        rows = self._scan(version.parts, version.schema)
+        if not version.patch:
+            return rows
+        visible = without_keys(rows, self._keys(version.patch, version.schema))
+        return visible.unionByName(self._scan(version.patch.parts, version.schema))
 
     def create_if_absent(self, schema: str) -> Version:
         """Publish an empty table unless there is one, and return the latest version."""
@@ -68,33 +101,95 @@ class VersionedTable:
         return self._commit(Version(1, _ddl(rows.schema), parts, rows.count()))
 
     def publish(
+        self, rows: DataFrame, base: Version | None = None, note: Note | None = None
+    ) -> Version:
+        """Make ``rows`` the table's whole content."""
+        base = base or self.latest()
+        given = self._write(rows, base)
+        version = _following(base, _ddl(rows.schema), given, note)
+        return self._commit(_consisting_of(version, given))
+
+    def append(
         self,
         rows: DataFrame,
         base: Version | None = None,
+        note: Note | None = None,
         *,
-        append: bool = False,
         key: str | None = None,
-        note: dict[str, Any] | None = None,
     ) -> Version:
-        """Make ``rows`` the table's content, or with ``append`` add them to it.
+        """Add ``rows``. ``key`` names a column that must stay unique and filled in the table."""
+        base = base or self.latest()
+        stored = self.read(base)
+        given = self._write(rows, base)
+        version = _following(base, _common_schema(stored, rows), given, note)
+        if base.patch or len(base.parts) >= MAX_PARTS:
+            version = _consisting_of(version, self._write(stored, base), given)
+        elif given.row_total:
+            parts, row_total = base.parts + given.parts, base.row_total + given.row_total
+            version = replace(version, parts=parts, row_total=row_total)
+        if key:
+            suspects = self.read(version).select(key)
+            if base.checked_key == key:
+                suspects = prefilter(suspects, self._scan(given.parts, version.schema), key)
+            require_key(suspects, key)
+        return self._commit(replace(version, checked_key=key))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        base: Version | None = None,
+        note: Note | None = None,
+        *,
+        key: str,
+        unique: bool = True,
+    ) -> Version:
+        """Add ``rows`` in place of the table's rows with the same ``key``.
 
-        ``base`` is the version that the rows were derived from; if another has been published
-        since, this raises ``WriteConflictError``. ``key`` names a column that must be unique and
-        filled in the whole new content. ``note`` is saved in the same step as the rows.
+        A small change does not rewrite a large table. It joins the patch, which readers lay over
+        the older rows without a shuffle, and which is folded in once it has grown too large.
+        With ``unique`` the key must be unique and filled in the result.
         """
         base = base or self.latest()
+        stored = self.read(base)
+        given = self._write(rows, base, key)
+        version = _following(base, _common_schema(stored, rows), given, note)
+        keys = self._keys(given, version.schema)
+        if not base.row_total:
+            version = _consisting_of(version, given)
+        elif not _has_room_in_patch(base, keys, key):
+            version = _consisting_of(version, self._write(without_keys(stored, keys), base), given)
+        elif given.row_total:
+            version = replace(version, patch=self._grown_patch(base, given, keys))
+            version = replace(version, row_total=self.read(version).count())
+        if unique:
+            require_key(keys.rows if base.checked_key == key else self.read(version), key)
+        return self._commit(replace(version, checked_key=key if unique else None))
+
+    def _grown_patch(self, base: Version, given: Patch, keys: Measured) -> Patch:
+        if not base.patch:
+            return given
+        earlier = self._scan(base.patch.parts, base.schema)
+        kept = self._write(without_keys(earlier, keys), base, given.key)
+        totals = kept.row_total + given.row_total, kept.key_bytes + given.key_bytes
+        return Patch(kept.parts + given.parts, given.key, *totals)
+
+    def _write(self, rows: DataFrame, base: Version, key: str | None = None) -> Patch:
+        """Write rows to a folder that no version names yet, and measure them on the way."""
         part = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._address(part))
-        schema, parts, row_total = rows.schema, [part], written.get["rows"]
-        if append and base.number:
-            schema = self.read(base).unionByName(rows, allowMissingColumns=True).schema
-            parts = [*base.parts, part] if row_total else base.parts
-            row_total += base.row_total
-        version = Version(base.number + 1, _ddl(schema), parts, row_total, note or {})
-        if key:
-            require_key(self.read(version), key)
-        return self._commit(version)
+        totals = Observation()
+        metrics = size_metrics(rows, key) if key else size_metrics(rows)
+        rows.observe(totals, *metrics).write.parquet(self._address(part))
+        return Patch([part], key, totals.get["row_total"], totals.get["byte_total"])
+
+    def _keys(self, patch: Patch, schema: str) -> Measured:
+        keys = self._scan(patch.parts, schema).select(patch.key)
+        return Measured(keys, patch.row_total, patch.key_bytes)
+
+    def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        folders = [literal_path(self._address(part)) for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit(self, version: Version) -> Version:
         self._versions.write(version.number, asdict(version))
@@ -110,5 +205,27 @@ def publish_table(rows: DataFrame, path: str | None, purpose: str) -> DataFrame:
     return table.read(table.publish(rows))
 
 
+def _following(base: Version, schema: str, given: Patch, note: Note | None) -> Version:
+    """The version after ``base``, as yet with the same rows."""
+    fresh = {"checked_key": None, "rows_given": given.row_total, "note": note or {}}
+    return replace(base, number=base.number + 1, schema=schema, **fresh)
+
+
+def _consisting_of(version: Version, *written: Patch) -> Version:
+    parts = [part for rows in written for part in rows.parts]
+    return replace(version, parts=parts, row_total=sum(w.row_total for w in written), patch=None)
+
+
+def _has_room_in_patch(base: Version, keys: Measured, key: str) -> bool:
+    patch = base.patch or Patch([], key, 0, 0)
+    grown = Measured(keys.rows, keys.row_total + patch.row_total, keys.byte_total + patch.key_bytes)
+    is_minor = grown.row_total <= MAX_PATCH_SHARE * base.row_total
+    return patch.key == key and is_minor and grown.fits_broadcast
+
+
+def _common_schema(stored: DataFrame, rows: DataFrame) -> str:
+    return _ddl(stored.unionByName(rows, allowMissingColumns=True).schema)
+
+
 def _ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from molharbor.errors import UnreadableFeedError
 from molharbor.operators import parsing, screening
-from molharbor.operators.joins import Measured, lookup_join, measure
+from molharbor.operators.joins import lookup_join
+from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import DEFAULT_FORMAT, FileFormat
 from molharbor.sources.fetch import fetch_files
-from molharbor.sources.gzip_files import SOUND_STATUSES, inspect_files, unpack_lines
+from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, unpack_lines, verify_files
 from molharbor.sources.lines import read_lines
 from molharbor.sources.listing import list_feed
 from molharbor.sources.locations import Location
-from molharbor.storage import exists, literal_path, qualified, scratch_folder
+from molharbor.storage import exists, qualified, scratch_folder, written_to
 
 # What Spark and the unpacking tasks report about a damaged file.
 _DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "UnicodeDecodeError")
@@ -46,7 +47,7 @@ class Feed(Protocol):
     def listing(self, folders: Sequence[str]) -> DataFrame:
         """At least the files below ``folders``, and those that their manifests name."""
 
-    def open(self, files: DataFrame) -> AbstractContextManager[FeedContent]:
+    def open(self, files: Measured) -> AbstractContextManager[FeedContent]:
         """Read each ``file_path`` and no other file. The content is valid inside the block."""
 
 
@@ -69,21 +70,21 @@ class FileFeed:
         return list_feed(self.spark, Location(qualified(self.spark, self.root)), folders)
 
     @contextmanager
-    def open(self, files: DataFrame) -> Iterator[FeedContent]:
+    def open(self, files: Measured) -> Iterator[FeedContent]:
         root = qualified(self.spark, self.root)
-        inspected = measure(inspect_files(files, root, self.file_format, self.skip_bad_files))
+        inspect = verify_files if self.skip_bad_files else read_headers
+        inspected = measure(inspect(files, root, self.file_format))
         is_sound = F.col("file_status").isin(*SOUND_STATUSES)
         bad = inspected.rows.where(~is_sound).selectExpr("file_path", "file_status AS reason")
-        if not self.skip_bad_files and (examples := bad.coalesce(1).take(5)):
+        if not self.skip_bad_files and (examples := bad.take(5)):
             named = ", ".join(f"{path} ({reason})" for path, reason in examples)
             raise UnreadableFeedError(f"Cannot load {named}.")
 
-        sound = inspected.narrowed(inspected.rows.where(is_sound))
+        sound = inspected.where(is_sound)
         # Files that were verified are unpacked by the code that verified them.
         lines = unpack_lines(sound.rows, root) if self.skip_bad_files else read_lines(sound, root)
-        parsed = parsing.parse_bound_lines(lines, self.file_format)
         with scratch_folder(self.spark, "parsed") as folder:
-            parsed = self._stage(parsed, f"{folder}/lines")
+            parsed = _staged(parsing.parse_bound_lines(lines, self.file_format), f"{folder}/lines")
             rejects = _numbered_from_header(parsing.rejected_lines(parsed), sound)
             yield FeedContent(
                 sound.rows.select("file_path"),
@@ -91,20 +92,6 @@ class FileFeed:
                 rejects.unionByName(bad, allowMissingColumns=True),
             )
 
-    def _stage(self, parsed: DataFrame, path: str) -> DataFrame:
-        """Unpack and parse once. Later steps read splittable Parquet, and only their columns."""
-        parsed = parsed.withColumn(
-            "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        )
-        try:
-            parsed.write.parquet(path)
-        except (Py4JJavaError, PySparkException) as error:
-            for line in str(error).splitlines():
-                if any(sign in line for sign in _DAMAGE_SIGNS):
-                    raise UnreadableFeedError(f"A file is damaged: {line.strip()}") from error
-            raise
-        return self.spark.read.schema(parsed.schema).parquet(literal_path(path))
-
 
 @dataclass(frozen=True)
 class RemoteFeed:
@@ -117,8 +104,9 @@ class RemoteFeed:
     def listing(self, folders: Sequence[str] = ("",)) -> DataFrame:
         return list_feed(self.landing.spark, self.source, folders, self.connections)
 
-    def open(self, files: DataFrame) -> AbstractContextManager[FeedContent]:
-        return self.landing.open(fetch_files(files, self.source, self.landing.root, self.connections))
+    def open(self, files: Measured) -> AbstractContextManager[FeedContent]:
+        fetch_files(files.rows, self.source, self.landing.root, self.connections)
+        return self.landing.open(files)
 
 
 @dataclass(frozen=True)
@@ -132,12 +120,24 @@ class TableFeed:
         return self.files
 
     @contextmanager
-    def open(self, files: DataFrame) -> Iterator[FeedContent]:
-        chosen = measure(files.select("file_path").distinct())
+    def open(self, files: Measured) -> Iterator[FeedContent]:
+        chosen = files.narrowed(files.rows.select("file_path").distinct())
         rows = lookup_join(self.rows, chosen, "file_path", "left_semi")
         yield FeedContent(chosen.rows, screening.accepted_rows(rows), screening.rejected_rows(rows))
 
 
+def _staged(parsed: DataFrame, path: str) -> DataFrame:
+    """Unpack and parse once. Later steps read splittable Parquet, and only their columns."""
+    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    try:
+        return written_to(path, parsed.withColumn("line_text", text_if_rejected))
+    except (Py4JJavaError, PySparkException) as error:
+        for line in str(error).splitlines():
+            if any(sign in line for sign in _DAMAGE_SIGNS):
+                raise UnreadableFeedError(f"A file is damaged: {line.strip()}") from error
+        raise
+
+
 def _numbered_from_header(rejected: DataFrame, files: Measured) -> DataFrame:
     """Drop each file's header, which never parses as a row, and count lines from it as line 1."""
     headers = rejected.groupBy("file_path").agg(F.min("line_no").alias("header_no"))

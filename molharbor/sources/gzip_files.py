@@ -7,8 +7,9 @@ file has to fit into memory.
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.operators.parsing import bind_columns
+from molharbor.operators.sizing import Measured
 from molharbor.schema import DEFAULT_FORMAT, FileFormat
 from molharbor.session import ship_with_tasks
 from molharbor.sources.locations import BLOCK_BYTES, FolderTree
@@ -25,6 +27,7 @@ SOUND_STATUSES = ("ok", "header_only")
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _HEADER_BLOCK_BYTES = 1 << 13
+_HEADERS_PER_TASK = 256
 _BATCH_ROWS = 5000
 _FINDINGS = "file_path string, byte_total bigint, header string, line_total bigint"
 _ARROW_FINDINGS = pa.schema(
@@ -54,7 +57,8 @@ def verify_contents(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT)
                 findings.append({"file_path": path})
                 if content.is_valid:
                     packed = content.as_buffer()
-                    blocks = (packed[i : i + BLOCK_BYTES] for i in range(0, len(packed), BLOCK_BYTES))
+                    starts = range(0, len(packed), BLOCK_BYTES)
+                    blocks = (packed[start : start + BLOCK_BYTES] for start in starts)
                     findings[-1].update(_read_through(blocks), byte_total=len(packed))
             yield pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
 
@@ -62,34 +66,23 @@ def verify_contents(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT)
     return _with_status(findings, file_format)
 
 
-def inspect_files(
-    files: DataFrame, root: str, file_format: FileFormat = DEFAULT_FORMAT, to_the_end: bool = True
-) -> DataFrame:
-    """Like :func:`verify_contents`, for each distinct ``file_path`` under the folder ``root``.
-
-    With ``to_the_end=False`` only the header is read, and later damage goes unnoticed.
-    """
+def verify_files(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Like :func:`verify_contents`, for each distinct ``file_path`` under the folder ``root``."""
+    paths = _spread(files.rows.select("file_path")).distinct()
+    return _with_status(_examined(paths, root, _read_through, BLOCK_BYTES), file_format)
 
-    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = FolderTree(root)
-        for batch in batches:
-            findings = []
-            for path in batch["file_path"].to_pylist():
-                findings.append({"file_path": path, "byte_total": tree.size(path)})
-                if findings[-1]["byte_total"] is None:
-                    continue
-                if to_the_end:
-                    findings[-1].update(_read_through(tree.blocks(path)))
-                else:
-                    findings[-1].update(_read_header(tree.blocks(path, _HEADER_BLOCK_BYTES)))
-            yield pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
 
-    paths = _spread(files.select("file_path")).distinct()
-    return _with_status(paths.mapInArrow(examine, _FINDINGS), file_format)
+def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Like :func:`verify_files`, but damage after the header goes unnoticed."""
+    paths = files.rows.select("file_path")
+    if files.row_total > _HEADERS_PER_TASK:
+        paths = paths.repartition(math.ceil(files.row_total / _HEADERS_PER_TASK), "file_path")
+    headers = _examined(paths.distinct(), root, _read_header, _HEADER_BLOCK_BYTES)
+    return _with_status(headers, file_format)
 
 
 def unpack_lines(files: DataFrame, root: str) -> DataFrame:
-    """Repeat each row of ``files`` for every line of its file, as ``line_no`` and ``line_text``."""
+    """Repeat each row of ``files`` for each line of its file, as ``line_no`` and ``line_text``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FolderTree(root)
@@ -97,9 +90,11 @@ def unpack_lines(files: DataFrame, root: str) -> DataFrame:
             for index, path in enumerate(batch["file_path"].to_pylist()):
                 first = 1
                 for lines in _split_lines(_unpack(tree.blocks(path))):
-                    numbers = pa.array(np.arange(first, first + len(lines)))
-                    repeated = batch.take(np.full(len(lines), index)).append_column("line_no", numbers)
-                    yield repeated.append_column("line_text", pa.array(lines, pa.string()))
+                    yield (
+                        batch.take(np.full(len(lines), index))
+                        .append_column("line_no", pa.array(np.arange(first, first + len(lines))))
+                        .append_column("line_text", pa.array(lines, pa.string()))
+                    )
                     first += len(lines)
 
     added = {"line_no": F.lit(None).cast("long"), "line_text": F.lit(None).cast("string")}
@@ -107,6 +102,22 @@ def unpack_lines(files: DataFrame, root: str) -> DataFrame:
     return _spread(files).mapInArrow(lambda batches: _gathered(unpack(batches)), schema)
 
 
+def _examined(
+    paths: DataFrame, root: str, read: Callable[[Iterable[bytes]], dict], block_bytes: int
+) -> DataFrame:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = FolderTree(root)
+        for batch in batches:
+            findings = []
+            for path in batch["file_path"].to_pylist():
+                size = tree.size(path)
+                content = {} if size is None else read(tree.blocks(path, block_bytes))
+                findings.append({"file_path": path, "byte_total": size, **content})
+            yield pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
+
+    return paths.mapInArrow(examine, _FINDINGS)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the batches of small files, since each batch costs a trip to the JVM."""
     held, held_rows = [], 0

@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molharbor.operators.joins import Measured
+from molharbor.operators.sizing import Measured
 from molharbor.session import default_settings
 from molharbor.sources.gzip_files import unpack_lines
 from molharbor.storage import literal_path
 
 # A gzip file is unpacked by one task. The lines of larger files are spread before they are parsed.
 LARGE_FILE_BYTES = 16 << 20
+PACKED_BYTES_PER_TASK = 16 << 20
 
 # Spark's reader picks the codec by suffix, skips names that start with '.' or '_', and
 # percent-encodes paths. These are the paths on which none of that matters.
@@ -69,7 +70,7 @@ def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, sizes: dict[str, int]) -> int:
-    by_size = math.ceil(sum(sizes.values()) / LARGE_FILE_BYTES)
+    by_size = math.ceil(sum(sizes.values()) / PACKED_BYTES_PER_TASK)
     limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, min(by_size, limit))
 

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from molharbor.functions.paths import DAILY_ROOT, MANIFEST_NAME
+from molharbor.operators.sizing import measure
 from molharbor.session import ship_with_tasks
 from molharbor.sources.locations import Entry, FolderTree, FtpTree, Location, is_inside_tree
 from molharbor.sources.tables import SCHEMAS
-from molharbor.storage import checkpoint
+from molharbor.storage import new_folder, written_to
 
 _ARROW_SCHEMA = pa.schema(
     {"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "manifest_text": pa.string()}
@@ -25,7 +26,10 @@ ship_with_tasks(__name__)
 
 
 def list_feed(
-    spark: SparkSession, location: Location, folders: Sequence[str] = ("",), tasks: int | None = None
+    spark: SparkSession,
+    location: Location,
+    folders: Sequence[str] = ("",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The files below ``folders``, plus any files elsewhere that their manifests name.
 
@@ -46,7 +50,11 @@ def list_feed(
 
     task_total = max(1, min(len(shares), tasks or spark.sparkContext.defaultParallelism))
     numbers = spark.range(len(shares), numPartitions=task_total)
-    return checkpoint(numbers.mapInArrow(list_shares, SCHEMAS["feed_files"]).distinct())
+    listed = measure(numbers.mapInArrow(list_shares, SCHEMAS["feed_files"]))
+    if listed.fits_broadcast:
+        return listed.rows.distinct()
+    # Spark takes whatever comes of a few numbers for small. Files tell it the true size.
+    return written_to(new_folder(spark, "listing"), listed.rows.distinct())
 
 
 def _shares(tree: FolderTree | FtpTree, folder: str) -> Iterator[tuple[str, bool]]:

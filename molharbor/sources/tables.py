@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from molharbor.errors import MissingTableError
+from molharbor.operators.sizing import coalesce_if_small
 from molharbor.schema import STRUCTURE_SCHEMA
 from molharbor.storage import exists, literal_path
 
@@ -29,6 +30,9 @@ SCHEMAS = {
     ),
 }
 
+# These tables describe files and calls, and do not grow with the rows inside the files.
+_CONTROL_TABLES = ("feed_files", "backlog_lines", "load_requests")
+
 # Spark's file streams skip files older than this, counted from the newest file they have seen.
 # Late deliveries keep their original time stamps, so the limit is put out of reach.
 ANY_FILE_AGE = "36500d"
@@ -43,11 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     path = table_path(data_dir, name)
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
+        rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise _missing(name, path) from error
         raise
+    return coalesce_if_small(rows) if name in _CONTROL_TABLES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -68,7 +73,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise _missing(name, path)
     # A file stream accepts a single file only when it is named by a pattern.
     pattern = table_path(literal_path(data_dir), f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
+    return spark.readStream.load(pattern, "parquet", SCHEMAS[name], maxFileAge=ANY_FILE_AGE)
 
 
 def _missing(name: str, path: str) -> MissingTableError:

@@ -44,6 +44,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_to(path: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back.
+
+    Unlike a checkpoint, the result can be read column by column and Spark knows its true size.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output whose place the caller left open."""
     return qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molharbor.functions import paths
-from molharbor.operators.joins import many_to_many_join, prefilter
+from molharbor.operators.joins import many_to_many_join, prefilter, rows_with_keys
 from molharbor.operators.linking import identified
 from molharbor.schema import KEY
 from molharbor.sinks.table import VersionedTable
 from molharbor.storage import checkpoint
-from molharbor.streaming.batches import Change, maintain_table
+from molharbor.streaming.batches import maintain_table, replacing_by
 
 ALERT_SCHEMA = (
     "compound_id bigint, chem_id bigint, first_date date, last_date date, mention_total bigint"
@@ -25,7 +25,8 @@ def keep_alerts(
     """Keep one alert per ``compound_id`` and ``chem_id``: when and how often the feed had it.
 
     Mentions are summed per structure before they meet the compounds, so a structure that is
-    common on both sides does not multiply rows.
+    common on both sides does not multiply rows. Only the alerts of IDs that a micro-batch mentions
+    are written again.
     """
     watched = identified(compounds).where(F.col("inchi") != "").distinct()
     mentions = rows.select(
@@ -39,13 +40,20 @@ def keep_alerts(
     # before it takes up state.
     mentions = prefilter(mentions, watched, "inchi").dropDuplicates(["file_path", "line_no"])
 
-    def update(current: DataFrame, batch: DataFrame) -> Change:
-        per_structure = batch.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
-        hits = many_to_many_join(checkpoint(per_structure), watched, "inchi").drop("inchi")
-        merged = current.unionByName(hits).groupBy("compound_id", KEY)
-        return Change(merged.agg(*_totals("first_date", "last_date", F.col("mention_total"))))
+    def updated_alerts(current: DataFrame, batch: DataFrame) -> DataFrame:
+        per_structure = checkpoint(
+            batch.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
+        )
+        return (
+            many_to_many_join(per_structure, watched, "inchi")
+            .drop("inchi")
+            .unionByName(rows_with_keys(current, per_structure, KEY))
+            .groupBy("compound_id", KEY)
+            .agg(*_totals("first_date", "last_date", F.col("mention_total")))
+        )
 
-    return maintain_table(mentions, alerts, ALERT_SCHEMA, update, every)
+    alerts.create_if_absent(ALERT_SCHEMA)
+    return maintain_table(mentions, alerts, updated_alerts, replacing_by(alerts, KEY), every)
 
 
 def _totals(first: str, last: str, mentions: Column) -> list[Column]:

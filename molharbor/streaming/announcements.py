@@ -10,7 +10,7 @@ from molharbor.operators.merge import absent_rows
 from molharbor.operators.screening import is_accepted
 from molharbor.schema import KEY
 from molharbor.sinks.table import VersionedTable
-from molharbor.streaming.batches import Change, maintain_table
+from molharbor.streaming.batches import maintain_table
 
 ANNOUNCEMENT_SCHEMA = "chem_id bigint, file_path string, line_no bigint, std_inchi string"
 
@@ -24,10 +24,10 @@ def announce_new_compounds(
     deduplication is not used, because it would send every row of a ubiquitous ID to one task.
     """
 
-    def update(announced: DataFrame, batch: DataFrame) -> Change:
+    def unannounced(announced: DataFrame, batch: DataFrame) -> DataFrame:
         known = stored.select(KEY).unionByName(announced.select(KEY))
-        first_rows = keep_first(batch, [KEY], ["file_path", "line_no"])
-        return Change(absent_rows(known, first_rows), append=True)
+        return absent_rows(known, keep_first(batch, [KEY], ["file_path", "line_no"]))
 
     accepted = rows.where(is_accepted()).select(KEY, "file_path", "line_no", "std_inchi")
-    return maintain_table(accepted, announcements, ANNOUNCEMENT_SCHEMA, update, every)
+    announcements.create_if_absent(ANNOUNCEMENT_SCHEMA)
+    return maintain_table(accepted, announcements, unannounced, announcements.append, every)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from molharbor.errors import WriteConflictError
 from molharbor.session import default_settings
-from molharbor.sinks.table import VersionedTable
+from molharbor.sinks.table import Note, Version, VersionedTable
 
 # State never expires here, so it is kept on the executors' disks and not on their heaps.
 _STATE_ON_DISK = {
@@ -20,12 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-class Change(NamedTuple):
-    """What a micro-batch does to a table: new content, or with ``append`` further rows."""
-
-    rows: DataFrame
-    append: bool = False
+# A table's ``publish``, ``append`` or ``upsert``.
+Write = Callable[[DataFrame, Version, Note], Version]
 
 
 def start_stream(
@@ -54,18 +50,17 @@ def start_stream(
 def maintain_table(
     stream: DataFrame,
     table: VersionedTable,
-    schema: str,
-    update: Callable[[DataFrame, DataFrame], Change],
+    update: Callable[[DataFrame, DataFrame], DataFrame],
+    write: Write,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply ``update(table rows, micro-batch)`` to a table, once per micro-batch.
+    """Once per micro-batch, ``write`` the result of ``update(table rows, micro-batch)``.
 
     Spark repeats a micro-batch when it stops before noting that the batch was done. The table
     saves the batch's number in the same step as its rows, so the repeat is recognised and skipped.
     The stream's checkpoint lies inside the table's folder, so that the two stay together.
     """
-    table.create_if_absent(schema)
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -76,8 +71,11 @@ def maintain_table(
             # Even a repeat must be computed to its end, or Spark cannot save the stream's state.
             batch.write.save(format="noop", mode="append")
             return
-        change = update(table.read(base), batch)
-        note = {"stream": stream_id, "batch": number}
-        table.publish(change.rows, base, append=change.append, note=note)
+        write(update(table.read(base), batch), base, {"stream": stream_id, "batch": number})
 
     return start_stream(stream, handle, f"{table.path}/checkpoint", every, output_mode)
+
+
+def replacing_by(table: VersionedTable, key: str) -> Write:
+    """A write that replaces all of the table's rows for the values of ``key`` that it brings."""
+    return partial(table.upsert, key=key, unique=False)

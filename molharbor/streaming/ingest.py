@@ -10,6 +10,7 @@ from molharbor.functions import paths
 from molharbor.jobs.loader import Loader
 from molharbor.operators import worklist
 from molharbor.operators.merge import MergePolicy, current_rows, decisive_uses, surviving_rows
+from molharbor.operators.sizing import measure
 from molharbor.sinks.stores import ParquetStore
 from molharbor.sources.feeds import FileFeed
 from molharbor.sources.tables import ANY_FILE_AGE
@@ -47,9 +48,9 @@ def ingest_feed(
     loader.store.create_if_absent(loader.policy)
 
     def load_arrivals(batch: DataFrame, number: int) -> None:
-        files = checkpoint(loader.day_files(loader.listing([paths.DAILY_ROOT])))
+        files = measure(loader.day_files(loader.listing([paths.DAILY_ROOT]))).rows
         uses = decisive_uses(worklist.as_daily_batches(_of_affected_days(files, batch)))
-        with loader.intake(f"arrival {number}", uses.rows) as (rows, report):
+        with loader.intake(f"arrival {number}", uses) as (rows, report):
             winners = surviving_rows(rows, uses, labels=["feed_date"])
             stored = loader.store.read("feed_date")
             current = checkpoint(current_rows(stored, winners, "feed_date"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from molharbor.functions import paths
 from molharbor.operators.screening import is_accepted
 from molharbor.sinks.table import VersionedTable
-from molharbor.streaming.batches import Change, maintain_table
+from molharbor.streaming.batches import maintain_table
 
 LEDGER_SCHEMA = (
     "feed_date date, row_total bigint, rejected_rows bigint, late_rows bigint, days_late int"
@@ -37,13 +37,14 @@ def keep_ledger(
         F.bit_count(F.bit_or(F.when(is_accepted(), 0).otherwise(line_bit))).alias("rejected"),
     )
 
-    def update(_: DataFrame, all_words: DataFrame) -> Change:
+    def all_days(_: DataFrame, all_words: DataFrame) -> DataFrame:
         per_file = all_words.groupBy("file_path").agg(
             F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected")
         )
-        return Change(_per_day(per_file, read_listing()))
+        return _per_day(per_file, read_listing())
 
-    return maintain_table(words, ledger, LEDGER_SCHEMA, update, every, output_mode="complete")
+    ledger.create_if_absent(LEDGER_SCHEMA)
+    return maintain_table(words, ledger, all_days, ledger.publish, every, output_mode="complete")
 
 
 def _per_day(per_file: DataFrame, listing: DataFrame) -> DataFrame:

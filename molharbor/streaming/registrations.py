@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from molharbor.operators.joins import lookup_join, measure
+from molharbor.operators.joins import lookup_join, rows_with_keys
 from molharbor.operators.linking import EXACT, identified, link_compounds
 from molharbor.sinks.table import VersionedTable
 from molharbor.storage import checkpoint
-from molharbor.streaming.batches import Change, maintain_table
+from molharbor.streaming.batches import maintain_table, replacing_by
 
 LINK_SCHEMA = "compound_id bigint, chem_id bigint, match_type string"
 
@@ -20,33 +20,19 @@ def link_registrations(
 ) -> StreamingQuery:
     """Keep one link per ``compound_id`` and ``chem_id``, in the tier that holds so far.
 
-    An ID's first exact link withdraws its stereo-free ones. New links are appended, and the table
-    is rewritten only by a micro-batch that withdraws some.
+    A micro-batch writes all links of the IDs that it links, in place of their earlier ones. That
+    is how an ID's first exact link withdraws its stereo-free ones.
     """
 
-    def update(current: DataFrame, batch: DataFrame) -> Change:
-        found = checkpoint(link_compounds(batch.distinct(), stored).distinct())
-        is_exact = F.col("match_type") == EXACT
-        was_linked = F.col("was_linked")
-        # The IDs that now have links in both tiers, and whether the table has any to withdraw.
-        upgraded = measure(
-            current.withColumn("was_linked", F.lit(True))
-            .unionByName(found.withColumn("was_linked", F.lit(False)))
-            .groupBy("compound_id")
-            .agg(
-                (F.bool_or(is_exact) & F.bool_or(~is_exact)).alias("in_both_tiers"),
-                F.bool_or(was_linked & ~is_exact).alias("withdraws"),
-            )
-            .where("in_both_tiers")
-        )
-
-        def standing(rows: DataFrame) -> DataFrame:
-            marked = lookup_join(rows, upgraded, "compound_id", "left")
-            return marked.where(is_exact | F.col("in_both_tiers").isNull()).select(*rows.columns)
-
-        added = standing(found).join(current, current.columns, "left_anti")
-        if upgraded.rows.where("withdraws").isEmpty():
-            return Change(added, append=True)
-        return Change(standing(current).unionByName(added))
-
-    return maintain_table(identified(registrations), links, LINK_SCHEMA, update, every)
+    def standing_links(current: DataFrame, batch: DataFrame) -> DataFrame:
+        found = checkpoint(link_compounds(checkpoint(batch.distinct()), stored))
+        both = found.unionByName(rows_with_keys(current, found, "compound_id"))
+        exact = both.where(F.col("match_type") == EXACT)
+        fallback = both.where(F.col("match_type") != EXACT)
+        exact_ids = exact.select("compound_id").distinct()
+        standing = exact.unionByName(lookup_join(fallback, exact_ids, "compound_id", "left_anti"))
+        return standing.distinct()
+
+    links.create_if_absent(LINK_SCHEMA)
+    write = replacing_by(links, "compound_id")
+    return maintain_table(identified(registrations), links, standing_links, write, every)

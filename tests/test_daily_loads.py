@@ -56,8 +56,8 @@ def test_the_policy_decides_between_batch_and_store(loader, policy, expected, co
 
     recorded = loader.journal.reports().where("report_no = 2 AND recorded_at IS NOT NULL")
     assert bag(recorded.select("compounds", "new_compounds", "final_count")) == bag([counts])
-    files = {row.file_path for row in loader.journal.loaded_files().collect() if report.run_id in row}
-    assert files == {
+    files = loader.journal.loaded_files().collect()
+    assert {row.file_path for row in files if row.run_id == report.run_id} == {
         "frontfile/2019/01/26/d.chemicals.tsv.gz",
         "frontfile/2018/12/31/e.chemicals.tsv.gz",
     }
