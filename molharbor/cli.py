@@ -86,7 +86,8 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     if not arguments.db_name:
         raise MolharborError("--db-kind needs --db-name.")
-    options = {name: getattr(arguments, f"db_{name}") for name in ("host", "port", "user", "schema")}
+    names = ("host", "port", "user", "schema")
+    options = {name: getattr(arguments, f"db_{name}") for name in names}
     if arguments.db_user:
         options["password"] = os.environ.get("MOLHARBOR_DB_PASSWORD")
     given = {name: value for name, value in options.items() if value is not None}

@@ -11,6 +11,9 @@ STEREO_LAYERS = ("/b", "/t")
 # The markers that open its charge, proton and isotope layers.
 VARIANT_LAYERS = ("/q", "/p", "/i")
 
+# The white space that copying and pasting leaves around a value, with the no-break space.
+PADDING = " \t\r\n\u00a0"
+
 # The form of a standard InChIKey.
 INCHIKEY_PATTERN = r"\A[A-Z]{14}-[A-Z]{10}-[A-Z]\z"
 
@@ -28,6 +31,11 @@ def skeleton(inchi: Column | str) -> Column:
     return _before_any(inchi, STEREO_LAYERS + VARIANT_LAYERS)
 
 
+def unpadded(inchi: Column | str) -> Column:
+    """An InChI without white space at either end."""
+    return F.btrim(inchi, F.lit(PADDING))
+
+
 def without_prefix(inchi: Column | str) -> Column:
     """An InChI without its leading 'InChI=', in whatever case that is written."""
     return F.regexp_replace(inchi, r"(?i)\AInChI=", "")
@@ -38,7 +46,7 @@ def tolerant_form(inchi: Column | str) -> Column:
 
     Case tells cobalt from carbon and oxygen, so equal forms are a hint and not a proof.
     """
-    return F.nullif(F.lower(without_prefix(F.trim(inchi))), F.lit(""))
+    return F.nullif(F.lower(without_prefix(unpadded(inchi))), F.lit(""))
 
 
 def is_well_formed_key(inchikey: Column | str) -> Column:

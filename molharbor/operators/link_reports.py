@@ -12,7 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molharbor.functions.inchi import skeleton, strip_stereo, tolerant_form, without_prefix
+from molharbor.functions.inchi import (
+    skeleton,
+    strip_stereo,
+    tolerant_form,
+    unpadded,
+    without_prefix,
+)
 from molharbor.operators.joins import lookup_join, many_to_many_join, many_to_one_join, prefilter
 from molharbor.operators.linking import EXACT, NO_STEREO, identified, probes, stored_inchis
 from molharbor.schema import KEY
@@ -54,7 +60,7 @@ def misspelt_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``difference`` is the mildest repair that makes the two equal: 'spaces', 'prefix' or 'case'.
     """
-    own, found = F.trim("inchi"), F.trim("std_inchi")
+    own, found = unpadded("inchi"), unpadded("std_inchi")
     difference = (
         F.when(own == found, "spaces")
         .when(without_prefix(own) == without_prefix(found), "prefix")

@@ -20,7 +20,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_no"),
         F.count_if(F.col("line_text") != "").alias("line_total"),
     )
-    return files.withColumn("line_total", F.col("line_total") - (F.col("header") != "").cast("long"))
+    header_lines = (F.col("header") != "").cast("long")
+    return files.withColumn("line_total", F.col("line_total") - header_lines)
 
 
 def bind_columns(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:

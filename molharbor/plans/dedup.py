@@ -46,7 +46,9 @@ FIRST_ROW_PER_PATENT_SQL = """
     QUALIFY row_number() OVER (same ORDER BY turn, file_path, line_no) = 1"""
 
 
-def dedup_table_keep_last(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dedup_table_keep_last(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Publish the unkeyed table at ``target`` with only the latest row of each ID."""
     rows = read_table(spark, data_dir, "unkeyed_structures")
     return publish_table(drop_superseded(rows, KEY, "row_pos"), target, "deduplicated")

@@ -45,7 +45,9 @@ LOADABLE_LINES_SQL = f"""
     FROM parsed WHERE reason IS NULL"""
 
 
-def quarantine_raw_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def quarantine_raw_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write every line that cannot be loaded to the table ``target``, with its reason."""
     parsed = parsing.parse_lines(read_table(spark, data_dir, "raw_lines"))
     return publish_table(parsing.rejected_lines(parsed), target, "quarantine")

@@ -79,17 +79,21 @@ def link_misspelt_inchis(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_reports.misspelt_links(*_compounds_and_store(spark, data_dir))
 
 
-MISSPELT_LINKS_SQL = f"""
+MISSPELT_LINKS_SQL = rf"""
     WITH missed AS (
-        SELECT DISTINCT compound_id, inchi, regexp_replace(trim(inchi, ' '), '(?i)^inchi=', '') AS a
+        SELECT DISTINCT compound_id, inchi,
+               regexp_replace(inchi, '^[\s\xa0]+|[\s\xa0]+$', '', 'g') AS a
         FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
         WHERE compound_id IS NOT NULL),
     stored AS (
-        SELECT *, regexp_replace(trim(std_inchi, ' '), '(?i)^inchi=', '') AS b FROM structures)
+        SELECT *, regexp_replace(std_inchi, '^[\s\xa0]+|[\s\xa0]+$', '', 'g') AS b FROM structures)
     SELECT compound_id, inchi, chem_id, std_inchi,
-           CASE WHEN trim(inchi, ' ') = trim(std_inchi, ' ') THEN 'spaces'
-                WHEN a = b THEN 'prefix' ELSE 'case' END AS difference
-    FROM missed JOIN stored ON lower(a) = lower(b) WHERE a <> ''"""
+           CASE WHEN a = b THEN 'spaces' WHEN bare_a = bare_b THEN 'prefix' ELSE 'case' END
+               AS difference
+    FROM (SELECT *, regexp_replace(a, '(?i)^inchi=', '') AS bare_a FROM missed)
+    JOIN (SELECT *, regexp_replace(b, '(?i)^inchi=', '') AS bare_b FROM stored)
+      ON lower(bare_a) = lower(bare_b)
+    WHERE bare_a <> ''"""
 
 
 def link_coverage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +176,10 @@ NOVELTY_SQL = f"""
     SELECT compound_id, {sql.utc_day("min(registered_at)")} AS registered_on,
            min(coalesce({sql.day_of("file_path")},
                         make_date({sql.archive_of("file_path")}[:4]::INT, 1, 1))) AS published_on,
-           CASE WHEN published_on IS NULL THEN 'unpublished' WHEN registered_on IS NULL THEN 'undated'
-                WHEN published_on <= registered_on THEN 'known' ELSE 'published_later' END AS novelty
+           CASE WHEN published_on IS NULL THEN 'unpublished'
+                WHEN registered_on IS NULL THEN 'undated'
+                WHEN published_on <= registered_on THEN 'known'
+                ELSE 'published_later' END AS novelty
     FROM house_compounds LEFT JOIN {sql.DELIVERED} ON nullif(std_inchi, '') = inchi
     WHERE compound_id IS NOT NULL GROUP BY compound_id"""
 

@@ -23,8 +23,8 @@ from molharbor.storage import new_folder
 DAY_WINNERS = f"""
     {sql.DAILY_FEED},
     day_winners AS (
-        FROM day_rows
-        QUALIFY row_number() OVER (PARTITION BY feed_date, chem_id ORDER BY file_seq, line_no) = 1)"""
+        FROM day_rows QUALIFY row_number() OVER (
+            PARTITION BY feed_date, chem_id ORDER BY file_seq, line_no) = 1)"""
 
 
 def daily_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ DAILY_REPORTS_SQL = f"""
     SELECT feed_date,
            coalesce((SELECT string_agg(file_path, ', ' ORDER BY file_path) FROM day_files
                      WHERE feed_date = d.feed_date), '') AS loaded_files,
-           (SELECT count(DISTINCT chem_id) FROM day_rows WHERE feed_date = d.feed_date) AS compounds,
+           (SELECT count(DISTINCT chem_id) FROM day_rows WHERE feed_date = d.feed_date)
+               AS compounds,
            (SELECT count(*) FROM added WHERE feed_date = d.feed_date) AS new_compounds,
            (SELECT count(*) FROM added WHERE feed_date <= d.feed_date)
                + (SELECT count(*) FROM structures) AS final_count
@@ -67,7 +68,8 @@ BACKFILL_REPORTS_SQL = f"""
         SELECT min(archive_dir) AS first_dir FROM seen
         WHERE id IS NOT NULL AND id NOT IN (SELECT chem_id FROM structures) GROUP BY id)
     SELECT archive_dir, count(line_no) AS row_total, count(line_no) - count(id) AS rejected_rows,
-           count(DISTINCT id || ' ' || file_path) AS file_compounds, count(DISTINCT id) AS compounds,
+           count(DISTINCT id || ' ' || file_path) AS file_compounds,
+           count(DISTINCT id) AS compounds,
            (SELECT count(*) FROM added WHERE first_dir = archive_dir) AS new_compounds,
            (SELECT count(*) FROM added WHERE first_dir <= archive_dir)
                + (SELECT count(*) FROM structures) AS final_count
@@ -126,7 +128,8 @@ ORDER_SENSITIVE_COMPOUNDS_SQL = f"""
            b.smiles IS DISTINCT FROM d.smiles AS smiles_differs,
            b.std_inchi IS DISTINCT FROM d.std_inchi AS inchi_differs,
            b.std_inchikey IS DISTINCT FROM d.std_inchikey AS key_differs
-    FROM batch b JOIN daily d USING (chem_id) WHERE smiles_differs OR inchi_differs OR key_differs"""
+    FROM batch b JOIN daily d USING (chem_id)
+    WHERE smiles_differs OR inchi_differs OR key_differs"""
 
 
 def reconcile_store_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +147,8 @@ ARCHIVE_DIFFERENCES_SQL = f"""
            s.std_inchi AS stored_inchi, b.std_inchi AS archive_inchi
     FROM structures s FULL JOIN batch b ON s.chem_id = b.chem_id
     WHERE s.chem_id IS DISTINCT FROM b.chem_id OR s.smiles IS DISTINCT FROM b.smiles
-       OR s.std_inchi IS DISTINCT FROM b.std_inchi OR s.std_inchikey IS DISTINCT FROM b.std_inchikey"""
+       OR s.std_inchi IS DISTINCT FROM b.std_inchi
+       OR s.std_inchikey IS DISTINCT FROM b.std_inchikey"""
 
 
 def replay_daily_schedule(

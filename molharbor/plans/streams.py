@@ -33,12 +33,15 @@ DELIVERY_LEDGER_SQL = f"""
         SELECT *, {sql.day_of("file_path")} AS feed_date,
                coalesce({sql.utc_day("landed_at")} - feed_date, 0) AS delay
         FROM daily_rows LEFT JOIN feed_files USING (file_path) WHERE feed_date IS NOT NULL)
-    SELECT feed_date, count(*) AS row_total, count(*) FILTER (NOT ({sql.ACCEPTED})) AS rejected_rows,
+    SELECT feed_date, count(*) AS row_total,
+           count(*) FILTER (NOT ({sql.ACCEPTED})) AS rejected_rows,
            count(*) FILTER (delay > 0) AS late_rows, greatest(max(delay), 0)::INT AS days_late
     FROM delivered GROUP BY feed_date"""
 
 
-def stream_new_compounds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_new_compounds(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """One announcement for each delivered compound that the store does not have."""
     announcements = VersionedTable(spark, target or new_folder(spark, "announcements"))
     rows = stream_table(spark, data_dir, "daily_rows")
@@ -54,7 +57,9 @@ NEW_COMPOUNDS_SQL = f"""
     ANTI JOIN structures USING (chem_id)"""
 
 
-def stream_patent_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_patent_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """One alert per compound of the user and patent-store ID that the feed has shown it under."""
     alerts = VersionedTable(spark, target or new_folder(spark, "alerts"))
     rows = stream_table(spark, data_dir, "daily_rows")

@@ -32,8 +32,8 @@ MAX_PARTS = 500
 Note = dict[str, Any]
 
 
-class Patch(NamedTuple):
-    """Recent rows that hide the table's other rows with the same ``key``."""
+class Written(NamedTuple):
+    """Folders of rows, with their number and the size of their ``key`` column."""
 
     parts: list[str]
     key: str | None
@@ -45,15 +45,16 @@ class Patch(NamedTuple):
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
-    ``checked_key`` is a column known to be unique and filled, ``rows_given`` counts the rows that
-    the writer of this version brought, and ``note`` is whatever it saved along with them.
+    The rows of ``patch`` hide those of ``parts`` that have the same key. ``checked_key`` is a
+    column known to be unique and filled, ``rows_given`` counts the rows that the writer of this
+    version brought, and ``note`` is whatever it saved along with them.
     """
 
     number: int = 0
     schema: str = ""
     parts: list[str] = field(default_factory=list)
     row_total: int = 0
-    patch: Patch | None = None
+    patch: Written | None = None
     checked_key: str | None = None
     rows_given: int = 0
     note: Note = field(default_factory=dict)
@@ -76,7 +77,7 @@ class VersionedTable:
 
     def version(self, number: int) -> Version:
         version = Version(**self._versions.read(number)) if number else Version()
-        return replace(version, patch=version.patch and Patch(*version.patch))
+        return replace(version, patch=version.patch and Written(*version.patch))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect them."""
@@ -165,23 +166,23 @@ class VersionedTable:
             require_key(keys.rows if base.checked_key == key else self.read(version), key)
         return self._commit(replace(version, checked_key=key if unique else None))
 
-    def _grown_patch(self, base: Version, given: Patch, keys: Measured) -> Patch:
+    def _grown_patch(self, base: Version, given: Written, keys: Measured) -> Written:
         if not base.patch:
             return given
         earlier = self._scan(base.patch.parts, base.schema)
         kept = self._write(without_keys(earlier, keys), base, given.key)
         totals = kept.row_total + given.row_total, kept.key_bytes + given.key_bytes
-        return Patch(kept.parts + given.parts, given.key, *totals)
+        return Written(kept.parts + given.parts, given.key, *totals)
 
-    def _write(self, rows: DataFrame, base: Version, key: str | None = None) -> Patch:
+    def _write(self, rows: DataFrame, base: Version, key: str | None = None) -> Written:
         """Write rows to a folder that no version names yet, and measure them on the way."""
         part = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
         totals = Observation()
         metrics = size_metrics(rows, key) if key else size_metrics(rows)
         rows.observe(totals, *metrics).write.parquet(self._address(part))
-        return Patch([part], key, totals.get["row_total"], totals.get["byte_total"])
+        return Written([part], key, totals.get["row_total"], totals.get["byte_total"])
 
-    def _keys(self, patch: Patch, schema: str) -> Measured:
+    def _keys(self, patch: Written, schema: str) -> Measured:
         keys = self._scan(patch.parts, schema).select(patch.key)
         return Measured(keys, patch.row_total, patch.key_bytes)
 
@@ -205,19 +206,19 @@ def publish_table(rows: DataFrame, path: str | None, purpose: str) -> DataFrame:
     return table.read(table.publish(rows))
 
 
-def _following(base: Version, schema: str, given: Patch, note: Note | None) -> Version:
+def _following(base: Version, schema: str, given: Written, note: Note | None) -> Version:
     """The version after ``base``, as yet with the same rows."""
     fresh = {"checked_key": None, "rows_given": given.row_total, "note": note or {}}
     return replace(base, number=base.number + 1, schema=schema, **fresh)
 
 
-def _consisting_of(version: Version, *written: Patch) -> Version:
+def _consisting_of(version: Version, *written: Written) -> Version:
     parts = [part for rows in written for part in rows.parts]
     return replace(version, parts=parts, row_total=sum(w.row_total for w in written), patch=None)
 
 
 def _has_room_in_patch(base: Version, keys: Measured, key: str) -> bool:
-    patch = base.patch or Patch([], key, 0, 0)
+    patch = base.patch or Written([], key, 0, 0)
     grown = Measured(keys.rows, keys.row_total + patch.row_total, keys.byte_total + patch.key_bytes)
     is_minor = grown.row_total <= MAX_PATCH_SHARE * base.row_total
     return patch.key == key and is_minor and grown.fits_broadcast

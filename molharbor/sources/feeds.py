@@ -18,8 +18,8 @@ from molharbor.operators.joins import lookup_join
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import DEFAULT_FORMAT, FileFormat
 from molharbor.sources.fetch import fetch_files
-from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, unpack_lines, verify_files
-from molharbor.sources.lines import read_lines
+from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, verify_files
+from molharbor.sources.lines import read_lines, stream_lines
 from molharbor.sources.listing import list_feed
 from molharbor.sources.locations import Location
 from molharbor.storage import exists, qualified, scratch_folder, written_to
@@ -82,7 +82,7 @@ class FileFeed:
 
         sound = inspected.where(is_sound)
         # Files that were verified are unpacked by the code that verified them.
-        lines = unpack_lines(sound.rows, root) if self.skip_bad_files else read_lines(sound, root)
+        lines = stream_lines(sound, root) if self.skip_bad_files else read_lines(sound, root)
         with scratch_folder(self.spark, "parsed") as folder:
             parsed = _staged(parsing.parse_bound_lines(lines, self.file_format), f"{folder}/lines")
             rejects = _numbered_from_header(parsing.rejected_lines(parsed), sound)

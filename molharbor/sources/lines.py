@@ -1,4 +1,9 @@
-"""Read the lines of a chosen set of gzip files, keeping each line's file and order."""
+"""Read the lines of a chosen set of gzip files, keeping each line's file and order.
+
+Both readers repeat each row of ``files``, which has ``file_path`` and ``byte_total``, for every
+line of its file, the header included. ``line_no`` rises by one from each line of a file to the
+next, and ``line_text`` has no line end.
+"""
 
 from __future__ import annotations
 
@@ -26,16 +31,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(files: Measured, root: str) -> DataFrame:
-    """Repeat each row of ``files`` for every line of its file, the header included.
-
-    ``files`` has ``file_path`` and ``byte_total``. ``line_no`` rises by one from each line of a
-    file to the next, and ``line_text`` has no line end.
+    """Read lines with Spark's own text source wherever it can be used.
 
-    Spark's own reader does the work whenever it can. It needs the paths in one list, so a list
-    too long to broadcast is unpacked by Python tasks instead, as are files with unusual names.
+    It needs the paths in one list, so a list too long to broadcast is left to
+    :func:`stream_lines`, as are files with unusual names.
     """
     if not files.fits_broadcast:
-        return unpack_lines(files.rows, root)
+        return stream_lines(files, root)
 
     is_plain = F.col("file_path").rlike(_PLAIN_PATH)
     described = files.rows.select("file_path", "byte_total", is_plain).collect()
@@ -45,13 +47,23 @@ def read_lines(files: Measured, root: str) -> DataFrame:
     spark = files.rows.sparkSession
     scans = [_scan(spark, root, small)] if small else []
     if large:
-        scans.append(_scan(spark, root, list(large)).repartition(_tasks(spark, large), "line_no"))
+        scans.append(_spread(_scan(spark, root, list(large)), sum(large.values())))
     parts = [_as_text(scan).join(files.join_side(), "file_path", "left") for scan in scans]
     if len(small) + len(large) < len(described) or not parts:
-        parts.append(unpack_lines(files.rows.where(~is_plain), root))
+        parts.append(stream_lines(files.where(~is_plain), root))
     return reduce(DataFrame.unionByName, parts)
 
 
+def stream_lines(files: Measured, root: str) -> DataFrame:
+    """Read lines in tasks that open the files themselves, so that the list stays distributed."""
+    is_large = F.col("byte_total") > LARGE_FILE_BYTES
+    lines = unpack_lines(files.rows.where(~is_large), root)
+    large = files.rows.where(is_large)
+    if packed_bytes := large.agg(F.sum("byte_total")).first()[0]:
+        return lines.unionByName(_spread(unpack_lines(large, root), packed_bytes))
+    return lines
+
+
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     """Lines with their path below ``root``.
 
@@ -69,10 +81,12 @@ def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     )
 
 
-def _tasks(spark: SparkSession, sizes: dict[str, int]) -> int:
-    by_size = math.ceil(sum(sizes.values()) / PACKED_BYTES_PER_TASK)
+def _spread(lines: DataFrame, packed_bytes: int) -> DataFrame:
+    spark = lines.sparkSession
+    by_size = math.ceil(packed_bytes / PACKED_BYTES_PER_TASK)
     limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(by_size, limit))
+    tasks = max(spark.sparkContext.defaultParallelism, min(by_size, limit))
+    return lines.repartition(tasks, "line_no")
 
 
 def _as_text(lines: DataFrame) -> DataFrame:

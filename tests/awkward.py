@@ -26,11 +26,13 @@ ARROW_TYPES = {
 LAYERS = ["", "", "/t1-", "/t1+/m0", "/b2-", "/b2+/t1-", "/t1-/b2-", "/i1+1", "/t1-/i1+1", " "]
 INCHIS = [f"InChI=1S/C{n}{layer}" for n in range(25) for layer in LAYERS]
 INCHIS += [None, "", "/t1", "inchi=1s/c1", "NA", "InChI=1S/Cé", "InChI=1S/C\U0001d11e"] * 4
+INCHIS += ["1S/C2", "\u00a0InChI=1S/C3\t", "InChI=", "InChI=1S/C4/q+1", "InChI=1S/C5/p-1/t1"] * 2
 KEYS = [f"{letter * 14}-{'B' * 10}-N" for letter in "ABCDEFGHIJKLMNOP"]
 KEYS += [None, "", "short", KEYS[0] + " ", KEYS[0].lower(), "\U0001d11e" * 27]
 SMILES = [None, "", "C", "C ", "C/C=C\\C", "C#N", '"C"', 'C\t"N', "NA", "￮", "\U0001d11e"]
 PATENTS = [None, "", "XA-1", "XA-2", "xa-2"]
 SETS = [None, "", "leads", "Leads", "échantillons", "￮", "\U0001d11e"]
+TIMES = [None, *(datetime(year, 1, 1, 2, tzinfo=timezone.utc) for year in (1969, 2013, 2019))]
 IDS = [None, None, 0, -5, 2**40, 2**63 - 1, *range(1, 300)]
 
 DAYS = [date(2018, 12, 30) + timedelta(days) for days in (0, 1, 2, 4, 26, 27, 28, 40, 41, 74, 75)]
@@ -87,8 +89,9 @@ def tables(seed):
         for folder in ARCHIVES.split()
         for name in rng.sample(ARCHIVE_NAMES, 3)
     ]
-    texts = {f"in/{n} é.tsv": _file_lines(rng, HOT_ROWS if n == 0 else n % 7 * 6) for n in range(25)}
-    compounds = [(pick(IDS[:150]), pick(INCHIS), pick(SETS), None) for _ in range(300)]
+    texts = {f"in/{n} é.tsv": _file_lines(rng, n % 7 * 6 if n else HOT_ROWS) for n in range(25)}
+    compounds = [(pick(IDS[:150]), pick(INCHIS), pick(SETS), pick(TIMES)) for _ in range(300)]
+    compounds += [(-100 - n, inchi, pick(SETS), pick(TIMES)) for n, inchi in enumerate(INCHIS)]
     compounds += [(1000 + n, "InChI=1S/hot/t1", pick(SETS), None) for n in range(HOT_ROWS)]
     compounds += [(999, pick(INCHIS[:3]), "leads", None) for _ in range(HOT_ROWS)]
     stored = [structure(chem_id) for chem_id in rng.sample(IDS[2:], 170)]
@@ -106,7 +109,9 @@ def tables(seed):
         "raw_lines": [
             (path, 3 * n - 4, line) for path, lines in texts.items() for n, line in enumerate(lines)
         ],
-        "gzip_files": [(path + pick([".gz", ""]), _packed(rng, text)) for path, text in texts.items()],
+        "gzip_files": [
+            (path + pick([".gz", ""]), _packed(rng, lines)) for path, lines in texts.items()
+        ],
         "backlog_lines": list(enumerate(_backlog(rng), start=-2)),
         "load_requests": [_request(rng, number) for number in rng.sample(range(-50, 50), 40)],
     }

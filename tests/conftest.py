@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     return build_session(
         {
-            "spark.master": "local[4]",
+            # A failed task is run again, as on a cluster.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "4",

@@ -7,6 +7,8 @@ import ftplib
 import gzip
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from molharbor.session import ship_with_tasks
 
 HEADER = "Compound ID\tSMILES\tStandard InChi\tStandard InChiKey"
@@ -72,8 +74,8 @@ class FakeFtp:
 
     USER, PASSWORD = "reader", "not-a-real-password"
 
-    def __init__(self, home, has_mlsd=True, breaks_off=False):
-        self.home, self.has_mlsd, self.breaks_off = Path(home), has_mlsd, breaks_off
+    def __init__(self, home, has_mlsd=True, broken_attempts=0):
+        self.home, self.has_mlsd, self.broken_attempts = Path(home), has_mlsd, broken_attempts
 
     def connect(self, host, port, timeout):
         assert (host, port) == ("feed.example", 21)
@@ -110,6 +112,6 @@ class FakeFtp:
         path = command.removeprefix("RETR ")
         half = self.size(path) // 2
         callback((self.home / path).read_bytes()[:half])
-        if self.breaks_off:
+        if TaskContext.get().attemptNumber() < self.broken_attempts:
             raise ftplib.error_temp("426 Connection closed; transfer aborted.")
         callback((self.home / path).read_bytes()[half:])

@@ -2,9 +2,11 @@
 
 import csv
 import gzip
+import io
 import re
 import zlib
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow.parquet as pq
@@ -20,6 +22,13 @@ def bag(rows):
     return Counter(tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
@@ -38,7 +47,8 @@ def assert_matches_sql(result, data_dir, statement):
 
 def table_rows(data_dir, *names):
     """The rows of some tables, as dictionaries."""
-    return [row for name in names for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    tables = [pq.read_table(f"{data_dir}/{name}.parquet") for name in names]
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def unpack(packed):

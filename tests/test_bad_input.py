@@ -51,9 +51,16 @@ def test_a_wrong_feed_address_is_an_error_and_not_a_missing_day(spark, loader, t
         load_daily(replace(loader, feed=FileFeed(spark, str(tmp_path / "nowhere"))))
 
 
-@pytest.mark.parametrize("large_file_bytes", [1 << 20, 0], ids=["small files", "large files"])
-def test_columns_are_bound_per_file_and_bad_lines_quarantined(loader, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(lines, "LARGE_FILE_BYTES", large_file_bytes)
+@pytest.fixture(params=["small files", "large files", "very many large files"])
+def each_way_of_reading(request, monkeypatch):
+    if "large" in request.param:
+        monkeypatch.setattr(lines, "LARGE_FILE_BYTES", 0)
+    if "many" in request.param:
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.mark.usefixtures("each_way_of_reading")
+def test_columns_are_bound_per_file_and_bad_lines_quarantined(loader):
     first, second = f"{DAY}/a.chemicals.tsv.gz", f"{DAY}/b.chemicals.tsv.gz"
     long_key = f"4\tC\ti\t{'K' * 28}"
     first_lines = [HEADER, "1\t\tNA\tk", "", "1\tC\ti\tk", "\t\t\t", long_key, HEADER, "5\tC"]

@@ -2,7 +2,7 @@
 
 import json
 
-from molharbor import VersionedTable
+from molharbor import VersionedTable, open_database
 from molharbor.cli import main
 from tests.feeds import marks
 from tests.support import bag
@@ -20,7 +20,7 @@ def test_load_and_link(spark, loader, tmp_path, capsys):
     assert marks(loader.store) == "1:a1 2:h1 3:h2 4:i2"
 
     compounds, links = str(tmp_path / "compounds"), str(tmp_path / "links")
-    spark.createDataFrame([("x", "InChI=h1/t1")], "code string, inchi string").write.parquet(compounds)
+    spark.createDataFrame([("x", "InChI=h1/t1")], ["code", "inchi"]).write.parquet(compounds)
     tables = ["--store", loader.store.table.path, "--compounds", compounds, "--output", links]
     assert main(["link", *tables, "--id-column", "code"]) == 0
     assert bag(VersionedTable(spark, links).read()) == bag([("x", 2, "no_stereo")])
@@ -29,6 +29,18 @@ def test_load_and_link(spark, loader, tmp_path, capsys):
     assert (backfill["final_count"], daily["new_compounds"], link) == (3, 1, {"links": 1})
 
 
+def test_store_and_compounds_in_a_database(spark, loader, tmp_path):
+    path, links = str(tmp_path / "chem.sqlite"), str(tmp_path / "links")
+    store = ["--db-kind", "sqlite", "--db-name", path, "--store", "patented"]
+    feed = ["--feed", loader.feed.root, "--journal", loader.journal.path]
+    assert main(["load", *store, *feed, "--year", "2018"]) == 0
+
+    compounds = spark.createDataFrame([(7, "InChI=e2")], ["compound_id", "inchi"])
+    open_database(spark, "sqlite", path).append(compounds, "mine")
+    assert main(["link", *store, "--compounds", "mine", "--output", links]) == 0
+    assert bag(VersionedTable(spark, links).read()) == bag([(7, 5, "exact")])
+
+
 def test_a_refused_load_ends_with_a_message(loader, capsys):
     assert main(["load", *places(loader), "--month", "1"]) == 1
     assert "needs its year" in capsys.readouterr().err

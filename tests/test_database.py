@@ -1,19 +1,24 @@
-"""Stores and links in a relational database, on embedded Derby."""
+"""Stores and links in a relational database: over JDBC (embedded Derby) and in SQLite."""
 
+import sqlite3
+from contextlib import closing
 from dataclasses import replace
 
 import pytest
 
-from molharbor import Database, DatabaseStore, MergePolicy, link_in_database, load_daily
+from molharbor import DatabaseStore, MergePolicy, link_in_database, load_daily, open_database
+from molharbor.databases import SqliteDatabase
 from molharbor.errors import DatabaseError, KeyViolationError, MissingTableError
 from molharbor.schema import STRUCTURE_SCHEMA
 from tests.feeds import marks
 from tests.support import bag
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    return Database(spark, "derby", str(tmp_path / "db"), schema="my schema", connections=2)
+@pytest.fixture(params=["derby", "sqlite"])
+def database(spark, tmp_path, request):
+    schema = "my schema" if request.param == "derby" else None
+    path = str(tmp_path / "db")
+    return open_database(spark, request.param, path, schema=schema, connections=2, chunk_rows=2)
 
 
 @pytest.fixture
@@ -32,6 +37,10 @@ def new_store(database, policy=MergePolicy.REPLACE):
 
 
 def user_tables(database):
+    if isinstance(database, SqliteDatabase):
+        with closing(sqlite3.connect(database.name)) as connection:
+            found = connection.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
+            return [name for (name,) in found]
     tables = database.spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
     return [row.TABLENAME for row in tables.collect()]
 
@@ -62,10 +71,14 @@ def test_values_survive_the_trip(spark, database):
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(database, batch):
+    with database.transaction() as transaction:
+        transaction.execute(
+            f"CREATE TABLE {database.qualified('structures')} "
+            '("chem_id" BIGINT NOT NULL CHECK ("chem_id" < 100), '
+            '"smiles" CLOB, "std_inchi" CLOB, "std_inchikey" CLOB)'
+        )
     store = new_store(database)
     store.merge(batch("1:old"))
-    with database.transaction() as transaction:
-        transaction.execute('ALTER TABLE "my schema"."structures" ADD CHECK ("chem_id" < 100)')
     with pytest.raises(DatabaseError):
         store.merge(batch("1:new 100:refused"))
     with pytest.raises(KeyViolationError):
@@ -74,13 +87,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(database, batch):
 
 
 def test_rows_staged_twice_by_a_rerun_task_arrive_once(database, batch, monkeypatch):
-    append, calls = Database.append, []
+    append, calls = type(database).append, []
 
     def append_twice_at_first(self, rows, table):
         calls.append(table)
         append(self, rows.union(rows) if len(calls) == 1 else rows, table)
 
-    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    monkeypatch.setattr(type(database), "append", append_twice_at_first)
     store = new_store(database, MergePolicy.APPEND)
     store.merge(batch("1:a 2:b"), MergePolicy.APPEND)
     assert (marks(store), len(calls)) == ("1:a 2:b", 2)
@@ -93,8 +106,8 @@ def test_a_table_without_a_key_gets_one(database, batch):
         assert transaction.primary_key("structures") == ["chem_id"]
 
 
-def test_the_connection_is_tested_before_the_feed_is_touched(spark, loader):
-    store = DatabaseStore(Database(spark, "derby", "/dev/null/db"))
+def test_the_connection_is_tested_before_the_feed_is_touched(database, loader):
+    store = DatabaseStore(replace(database, name="/dev/null/db"))
     with pytest.raises(DatabaseError):
         load_daily(replace(loader, store=store, feed=None), 2019)
 
@@ -119,18 +132,22 @@ def test_linking_compares_texts_exactly_and_keeps_null_ids(spark, database):
         ("postgres", "jdbc:postgresql://db.example:5432/chem", '"s"."t"'),
         ("mysql", "jdbc:mysql://db.example:3306/chem", "`s`.`t`"),
         ("oracle", "jdbc:oracle:thin:@//db.example:1521/chem", '"s"."t"'),
-        ("sqlite", "jdbc:sqlite:chem", '"s"."t"'),
+        ("derby", "jdbc:derby:chem;create=true", '"s"."t"'),
     ],
 )
 def test_the_kind_picks_address_and_quoting(spark, kind, url, table):
     # The login is made up for the test.
-    database = Database(spark, kind, "chem", "db.example", user="u", password="secret", schema="s")
+    login = {"user": "u", "password": "secret"}
+    database = open_database(spark, kind, "chem", host="db.example", schema="s", **login)
     assert (database.url, database.qualified("t")) == (url, table)
     assert database.properties["password"] == "secret"
     assert "secret" not in repr(database)
 
 
-@pytest.mark.parametrize("wrong", [{"kind": "other"}, {"chunk_rows": 1_000_001}])
-def test_wrong_settings_are_refused(database, wrong):
+@pytest.mark.parametrize(
+    ("kind", "options"),
+    [("other", {}), ("derby", {"chunk_rows": 1_000_001}), ("sqlite", {"schema": "s"})],
+)
+def test_wrong_settings_are_refused(spark, kind, options):
     with pytest.raises(ValueError):
-        replace(database, **wrong)
+        open_database(spark, kind, "chem", **options)

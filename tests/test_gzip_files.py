@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from molharbor.functions import tsv
+from molharbor.operators.sizing import measure
 from molharbor.plans.files import check_gzip_files
 from molharbor.sources import gzip_files
 from molharbor.sources.tables import SCHEMAS
@@ -48,10 +49,12 @@ def test_lines_that_span_blocks_come_out_whole(spark, tmp_path):
     files = spark.createDataFrame([("big",)], "file_path string")
     unpacked = sorted(gzip_files.unpack_lines(files, str(tmp_path)).collect())
     assert [row[1:] for row in unpacked] == list(enumerate(lines, start=1))
-    assert gzip_files.inspect_files(files, str(tmp_path)).first().line_total == len(lines) - 2
+    findings = gzip_files.verify_files(measure(files), str(tmp_path))
+    assert findings.first().line_total == len(lines) - 2
 
 
-FIELDS = st.lists(st.tuples(st.text('a \t"\\é#', max_size=5), st.booleans()), min_size=1, max_size=5)
+FIELD = st.tuples(st.text('a \t"\\é#', max_size=5), st.booleans())
+FIELDS = st.lists(FIELD, min_size=1, max_size=5)
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from molharbor.operators import joins
-from tests.support import bag
+from molharbor.operators import joins, sizing
+from tests.support import bag, plan_of
 
 ROWS = 30_000
 
@@ -13,7 +13,8 @@ ROWS = 30_000
 def skewed(spark):
     """A third of the rows are copies with one key, and another third have no key."""
     return spark.range(ROWS, numPartitions=16).selectExpr(
-        "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id) END AS key", "if(id % 3 = 0, 0, id) AS a"
+        "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id) END AS key",
+        "if(id % 3 = 0, 0, id) AS a",
     )
 
 
@@ -29,7 +30,8 @@ def largest_task(rows):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, how):
-    assert bag(joins.lookup_join(skewed, lookup, "key", how)) == bag(skewed.join(lookup, "key", how))
+    salted = joins.lookup_join(skewed, lookup, "key", how)
+    assert bag(salted) == bag(skewed.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -52,10 +54,18 @@ def test_only_hot_keys_get_lanes(skewed, lookup):
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("100k", False), ("-1", False)])
-def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(settings, lookup, limit, fits):
+def test_only_a_lookup_whose_measured_size_fits_is_broadcast(settings, skewed, lookup, limit, fits):
     with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
-        measured = joins.measure(lookup)
-    assert (measured.row_total, measured.fits_broadcast) == (ROWS / 2, fits)
+        measured = sizing.measure(lookup)
+        assert (measured.row_total, measured.fits_broadcast) == (ROWS / 2, fits)
+        assert ("Broadcast" in plan_of(joins.lookup_join(skewed, measured, "key", "left"))) == fits
+
+
+def test_a_lookup_that_spark_underestimates_is_not_broadcast(spark, settings, skewed):
+    grown = spark.range(1).selectExpr("explode(sequence(1, 50000)) n").selectExpr("string(n) key")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" in plan_of(skewed.join(grown, "key", "left"))
+        assert "Broadcast" not in plan_of(joins.lookup_join(skewed, grown, "key", "left"))
 
 
 def test_a_prefilter_keeps_all_wanted_rows(settings, skewed, lookup):

@@ -3,6 +3,7 @@
 import pytest
 
 from molharbor import link_compounds
+from molharbor.operators import link_reports
 from tests.support import bag
 
 ETHANOL = "InChI=1S/C2H6O/c1-2-3/h3H,2H2,1H3"
@@ -67,3 +68,21 @@ def test_few_compounds_against_a_large_store(spark, settings, compounds, stored,
     tables = [spark.read.parquet(str(tmp_path / name)) for name in ("compounds", "stored")]
     with settings({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert bag(link_compounds(*tables, "name", "structure")) == bag(EXACT + FLAT)
+
+
+def test_near_misses_are_only_sought_for_compounds_without_a_link(spark, stored):
+    inchis = [
+        f"{ETHANOL}/i1+1",
+        f"{LACTIC_ACID}/p-1",
+        f"{LACTIC_ACID}/t2-/m1/s1",
+        f"\u00a0{ETHANOL} ",
+        ETHANOL.removeprefix("InChI="),
+        ETHANOL.lower(),
+    ]
+    rows = [*enumerate(inchis), (9, BUTENE), *((9, inchi) for inchi in inchis)]
+    compounds = spark.createDataFrame(rows, "compound_id long, inchi string")
+    assert bag(link_reports.skeleton_links(compounds, stored)) == bag(
+        [(0, 1, "charge_or_isotope"), (1, 6, "charge_or_isotope"), (2, 6, "stereoisomer")]
+    )
+    misspelt = link_reports.misspelt_links(compounds, stored).drop("inchi", "std_inchi")
+    assert bag(misspelt) == bag([(3, 1, "spaces"), (4, 1, "prefix"), (5, 1, "case")])

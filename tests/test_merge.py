@@ -49,4 +49,5 @@ def test_surviving_rows(spark, policy, files, batches, partitions):
         "file_path string, batch_seq int, day_seq int, file_seq int, listed boolean",
     )
     survivors = surviving_rows(rows.repartition(partitions), work, policy)
-    assert bag(survivors.select("chem_id", "smiles")) == bag(load_one_by_one(files, batches, policy))
+    expected = load_one_by_one(files, batches, policy)
+    assert bag(survivors.select("chem_id", "smiles")) == bag(expected)

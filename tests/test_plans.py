@@ -1,10 +1,12 @@
 """Every named query against its SQL statement, on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from molharbor.errors import MissingTableError
 from molharbor.plans import curation, dedup, feed, files, linking, loads, quality, streams
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
     feed.feed_catalog: feed.FEED_CATALOG_SQL,
@@ -56,7 +58,17 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize(
+    "query", [linking.link_compounds_tiered, loads.daily_load_audit, feed.unloaded_compounds]
+)
+def test_unneeded_texts_are_not_read(spark, sample_dir, query):
+    scans = re.findall("ReadSchema: .*", plan_of(query(spark, sample_dir)))
+    assert scans and not any("smiles" in scan for scan in scans)
 
 
 @pytest.mark.parametrize("query", [quality.structure_column_profile, streams.stream_new_compounds])

@@ -10,13 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from molharbor import Database, DatabaseStore, Journal, Location, fetch_files, sync_database
+from molharbor import DatabaseStore, Journal, Location, fetch_files, open_database, sync_database
 from molharbor.sources.listing import list_feed
 from molharbor.sources.locations import FolderTree
 from tests.feeds import DATA_FILES, TEXT_FILES, FakeFtp, marks, put, write_feed
 from tests.support import bag
 
 NOTES = "backfile/1970/notes.txt"
+ALL_ATTEMPTS = 99
 
 
 @pytest.fixture
@@ -70,16 +71,28 @@ def test_a_restart_skips_what_has_landed(spark, server, tmp_path):
         ("gone", "missing", None, None),
     ]
     assert bag(fetch_files(files, server(), str(landing))) == bag(expected)
-    assert bag(fetch_files(files, server(breaks_off=True), str(landing))) == bag(expected)
+    broken = server(broken_attempts=ALL_ATTEMPTS)
+    assert bag(fetch_files(files, broken, str(landing))) == bag(expected)
     assert files_in(landing) == {NOTES}
 
 
 def test_a_broken_transfer_leaves_no_file(spark, server, tmp_path):
+    broken = server(broken_attempts=ALL_ATTEMPTS)
     with pytest.raises((PySparkException, Py4JJavaError), match="426"):
-        fetch_files(paths(spark, NOTES), server(breaks_off=True), str(tmp_path / "landing"))
+        fetch_files(paths(spark, NOTES), broken, str(tmp_path / "landing"))
     assert files_in(tmp_path / "landing") == set()
 
 
+def test_a_rerun_task_completes_what_broke_off(spark, server, tmp_path):
+    landing = tmp_path / "landing"
+    fetched = fetch_files(paths(spark, *DATA_FILES), server(broken_attempts=1), str(landing))
+    originals = {path: (tmp_path / "home" / "pub" / path).read_bytes() for path in DATA_FILES}
+    assert {path: (landing / path).read_bytes() for path in files_in(landing)} == originals
+    assert bag(fetched.select("file_path", "sha256")) == bag(
+        (path, hashlib.sha256(content).hexdigest()) for path, content in originals.items()
+    )
+
+
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside"])
 def test_paths_cannot_leave_their_tree(tmp_path, path):
     put(tmp_path, "outside", b"private")
@@ -88,7 +101,7 @@ def test_paths_cannot_leave_their_tree(tmp_path, path):
 
 
 def test_the_scheduled_job_fetches_only_what_is_due(spark, server, tmp_path):
-    store = DatabaseStore(Database(spark, "derby", str(tmp_path / "db"), connections=2))
+    store = DatabaseStore(open_database(spark, "derby", str(tmp_path / "db"), connections=2))
     journal = Journal(spark, str(tmp_path / "journal"))
     journal.save_backlog([date(2019, 1, 23), date(2019, 1, 24)])
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from molharbor import VersionedTable
 from molharbor.plans import streams
+from molharbor.storage import RecordLog
 from molharbor.streaming.ingest import ingest_feed, watch_feed
 from tests import awkward
 from tests.feeds import data_file, marks, put
@@ -36,14 +37,15 @@ class Arrivals:
 @pytest.fixture
 def stop_after_publishing(monkeypatch):
     """Call the result to make the next publication succeed and then kill its stream."""
-    publish = VersionedTable.publish
+    write = RecordLog.write
 
-    def publish_and_stop(*arguments, **options):
-        monkeypatch.setattr(VersionedTable, "publish", publish)
-        publish(*arguments, **options)
-        raise RuntimeError("stopped for the test")
+    def write_and_stop(log, number, record):
+        write(log, number, record)
+        if record.get("parts"):
+            monkeypatch.setattr(RecordLog, "write", write)
+            raise RuntimeError("stopped for the test")
 
-    return lambda: monkeypatch.setattr(VersionedTable, "publish", publish_and_stop)
+    return lambda: monkeypatch.setattr(RecordLog, "write", write_and_stop)
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,20 @@ def test_an_exact_match_withdraws_stereo_free_links_for_good(spark, tmp_path):
         assert bag(links) == bag(expected)
 
 
+def test_a_small_arrival_does_not_rewrite_the_links(spark, tmp_path):
+    stored = [(1, None, "A", None), (2, None, "B/t1", None)]
+    arrivals = Arrivals(tmp_path / "data", "house_compounds", {"structures": stored})
+    table = VersionedTable(spark, str(tmp_path / "links"))
+    arrivals.add([(n, "A/t1") for n in range(20)])
+    streams.stream_link_registrations(spark, arrivals.folder, table.path)
+    parts = table.latest().parts
+
+    arrivals.add([(0, "B/t1")])
+    links = streams.stream_link_registrations(spark, arrivals.folder, table.path)
+    assert bag(links) == bag([(0, 2, "exact"), *((n, 1, "no_stereo") for n in range(1, 20))])
+    assert table.latest().parts == parts
+
+
 def test_a_table_refuses_a_second_stream(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "data", "daily_rows")
     arrivals.add(TABLES["daily_rows"][:5])
@@ -114,7 +130,7 @@ def test_a_table_refuses_a_second_stream(spark, tmp_path):
         streams.stream_new_compounds(spark, arrivals.folder, table.path)
 
 
-def test_late_drops_fill_gaps_but_never_overwrite_newer_days(loader, tmp_path, stop_after_publishing):
+def test_late_drops_fill_gaps_but_spare_newer_days(loader, tmp_path, stop_after_publishing):
     def catch_up():
         ingest_feed(watch_feed(loader.feed), loader, str(tmp_path / "stream")).awaitTermination()
 

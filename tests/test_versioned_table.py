@@ -1,5 +1,6 @@
 """Tables change in one step, or not at all."""
 
+import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from molharbor import VersionedTable, storage
 from molharbor.errors import KeyViolationError, MissingTableError, WriteConflictError
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 @pytest.fixture
@@ -38,17 +39,75 @@ def test_readers_keep_the_version_they_started_with(spark, table):
 
 def test_appending_keeps_the_files_and_may_add_columns(spark, table):
     first = table.publish(spark.range(1))
-    second = table.publish(spark.range(5, 6).withColumn("label", F.lit("x")), append=True)
+    second = table.append(spark.range(5, 6).withColumn("label", F.lit("x")))
     assert (second.parts[:1], second.row_total) == (first.parts, 2)
     assert bag(table.read()) == bag([(0, None), (5, "x")])
 
 
-@pytest.mark.parametrize("bad_id", [1, None])
-def test_a_broken_key_is_never_published(spark, table, bad_id):
-    table.publish(spark.range(2), key="id")
+def test_many_small_appends_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr("molharbor.sinks.table.MAX_PARTS", 3)
+    table.create_if_absent("id bigint")
+    folders = [len(table.append(spark.range(n, n + 1)).parts) for n in range(5)]
+    assert (folders, ids(table.read())) == ([1, 2, 3, 2, 3], [0, 1, 2, 3, 4])
+
+
+def test_a_small_upsert_leaves_the_files_and_is_read_without_a_shuffle(spark, table):
+    first = table.publish(spark.range(100))
+    second = table.upsert(spark.range(99, 101).withColumn("label", F.lit("new")), key="id")
+    assert (second.parts, second.rows_given, second.row_total) == (first.parts, 2, 101)
+    assert bag(table.read()) == bag((n, "new" if n >= 99 else None) for n in range(101))
+    assert "hashpartitioning" not in plan_of(table.read())
+
+
+def test_upserts_equal_a_dictionary_while_the_patch_grows_and_is_folded_in(spark, table):
+    rng, expected, patched = random.Random(4), {}, []
+    table.create_if_absent("step int, id bigint")
+    for step, size in enumerate([60, 6, 0, 6, 2, 9, 3]):
+        batch = dict.fromkeys(rng.sample(range(70) if step == 0 else range(62, 74), size), step)
+        expected |= batch
+        rows = spark.createDataFrame(list(batch.items()), "id long, step int")
+        version = table.upsert(rows, key="id")
+        patched.append(version.patch is not None)
+        assert bag(table.read()) == bag((step, key) for key, step in expected.items())
+        assert version.row_total == len(expected)
+    assert patched == [False, True, True, True, True, False, True]
+
+
+def test_a_patch_is_only_kept_while_its_keys_can_be_broadcast(spark, table, settings):
+    table.publish(spark.range(100))
+    table.upsert(spark.range(99, 101), key="id")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ids(table.read()) == list(range(101))
+        assert table.upsert(spark.range(100, 102), key="id").patch is None
+    assert ids(table.read()) == list(range(102))
+
+
+def test_a_patch_does_not_hide_rows_that_are_appended_later(spark, table):
+    table.publish(spark.range(10))
+    table.upsert(spark.range(1), key="id")
+    assert table.append(spark.range(1)).row_total == 11
+    assert ids(table.read()) == [0, *range(10)]
+
+
+@pytest.mark.parametrize(
+    ("write", "bad_ids"),
+    [("append", [1]), ("append", [None]), ("upsert", [30, 30]), ("upsert", [None])],
+)
+def test_a_broken_key_is_never_published(spark, table, settings, write, bad_ids):
+    table.create_if_absent("id bigint")
+    table.append(spark.range(20), key="id")
+    bad_rows = spark.createDataFrame([(bad_id,) for bad_id in bad_ids], "id long")
+    # Only the new keys are few enough to broadcast.
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        with pytest.raises(KeyViolationError):
+            getattr(table, write)(bad_rows, key="id")
+    assert ids(table.read()) == list(range(20))
+
+
+def test_a_key_that_was_never_checked_is_checked_in_all_rows(spark, table):
+    table.publish(spark.range(20).union(spark.range(1)))
     with pytest.raises(KeyViolationError):
-        table.publish(spark.createDataFrame([(bad_id,)], "id long"), append=True, key="id")
-    assert ids(table.read()) == [0, 1]
+        table.upsert(spark.range(30, 31), key="id")
 
 
 def test_a_failed_write_is_never_seen(spark, table):
