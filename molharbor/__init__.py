@@ -18,14 +18,17 @@ from molharbor.operators.linking import link_compounds
 from molharbor.operators.merge import MergePolicy
 from molharbor.schema import FileFormat
 from molharbor.session import build_session
+from molharbor.sinks.catalog_store import CatalogStore
+from molharbor.sinks.database_store import DatabaseStore
 from molharbor.sinks.journal import Journal, LoadReport
-from molharbor.sinks.stores import DatabaseStore, ParquetStore
+from molharbor.sinks.stores import ParquetStore
 from molharbor.sinks.table import VersionedTable
 from molharbor.sources.feeds import FileFeed, RemoteFeed, TableFeed
 from molharbor.sources.fetch import fetch_files
 from molharbor.sources.locations import Location
 
 __all__ = [
+    "CatalogStore",
     "Database",
     "DatabaseStore",
     "FileFeed",

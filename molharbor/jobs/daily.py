@@ -45,7 +45,7 @@ def load_due_days(loader: Loader, as_of: date | None = None) -> LoadReport:
     """The scheduled run: load ``as_of`` (by default today) and then the backlog, as one batch.
 
     Missing days do not stop the run. They become the next backlog, which is saved only once the
-    store is safe, so no day is ever forgotten.
+    store is safe. A run that fails leaves both as they were; repeat it with the same ``as_of``.
     """
     as_of = as_of or date.today()
     due = list(dict.fromkeys([as_of, *loader.journal.backlog()]))

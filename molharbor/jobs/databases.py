@@ -11,8 +11,8 @@ from molharbor.jobs.daily import load_due_days
 from molharbor.jobs.loader import Loader
 from molharbor.operators.linking import link_compounds
 from molharbor.schema import DEFAULT_FORMAT, KEY, FileFormat
+from molharbor.sinks.database_store import DatabaseStore
 from molharbor.sinks.journal import Journal, LoadReport
-from molharbor.sinks.stores import DatabaseStore
 from molharbor.sources.feeds import FileFeed, RemoteFeed
 from molharbor.sources.locations import Location
 

@@ -13,9 +13,10 @@ from molharbor.jobs.daily import period_work
 from molharbor.jobs.loader import Loader
 from molharbor.operators import screening
 from molharbor.operators.dedup import keep_last
-from molharbor.operators.merge import decisive_uses, replace_rows, surviving_rows
+from molharbor.operators.merge import MergePolicy, decisive_uses, merged_rows, surviving_rows
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 from molharbor.sinks.journal import LoadReport
+from molharbor.storage import checkpoint
 
 DAMAGED_TABLE = "(damaged table)"
 
@@ -35,5 +36,6 @@ def recover(
     repaired = keep_last(screening.accepted_rows(stored), [KEY], ["line_no"], STRUCTURE_COLUMNS)
     unsound = screening.rejected_rows(stored)
     with loader.intake(f"recovery of {pending}", uses, unsound) as (rows, report):
-        report = loader.publish(replace_rows(repaired, surviving_rows(rows, uses)), report)
+        finished = merged_rows(repaired, surviving_rows(rows, uses), MergePolicy.REPLACE)
+        report = loader.publish(checkpoint(finished), report)
     return loader.journal.record(replace(report, count_before=damaged.count()))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from molharbor.operators import schedule, worklist
 from molharbor.operators.joins import lookup_join
+from molharbor.operators.merge import side_by_side
 from molharbor.operators.screening import is_accepted
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import KEY, TEXT_COLUMNS
@@ -168,7 +169,7 @@ def change_set(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """What a replacing load would do to each compound of a deduplicated batch."""
     old, new = F.col("old"), F.col("new")
     blanked = reduce(or_, (old[c].isNotNull() & new[c].isNull() for c in TEXT_COLUMNS))
-    return _side_by_side(stored, batch, "right").select(
+    return side_by_side(stored, batch, "right").select(
         KEY,
         F.when(old.isNull(), "insert")
         .when(old.eqNullSafe(new), "unchanged")
@@ -186,7 +187,7 @@ def reconcile(stored: DataFrame, archived: DataFrame) -> DataFrame:
         F.when(old.isNull(), "archive_only").when(new.isNull(), "store_only").otherwise("different")
     )
     return (
-        _side_by_side(stored, archived, "full")
+        side_by_side(stored, archived)
         .where(~old.eqNullSafe(new))
         .select(
             KEY,
@@ -195,8 +196,3 @@ def reconcile(stored: DataFrame, archived: DataFrame) -> DataFrame:
             new["std_inchi"].alias("archive_inchi"),
         )
     )
-
-
-def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
-    texts = F.struct(*TEXT_COLUMNS)
-    return old.select(KEY, texts.alias("old")).join(new.select(KEY, texts.alias("new")), KEY, how)

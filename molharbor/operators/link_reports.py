@@ -47,12 +47,9 @@ def skeleton_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``relation`` is 'stereoisomer' if the flat forms agree, and otherwise 'charge_or_isotope'.
     """
-    is_isomer = F.bool_or(strip_stereo("inchi") == strip_stereo("std_inchi"))
-    return (
-        _missed_pairs(compounds, stored, skeleton, "inchi")
-        .groupBy("compound_id", KEY)
-        .agg(F.when(is_isomer, "stereoisomer").otherwise("charge_or_isotope").alias("relation"))
-    )
+    is_isomer = strip_stereo("inchi") == strip_stereo("std_inchi")
+    relation = F.when(is_isomer, "stereoisomer").otherwise("charge_or_isotope")
+    return _missed_pairs(compounds, stored, skeleton, "inchi").withColumn("relation", relation)
 
 
 def misspelt_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:

@@ -60,15 +60,18 @@ def _both_tiers(wanted: DataFrame, records: DataFrame) -> tuple[DataFrame, DataF
     if is_small(wanted) and not is_small(records):
         # The usual case: one scan of the store, without a shuffle, finds the rows for both tiers.
         records = checkpoint(prefilter(records, probes(wanted), "inchi"))
-    flat = strip_stereo("inchi")
+    # Only flat records can match in the second tier, and a flat compound that would match there
+    # has been matched in the first.
+    flat, is_flat = strip_stereo("inchi"), strip_stereo("inchi") == F.col("inchi")
+    candidates = wanted.where(~is_flat | F.col("id").isNull()).withColumn("inchi", flat)
     record_lanes, own_lanes, flat_lanes, id_lanes = hot_key_lanes(
-        records.select("inchi"), wanted.select("inchi"), wanted.select(flat), wanted.select("id")
+        *(rows.select("inchi") for rows in (records, wanted, candidates)), candidates.select("id")
     )
     exact = salted_join(wanted, records, "inchi", "inner", own_lanes, record_lanes)
     exact = checkpoint(exact.select("id", KEY))
-    unmatched = salted_join(wanted, exact.select("id").distinct(), "id", "left_anti", id_lanes)
-    flattened = unmatched.withColumn("inchi", flat)
-    return exact, salted_join(flattened, records, "inchi", "inner", flat_lanes, record_lanes)
+    unmatched = salted_join(candidates, exact.select("id").distinct(), "id", "left_anti", id_lanes)
+    flat_records = records.where(is_flat)
+    return exact, salted_join(unmatched, flat_records, "inchi", "inner", flat_lanes, record_lanes)
 
 
 def stored_inchis(stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from molharbor.operators.dedup import keep_first
 from molharbor.operators.joins import lookup_join, prefilter
 from molharbor.operators.sizing import Measured, measure
-from molharbor.schema import KEY, STRUCTURE_COLUMNS
+from molharbor.schema import KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS
 
 PLACE_IN_BATCH = ("day_seq", "file_seq")
 
@@ -72,10 +72,23 @@ def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
     return lookup_join(rows, keys, key, "left_anti").select(*rows.columns)
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The store after a batch has replaced or added its compounds."""
-    untouched = without_keys(stored, measure(batch.select(KEY)))
-    return untouched.unionByName(batch, allowMissingColumns=True)
+def side_by_side(stored: DataFrame, batch: DataFrame, how: str = "full") -> DataFrame:
+    """Each compound with its stored texts as ``old`` and those of a batch as ``new``, or null."""
+    texts = F.struct(*TEXT_COLUMNS)
+    old, new = stored.select(KEY, texts.alias("old")), batch.select(KEY, texts.alias("new"))
+    return old.join(new, KEY, how)
+
+
+def merged_rows(stored: DataFrame, batch: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The whole store after a deduplicated batch.
+
+    This is one join, which reuses the partitioning of either side if that is by ``chem_id``.
+    """
+    if policy == MergePolicy.APPEND:
+        return stored.unionByName(batch)
+    preference = ("new", "old") if policy == MergePolicy.REPLACE else ("old", "new")
+    both = side_by_side(stored, batch)
+    return both.withColumn("kept", F.coalesce(*preference)).select(KEY, "kept.*")
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:

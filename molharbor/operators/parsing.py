@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.functions import tsv
+from molharbor.operators.dedup import group_by_text
 from molharbor.operators.joins import lookup_join
 from molharbor.operators.screening import key_too_long
 from molharbor.schema import DEFAULT_FORMAT, KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS, FileFormat
@@ -15,13 +16,13 @@ QUARANTINE_COLUMNS = ("file_path", "line_no", "reason", "line_text")
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``, its ``header_no``, and its non-empty later lines."""
-    files = lines.groupBy("file_path").agg(
+    files = group_by_text(lines, "file_path").agg(
         F.min_by("line_text", "line_no").alias("header"),
         F.min("line_no").alias("header_no"),
         F.count_if(F.col("line_text") != "").alias("line_total"),
     )
     header_lines = (F.col("header") != "").cast("long")
-    return files.withColumn("line_total", F.col("line_total") - header_lines)
+    return files.withColumn("line_total", F.col("line_total") - header_lines).drop("_hash")
 
 
 def bind_columns(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:

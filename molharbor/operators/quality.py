@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from molharbor.errors import KeyViolationError
 from molharbor.functions.inchi import is_well_formed_key, strip_stereo
 from molharbor.functions.tsv import null_if_empty
+from molharbor.operators.dedup import group_by_text
 from molharbor.operators.joins import lookup_join
 from molharbor.operators.screening import key_too_long
 from molharbor.schema import KEY, TEXT_COLUMNS
@@ -121,7 +122,8 @@ def _profile(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFr
 
 
 def _with_several(rows: DataFrame, group: str, value: str, flag: str) -> DataFrame:
-    return rows.groupBy(group).agg((F.min(value) != F.max(value)).alias(flag)).where(flag)
+    differ = (F.min(value) != F.max(value)).alias(flag)
+    return group_by_text(rows, group).agg(differ).where(flag).select(group, flag)
 
 
 def _each_that_holds(conditions: Mapping[str, Column]) -> Column:

@@ -65,13 +65,13 @@ def link_same_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKELETON_LINKS_SQL = f"""
-    SELECT compound_id, chem_id,
-           if(bool_or({sql.flat("std_inchi")} = {sql.flat("inchi")}),
-              'stereoisomer', 'charge_or_isotope') AS relation
+    SELECT DISTINCT compound_id, inchi, chem_id, std_inchi,
+           if({sql.flat("std_inchi")} = {sql.flat("inchi")}, 'stereoisomer', 'charge_or_isotope')
+               AS relation
     FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
     JOIN structures ON regexp_replace(std_inchi, '(?s)/[qpbti].*', '')
                      = regexp_replace(inchi, '(?s)/[qpbti].*', '')
-    WHERE compound_id IS NOT NULL GROUP BY compound_id, chem_id"""
+    WHERE compound_id IS NOT NULL"""
 
 
 def link_misspelt_inchis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +173,18 @@ def novelty_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NOVELTY_SQL = f"""
+    WITH shown AS (
+        SELECT DISTINCT std_inchi AS inchi,
+               coalesce({sql.day_of("file_path")},
+                        make_date({sql.archive_of("file_path")}[:4]::INT, 1, 1)) AS shown_on
+        FROM {sql.DELIVERED} WHERE std_inchi <> '')
     SELECT compound_id, {sql.utc_day("min(registered_at)")} AS registered_on,
-           min(coalesce({sql.day_of("file_path")},
-                        make_date({sql.archive_of("file_path")}[:4]::INT, 1, 1))) AS published_on,
+           min(shown_on) AS published_on,
            CASE WHEN published_on IS NULL THEN 'unpublished'
                 WHEN registered_on IS NULL THEN 'undated'
                 WHEN published_on <= registered_on THEN 'known'
                 ELSE 'published_later' END AS novelty
-    FROM house_compounds LEFT JOIN {sql.DELIVERED} ON nullif(std_inchi, '') = inchi
+    FROM house_compounds LEFT JOIN shown USING (inchi)
     WHERE compound_id IS NOT NULL GROUP BY compound_id"""
 
 
@@ -197,5 +201,5 @@ CITING_PATENTS_SQL = f"""
         FROM {sql.DELIVERED} WHERE patent_no <> '' AND std_inchi <> '')
     SELECT patent_no, compound_set, count(DISTINCT inchi) AS shared_structures, patent_structures,
            shared_structures / patent_structures AS patent_share
-    FROM cited JOIN house_compounds ON inchi = std_inchi WHERE compound_set IS NOT NULL
-    GROUP BY patent_no, compound_set, patent_structures"""
+    FROM cited JOIN (SELECT DISTINCT compound_set, inchi FROM house_compounds) ON inchi = std_inchi
+    WHERE compound_set IS NOT NULL GROUP BY patent_no, compound_set, patent_structures"""

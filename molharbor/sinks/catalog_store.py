@@ -1,0 +1,60 @@
+"""A store in Spark's catalog, bucketed so that no batch is large enough to make it shuffle."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from molharbor.errors import MissingTableError
+from molharbor.operators.merge import MergePolicy, merged_rows
+from molharbor.operators.quality import require_key
+from molharbor.operators.sizing import measure
+from molharbor.schema import KEY, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA
+from molharbor.sinks.stores import MergeCounts
+
+
+class CatalogStore:
+    """The view ``name``, which shows the structure columns of a table bucketed by ``chem_id``.
+
+    A merge shuffles only the batch. Each task streams one bucket of the store past its share of
+    the batch into a new table, and the view is turned to that table once its key is checked. This
+    suits batches whose IDs are too many to broadcast. Earlier tables stay, named by their time.
+    It takes one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, buckets: int) -> None:
+        if not re.fullmatch(r"\w+(\.\w+)*", name):
+            raise ValueError(f"{name!r} is not a plain table name.")
+        self.spark = spark
+        self.name = name
+        self.buckets = buckets
+
+    def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            table = self._new_table(self.spark.createDataFrame([], STRUCTURE_SCHEMA))
+            self.spark.sql(f"CREATE VIEW {self.name} AS SELECT * FROM {table}")
+
+    def read(self) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name):
+            raise MissingTableError(f"The catalog has no store {self.name}.")
+        return self.spark.table(self.name)
+
+    def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
+        stored = self.read()
+        count_before = stored.count()
+        batch, compounds, _ = measure(batch.select(*STRUCTURE_COLUMNS))
+        if not compounds:
+            return MergeCounts(0, count_before, count_before)
+        table = self._new_table(merged_rows(stored, batch.repartition(self.buckets, KEY), policy))
+        if policy != MergePolicy.APPEND:
+            require_key(self.spark.table(table), KEY)
+        self.spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {table}")
+        return MergeCounts(compounds, count_before, self.read().count())
+
+    def _new_table(self, rows: DataFrame) -> str:
+        table = f"{self.name}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+        rows.write.bucketBy(self.buckets, KEY).sortBy(KEY).saveAsTable(table, "parquet")
+        return table

@@ -1,25 +1,16 @@
-"""The compound store: one row per ``chem_id``, in Parquet or in a relational database."""
+"""The compound store, with one row per ``chem_id``, and its form as a folder of Parquet files."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molharbor.databases import Database
-from molharbor.errors import DatabaseError
 from molharbor.operators.merge import MergePolicy, absent_rows
-from molharbor.operators.quality import require_key
-from molharbor.operators.sizing import measure
-from molharbor.schema import KEY, LABEL_TYPES, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA, TEXT_COLUMNS
+from molharbor.schema import KEY, LABEL_TYPES, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA
 from molharbor.sinks.table import VersionedTable
 
-_STAGING_ATTEMPTS = 3
-
 
 class MergeCounts(NamedTuple):
     """The size of a batch, and of the store before and after it."""
@@ -72,89 +63,3 @@ class ParquetStore:
             version = self.table.append(batch, base)
         compounds = batch.count() if policy == MergePolicy.KEEP else version.rows_given
         return MergeCounts(compounds, base.row_total, version.row_total)
-
-
-class DatabaseStore:
-    """A store in a database table, which holds the four structure columns only.
-
-    Executors write a batch in bulk to a staging table. One transaction then moves it into the
-    store, so the store's primary key is never dropped and a failed load changes nothing.
-    """
-
-    def __init__(self, database: Database, table: str = "structures") -> None:
-        self.database = database
-        self.table = table
-        self._name = database.qualified(table)
-        self._key = database.quoted(KEY)
-
-    def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
-        """Connect, create the table if need be, and give it its key unless loads only append."""
-        keyed = policy != MergePolicy.APPEND
-        with self.database.transaction() as transaction:
-            if not transaction.has_table(self.table):
-                transaction.execute(self._create_statement(self._name, keyed))
-            elif keyed and transaction.primary_key(self.table) != [KEY]:
-                transaction.add_primary_key(self.table, KEY)
-
-    def read(self) -> DataFrame:
-        rows = self.database.read(self.table, KEY, STRUCTURE_COLUMNS)
-        return rows.withColumn(KEY, rows[KEY].cast("long"))
-
-    def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
-        batch, compounds, _ = measure(batch.select(*STRUCTURE_COLUMNS))
-        if not compounds:
-            return self._apply([], compounds)
-        keyed = policy != MergePolicy.APPEND
-        if keyed:
-            require_key(batch, KEY)
-        with self._staged(batch, compounds, keyed) as staging:
-            return self._apply(self._merge_statements(staging, policy), compounds)
-
-    def _apply(self, statements: list[str], compounds: int) -> MergeCounts:
-        with self.database.transaction() as transaction:
-            count_before = transaction.count(self.table)
-            for statement in statements:
-                transaction.execute(statement)
-            return MergeCounts(compounds, count_before, transaction.count(self.table))
-
-    @contextmanager
-    def _staged(self, batch: DataFrame, row_total: int, keyed: bool) -> Iterator[str]:
-        """A temporary table that holds exactly the batch.
-
-        A task that is lost just after its commit is run again and inserts its rows twice. The row
-        count shows that, and the batch is then staged afresh.
-        """
-        for _ in range(_STAGING_ATTEMPTS):
-            table = f"staging_{uuid.uuid4().hex[:20]}"
-            staging = self.database.qualified(table)
-            with self.database.transaction() as transaction:
-                transaction.execute(self._create_statement(staging, keyed=False))
-            try:
-                self.database.append(batch, table)
-                with self.database.transaction() as transaction:
-                    is_exact = transaction.count(table) == row_total
-                    if is_exact and keyed:
-                        transaction.add_primary_key(table, KEY)
-                if is_exact:
-                    yield staging
-                    return
-            finally:
-                with self.database.transaction() as transaction:
-                    transaction.execute(f"DROP TABLE {staging}")
-        raise DatabaseError(f"Could not stage the batch in {_STAGING_ATTEMPTS} attempts.")
-
-    def _create_statement(self, name: str, keyed: bool) -> str:
-        spelling, quoted = self.database.spelling, self.database.quoted
-        key = f"{self._key} {spelling.id_type} NOT NULL{' PRIMARY KEY' if keyed else ''}"
-        texts = ", ".join(f"{quoted(column)} {spelling.text_type}" for column in TEXT_COLUMNS)
-        return f"CREATE TABLE {name} ({key}, {texts})"
-
-    def _merge_statements(self, staging: str, policy: MergePolicy) -> list[str]:
-        name, key = self._name, self._key
-        columns = ", ".join(map(self.database.quoted, STRUCTURE_COLUMNS))
-        insert = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging} b"
-        if policy == MergePolicy.REPLACE:
-            return [f"DELETE FROM {name} WHERE {key} IN (SELECT {key} FROM {staging})", insert]
-        if policy == MergePolicy.KEEP:
-            return [f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {name} s WHERE s.{key} = b.{key})"]
-        return [insert]

@@ -32,8 +32,8 @@ def fetch_files(
 
     Returns one row per file: ``fetch_status`` 'fetched' with the size and SHA-256 of the landed
     copy, or 'missing' if the source no longer has it. Files are streamed and get their name only
-    when complete. Those that have landed are not fetched again, so a stopped run or a lost task
-    can simply be repeated. ``connections`` limits the parallel logins.
+    when complete. One that has landed is fetched again only if its size at the source has changed,
+    so a stopped run or a lost task can simply be repeated. ``connections`` limits the logins.
     """
     spark = files.sparkSession
     landing = qualified(spark, landing)
@@ -52,9 +52,10 @@ def fetch_files(
 
 def _land(origin: FolderTree | FtpTree, target: FolderTree, path: str) -> dict:
     digest = hashlib.sha256()
-    if target.find_file(path):
+    landed_size, offered_size = target.size(path), origin.size(path)
+    if landed_size is not None and offered_size in (landed_size, None):
         target.download(path, digest.update)
-    elif origin.find_file(path):
+    elif offered_size is not None:
         with target.create(path) as write:
 
             def write_and_hash(block: bytes) -> None:

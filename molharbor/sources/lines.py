@@ -7,7 +7,6 @@ next, and ``line_text`` has no line end.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from molharbor.session import default_settings
 from molharbor.sources.gzip_files import unpack_lines
 from molharbor.storage import literal_path
 
-# A gzip file is unpacked by one task. The lines of larger files are spread before they are parsed.
-LARGE_FILE_BYTES = 16 << 20
-PACKED_BYTES_PER_TASK = 16 << 20
+# A gzip file is unpacked by one task. If it holds more than one core's share of the load, and more
+# than this, its lines are spread over all cores before they are parsed.
+LARGE_FILE_BYTES = 1 << 20
 
 # Spark's reader picks the codec by suffix, skips names that start with '.' or '_', and
 # percent-encodes paths. These are the paths on which none of that matters.
@@ -39,15 +38,16 @@ def read_lines(files: Measured, root: str) -> DataFrame:
     if not files.fits_broadcast:
         return stream_lines(files, root)
 
+    spark = files.rows.sparkSession
     is_plain = F.col("file_path").rlike(_PLAIN_PATH)
     described = files.rows.select("file_path", "byte_total", is_plain).collect()
-    small = [path for path, size, plain in described if plain and size <= LARGE_FILE_BYTES]
-    large = {path: size for path, size, plain in described if plain and size > LARGE_FILE_BYTES}
+    limit = _size_limit(spark, sum(size for _, size, _ in described))
+    small = [path for path, size, plain in described if plain and size <= limit]
+    large = [path for path, size, plain in described if plain and size > limit]
 
-    spark = files.rows.sparkSession
     scans = [_scan(spark, root, small)] if small else []
     if large:
-        scans.append(_spread(_scan(spark, root, list(large)), sum(large.values())))
+        scans.append(_spread(_scan(spark, root, large)))
     parts = [_as_text(scan).join(files.join_side(), "file_path", "left") for scan in scans]
     if len(small) + len(large) < len(described) or not parts:
         parts.append(stream_lines(files.where(~is_plain), root))
@@ -56,12 +56,13 @@ def read_lines(files: Measured, root: str) -> DataFrame:
 
 def stream_lines(files: Measured, root: str) -> DataFrame:
     """Read lines in tasks that open the files themselves, so that the list stays distributed."""
-    is_large = F.col("byte_total") > LARGE_FILE_BYTES
-    lines = unpack_lines(files.rows.where(~is_large), root)
-    large = files.rows.where(is_large)
-    if packed_bytes := large.agg(F.sum("byte_total")).first()[0]:
-        return lines.unionByName(_spread(unpack_lines(large, root), packed_bytes))
-    return lines
+    total, largest = files.rows.agg(F.sum("byte_total"), F.max("byte_total")).fillna(0).first()
+    limit = _size_limit(files.rows.sparkSession, total)
+    if largest <= limit:
+        return unpack_lines(files.rows, root)
+    is_large = F.col("byte_total") > limit
+    large = _spread(unpack_lines(files.rows.where(is_large), root))
+    return unpack_lines(files.rows.where(~is_large), root).unionByName(large)
 
 
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
@@ -81,12 +82,12 @@ def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     )
 
 
-def _spread(lines: DataFrame, packed_bytes: int) -> DataFrame:
-    spark = lines.sparkSession
-    by_size = math.ceil(packed_bytes / PACKED_BYTES_PER_TASK)
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, min(by_size, limit))
-    return lines.repartition(tasks, "line_no")
+def _size_limit(spark: SparkSession, total_bytes: int) -> float:
+    return max(LARGE_FILE_BYTES, total_bytes / spark.sparkContext.defaultParallelism)
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
 
 
 def _as_text(lines: DataFrame) -> DataFrame:

@@ -107,6 +107,7 @@ class FolderTree:
         return Entry(path, False, info.mtime) if info.is_file else None
 
     def size(self, path: str) -> int | None:
+        """A file's size; None if there is no such file."""
         return self._files.get_file_info(self._full(path)).size
 
     def blocks(self, path: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
@@ -156,14 +157,19 @@ class FtpTree:
             return []
 
     def find_file(self, path: str) -> Entry | None:
+        if self.size(path) is None:
+            return None
+        reply = self._client.voidcmd(f"MDTM {self._full(path)}")
+        return Entry(path, False, _ftp_time(reply.split()[-1]))
+
+    def size(self, path: str) -> int | None:
+        """A file's size; None if there is no such file."""
         try:
             with _as_file_errors(path):
                 self._client.voidcmd("TYPE I")
-                self._client.size(self._full(path))
-                reply = self._client.voidcmd(f"MDTM {self._full(path)}")
+                return self._client.size(self._full(path))
         except FileNotFoundError:
             return None
-        return Entry(path, False, _ftp_time(reply.split()[-1]))
 
     def download(self, path: str, write: Callable[[bytes], object]) -> None:
         with _as_file_errors(path):

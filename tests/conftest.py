@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from molharbor import FileFeed, Journal, Loader, ParquetStore, build_session
+from molharbor.schema import STRUCTURE_SCHEMA
 from tests import awkward
 from tests.feeds import write_feed
 
@@ -95,3 +96,14 @@ def loader(spark, tmp_path):
     feed = FileFeed(spark, write_feed(tmp_path / "the feed [1]"))
     store = ParquetStore(spark, str(tmp_path / "the store"))
     return Loader(feed, store, Journal(spark, str(tmp_path / "the journal")))
+
+
+@pytest.fixture
+def batch(spark):
+    """Builds structure rows from the short notation of the small feed."""
+
+    def build(rows):
+        pairs = [row.split(":") for row in rows.split()]
+        return spark.createDataFrame([(int(i), m, None, None) for i, m in pairs], STRUCTURE_SCHEMA)
+
+    return build

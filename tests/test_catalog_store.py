@@ -1,0 +1,63 @@
+"""The bucketed store in Spark's catalog."""
+
+import uuid
+from dataclasses import replace
+
+import pytest
+
+from molharbor import CatalogStore, MergePolicy, load_daily
+from molharbor.errors import KeyViolationError, MissingTableError
+from molharbor.operators.merge import merged_rows
+from tests.feeds import marks
+from tests.support import plan_of
+
+
+@pytest.fixture
+def store(spark):
+    return CatalogStore(spark, f"structures_{uuid.uuid4().hex}", buckets=3)
+
+
+@pytest.fixture
+def filled(store, batch):
+    store.create_if_absent()
+    store.merge(batch("1:old 2:old"))
+    return store
+
+
+def test_a_load_creates_a_store_that_sql_can_query(spark, loader, store):
+    with pytest.raises(MissingTableError):
+        store.read()
+    assert load_daily(replace(loader, store=store), 2018).final_count == 2
+    assert spark.sql(f"SELECT smiles FROM {store.name} WHERE chem_id = 5").first() == ("e2",)
+
+
+@pytest.mark.parametrize(
+    ("policy", "expected"),
+    [
+        (MergePolicy.REPLACE, "1:old 2:new 3:new"),
+        (MergePolicy.KEEP, "1:old 2:old 3:new"),
+        (MergePolicy.APPEND, "1:old 2:new 2:old 3:new"),
+    ],
+)
+def test_the_policy_decides_between_batch_and_store(filled, batch, policy, expected):
+    assert filled.merge(batch("2:new 3:new"), policy) == (2, 2, len(expected.split()))
+    assert marks(filled) == expected
+
+
+def test_an_empty_or_broken_batch_leaves_the_view_as_it_was(filled, batch):
+    files = set(filled.read().inputFiles())
+    assert filled.merge(batch("")) == (0, 2, 2)
+    with pytest.raises(KeyViolationError):
+        filled.merge(batch("3:new 3:twice"))
+    assert set(filled.read().inputFiles()) == files
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_batch_is_shuffled(filled, batch):
+    plan = plan_of(merged_rows(filled.read(), batch("3:new"), MergePolicy.REPLACE))
+    assert (plan.count("hashpartitioning"), "Bucketed: true" in plan) == (1, True)
+
+
+def test_a_name_cannot_carry_sql(spark):
+    with pytest.raises(ValueError):
+        CatalogStore(spark, "a AS SELECT 1 --", buckets=3)

@@ -21,15 +21,6 @@ def database(spark, tmp_path, request):
     return open_database(spark, request.param, path, schema=schema, connections=2, chunk_rows=2)
 
 
-@pytest.fixture
-def batch(spark):
-    def build(rows):
-        pairs = [row.split(":") for row in rows.split()]
-        return spark.createDataFrame([(int(i), m, None, None) for i, m in pairs], STRUCTURE_SCHEMA)
-
-    return build
-
-
 def new_store(database, policy=MergePolicy.REPLACE):
     store = DatabaseStore(database)
     store.create_if_absent(policy)

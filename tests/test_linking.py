@@ -81,7 +81,8 @@ def test_near_misses_are_only_sought_for_compounds_without_a_link(spark, stored)
     ]
     rows = [*enumerate(inchis), (9, BUTENE), *((9, inchi) for inchi in inchis)]
     compounds = spark.createDataFrame(rows, "compound_id long, inchi string")
-    assert bag(link_reports.skeleton_links(compounds, stored)) == bag(
+    related = link_reports.skeleton_links(compounds, stored).drop("inchi", "std_inchi")
+    assert bag(related) == bag(
         [(0, 1, "charge_or_isotope"), (1, 6, "charge_or_isotope"), (2, 6, "stereoisomer")]
     )
     misspelt = link_reports.misspelt_links(compounds, stored).drop("inchi", "std_inchi")

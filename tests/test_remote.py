@@ -76,6 +76,12 @@ def test_a_restart_skips_what_has_landed(spark, server, tmp_path):
     assert files_in(landing) == {NOTES}
 
 
+def test_a_file_that_was_still_being_uploaded_is_fetched_again(spark, server, tmp_path):
+    put(tmp_path / "landing", NOTES, b"not")
+    fetch_files(paths(spark, NOTES), server(), str(tmp_path / "landing"))
+    assert (tmp_path / "landing" / NOTES).read_bytes() == b"not data"
+
+
 def test_a_broken_transfer_leaves_no_file(spark, server, tmp_path):
     broken = server(broken_attempts=ALL_ATTEMPTS)
     with pytest.raises((PySparkException, Py4JJavaError), match="426"):
