@@ -23,7 +23,7 @@ from molharbor.jobs.loader import Loader
 from molharbor.operators.linking import link_compounds
 from molharbor.operators.merge import MergePolicy
 from molharbor.operators.worklist import FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR
-from molharbor.schema import DEFAULT_FORMAT, FileFormat
+from molharbor.schema import DEFAULT_FORMAT, KEY, FileFormat
 from molharbor.session import build_session
 from molharbor.sinks.catalog_store import CatalogStore
 from molharbor.sinks.database_store import DatabaseStore
@@ -81,7 +81,7 @@ def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     if arguments.db_kind:
-        return DatabaseStore(_database(spark, arguments), arguments.store)
+        return DatabaseStore(_database(spark, arguments), arguments.store, arguments.db_id_column)
     if arguments.buckets:
         return CatalogStore(spark, arguments.store, arguments.buckets)
     return ParquetStore(spark, arguments.store)
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--db-port", type=int)
     store.add_argument("--db-user")
     store.add_argument("--db-schema")
+    store.add_argument("--db-id-column", default=KEY, help="the key column of the store's table")
 
     parser = argparse.ArgumentParser(prog="molharbor", description=__doc__)
     commands = parser.add_subparsers(required=True)

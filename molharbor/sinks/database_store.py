@@ -24,13 +24,16 @@ class DatabaseStore:
 
     Executors write a batch in bulk to a staging table. One transaction then moves it into the
     store, so the store's primary key is never dropped and a failed load changes nothing.
+    ``id_column`` is what the table calls ``chem_id``.
     """
 
-    def __init__(self, database: Database, table: str = "structures") -> None:
+    def __init__(self, database: Database, table: str = "structures", id_column: str = KEY) -> None:
         self.database = database
         self.table = table
+        self.id_column = id_column
+        self._columns = (id_column, *TEXT_COLUMNS)
         self._name = database.qualified(table)
-        self._key = database.quoted(KEY)
+        self._key = database.quoted(id_column)
 
     def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
         """Connect, create the table if need be, and give it its key unless loads only append."""
@@ -38,12 +41,12 @@ class DatabaseStore:
         with self.database.transaction() as transaction:
             if not transaction.has_table(self.table):
                 transaction.execute(self._create_statement(self._name, keyed))
-            elif keyed and transaction.primary_key(self.table) != [KEY]:
-                transaction.add_primary_key(self.table, KEY)
+            elif keyed and transaction.primary_key(self.table) != [self.id_column]:
+                transaction.add_primary_key(self.table, self.id_column)
 
     def read(self) -> DataFrame:
-        rows = self.database.read(self.table, KEY, STRUCTURE_COLUMNS)
-        return rows.withColumn(KEY, rows[KEY].cast("long"))
+        rows = self.database.read(self.table, self.id_column, self._columns)
+        return rows.select(rows[self.id_column].cast("long").alias(KEY), *TEXT_COLUMNS)
 
     def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
         batch, compounds, _ = measure(batch.select(*STRUCTURE_COLUMNS))
@@ -75,11 +78,11 @@ class DatabaseStore:
             with self.database.transaction() as transaction:
                 transaction.execute(self._create_statement(staging, keyed=False))
             try:
-                self.database.append(batch, table)
+                self.database.append(batch.toDF(*self._columns), table)
                 with self.database.transaction() as transaction:
                     is_exact = transaction.count(table) == row_total
                     if is_exact and keyed:
-                        transaction.add_primary_key(table, KEY)
+                        transaction.add_primary_key(table, self.id_column)
                 if is_exact:
                     yield staging
                     return
@@ -96,7 +99,7 @@ class DatabaseStore:
 
     def _merge_statements(self, staging: str, policy: MergePolicy) -> list[str]:
         name, key = self._name, self._key
-        columns = ", ".join(map(self.database.quoted, STRUCTURE_COLUMNS))
+        columns = ", ".join(map(self.database.quoted, self._columns))
         insert = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging} b"
         if policy == MergePolicy.REPLACE:
             return [f"DELETE FROM {name} WHERE {key} IN (SELECT {key} FROM {staging})", insert]

@@ -16,7 +16,7 @@ from molharbor.errors import UnreadableFeedError
 from molharbor.operators import parsing, screening
 from molharbor.operators.joins import lookup_join
 from molharbor.operators.sizing import Measured, measure
-from molharbor.schema import DEFAULT_FORMAT, FileFormat
+from molharbor.schema import DEFAULT_FORMAT, TEXT_COLUMNS, FileFormat
 from molharbor.sources.fetch import fetch_files
 from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, verify_files
 from molharbor.sources.lines import read_lines, stream_lines
@@ -27,6 +27,9 @@ from molharbor.storage import exists, qualified, scratch_folder, written_to
 # What Spark and the unpacking tasks report about a damaged file.
 _DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "UnicodeDecodeError")
 
+# Structure texts hardly repeat within a file, so a Parquet dictionary for them only costs time.
+_STAGING_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in TEXT_COLUMNS}
+
 
 class FeedContent(NamedTuple):
     """What reading some files of a feed gave."""
@@ -99,13 +102,12 @@ class RemoteFeed:
 
     source: Location
     landing: FileFeed
-    connections: int = 8
 
     def listing(self, folders: Sequence[str] = ("",)) -> DataFrame:
-        return list_feed(self.landing.spark, self.source, folders, self.connections)
+        return list_feed(self.landing.spark, self.source, folders)
 
     def open(self, files: Measured) -> AbstractContextManager[FeedContent]:
-        fetch_files(files.rows, self.source, self.landing.root, self.connections)
+        fetch_files(files.rows, self.source, self.landing.root)
         return self.landing.open(files)
 
 
@@ -130,7 +132,7 @@ def _staged(parsed: DataFrame, path: str) -> DataFrame:
     """Unpack and parse once. Later steps read splittable Parquet, and only their columns."""
     text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     try:
-        return written_to(path, parsed.withColumn("line_text", text_if_rejected))
+        return written_to(path, parsed.withColumn("line_text", text_if_rejected), _STAGING_OPTIONS)
     except (Py4JJavaError, PySparkException) as error:
         for line in str(error).splitlines():
             if any(sign in line for sign in _DAMAGE_SIGNS):

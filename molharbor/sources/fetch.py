@@ -25,15 +25,13 @@ _ARROW_SCHEMA = pa.schema(
 ship_with_tasks(__name__)
 
 
-def fetch_files(
-    files: DataFrame, source: Location, landing: str, connections: int | None = None
-) -> DataFrame:
+def fetch_files(files: DataFrame, source: Location, landing: str) -> DataFrame:
     """Copy each ``file_path`` from ``source`` to the same path under ``landing``, right away.
 
     Returns one row per file: ``fetch_status`` 'fetched' with the size and SHA-256 of the landed
     copy, or 'missing' if the source no longer has it. Files are streamed and get their name only
     when complete. One that has landed is fetched again only if its size at the source has changed,
-    so a stopped run or a lost task can simply be repeated. ``connections`` limits the logins.
+    so a stopped run or a lost task can simply be repeated.
     """
     spark = files.sparkSession
     landing = qualified(spark, landing)
@@ -45,7 +43,7 @@ def fetch_files(
                 landed = [_land(origin, target, path) for path in batch["file_path"].to_pylist()]
                 yield pa.RecordBatch.from_pylist(landed, _ARROW_SCHEMA)
 
-    tasks = connections or spark.sparkContext.defaultParallelism
+    tasks = source.task_limit(spark.sparkContext.defaultParallelism)
     paths = files.select("file_path").repartition(tasks, "file_path").distinct()
     return checkpoint(paths.mapInArrow(copy_files, _SCHEMA))
 

@@ -25,16 +25,11 @@ _ARROW_SCHEMA = pa.schema(
 ship_with_tasks(__name__)
 
 
-def list_feed(
-    spark: SparkSession,
-    location: Location,
-    folders: Sequence[str] = ("",),
-    tasks: int | None = None,
-) -> DataFrame:
+def list_feed(spark: SparkSession, location: Location, folders: Sequence[str] = ("",)) -> DataFrame:
     """The files below ``folders``, plus any files elsewhere that their manifests name.
 
-    A folder that does not exist adds nothing. The result is checkpointed, so that every step of a
-    load sees the same files even while new ones land. ``tasks`` limits the open connections.
+    A folder that does not exist adds nothing. The result is saved, so that every step of a
+    load sees the same files even while new ones land.
     """
     folders = list(folders)
     with location.connect() as tree:
@@ -48,8 +43,8 @@ def list_feed(
                         described = list(_describe(tree, files, folders))
                         yield pa.RecordBatch.from_pylist(described, _ARROW_SCHEMA)
 
-    task_total = max(1, min(len(shares), tasks or spark.sparkContext.defaultParallelism))
-    numbers = spark.range(len(shares), numPartitions=task_total)
+    tasks = min(len(shares), location.task_limit(spark.sparkContext.defaultParallelism))
+    numbers = spark.range(len(shares), numPartitions=max(1, tasks))
     listed = measure(numbers.mapInArrow(list_shares, SCHEMAS["feed_files"]))
     if listed.fits_broadcast:
         return listed.rows.distinct()

@@ -18,6 +18,7 @@ from pyarrow import fs
 from molharbor.session import ship_with_tasks
 
 BLOCK_BYTES = 1 << 20
+FTP_CONNECTIONS = 8
 FTP_TIMEOUT_SECONDS = 120
 PARTIAL_SUFFIX = ".partial"
 
@@ -43,16 +44,26 @@ class Location:
     ``ftp://`` and ``ftps://`` addresses log in with ``user`` and ``password``. Any other address
     is a folder, such as ``s3a://bucket/feed`` or ``/mnt/feed``, that executors reach with their
     own credentials. ``ftp_client`` replaces the standard client, for instance to use a proxy.
+    ``connections`` limits the tasks that connect at once.
     """
 
     address: str
     user: str = ""
     password: str = field(default="", repr=False)
     ftp_client: Callable[[], ftplib.FTP] | None = None
+    connections: int | None = None
+
+    @property
+    def is_ftp(self) -> bool:
+        return self.address.startswith(("ftp://", "ftps://"))
+
+    def task_limit(self, cores: int) -> int:
+        """How many tasks may connect: unless set, a few for a server and all for a folder."""
+        return self.connections or (min(FTP_CONNECTIONS, cores) if self.is_ftp else cores)
 
     @contextmanager
     def connect(self) -> Iterator[FolderTree | FtpTree]:
-        if not self.address.startswith(("ftp://", "ftps://")):
+        if not self.is_ftp:
             yield FolderTree(self.address)
             return
         url = urlsplit(self.address)

@@ -10,7 +10,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -44,12 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_to(path: str, rows: DataFrame) -> DataFrame:
+def written_to(path: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
     Unlike a checkpoint, the result can be read column by column and Spark knows its true size.
     """
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 

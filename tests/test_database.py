@@ -97,6 +97,19 @@ def test_a_table_without_a_key_gets_one(database, batch):
         assert transaction.primary_key("structures") == ["chem_id"]
 
 
+def test_an_existing_table_may_name_and_type_its_columns_in_its_own_way(database, batch):
+    with database.transaction() as transaction:
+        transaction.execute(
+            f"CREATE TABLE {database.qualified('legacy')} "
+            '("smiles" CLOB, "std_inchi" CLOB, "std_inchikey" VARCHAR(27), "no" INT PRIMARY KEY)'
+        )
+    store = DatabaseStore(database, "legacy", id_column="no")
+    store.create_if_absent()
+    store.merge(batch("1:old 2:old"))
+    store.merge(batch("2:new"))
+    assert (marks(store), store.read().dtypes[0]) == ("1:old 2:new", ("chem_id", "bigint"))
+
+
 def test_the_connection_is_tested_before_the_feed_is_touched(database, loader):
     store = DatabaseStore(replace(database, name="/dev/null/db"))
     with pytest.raises(DatabaseError):

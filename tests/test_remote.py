@@ -63,6 +63,11 @@ def test_a_refused_login_is_an_error_and_not_an_empty_feed(spark, server):
         list_feed(spark, replace(server(), password="wrong"))
 
 
+def test_a_large_cluster_does_not_flood_a_server(server):
+    locations = [server(), replace(server(), connections=2), Location("/mnt/feed")]
+    assert [location.task_limit(8000) for location in locations] == [8, 2, 8000]
+
+
 def test_a_restart_skips_what_has_landed(spark, server, tmp_path):
     landing = tmp_path / "landing"
     files = paths(spark, NOTES, NOTES, "gone")
