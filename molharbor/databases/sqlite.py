@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,7 @@ from molharbor.session import ship_with_tasks
 
 # SQLite admits one writer at a time, so tasks wait for their turn.
 LOCK_WAIT_SECONDS = 3600
+WRITE_CACHE_KIB = 128 << 10
 
 ship_with_tasks(__name__)
 
@@ -55,8 +56,8 @@ class SqliteDatabase(Database):
             with _locked(path) as connection:
                 for batch in batches:
                     for start in range(0, batch.num_rows, chunk_rows):
-                        chunk = batch.slice(start, chunk_rows).to_pydict()
-                        connection.executemany(statement, zip(*chunk.values()))
+                        chunk = batch.slice(start, chunk_rows)
+                        connection.executemany(statement, zip(*map(_as_values, chunk.columns)))
             yield from ()
 
         typed = rows.withColumns({c: rows[c].cast("string") for c in is_whole if not is_whole[c]})
@@ -120,9 +121,16 @@ class _SqliteTransaction:
         return [value for (value,) in self._connection.execute(query, parameters)]
 
 
+def _as_values(column: pa.Array) -> Iterable:
+    """NumPy converts texts much faster, but would turn whole numbers with nulls into floats."""
+    is_whole = pa.types.is_integer(column.type)
+    return column.to_pylist() if is_whole else column.to_numpy(zero_copy_only=False)
+
+
 @contextmanager
 def _locked(path: str) -> Iterator[sqlite3.Connection]:
     """A connection that holds the write lock, and commits if the block ends well."""
     with closing(sqlite3.connect(path, timeout=LOCK_WAIT_SECONDS)) as connection, connection:
+        connection.execute(f"PRAGMA cache_size = -{WRITE_CACHE_KIB}")
         connection.execute("BEGIN IMMEDIATE")
         yield connection

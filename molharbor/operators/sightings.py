@@ -85,7 +85,7 @@ def citing_patents(compounds: DataFrame, rows: DataFrame) -> DataFrame:
     sizes = cited.groupBy("patent_no").agg(F.count("*").alias("patent_structures"))
     held = compounds.select("compound_set", "inchi").dropna().distinct()
     shared = (
-        many_to_many_join(cited, held, "inchi")
+        many_to_many_join(prefilter(cited, compounds, "inchi"), held, "inchi")
         .groupBy("patent_no", "compound_set")
         .agg(F.count("*").alias("shared_structures"))
     )

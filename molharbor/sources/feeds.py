@@ -17,6 +17,7 @@ from molharbor.operators import parsing, screening
 from molharbor.operators.joins import lookup_join
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import DEFAULT_FORMAT, TEXT_COLUMNS, FileFormat
+from molharbor.session import default_settings
 from molharbor.sources.fetch import fetch_files
 from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, verify_files
 from molharbor.sources.lines import read_lines, stream_lines
@@ -30,6 +31,13 @@ _DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "Unico
 # Structure texts hardly repeat within a file, so a Parquet dictionary for them only costs time.
 _STAGING_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in TEXT_COLUMNS}
 
+# Spark deals files to tasks by their size on disk. Its defaults are meant for plain data, and
+# would put the largest gzip files together.
+_PACKED_FILE_SIZING = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 
 class FeedContent(NamedTuple):
     """What reading some files of a feed gave."""
@@ -131,8 +139,10 @@ class TableFeed:
 def _staged(parsed: DataFrame, path: str) -> DataFrame:
     """Unpack and parse once. Later steps read splittable Parquet, and only their columns."""
     text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = parsed.withColumn("line_text", text_if_rejected)
     try:
-        return written_to(path, parsed.withColumn("line_text", text_if_rejected), _STAGING_OPTIONS)
+        with default_settings(parsed.sparkSession, _PACKED_FILE_SIZING):
+            return written_to(path, parsed, _STAGING_OPTIONS)
     except (Py4JJavaError, PySparkException) as error:
         for line in str(error).splitlines():
             if any(sign in line for sign in _DAMAGE_SIGNS):

@@ -29,20 +29,15 @@ def keep_alerts(
     are written again.
     """
     watched = identified(compounds).where(F.col("inchi") != "").distinct()
-    mentions = rows.select(
-        "file_path",
-        "line_no",
-        KEY,
-        F.col("std_inchi").alias("inchi"),
-        paths.feed_date("file_path").alias("feed_date"),
-    ).dropna()
+    mentions = rows.select("file_path", "line_no", KEY, F.col("std_inchi").alias("inchi")).dropna()
     # A line is known by its file and number. Most of the feed is of no interest, and is dropped
     # before it takes up state.
     mentions = prefilter(mentions, watched, "inchi").dropDuplicates(["file_path", "line_no"])
 
     def updated_alerts(current: DataFrame, batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn("feed_date", paths.feed_date("file_path")).dropna()
         per_structure = checkpoint(
-            batch.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
+            dated.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
         )
         return (
             many_to_many_join(per_structure, watched, "inchi")
