@@ -26,6 +26,7 @@ from molharbor.sinks.table import VersionedTable
 from molharbor.sources.feeds import FileFeed, RemoteFeed, TableFeed
 from molharbor.sources.fetch import fetch_files
 from molharbor.sources.locations import Location
+from molharbor.streaming.ingest import ingest_feed, watch_feed
 
 __all__ = [
     "CatalogStore",
@@ -47,6 +48,7 @@ __all__ = [
     "build_session",
     "fetch_files",
     "import_backlog",
+    "ingest_feed",
     "link_compounds",
     "link_in_database",
     "load_all_days",
@@ -60,4 +62,5 @@ __all__ = [
     "run_load",
     "run_requests",
     "sync_database",
+    "watch_feed",
 ]

@@ -1 +1 @@
-"""Readers for the publisher's feed, Parquet tables and relational databases."""
+"""Readers for the publisher's feed and for Parquet tables."""

@@ -2,6 +2,7 @@
 
 import gzip
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from molharbor.functions import tsv
 from molharbor.operators.sizing import measure
 from molharbor.plans.files import check_gzip_files
 from molharbor.sources import gzip_files
+from molharbor.sources.lines import read_lines
 from molharbor.sources.tables import SCHEMAS
 from tests.feeds import HEADER, put
-from tests.support import REQUIRED, bag, fields_of, table_rows, unpack
+from tests.support import REQUIRED, bag, fields_of, plan_of, table_rows, unpack
 
 
 def expected_finding(path, packed):
@@ -53,6 +55,22 @@ def test_lines_that_span_blocks_come_out_whole(spark, tmp_path):
     assert findings.first().line_total == len(lines) - 2
 
 
+@pytest.mark.parametrize(("first_lines", "shuffles"), [(100, 0), (5000, 1)])
+def test_only_a_file_that_dwarfs_the_others_is_spread(
+    spark, tmp_path, monkeypatch, first_lines, shuffles
+):
+    monkeypatch.setattr("molharbor.sources.lines.LARGE_FILE_BYTES", 0)
+    sizes = {}
+    for number, line_total in enumerate([first_lines, *[100] * 7]):
+        content = gzip.compress("\n".join(map(str, range(line_total))).encode())
+        put(tmp_path, f"{number}.gz", content)
+        sizes[f"{number}.gz"] = len(content)
+    files = spark.createDataFrame(list(sizes.items()), "file_path string, byte_total long")
+    lines = read_lines(measure(files), f"file:{tmp_path}")
+    assert plan_of(lines).count("hashpartitioning") == shuffles
+    assert lines.count() == first_lines + 700
+
+
 FIELD = st.tuples(st.text('a \t"\\é#', max_size=5), st.booleans())
 FIELDS = st.lists(FIELD, min_size=1, max_size=5)
 

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from molharbor import VersionedTable
 from molharbor.plans import streams
+from molharbor.sources.tables import stream_table
 from molharbor.storage import RecordLog
+from molharbor.streaming.announcements import announce_new_compounds
 from molharbor.streaming.ingest import ingest_feed, watch_feed
 from tests import awkward
 from tests.feeds import data_file, marks, put
@@ -28,10 +30,11 @@ class Arrivals:
 
     def add(self, rows):
         self.count += 1
-        path = Path(self.folder, f"{self.table}.parquet", f"{self.count}.parquet")
-        awkward.write_rows(path, self.table, rows)
+        hidden = Path(self.folder, f"{self.table}.parquet", ".arriving")
+        awkward.write_rows(hidden, self.table, rows)
         # Each file looks a year older than the one before, as late deliveries may.
-        os.utime(path, (0, 1.5e9 - self.count * 3e7))
+        os.utime(hidden, (0, 1.5e9 - self.count * 3e7))
+        hidden.rename(hidden.with_name(f"{self.count}.parquet"))
 
 
 @pytest.fixture
@@ -94,6 +97,21 @@ def test_each_new_compound_is_announced_once(spark, tmp_path, stop_after_publish
     assert set(announced) <= {(row[2], row[0], row[1], row[4]) for row in rows}
 
 
+def test_a_running_stream_takes_up_new_files(spark, tmp_path, batch):
+    arrivals = Arrivals(tmp_path / "data", "daily_rows", {})
+    arrivals.add([("a", 1, 1), ("a", 2, 2)])
+    table = VersionedTable(spark, str(tmp_path / "target"))
+    rows = stream_table(spark, arrivals.folder, "daily_rows")
+    stream = announce_new_compounds(rows, batch("1:stored"), table, every="1 second")
+    try:
+        stream.processAllAvailable()
+        arrivals.add([("b", 1, 2), ("b", 2, 3)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert bag(table.read().select("chem_id", "file_path")) == bag([(2, "a"), (3, "b")])
+
+
 def test_an_exact_match_withdraws_stereo_free_links_for_good(spark, tmp_path):
     stored = [(1, None, "A", None), (2, None, "B/t1", None), (3, None, "C", None)]
     arrivals = Arrivals(tmp_path / "data", "house_compounds", {"structures": stored})

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -9,7 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from molharbor import VersionedTable, storage
-from molharbor.errors import KeyViolationError, MissingTableError, WriteConflictError
+from molharbor.errors import (
+    KeyViolationError,
+    MissingTableError,
+    MolharborError,
+    WriteConflictError,
+)
 from tests.support import bag, plan_of
 
 
@@ -146,3 +152,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
         assert folder.startswith(storage.qualified(spark, storage.shared_folder(spark)))
         assert Path(urlsplit(folder).path).is_dir()
     assert not storage.exists(spark, folder)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MolharborError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
