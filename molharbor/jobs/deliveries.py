@@ -22,7 +22,7 @@ def load_deliveries(loader: Loader, expected: DataFrame | None = None) -> LoadRe
     files = loader.listing([""]).select("file_path")
     if expected is not None:
         files = files.unionByName(expected.select("file_path"))
-    work = measure(files.withColumn("listed", F.lit(True)))
-    with loader.intake("deliveries", work) as (rows, report):
+    uses = measure(files.distinct().withColumn("listed", F.lit(True)))
+    with loader.intake("deliveries", uses) as (rows, report):
         batch = keep_first(rows, [KEY], ["file_path", "line_no"], STRUCTURE_COLUMNS)
         return loader.journal.record(loader.publish(batch, report))

@@ -12,7 +12,7 @@ from molharbor.jobs.archive import backfill
 from molharbor.jobs.daily import load_daily
 from molharbor.jobs.loader import Loader
 from molharbor.operators.audit import batch_totals, compounds_by
-from molharbor.operators.merge import MergePolicy, decisive_uses, surviving_rows
+from molharbor.operators.merge import MergePolicy, file_uses, winning_rows
 from molharbor.operators.requests import INVALID, requested_work, with_load_mode
 from molharbor.operators.sizing import Measured, measure
 from molharbor.operators.worklist import FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR
@@ -49,10 +49,10 @@ def run_requests(loader: Loader, requests: DataFrame) -> list[LoadReport]:
         raise ValueError("Queued calls need a keyed store; append them one by one with run_load().")
     listing = loader.listing([paths.ARCHIVE_ROOT, paths.DAILY_ROOT])
     work = measure(requested_work(requests, listing, loader.day_files(listing)))
-    uses = decisive_uses(work.rows, loader.policy)
+    uses = file_uses(work.rows, loader.policy)
     with loader.intake("requests", uses) as (rows, run):
         calls = _totals_per_call(requests, work, rows, loader.store.read()).collect()
-        run = loader.publish(surviving_rows(rows, uses, loader.policy), run)
+        run = loader.publish(winning_rows(rows, loader.policy), run)
     return [loader.journal.record(report) for report in [*map(_call_report, calls), run]]
 
 

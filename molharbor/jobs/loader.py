@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from molharbor.errors import StrictLoadError
 from molharbor.operators import worklist
-from molharbor.operators.merge import MergePolicy, decisive_uses, surviving_rows
+from molharbor.operators.merge import MergePolicy, file_uses, listed_uses, winning_rows
 from molharbor.operators.sizing import Measured
 from molharbor.sinks.journal import ABSENT, Journal, LoadReport
 from molharbor.sinks.stores import Store
@@ -52,18 +52,18 @@ class Loader:
 
     def load(self, job: str, work: DataFrame, labels: Sequence[str] = ()) -> LoadReport:
         """Load a work list. ``labels`` names its columns to store with each row."""
-        uses = decisive_uses(work, self.policy)
+        uses = file_uses(work, self.policy, labels)
         with self.intake(job, uses) as (rows, report):
-            batch = surviving_rows(rows, uses, self.policy, labels)
+            batch = winning_rows(rows, self.policy, labels)
             return self.journal.record(self.publish(batch, report))
 
     @contextmanager
     def intake(
-        self, job: str, work: Measured, other_rejects: DataFrame | None = None
+        self, job: str, uses: Measured, other_rejects: DataFrame | None = None
     ) -> Iterator[tuple[DataFrame, LoadReport]]:
-        """Read the files of a work list, and give their loadable rows and the report so far."""
-        absent = work.rows.where("NOT listed").select("file_path", F.lit(ABSENT).alias("reason"))
-        with self.feed.open(work.where("listed")) as content:
+        """Read the files of some uses, and give their placed rows and the report so far."""
+        absent = uses.rows.where("NOT listed").select("file_path", F.lit(ABSENT).alias("reason"))
+        with self.feed.open(listed_uses(uses)) as content:
             rejects = content.rejects.unionByName(absent, allowMissingColumns=True)
             if other_rejects is not None:
                 rejects = rejects.unionByName(other_rejects)

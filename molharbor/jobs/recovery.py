@@ -13,7 +13,7 @@ from molharbor.jobs.daily import period_work
 from molharbor.jobs.loader import Loader
 from molharbor.operators import screening
 from molharbor.operators.dedup import keep_last
-from molharbor.operators.merge import MergePolicy, decisive_uses, merged_rows, surviving_rows
+from molharbor.operators.merge import MergePolicy, file_uses, merged_rows, winning_rows
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 from molharbor.sinks.journal import LoadReport
 from molharbor.storage import checkpoint
@@ -31,11 +31,11 @@ def recover(
     only read, and the report's ``count_before`` is its size.
     """
     folder = paths.day_folder(pending)
-    uses = decisive_uses(period_work(loader, loader.listing([folder]), folder))
+    uses = file_uses(period_work(loader, loader.listing([folder]), folder))
     stored = damaged.withColumns({"file_path": F.lit(DAMAGED_TABLE), "line_no": F.col(position)})
     repaired = keep_last(screening.accepted_rows(stored), [KEY], ["line_no"], STRUCTURE_COLUMNS)
     unsound = screening.rejected_rows(stored)
     with loader.intake(f"recovery of {pending}", uses, unsound) as (rows, report):
-        finished = merged_rows(repaired, surviving_rows(rows, uses), MergePolicy.REPLACE)
+        finished = merged_rows(repaired, winning_rows(rows), MergePolicy.REPLACE)
         report = loader.publish(checkpoint(finished), report)
     return loader.journal.record(replace(report, count_before=damaged.count()))

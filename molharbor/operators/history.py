@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molharbor.operators.merge import MergePolicy, place_rows, surviving_rows
-from molharbor.operators.sizing import measure
+from molharbor.operators.merge import (
+    MergePolicy,
+    file_uses,
+    listed_uses,
+    place_rows,
+    surviving_rows,
+)
 from molharbor.operators.worklist import as_daily_batches
 from molharbor.schema import KEY, TEXT_COLUMNS
 
@@ -36,8 +41,9 @@ def order_sensitive_compounds(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Compounds stored differently by one batch (earliest day wins) and daily loads (latest)."""
     row = F.struct("feed_date", *TEXT_COLUMNS)
     day, place = F.col("batch_seq"), ("file_seq", "line_no")
+    every_use = file_uses(as_daily_batches(files), MergePolicy.APPEND, ["feed_date"])
     winners = (
-        place_rows(rows, measure(as_daily_batches(files)), ["feed_date"])
+        place_rows(rows, listed_uses(every_use))
         .groupBy(KEY)
         .agg(
             F.min_by(row, F.struct(day, *place)).alias("batch"),

@@ -28,37 +28,53 @@ class MergePolicy(str, Enum):
     APPEND = "append"
 
 
-def place_rows(rows: DataFrame, work: Measured, labels: Sequence[str] = ()) -> DataFrame:
-    """Each feed row once per use of its file, with that use's place in the work list."""
-    columns = dict.fromkeys(["file_path", "batch_seq", *PLACE_IN_BATCH, *labels])
-    uses = work.narrowed(work.rows.where("listed").select(*columns))
-    return lookup_join(rows.select("file_path", "line_no", *STRUCTURE_COLUMNS), uses, "file_path")
-
+def file_uses(
+    work: DataFrame, policy: MergePolicy = MergePolicy.REPLACE, labels: Sequence[str] = ()
+) -> Measured:
+    """What a load needs of a work list: the place and ``labels`` of each use that can win.
 
-def decisive_uses(work: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> Measured:
-    """A work list without the uses that cannot win, because their file has a better one."""
+    Unless batches are appended, only the best use of a file can.
+    """
+    columns = dict.fromkeys(["file_path", "listed", "batch_seq", *PLACE_IN_BATCH, *labels])
+    uses = work.select(*columns)
     if policy != MergePolicy.APPEND:
-        work = keep_first(work, ["file_path"], _precedence(policy))
-    return measure(work)
+        uses = keep_first(uses, ["file_path"], _precedence(policy))
+    return measure(uses)
 
 
-def surviving_rows(
-    rows: DataFrame,
-    work: DataFrame | Measured,
-    policy: MergePolicy = MergePolicy.REPLACE,
-    labels: Sequence[str] = (),
+def listed_uses(uses: Measured) -> Measured:
+    """The uses whose file the feed has."""
+    return uses.narrowed(uses.rows.where("listed").drop("listed"))
+
+
+def place_rows(rows: DataFrame, uses: Measured) -> DataFrame:
+    """Each feed row once per use of its file, with the columns of that use."""
+    return lookup_join(rows.select("file_path", "line_no", *STRUCTURE_COLUMNS), uses, "file_path")
+
+
+def winning_rows(
+    placed: DataFrame, policy: MergePolicy = MergePolicy.REPLACE, labels: Sequence[str] = ()
 ) -> DataFrame:
-    """The feed rows that are left after loading the batches of a work list one by one.
+    """The placed rows that are left after loading their batches one by one, with their ``labels``.
 
     However many batches there are, this is one aggregation: under ``REPLACE`` the last batch
     that holds a compound wins, under ``KEEP`` the first, and under ``APPEND`` each batch keeps
-    its own row. ``labels`` names columns of the work list to carry along with each row. ``work``
-    may have been through :func:`decisive_uses` already.
+    its own row.
     """
-    uses = work if isinstance(work, Measured) else decisive_uses(work, policy)
     keys = [KEY, "batch_seq"] if policy == MergePolicy.APPEND else [KEY]
     order = [*_precedence(policy), "line_no"]
-    return keep_first(place_rows(rows, uses, labels), keys, order, [*STRUCTURE_COLUMNS, *labels])
+    return keep_first(placed, keys, order, [*STRUCTURE_COLUMNS, *labels])
+
+
+def surviving_rows(
+    rows: DataFrame,
+    work: DataFrame,
+    policy: MergePolicy = MergePolicy.REPLACE,
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """The :func:`winning_rows` of a work list over a table of feed rows."""
+    placed = place_rows(rows, listed_uses(file_uses(work, policy, labels)))
+    return winning_rows(placed, policy, labels)
 
 
 def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:

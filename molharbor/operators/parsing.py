@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,14 @@ def bind_columns(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT) ->
     )
 
 
-def parse_bound_lines(lines: DataFrame, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
+def parse_bound_lines(
+    lines: DataFrame, file_format: FileFormat = DEFAULT_FORMAT, carried: Sequence[str] = ()
+) -> DataFrame:
     """Parse lines that carry the positions of :func:`bind_columns`; empty lines are skipped.
 
     Every other line gives one row. ``reason`` is null if the line is loadable, and otherwise
     names its first fault: 'bad_header', 'field_count', 'missing_id', 'bad_id' or 'key_too_long'.
+    ``carried`` names further columns of the lines to keep.
     """
     # The one-element generator keeps later filters from inlining, and so repeating, the split.
     split_once = F.explode(F.array(tsv.split_fields(F.col("line_text"))))
@@ -70,7 +75,8 @@ def parse_bound_lines(lines: DataFrame, file_format: FileFormat = DEFAULT_FORMAT
         .withColumns(fields)
         .withColumn("_id_text", F.trim(KEY))
         .withColumns(typed)
-        .select("file_path", "line_no", *STRUCTURE_COLUMNS, reason.alias("reason"), "line_text")
+        .withColumn("reason", reason)
+        .select("file_path", "line_no", *STRUCTURE_COLUMNS, *carried, "reason", "line_text")
     )
 
 
@@ -83,7 +89,7 @@ def parse_lines(lines: DataFrame, file_format: FileFormat = DEFAULT_FORMAT) -> D
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
     """The typed rows among parsed lines."""
-    return parsed.where(F.col("reason").isNull()).select("file_path", "line_no", *STRUCTURE_COLUMNS)
+    return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Journal:
         self._backlog = RecordLog(spark, f"{self.path}/backlog")
 
     def begin(self, job: str, files: DataFrame, rejects: DataFrame) -> LoadReport:
-        """Save the files that a run read and what it rejected, and count both.
+        """Save the files that a run read and what it rejected, each once, and count both.
 
         They stay out of view until the run's report is recorded, so a failed run that is repeated
         does not fill the quarantine twice.
@@ -61,7 +61,7 @@ class Journal:
         run_id = f"run-{uuid.uuid4().hex}"
         reason, is_line = F.col("reason"), F.col("line_no").isNotNull()
         counts = Observation()
-        rejects.unionByName(files, allowMissingColumns=True).hint("rebalance").observe(
+        rejects.unionByName(files, allowMissingColumns=True).distinct().observe(
             counts,
             F.count_if(reason.isNull()).alias("files"),
             F.count_if(reason == ABSENT).alias("absent_files"),

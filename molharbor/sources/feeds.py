@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from molharbor.errors import UnreadableFeedError
 from molharbor.operators import parsing, screening
 from molharbor.operators.joins import lookup_join
+from molharbor.operators.merge import place_rows
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import DEFAULT_FORMAT, TEXT_COLUMNS, FileFormat
 from molharbor.session import default_settings
@@ -40,13 +41,13 @@ _PACKED_FILE_SIZING = {
 
 
 class FeedContent(NamedTuple):
-    """What reading some files of a feed gave."""
+    """What reading some files of a feed gave, once for each use of a file."""
 
     files: DataFrame
     """The ``file_path`` of each file that was read."""
 
     rows: DataFrame
-    """The loadable rows: ``file_path``, a ``line_no`` that orders them, the structure columns."""
+    """The loadable rows, with a ``line_no`` that orders them and the columns of their use."""
 
     rejects: DataFrame
     """Lines and whole files that cannot be loaded, in the shape of the quarantine table."""
@@ -59,7 +60,11 @@ class Feed(Protocol):
         """At least the files below ``folders``, and those that their manifests name."""
 
     def open(self, files: Measured) -> AbstractContextManager[FeedContent]:
-        """Read each ``file_path`` and no other file. The content is valid inside the block."""
+        """Read each ``file_path`` and no other file. The content is valid inside the block.
+
+        Each row of ``files`` is one use of a file. Its other columns travel with the file's lines,
+        which spares a join of all lines by path.
+        """
 
 
 @dataclass(frozen=True)
@@ -94,8 +99,10 @@ class FileFeed:
         sound = inspected.where(is_sound)
         # Files that were verified are unpacked by the code that verified them.
         lines = stream_lines(sound, root) if self.skip_bad_files else read_lines(sound, root)
+        carried = [name for name in files.rows.columns if name != "file_path"]
+        parsed = parsing.parse_bound_lines(lines, self.file_format, carried)
         with scratch_folder(self.spark, "parsed") as folder:
-            parsed = _staged(parsing.parse_bound_lines(lines, self.file_format), f"{folder}/lines")
+            parsed = _staged(parsed, f"{folder}/lines")
             rejects = _numbered_from_header(parsing.rejected_lines(parsed), sound)
             yield FeedContent(
                 sound.rows.select("file_path"),
@@ -131,9 +138,8 @@ class TableFeed:
 
     @contextmanager
     def open(self, files: Measured) -> Iterator[FeedContent]:
-        chosen = files.narrowed(files.rows.select("file_path").distinct())
-        rows = lookup_join(self.rows, chosen, "file_path", "left_semi")
-        yield FeedContent(chosen.rows, screening.accepted_rows(rows), screening.rejected_rows(rows))
+        paths, rows = files.rows.select("file_path"), place_rows(self.rows, files)
+        yield FeedContent(paths, screening.accepted_rows(rows), screening.rejected_rows(rows))
 
 
 def _staged(parsed: DataFrame, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from molharbor.operators.parsing import bind_columns
 from molharbor.operators.sizing import Measured
@@ -67,18 +68,17 @@ def verify_contents(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT)
 
 
 def verify_files(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Like :func:`verify_contents`, for each distinct ``file_path`` under the folder ``root``."""
-    paths = _spread(files.rows.select("file_path")).distinct()
-    return _with_status(_examined(paths, root, _read_through, BLOCK_BYTES), file_format)
+    """Add the findings of :func:`verify_contents` for each ``file_path`` under ``root``."""
+    findings = _examined(_spread(files.rows), root, _read_through, BLOCK_BYTES)
+    return _with_status(findings, file_format)
 
 
 def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """Like :func:`verify_files`, but damage after the header goes unnoticed."""
-    paths = files.rows.select("file_path")
+    rows = files.rows
     if files.row_total > _HEADERS_PER_TASK:
-        paths = paths.repartition(math.ceil(files.row_total / _HEADERS_PER_TASK), "file_path")
-    headers = _examined(paths.distinct(), root, _read_header, _HEADER_BLOCK_BYTES)
-    return _with_status(headers, file_format)
+        rows = rows.repartition(math.ceil(files.row_total / _HEADERS_PER_TASK), "file_path")
+    return _with_status(_examined(rows, root, _read_header, _HEADER_BLOCK_BYTES), file_format)
 
 
 def unpack_lines(files: DataFrame, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def unpack_lines(files: DataFrame, root: str) -> DataFrame:
 
 
 def _examined(
-    paths: DataFrame, root: str, read: Callable[[Iterable[bytes]], dict], block_bytes: int
+    files: DataFrame, root: str, read: Callable[[Iterable[bytes]], dict], block_bytes: int
 ) -> DataFrame:
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FolderTree(root)
@@ -113,9 +113,13 @@ def _examined(
                 size = tree.size(path)
                 content = {} if size is None else read(tree.blocks(path, block_bytes))
                 findings.append({"file_path": path, "byte_total": size, **content})
-            yield pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
+            examined = pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
+            for name in batch.drop_columns("file_path").column_names:
+                examined = examined.append_column(name, batch[name])
+            yield examined
 
-    return paths.mapInArrow(examine, _FINDINGS)
+    schema = StructType([*StructType.fromDDL(_FINDINGS), *files.drop("file_path").schema])
+    return files.mapInArrow(examine, schema.toNullable())
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ def read_lines(files: Measured, root: str) -> DataFrame:
 
     spark = files.rows.sparkSession
     is_plain = F.col("file_path").rlike(_PLAIN_PATH)
-    described = files.rows.select("file_path", "byte_total", is_plain).collect()
+    described = sorted(set(files.rows.select("file_path", "byte_total", is_plain).collect()))
     limit = _size_limit(spark, sum(size for _, size, _ in described))
     small = [path for path, size, plain in described if plain and size <= limit]
     large = [path for path, size, plain in described if plain and size > limit]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from molharbor.functions import paths
 from molharbor.jobs.loader import Loader
 from molharbor.operators import worklist
-from molharbor.operators.merge import MergePolicy, current_rows, decisive_uses, surviving_rows
+from molharbor.operators.merge import MergePolicy, current_rows, file_uses, winning_rows
 from molharbor.operators.sizing import measure
 from molharbor.sinks.stores import ParquetStore
 from molharbor.sources.feeds import FileFeed
@@ -49,9 +49,10 @@ def ingest_feed(
 
     def load_arrivals(batch: DataFrame, number: int) -> None:
         files = measure(loader.day_files(loader.listing([paths.DAILY_ROOT]))).rows
-        uses = decisive_uses(worklist.as_daily_batches(_of_affected_days(files, batch)))
+        work = worklist.as_daily_batches(_of_affected_days(files, batch))
+        uses = file_uses(work, labels=["feed_date"])
         with loader.intake(f"arrival {number}", uses) as (rows, report):
-            winners = surviving_rows(rows, uses, labels=["feed_date"])
+            winners = winning_rows(rows, labels=["feed_date"])
             stored = loader.store.read("feed_date")
             current = checkpoint(current_rows(stored, winners, "feed_date"))
             loader.journal.record(loader.publish(current, report))

@@ -7,7 +7,15 @@ from datetime import date
 
 import pytest
 
-from molharbor import FileFeed, FileFormat, load_daily, load_deliveries, recover
+from molharbor import (
+    FileFeed,
+    FileFormat,
+    MergePolicy,
+    load_all_days,
+    load_daily,
+    load_deliveries,
+    recover,
+)
 from molharbor.errors import StrictLoadError, UnreadableFeedError
 from molharbor.sources import lines
 from molharbor.sources.tables import SCHEMAS
@@ -84,6 +92,16 @@ def test_columns_are_bound_per_file_and_bad_lines_quarantined(loader):
     )
 
 
+@pytest.mark.usefixtures("each_way_of_reading")
+def test_a_file_that_two_days_use_is_appended_twice_but_reported_once(loader):
+    put(loader.feed.root, f"{DAY}/a.chemicals.tsv.gz", data_file("77:good X2:bad"))
+    put(loader.feed.root, "frontfile/2019/02/02/newfiles.txt", b"/2019/02/01/a.chemicals.tsv.gz")
+    report = load_all_days(replace(loader, policy=MergePolicy.APPEND), day_by_day=True)
+    assert marks(loader.store).split().count("77:good") == 2
+    assert (report.files, report.rejected_rows) == (6, 1)
+    assert [row[1:3] for row in quarantine(loader).elements()] == [(3, "bad_id")]
+
+
 def test_header_names_can_be_configured(loader):
     header = HEADER.replace("Compound ID", "Registry No")
     put(loader.feed.root, f"{DAY}/a.chemicals.tsv.gz", packed(header, "7\tx\ti\tk"))

@@ -9,7 +9,7 @@ from molharbor import MergePolicy, import_backlog, load_all_days, load_daily, re
 from molharbor.errors import IncompleteDateError
 from molharbor.functions.paths import day_folder
 from tests.feeds import data_file, marks, put
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def january(day):
@@ -69,6 +69,19 @@ def test_day_by_day_the_last_day_wins_and_a_rerun_changes_nothing(loader):
         assert marks(loader.store) == "1:d1 2:a2 3:b2 4:d2 5:e2"
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_parsed_rows_are_shuffled_once_however_many_files_there_are(loader, monkeypatch):
+    merge, plans = loader.store.merge, []
+
+    def note_plan_and_merge(batch, policy):
+        plans.append(plan_of(batch))
+        return merge(batch, policy)
+
+    monkeypatch.setattr(loader.store, "merge", note_plan_and_merge)
+    load_daily(loader, 2019)
+    assert [plan.count("hashpartitioning") for plan in plans] == [1]
+
+
 def test_the_legacy_rule_reads_one_file_per_directory(loader):
     load_daily(replace(loader, last_file_only=True), 2019, 1, 24)
     assert marks(loader.store) == "2:b1 3:b2"
