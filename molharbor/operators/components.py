@@ -48,6 +48,17 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             edges = written_to(f"{folder}/{step}", _small_star(checkpoint(_large_star(edges))))
 
 
+def merge_trees(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in memory, in which ``roots[n]`` is the least node of the tree of n."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        roots = roots.copy()
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
     ends = edges.unpivot([], ["node", "root"], "end", "id")
@@ -92,13 +103,6 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """Replace each component of some edges by a star around its least node."""
     ends = np.concatenate([column.to_numpy() for column in edges.columns])
     ids, positions = np.unique(ends, return_inverse=True)
-    high, low = np.split(positions, 2)
-    parent = np.arange(len(ids))
-    while len(high):
-        np.minimum.at(parent, high, low)
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        a, b = parent[high], parent[low]
-        high, low = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
-    leaves = parent != np.arange(len(ids))
-    return pa.record_batch({"node": ids[leaves], "root": ids[parent[leaves]]})
+    roots = merge_trees(np.arange(len(ids)), *np.split(positions, 2))
+    leaves = roots != np.arange(len(ids))
+    return pa.record_batch({"node": ids[leaves], "root": ids[roots[leaves]]})

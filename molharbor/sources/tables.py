@@ -44,10 +44,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema, or with that of its files if none is declared."""
     path = table_path(data_dir, name)
     try:
-        rows = spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
+        rows = spark.read.load(literal_path(path), "parquet", SCHEMAS.get(name))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise _missing(name, path) from error
