@@ -1,0 +1,258 @@
+"""Hash-partitioned tables of integer keys, which are counted and probed in bulk.
+
+An n-gram model makes one lookup per token and order. As a join of rows that would shuffle some
+twenty times the corpus. Here a task works on a *block* of about a million tokens: it merges equal
+keys, and sends each shard a single compressed message. A hot key therefore travels once per block.
+Spark does all the moving and grouping, and no task holds more than one block or one shard.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from molharbor.llm.hashing import scramble
+
+# Equally long arrays of integers that are not negative, one for each part of a key or value.
+Columns = list[np.ndarray]
+
+# The most keys that a shard is planned for, and that a task is planned to answer.
+SHARD_KEYS = 1_500_000
+ANSWER_KEYS = 8 * SHARD_KEYS
+
+# Parquet settings for rows that are large and compressed already.
+PAYLOAD_TABLES = {
+    "compression": "none",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "parquet.enable.dictionary": "false",
+}
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress integer arrays. Bytes of equal weight go together, as the high ones vary little."""
+    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [stream.compress(np.array([len(columns), *map(len, columns), *widths], "<u4").data)]
+    for column, width in zip(columns, widths):
+        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
+        for plane in planes[:width]:
+            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(payload: bytes) -> Columns:
+    """The arrays that ``pack`` was given, as unsigned integers of 32 or 64 bits."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(payload), np.uint8)
+    at = 4 + 8 * int(data[:4].view("<u4")[0])
+    columns = []
+    for length, width in data[4:at].view("<u4").reshape(2, -1).T.tolist():
+        column = np.zeros(length, np.uint32 if width <= 4 else np.uint64)
+        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T[:width]:
+            plane[:] = data[at : at + length]
+            at += length
+        columns.append(column)
+    return columns
+
+
+def map_records(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Transform each partition as a stream of tuples, which suits few and large rows."""
+    return map_to_records(rows, lambda batches: function(records(batches)), schema)
+
+
+def map_to_records(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Like ``mapInArrow`` for a function that yields tuples ending in a binary payload."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for record in function(batches):
+            held.append(record)
+            size += len(record[-1])
+            if size >= 1 << 20:
+                yield pa.record_batch([list(column) for column in zip(*held)], arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch([list(column) for column in zip(*held)], arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def sum_by_key(columns: Columns, key_width: int) -> Columns:
+    """One row per key, with the sums of its values. Keys are compared by a 64-bit hash."""
+    codes, examples = _distinct(_hashes(columns[:key_width]))
+    sums = [np.zeros(len(examples), np.uint64) for _ in columns[key_width:]]
+    for total, values in zip(sums, columns[key_width:]):
+        np.add.at(total, codes, values.astype(np.uint64, copy=False))
+    return [key[examples] for key in columns[:key_width]] + sums
+
+
+def deal(columns: Columns, key_width: int, shards: int) -> Iterator[tuple[int, bytes]]:
+    """Split rows by the shard of their key, into pairs of shard and payload."""
+    for shard, rows in _rows_by_shard(_hashes(columns[:key_width]), shards).items():
+        yield shard, pack([column[rows] for column in columns])
+
+
+class Probe:
+    """The keys that one block looks up. Each different key is asked for once."""
+
+    def __init__(self, keys: Columns, shards: int) -> None:
+        hashes = _hashes(keys)
+        self._keys = keys
+        self._codes, self._examples = _distinct(hashes)
+        self._asked = _rows_by_shard(hashes[self._examples], shards)
+
+    def questions(self) -> Iterator[tuple[int, bytes]]:
+        for shard, codes in self._asked.items():
+            rows = self._examples[codes]
+            yield shard, pack([key[rows] for key in self._keys])
+
+    def values(self, answers: Mapping[int, bytes], value_width: int) -> Columns:
+        """The value columns for the keys in their first order, with zeros for absent keys."""
+        values = np.zeros((value_width, len(self._examples)), np.uint64)
+        for shard, codes in self._asked.items():
+            answer = unpack(answers[shard])
+            for column, present, found in zip(values, answer[::2], answer[1::2]):
+                column[codes[present > 0]] = found
+        return [column[self._codes] for column in values]
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """Rows of ``key_width`` key columns and some values, in ``parts`` of ``shard`` and ``payload``.
+
+    A shard may have several parts. The values of a key that is in more than one add up.
+    """
+
+    parts: DataFrame
+    shards: int
+    key_width: int
+
+    SCHEMA = "shard int, payload binary"
+
+    def map_shards(
+        self, function: Callable[[int, Columns], Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        """Bring the parts of each shard together, and pass their sums to ``function``."""
+        key_width = self.key_width
+
+        def run(parts: Iterator[tuple]) -> Iterator[tuple]:
+            for shard, group in groupby(parts, itemgetter(0)):
+                yield from function(shard, _merged(map(itemgetter(1), group), key_width))
+
+        parts = self.parts.select("shard", "payload").repartition("shard")
+        return map_records(parts.sortWithinPartitions("shard"), run, schema)
+
+    def answers(
+        self, blocks: DataFrame, keys_of: Callable[[bytes], Columns], key_total: int
+    ) -> DataFrame:
+        """Look up the keys of each (``block``, ``payload``), of which there are ``key_total``.
+
+        Returns (``block``, ``shard``, ``payload``) for a ``Probe`` of the same keys to read. A
+        table that is small for its questions is copied, so that more tasks share them.
+        """
+        shards, key_width = self.shards, self.key_width
+
+        def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for block, payload in rows:
+                for shard, question in Probe(keys_of(payload), shards).questions():
+                    yield shard, block, question
+
+        def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for (shard, _), group in groupby(rows, itemgetter(0, 1)):
+                lookup = _Lookup([], key_width)
+                for is_part, messages in groupby(group, lambda row: row[2] is None):
+                    if is_part:
+                        lookup = _Lookup(map(itemgetter(3), messages), key_width)
+                    else:
+                        yield from ((row[2], shard, lookup.answer(row[3])) for row in messages)
+
+        copies = max(1, math.ceil(key_total / shards / ANSWER_KEYS))
+        blocks = blocks.select("block", "payload")
+        questions = map_records(blocks, ask, "shard int, block long, payload binary")
+        copy = F.pmod(F.hash("block"), F.lit(copies)).alias("copy")
+        each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        messages = questions.select("shard", copy, "block", "payload").union(
+            self.parts.select("shard", each_copy, F.lit(None).cast("long"), "payload")
+        )
+        messages = messages.repartition("shard", "copy")
+        messages = messages.sortWithinPartitions("shard", "copy", F.asc_nulls_first("block"))
+        return map_records(messages, answer, "block long, shard int, payload binary")
+
+
+def shard_count(key_total: int) -> int:
+    return max(1, math.ceil(key_total / SHARD_KEYS))
+
+
+class _Lookup:
+    """One shard in memory."""
+
+    def __init__(self, payloads: Iterable[bytes], key_width: int) -> None:
+        columns = _merged(payloads, key_width)
+        self._index = pd.Index(_hashes(columns[:key_width])) if columns else pd.Index([])
+        # An absent key has place -1, where it finds a zero.
+        self._values = [np.append(values, np.uint64(0)) for values in columns[key_width:]]
+
+    def answer(self, question: bytes) -> bytes:
+        places = self._index.get_indexer(_hashes(unpack(question)))
+        found = [values[places] for values in self._values]
+        return pack([part for values in found for part in (values > 0, values[values > 0])])
+
+
+def _merged(payloads: Iterable[bytes], key_width: int) -> Columns:
+    """The sums of many parts. Memory follows their different keys, however many parts there are."""
+
+    def summed(parts: list[Columns]) -> Columns:
+        return sum_by_key([np.concatenate(column) for column in zip(*parts)], key_width)
+
+    held, added = [], 0
+    for payload in payloads:
+        held.append(unpack(payload))
+        added += len(held[-1][0]) + 100
+        if added > 2 * SHARD_KEYS:
+            held, added = [summed(held)], 0
+    return summed(held) if held else []
+
+
+def _hashes(keys: Columns) -> np.ndarray:
+    hashes = scramble(keys[0])
+    for key in keys[1:]:
+        hashes = scramble(hashes ^ key.astype(np.uint64, copy=False))
+    return hashes
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code from 0 for each hash, and for each code one row that has it."""
+    codes, uniques = pd.factorize(hashes)
+    examples = np.empty(len(uniques), np.int32)
+    examples[codes] = np.arange(len(codes), dtype=np.int32)
+    return codes, examples
+
+
+def _rows_by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
+    homes = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
+    return {int(homes[rows[0]]): rows for rows in groups if len(rows)}
