@@ -190,9 +190,9 @@ class _Snippets:
 
 def _labelled_sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     """Excerpts of the texts with the least hashes in each language, sorted by language."""
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.limit(training.max_languages).collect()
+    labelled = docs.select("lang", "text").dropna()
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(training.max_languages).collect()
     if not sizes:
         return pa.table({"lang": [], "text": []})
     quota = max(1, training.max_examples // len(sizes))

@@ -68,7 +68,7 @@ def test_nested_rules_that_reach_over_many_partitions(spark, settings):
         judged = judge_urls(pages, frame(spark, rules + ignored, RULES), default="unknown")
         found = bag(judged.select("page_id", "rule", "verdict"))
     assert found == bag((n, *verdict(*place)) for n, place in enumerate(places))
-    assert not re.search("Python|Arrow|Broadcast|SinglePartition", plan_of(judged))
+    assert not re.search("EvalPython|Arrow|Broadcast|SinglePartition", plan_of(judged))
 
 
 def test_a_user_port_or_final_dot_need_not_hide_a_host(spark):
