@@ -45,15 +45,19 @@ def load_due_days(loader: Loader, as_of: date | None = None) -> LoadReport:
     """The scheduled run: load ``as_of`` (by default today) and then the backlog, as one batch.
 
     Missing days do not stop the run. They become the next backlog, which is saved only once the
-    store is safe. A run that fails leaves both as they were; repeat it with the same ``as_of``.
+    store is safe. A run that fails leaves both as they were. Its day was noted before it began, so
+    the next run takes it up, ahead of the backlog.
     """
-    as_of = as_of or date.today()
-    due = list(dict.fromkeys([as_of, *loader.journal.backlog()]))
+    as_of, journal = as_of or date.today(), loader.journal
+    begun = [as_of, *journal.unfinished_days()]
+    journal.save_unfinished_days(begun)
+    due = list(dict.fromkeys([*begun, *journal.backlog()]))
     listing = loader.listing([paths.day_folder(day) for day in due])
     turn = F.array_position(F.lit(due), F.col("feed_date"))
     work = worklist.as_one_batch(loader.day_files(listing).where(turn > 0), turn)
     report = loader.load(f"due on {as_of}", work)
-    loader.journal.save_backlog(_missing(listing, due))
+    journal.save_backlog(_missing(listing, due))
+    journal.save_unfinished_days([])
     return report
 
 

@@ -14,9 +14,9 @@ from molharbor.jobs.loader import Loader
 from molharbor.operators import screening
 from molharbor.operators.dedup import keep_last
 from molharbor.operators.merge import MergePolicy, file_uses, merged_rows, winning_rows
+from molharbor.operators.sizing import measure
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
 from molharbor.sinks.journal import LoadReport
-from molharbor.storage import checkpoint
 
 DAMAGED_TABLE = "(damaged table)"
 
@@ -28,14 +28,16 @@ def recover(
 
     Of a compound's rows in ``damaged`` the one at the greatest ``position`` stays, unless the
     pending day replaces it. Unsound rows are quarantined under their position. ``damaged`` is
-    only read, and the report's ``count_before`` is its size.
+    only read. The report's ``count_before`` is its size, and ``new_compounds`` counts those that
+    the pending day adds to its sound rows.
     """
     folder = paths.day_folder(pending)
     uses = file_uses(period_work(loader, loader.listing([folder]), folder))
     stored = damaged.withColumns({"file_path": F.lit(DAMAGED_TABLE), "line_no": F.col(position)})
     repaired = keep_last(screening.accepted_rows(stored), [KEY], ["line_no"], STRUCTURE_COLUMNS)
-    unsound = screening.rejected_rows(stored)
+    repaired, unsound = measure(repaired), screening.rejected_rows(stored)
     with loader.intake(f"recovery of {pending}", uses, unsound) as (rows, report):
-        finished = merged_rows(repaired, winning_rows(rows), MergePolicy.REPLACE)
-        report = loader.publish(checkpoint(finished), report)
-    return loader.journal.record(replace(report, count_before=damaged.count()))
+        finished = merged_rows(repaired.rows, winning_rows(rows), MergePolicy.REPLACE)
+        report = loader.publish(finished, report)
+    added = report.compounds - repaired.row_total
+    return loader.journal.record(replace(report, count_before=damaged.count(), new_compounds=added))

@@ -51,6 +51,7 @@ class Journal:
         self.path = qualified(spark, path)
         self._reports = RecordLog(spark, f"{self.path}/reports")
         self._backlog = RecordLog(spark, f"{self.path}/backlog")
+        self._unfinished = RecordLog(spark, f"{self.path}/unfinished")
 
     def begin(self, job: str, files: DataFrame, rejects: DataFrame) -> LoadReport:
         """Save the files that a run read and what it rejected, each once, and count both.
@@ -96,13 +97,19 @@ class Journal:
 
     def backlog(self) -> list[date]:
         """The days that earlier runs found missing, in the order they were queued."""
-        number = self._backlog.last_number()
-        return list(map(date.fromisoformat, self._backlog.read(number)["days"])) if number else []
+        return _last_days(self._backlog)
 
     def save_backlog(self, days: Iterable[date]) -> None:
         """Replace the backlog. A repeated day keeps its first place."""
         self._backlog.append({"days": list(dict.fromkeys(days))})
 
+    def unfinished_days(self) -> list[date]:
+        """The days of scheduled runs that began and did not end well, the latest first."""
+        return _last_days(self._unfinished)
+
+    def save_unfinished_days(self, days: Iterable[date]) -> None:
+        self._unfinished.append({"days": list(dict.fromkeys(days))})
+
     def finished_directories(self, backfill: str) -> list[str]:
         """The archive directories that the named backfill has published."""
         log = self._progress(backfill)
@@ -123,3 +130,8 @@ class Journal:
         if not exists(self.spark, folder):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.load(literal_path(folder), file_type, schema)
+
+
+def _last_days(log: RecordLog) -> list[date]:
+    number = log.last_number()
+    return list(map(date.fromisoformat, log.read(number)["days"])) if number else []

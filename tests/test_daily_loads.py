@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from molharbor import MergePolicy, import_backlog, load_all_days, load_daily, replay_schedule
-from molharbor.errors import IncompleteDateError
+from molharbor.errors import IncompleteDateError, UnreadableFeedError
 from molharbor.functions.paths import day_folder
 from tests.feeds import data_file, marks, put
 from tests.support import bag, plan_of
@@ -106,6 +106,20 @@ def test_a_missing_day_waits_in_the_backlog_until_it_lands(loader):
     assert loader.journal.backlog() == [january(27)]
 
 
+def test_the_day_of_a_failed_run_is_taken_up_by_the_next(loader):
+    path, whole = "frontfile/2019/01/23/z.chemicals.tsv.gz", data_file("1:z1 6:z2")
+    # The file is cut short for the test.
+    put(loader.feed.root, path, whole[:-9])
+    with pytest.raises(UnreadableFeedError):
+        load_daily(loader, as_of=january(23))
+    assert (loader.journal.unfinished_days(), loader.journal.backlog()) == ([january(23)], [])
+
+    put(loader.feed.root, path, whole)
+    load_daily(loader, as_of=january(24))
+    assert marks(loader.store) == "1:a1 2:a2 3:b2 6:z2"
+    assert (loader.journal.unfinished_days(), loader.journal.backlog()) == ([], [])
+
+
 def test_an_impossible_day_is_not_queued(loader):
     assert load_daily(loader, 2019, 2, 30).outcome == "empty"
     assert loader.journal.backlog() == []
