@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import KW_ONLY, dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from molharbor.errors import MissingTableError
-from molharbor.storage import new_folder, written_to
+from molharbor.storage import checkpoint, scratch_folder, written_to
 
 MAX_CHUNK_ROWS = 1_000_000
 
@@ -67,7 +67,13 @@ class Database(ABC):
         return ".".join(self.quoted(part) for part in (self.schema, table) if part)
 
     def read(self, table: str, id_column: str, columns: Sequence[str]) -> DataFrame:
-        """Copy some columns of a table to the shared folder, over several connections.
+        """A :meth:`copy` as a checkpoint, which Spark's cleaner removes once it is out of use."""
+        with self.copy(table, id_column, columns) as rows:
+            return checkpoint(rows)
+
+    @contextmanager
+    def copy(self, table: str, id_column: str, columns: Sequence[str]) -> Iterator[DataFrame]:
+        """Some columns of a table, read over several connections and kept until the block ends.
 
         Everything after the copy runs in Spark, so the database is read once and its rules for
         comparing text play no part.
@@ -75,7 +81,8 @@ class Database(ABC):
         with self.transaction() as transaction:
             if not transaction.has_table(table):
                 raise MissingTableError(f"{self.name} has no table {self.qualified(table)}.")
-        return written_to(new_folder(self.spark, "copy"), self._scan(table, id_column, columns))
+        with scratch_folder(self.spark, "copy") as folder:
+            yield written_to(f"{folder}/rows", self._scan(table, id_column, columns))
 
     @abstractmethod
     def transaction(self) -> AbstractContextManager[Transaction]:

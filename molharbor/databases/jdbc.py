@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from molharbor.databases.base import Database, Spelling, Transaction
+from molharbor.databases.base import Database, Spelling
 from molharbor.errors import DatabaseError
 
 FETCH_ROWS = 10_000
 
+# How often, per connection, a range of IDs may be halved in search of even shares.
+_HALVINGS = 8
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -79,7 +82,7 @@ class JdbcDatabase(Database):
         return {name: value for name, value in wanted.items() if value is not None}
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self) -> Iterator[_JdbcTransaction]:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
@@ -104,16 +107,49 @@ class JdbcDatabase(Database):
         )
 
     def _scan(self, table: str, id_column: str, columns: Sequence[str]) -> DataFrame:
-        """Deal rows out by the remainder of a whole-number ID, which is even for sparse IDs too."""
+        """Deal rows out by ranges of a whole-number ID, which the table's index can serve."""
         name, properties = self.qualified(table), {**self.properties, "fetchsize": str(FETCH_ROWS)}
         rows = self.spark.read.jdbc(self.url, name, properties=properties)
         if _is_whole_number(rows.schema[id_column].dataType):
-            remainder = f"ABS(MOD({self.quoted(id_column)}, {self.connections}))"
-            shares = [f"{remainder} = {share}" for share in range(self.connections)]
-            shares.append(f"{self.quoted(id_column)} IS NULL")
+            shares = self.id_shares(table, id_column)
             rows = self.spark.read.jdbc(self.url, name, predicates=shares, properties=properties)
         return rows.select(*columns)
 
+    def id_shares(self, table: str, id_column: str) -> list[str]:
+        """Conditions that split a table into ranges of about equally many IDs, and the null IDs.
+
+        IDs may be sparse, so the fullest range is halved until none is much above its share.
+        """
+        key = self.quoted(id_column)
+        with self.transaction() as transaction:
+            spans = [transaction.span(table, key, f"{key} IS NOT NULL")]
+            share = spans[0].row_total / self.connections
+            for _ in range(_HALVINGS * self.connections):
+                fullest = max((span for span in spans if span.low < span.high), default=None)
+                if not fullest or fullest.row_total <= share / 2:
+                    break
+                middle = (fullest.low + fullest.high) // 2
+                spans.remove(fullest)
+                for low, high in ((fullest.low, middle), (middle + 1, fullest.high)):
+                    spans.append(transaction.span(table, key, f"{key} BETWEEN {low} AND {high}"))
+
+        cuts, rows_before = [], 0
+        for span in sorted(spans, key=lambda span: span.low):
+            if rows_before and rows_before + span.row_total / 2 > (len(cuts) + 1) * share:
+                cuts.append(span.low)
+            rows_before += span.row_total
+        from_low = [f"{key} IS NOT NULL", *(f"{key} >= {cut}" for cut in cuts)]
+        below_high = [*(f" AND {key} < {cut}" for cut in cuts), ""]
+        return [*map(str.__add__, from_low, below_high), f"{key} IS NULL"]
+
+
+class _Span(NamedTuple):
+    """The number of rows in a range, and the least and greatest ID among them."""
+
+    row_total: int
+    low: int
+    high: int
+
 
 class _JdbcTransaction:
     def __init__(self, database: JdbcDatabase, connection: Any) -> None:
@@ -125,12 +161,11 @@ class _JdbcTransaction:
         self._connection.createStatement().execute(sql)
 
     def count(self, table: str) -> int:
-        statement = self._connection.createStatement()
-        result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._database.qualified(table)}")
-        result.next()
-        total = result.getLong(1)
-        statement.close()
-        return total
+        return self._numbers(f"SELECT COUNT(*) FROM {self._database.qualified(table)}")[0]
+
+    def span(self, table: str, key: str, condition: str) -> _Span:
+        rows = f"FROM {self._database.qualified(table)} WHERE {condition}"
+        return _Span(*self._numbers(f"SELECT COUNT(*), MIN({key}), MAX({key}) {rows}"))
 
     def has_table(self, table: str) -> bool:
         found = self._connection.getMetaData().getTables(None, self._schema, table, None)
@@ -144,6 +179,14 @@ class _JdbcTransaction:
         name, key = self._database.qualified(table), self._database.quoted(column)
         self.execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({key})")
 
+    def _numbers(self, query: str) -> list[int]:
+        statement = self._connection.createStatement()
+        result = statement.executeQuery(query)
+        result.next()
+        numbers = [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
+        statement.close()
+        return numbers
+
 
 def _is_whole_number(kind: DataType) -> bool:
     return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -33,6 +34,8 @@ class SqliteDatabase(Database):
         super().__post_init__()
         if self.schema:
             raise ValueError("SQLite has no schemas.")
+        if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:/", self.name):
+            raise DatabaseError(f"SQLite needs a mounted path, which {self.name} is not.")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

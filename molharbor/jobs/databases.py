@@ -15,6 +15,7 @@ from molharbor.sinks.database_store import DatabaseStore
 from molharbor.sinks.journal import Journal, LoadReport
 from molharbor.sources.feeds import FileFeed, RemoteFeed
 from molharbor.sources.locations import Location
+from molharbor.storage import checkpoint
 
 
 def sync_database(
@@ -44,7 +45,9 @@ def link_in_database(
     ignore_stereo: bool = True,
 ) -> DataFrame:
     """Link a compound table to a store table. Only the ID and InChI columns leave the database."""
-    compounds = database.read(compound_table, id_column, [id_column, inchi_column])
-    stored = database.read(store_table, store_id_column, [store_id_column, "std_inchi"])
-    stored = stored.withColumnRenamed(store_id_column, KEY)
-    return link_compounds(compounds, stored, id_column, inchi_column, ignore_stereo)
+    with (
+        database.copy(compound_table, id_column, [id_column, inchi_column]) as compounds,
+        database.copy(store_table, store_id_column, [store_id_column, "std_inchi"]) as stored,
+    ):
+        stored = stored.withColumnRenamed(store_id_column, KEY)
+        return checkpoint(link_compounds(compounds, stored, id_column, inchi_column, ignore_stereo))

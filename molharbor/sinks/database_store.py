@@ -13,7 +13,7 @@ from molharbor.errors import DatabaseError
 from molharbor.operators.merge import MergePolicy
 from molharbor.operators.quality import require_key
 from molharbor.operators.sizing import measure
-from molharbor.schema import KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS
+from molharbor.schema import INCHIKEY_LENGTH, KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS
 from molharbor.sinks.stores import MergeCounts
 
 _STAGING_ATTEMPTS = 3
@@ -24,13 +24,21 @@ class DatabaseStore:
 
     Executors write a batch in bulk to a staging table. One transaction then moves it into the
     store, so the store's primary key is never dropped and a failed load changes nothing.
-    ``id_column`` is what the table calls ``chem_id``.
+    ``id_column`` is what the table calls ``chem_id``. With ``bounded_key`` a new table gets a
+    ``std_inchikey`` of fixed maximum length, which every database can index and join on.
     """
 
-    def __init__(self, database: Database, table: str = "structures", id_column: str = KEY) -> None:
+    def __init__(
+        self,
+        database: Database,
+        table: str = "structures",
+        id_column: str = KEY,
+        bounded_key: bool = False,
+    ) -> None:
         self.database = database
         self.table = table
         self.id_column = id_column
+        self.bounded_key = bounded_key
         self._columns = (id_column, *TEXT_COLUMNS)
         self._name = database.qualified(table)
         self._key = database.quoted(id_column)
@@ -94,7 +102,10 @@ class DatabaseStore:
     def _create_statement(self, name: str, keyed: bool) -> str:
         spelling, quoted = self.database.spelling, self.database.quoted
         key = f"{self._key} {spelling.id_type} NOT NULL{' PRIMARY KEY' if keyed else ''}"
-        texts = ", ".join(f"{quoted(column)} {spelling.text_type}" for column in TEXT_COLUMNS)
+        types = dict.fromkeys(TEXT_COLUMNS, spelling.text_type)
+        if self.bounded_key and name == self._name:
+            types["std_inchikey"] = f"VARCHAR({INCHIKEY_LENGTH})"
+        texts = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
         return f"CREATE TABLE {name} ({key}, {texts})"
 
     def _merge_statements(self, staging: str, policy: MergePolicy) -> list[str]:

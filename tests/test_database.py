@@ -3,6 +3,7 @@
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from molharbor import DatabaseStore, MergePolicy, link_in_database, load_daily,
 from molharbor.databases import SqliteDatabase
 from molharbor.errors import DatabaseError, KeyViolationError, MissingTableError
 from molharbor.schema import STRUCTURE_SCHEMA
+from molharbor.storage import shared_folder
 from tests.feeds import marks
 from tests.support import bag
 
@@ -110,6 +112,41 @@ def test_an_existing_table_may_name_and_type_its_columns_in_its_own_way(database
     assert (marks(store), store.read().dtypes[0]) == ("1:old 2:new", ("chem_id", "bigint"))
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [[None, None, -(2**63), -5, *range(1000, 1400), 2**40, 2**63 - 1], [7] * 9, [None], []],
+    ids=["sparse", "equal", "null", "none"],
+)
+def test_id_ranges_are_even_and_hold_every_row_once(spark, tmp_path, ids):
+    database = open_database(spark, "derby", str(tmp_path / "db"), connections=4)
+    database.append(spark.createDataFrame(list(zip(ids)), "id long"), "t")
+    assert bag(database.read("t", "id", ["id"])) == bag(zip(ids))
+    shares = database.id_shares("t", "id")
+    with database.transaction() as transaction:
+        sizes = [transaction.span("t", '"id"', share).row_total for share in shares]
+    assert len(sizes) <= 5 and max(sizes) <= 150
+
+
+def test_a_read_leaves_no_copy_behind(spark, database):
+    new_store(database).read()
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("copy-*"))
+
+
+def test_the_key_column_may_be_bounded(spark, tmp_path):
+    store = DatabaseStore(open_database(spark, "derby", str(tmp_path / "db")), bounded_key=True)
+    store.create_if_absent()
+    rows = [(1, None, None, "K" * 27), (2, None, None, None)]
+    store.merge(spark.createDataFrame(rows, STRUCTURE_SCHEMA))
+    with pytest.raises(DatabaseError):
+        store.merge(spark.createDataFrame([(3, None, None, "K" * 28)], STRUCTURE_SCHEMA))
+    assert bag(store.read()) == bag(rows)
+
+
+def test_sqlite_refuses_a_folder_that_is_not_mounted(spark):
+    with pytest.raises(DatabaseError, match="mounted path"):
+        open_database(spark, "sqlite", "s3a://bucket/chem.sqlite")
+
+
 def test_the_connection_is_tested_before_the_feed_is_touched(database, loader):
     store = DatabaseStore(replace(database, name="/dev/null/db"))
     with pytest.raises(DatabaseError):
