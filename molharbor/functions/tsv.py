@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 # or plain. Possessive quantifiers keep the match linear on long fields.
 _FIELD = r'("(?:[^"]++|"")*+"|[^\t]*+)\t'
 
+# Whole fields, and then one whose opening quote is not closed.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z'
+
+
+def is_torn(line: Column) -> Column:
+    """Whether a line ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
 
 def split_fields(line: Column) -> Column:
     """A line's fields with their quotes still on. Lines without quotes skip the pattern."""

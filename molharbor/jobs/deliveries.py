@@ -1,15 +1,19 @@
-"""Load a folder of delivered files that follow no calendar and have no manifests."""
+"""Load or just parse a folder of delivered files that follow no calendar and have no manifests."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molharbor.jobs.loader import Loader
+from molharbor.jobs.loader import Loader, refuse_any
 from molharbor.operators.dedup import keep_first
 from molharbor.operators.sizing import measure
 from molharbor.schema import KEY, STRUCTURE_COLUMNS
-from molharbor.sinks.journal import LoadReport
+from molharbor.sinks.journal import Journal, LoadReport
+from molharbor.sinks.table import VersionedTable
+from molharbor.sources.feeds import FileFeed
 
 
 def load_deliveries(loader: Loader, expected: DataFrame | None = None) -> LoadReport:
@@ -26,3 +30,23 @@ def load_deliveries(loader: Loader, expected: DataFrame | None = None) -> LoadRe
     with loader.intake("deliveries", uses) as (rows, report):
         batch = keep_first(rows, [KEY], ["file_path", "line_no"], STRUCTURE_COLUMNS)
         return loader.journal.record(loader.publish(batch, report))
+
+
+def parse_deliveries(
+    feed: FileFeed, records: VersionedTable, journal: Journal, strict: bool = False
+) -> LoadReport:
+    """Publish every sound record of every file, repeats included, without merging anything.
+
+    A row has its ``file_path``, its ``record_no`` from 1 after the header, and the structure
+    columns. Rejected records and empty lines take up a number too. Bad files and records go to the
+    journal's quarantine, unless ``strict`` raises ``StrictLoadError`` for them.
+    """
+    feed, job = replace(feed, skip_bad_files=True), "parsed deliveries"
+    with feed.open(measure(feed.listing().select("file_path"))) as content:
+        if strict:
+            refuse_any(job, content.rejects)
+        report = journal.begin(job, content.files, content.rejects)
+        record_no = (F.col("line_no") - 1).alias("record_no")
+        version = records.publish(content.rows.select("file_path", record_no, *STRUCTURE_COLUMNS))
+    outcome = "loaded" if version.row_total else "empty"
+    return journal.record(replace(report, outcome=outcome, final_count=version.row_total))

@@ -68,7 +68,7 @@ class Loader:
             if other_rejects is not None:
                 rejects = rejects.unionByName(other_rejects)
             if self.strict:
-                _refuse_any(job, rejects)
+                refuse_any(job, rejects)
             yield content.rows, self.journal.begin(job, content.files, rejects)
 
     def publish(self, batch: DataFrame, report: LoadReport) -> LoadReport:
@@ -82,7 +82,8 @@ class Loader:
         )
 
 
-def _refuse_any(job: str, rejects: DataFrame) -> None:
+def refuse_any(job: str, rejects: DataFrame) -> None:
+    """Raise ``StrictLoadError`` if anything was rejected."""
     examples = [
         f"{path}{f':{line_no}' if line_no is not None else ''} ({reason})"
         for path, line_no, reason in rejects.select("file_path", "line_no", "reason").take(5)

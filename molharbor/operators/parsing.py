@@ -14,6 +14,7 @@ from molharbor.operators.screening import key_too_long
 from molharbor.schema import DEFAULT_FORMAT, KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS, FileFormat
 
 QUARANTINE_COLUMNS = ("file_path", "line_no", "reason", "line_text")
+TORN = "torn_record"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def parse_bound_lines(
     """Parse lines that carry the positions of :func:`bind_columns`; empty lines are skipped.
 
     Every other line gives one row. ``reason`` is null if the line is loadable, and otherwise
-    names its first fault: 'bad_header', 'field_count', 'missing_id', 'bad_id' or 'key_too_long'.
+    names its first fault: 'bad_header', 'torn_record' (it ends inside quotes), 'field_count',
+    'missing_id', 'bad_id' or 'key_too_long'. A null line marks its file as 'unreadable'.
     ``carried`` names further columns of the lines to keep.
     """
     # The one-element generator keeps later filters from inlining, and so repeating, the split.
@@ -63,14 +65,16 @@ def parse_bound_lines(
         **{column: tsv.null_if_empty(column) for column in TEXT_COLUMNS},
     }
     reason = (
-        F.when(~F.col("header_ok"), "bad_header")
+        F.when(F.col("line_text").isNull(), "unreadable")
+        .when(~F.col("header_ok"), "bad_header")
+        .when(tsv.is_torn(F.col("line_text")), TORN)
         .when(F.size("_fields") != F.col("field_total"), "field_count")
         .when(id_text == "", "missing_id")
         .when(F.col(KEY).isNull(), "bad_id")
         .when(key_too_long(), "key_too_long")
     )
     return (
-        lines.where(F.col("line_text") != "")
+        lines.where(~F.col("line_text").eqNullSafe(""))
         .withColumn("_fields", split_once)
         .withColumns(fields)
         .withColumn("_id_text", F.trim(KEY))

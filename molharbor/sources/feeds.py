@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from molharbor.errors import UnreadableFeedError
@@ -20,14 +21,15 @@ from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import DEFAULT_FORMAT, TEXT_COLUMNS, FileFormat
 from molharbor.session import default_settings
 from molharbor.sources.fetch import fetch_files
-from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers, verify_files
-from molharbor.sources.lines import read_lines, stream_lines
+from molharbor.sources.gzip_files import SOUND_STATUSES, read_headers
+from molharbor.sources.lines import is_plain, scan_lines, stream_records
 from molharbor.sources.listing import list_feed
 from molharbor.sources.locations import Location
 from molharbor.storage import exists, qualified, scratch_folder, written_to
 
-# What Spark and the unpacking tasks report about a damaged file.
-_DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING", "zlib.error", "UnicodeDecodeError")
+# What Spark's text source reports about a damaged file.
+_DAMAGE_SIGNS = ("FAILED_READ_FILE", "INVALID_UTF8_STRING")
+_UNREADABLE = "unreadable"
 
 # Structure texts hardly repeat within a file, so a Parquet dictionary for them only costs time.
 _STAGING_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in TEXT_COLUMNS}
@@ -72,7 +74,11 @@ class FileFeed:
     """Gzip TSV files in a folder on shared storage.
 
     A file that is gone, damaged or short of a required column raises ``UnreadableFeedError``. With
-    ``skip_bad_files`` it is rejected whole instead, at the price of reading every file twice.
+    ``skip_bad_files`` it is rejected whole instead.
+
+    Spark's text source reads the files, however many there are. Tasks unpack only those that it
+    cannot take: files with odd names, zero padding or line ends inside quotes. With
+    ``skip_bad_files`` they unpack all, since that source cannot tell which file it gave up on.
     """
 
     spark: SparkSession
@@ -88,27 +94,39 @@ class FileFeed:
     @contextmanager
     def open(self, files: Measured) -> Iterator[FeedContent]:
         root = qualified(self.spark, self.root)
-        inspect = verify_files if self.skip_bad_files else read_headers
-        inspected = measure(inspect(files, root, self.file_format))
         is_sound = F.col("file_status").isin(*SOUND_STATUSES)
+        is_scanned = is_sound & is_plain() & F.lit(not self.skip_bad_files)
+        kinds = Observation()
+        counts = F.count_if(~is_sound).alias("bad"), F.count_if(is_sound & ~is_scanned).alias("odd")
+        inspected = measure(read_headers(files, root, self.file_format).observe(kinds, *counts))
         bad = inspected.rows.where(~is_sound).selectExpr("file_path", "file_status AS reason")
-        if not self.skip_bad_files and (examples := bad.take(5)):
-            named = ", ".join(f"{path} ({reason})" for path, reason in examples)
-            raise UnreadableFeedError(f"Cannot load {named}.")
+        if kinds.get["bad"]:
+            self._refuse_unless_skipped(bad)
 
-        sound = inspected.where(is_sound)
-        # Files that were verified are unpacked by the code that verified them.
-        lines = stream_lines(sound, root) if self.skip_bad_files else read_lines(sound, root)
-        carried = [name for name in files.rows.columns if name != "file_path"]
-        parsed = parsing.parse_bound_lines(lines, self.file_format, carried)
         with scratch_folder(self.spark, "parsed") as folder:
-            parsed = _staged(parsed, f"{folder}/lines")
-            rejects = _numbered_from_header(parsing.rejected_lines(parsed), sound)
-            yield FeedContent(
-                sound.rows.select("file_path"),
-                parsing.loadable_lines(parsed),
-                rejects.unionByName(bad, allowMissingColumns=True),
-            )
+            staging = _Staging(folder, self.file_format, files.rows.columns)
+            for lines in scan_lines(inspected.where(is_scanned), root):
+                staging.add(lines)
+            torn = staging.withdraw(parsing.TORN)
+            if kinds.get["odd"] or torn or not staging.parts:
+                odd = inspected.rows.where(is_sound & ~is_scanned)
+                again = [lookup_join(inspected.rows, paths, "file_path") for paths in torn]
+                staging.add(stream_records(reduce(DataFrame.unionByName, again, odd), root))
+
+            read = inspected.rows.where(is_sound).select("file_path")
+            for paths in staging.withdraw(_UNREADABLE):
+                bad = bad.union(paths.rows.withColumn("reason", F.lit(_UNREADABLE)))
+                self._refuse_unless_skipped(bad)
+                read = lookup_join(read, paths, "file_path", "left_anti")
+            parsed = staging.lines()
+            rejects = _numbered_from_header(parsing.rejected_lines(parsed), inspected)
+            rejects = rejects.unionByName(bad, allowMissingColumns=True)
+            yield FeedContent(read, parsing.loadable_lines(parsed), rejects)
+
+    def _refuse_unless_skipped(self, bad: DataFrame) -> None:
+        if not self.skip_bad_files:
+            named = ", ".join(f"{path} ({reason})" for path, reason in bad.take(5))
+            raise UnreadableFeedError(f"Cannot load {named}.")
 
 
 @dataclass(frozen=True)
@@ -138,22 +156,48 @@ class TableFeed:
 
     @contextmanager
     def open(self, files: Measured) -> Iterator[FeedContent]:
-        paths, rows = files.rows.select("file_path"), place_rows(self.rows, files)
-        yield FeedContent(paths, screening.accepted_rows(rows), screening.rejected_rows(rows))
-
-
-def _staged(parsed: DataFrame, path: str) -> DataFrame:
-    """Unpack and parse once. Later steps read splittable Parquet, and only their columns."""
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = parsed.withColumn("line_text", text_if_rejected)
-    try:
-        with default_settings(parsed.sparkSession, _PACKED_FILE_SIZING):
-            return written_to(path, parsed, _STAGING_OPTIONS)
-    except (Py4JJavaError, PySparkException) as error:
-        for line in str(error).splitlines():
-            if any(sign in line for sign in _DAMAGE_SIGNS):
-                raise UnreadableFeedError(f"A file is damaged: {line.strip()}") from error
-        raise
+        paths = files.rows.select("file_path")
+        with scratch_folder(paths.sparkSession, "placed") as folder:
+            rows = written_to(f"{folder}/rows", place_rows(self.rows, files), _STAGING_OPTIONS)
+            yield FeedContent(paths, screening.accepted_rows(rows), screening.rejected_rows(rows))
+
+
+class _Staging:
+    """Lines that are unpacked and parsed once. Later steps read only their columns, in parallel."""
+
+    def __init__(self, folder: str, file_format: FileFormat, carried: Sequence[str]) -> None:
+        self._folder, self._file_format = folder, file_format
+        self._carried = [name for name in carried if name != "file_path"]
+        self.parts: list[tuple[DataFrame, dict[str, int]]] = []
+
+    def add(self, lines: DataFrame) -> None:
+        parsed = parsing.parse_bound_lines(lines, self._file_format, self._carried)
+        reason, faults = F.col("reason"), Observation()
+        parsed = parsed.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        counts = [F.count_if(reason == fault).alias(fault) for fault in (parsing.TORN, _UNREADABLE)]
+        path = f"{self._folder}/{len(self.parts)}"
+        try:
+            with default_settings(lines.sparkSession, _PACKED_FILE_SIZING):
+                parsed = written_to(path, parsed.observe(faults, *counts), _STAGING_OPTIONS)
+        except (Py4JJavaError, PySparkException) as error:
+            for line in str(error).splitlines():
+                if any(sign in line for sign in _DAMAGE_SIGNS):
+                    raise UnreadableFeedError(f"A file is damaged: {line.strip()}") from error
+            raise
+        self.parts.append((parsed, faults.get))
+
+    def withdraw(self, fault: str) -> list[Measured]:
+        """Drop all lines of the files in which one has this fault, and return their paths."""
+        withdrawn = []
+        for number, (parsed, faults) in enumerate(self.parts):
+            if faults[fault]:
+                paths = parsed.where(F.col("reason") == fault).select("file_path").distinct()
+                withdrawn.append(paths := measure(paths))
+                self.parts[number] = lookup_join(parsed, paths, "file_path", "left_anti"), faults
+        return withdrawn
+
+    def lines(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (parsed for parsed, _ in self.parts))
 
 
 def _numbered_from_header(rejected: DataFrame, files: Measured) -> DataFrame:

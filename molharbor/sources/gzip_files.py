@@ -1,20 +1,20 @@
 """Look into gzip files one by one, so that a corrupt file is a finding and not a failed job.
 
-Spark's readers either abort on a corrupt file or keep the part they could read, and they cannot
-stop after a header. These two things are done here, in tasks and a block at a time, so that no
-file has to fit into memory.
+Spark's readers either abort on a corrupt file or keep the part they could read. They cannot stop
+after a header, and they refuse zero bytes after the gzip data. These things are done here, in tasks
+and a block at a time, so that no file has to fit into memory.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,20 +23,26 @@ from molharbor.operators.sizing import Measured
 from molharbor.schema import DEFAULT_FORMAT, FileFormat
 from molharbor.session import ship_with_tasks
 from molharbor.sources.locations import BLOCK_BYTES, FolderTree
+from molharbor.sources.records import join_records
 
 SOUND_STATUSES = ("ok", "header_only")
 
+# The packed bytes that one task unpacks, unless a single file is larger.
+TASK_BYTES = 32 << 20
+
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _HEADER_BLOCK_BYTES = 1 << 13
 _HEADERS_PER_TASK = 256
+_FILES_PER_STRIPE = 100_000
 _BATCH_ROWS = 5000
-_FINDINGS = "file_path string, byte_total bigint, header string, line_total bigint"
+_FINDINGS = "file_path string, byte_total bigint, header string, line_total bigint, padded boolean"
 _ARROW_FINDINGS = pa.schema(
     {
         "file_path": pa.string(),
         "byte_total": pa.int64(),
         "header": pa.string(),
         "line_total": pa.int64(),
+        "padded": pa.bool_(),
     }
 )
 
@@ -67,59 +73,80 @@ def verify_contents(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT)
     return _with_status(findings, file_format)
 
 
-def verify_files(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Add the findings of :func:`verify_contents` for each ``file_path`` under ``root``."""
-    findings = _examined(_spread(files.rows), root, _read_through, BLOCK_BYTES)
-    return _with_status(findings, file_format)
+def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Add the findings of :func:`verify_contents` for each ``file_path`` under ``root``.
 
+    Only the ends of a file are read, so damage after the header goes unnoticed. A file counts as
+    ``padded`` if its last four bytes, which should give the length of its text, are zero.
+    """
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = FolderTree(root)
+        for batch in batches:
+            findings = []
+            for path in batch["file_path"].to_pylist():
+                findings.append({"file_path": path, "byte_total": (size := tree.size(path))})
+                if size:
+                    findings[-1].update(_read_header(tree.blocks(path, _HEADER_BLOCK_BYTES)))
+                    findings[-1].update(padded=tree.tail(path, 4) == bytes(4))
+            examined = pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
+            for name in batch.drop_columns("file_path").column_names:
+                examined = examined.append_column(name, batch[name])
+            yield examined
 
-def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Like :func:`verify_files`, but damage after the header goes unnoticed."""
     rows = files.rows
     if files.row_total > _HEADERS_PER_TASK:
         rows = rows.repartition(math.ceil(files.row_total / _HEADERS_PER_TASK), "file_path")
-    return _with_status(_examined(rows, root, _read_header, _HEADER_BLOCK_BYTES), file_format)
+    schema = StructType([*StructType.fromDDL(_FINDINGS), *rows.drop("file_path").schema])
+    return _with_status(rows.mapInArrow(examine, schema.toNullable()), file_format)
 
 
-def unpack_lines(files: DataFrame, root: str) -> DataFrame:
-    """Repeat each row of ``files`` for each line of its file, as ``line_no`` and ``line_text``."""
+def unpack_records(files: DataFrame, root: str, file_total: int, byte_total: int) -> DataFrame:
+    """Repeat each row of ``files`` for each record of its file, as ``line_no`` and ``line_text``.
+
+    Both are null in one last row if the file turns out to be damaged. The totals size the tasks.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FolderTree(root)
         for batch in batches:
             for index, path in enumerate(batch["file_path"].to_pylist()):
-                first = 1
-                for lines in _split_lines(_unpack(tree.blocks(path))):
+                for numbers, records in _numbered_records(tree.blocks(path)):
                     yield (
-                        batch.take(np.full(len(lines), index))
-                        .append_column("line_no", pa.array(np.arange(first, first + len(lines))))
-                        .append_column("line_text", pa.array(lines, pa.string()))
+                        batch.take(np.full(len(records), index))
+                        .append_column("line_no", pa.array(numbers, pa.int64()))
+                        .append_column("line_text", pa.array(records, pa.string()))
                     )
-                    first += len(lines)
 
     added = {"line_no": F.lit(None).cast("long"), "line_text": F.lit(None).cast("string")}
     schema = files.withColumns(added).schema
-    return _spread(files).mapInArrow(lambda batches: _gathered(unpack(batches)), schema)
+    tasks = in_even_tasks(files, file_total, byte_total)
+    return tasks.mapInArrow(lambda batches: _gathered(unpack(batches)), schema)
 
 
-def _examined(
-    files: DataFrame, root: str, read: Callable[[Iterable[bytes]], dict], block_bytes: int
-) -> DataFrame:
-    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = FolderTree(root)
-        for batch in batches:
-            findings = []
-            for path in batch["file_path"].to_pylist():
-                size = tree.size(path)
-                content = {} if size is None else read(tree.blocks(path, block_bytes))
-                findings.append({"file_path": path, "byte_total": size, **content})
-            examined = pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
-            for name in batch.drop_columns("file_path").column_names:
-                examined = examined.append_column(name, batch[name])
-            yield examined
+def in_even_tasks(files: DataFrame, file_total: int, byte_total: int) -> DataFrame:
+    """Partition files by their ``byte_total``: into at least a task per core, of ``TASK_BYTES``.
 
-    schema = StructType([*StructType.fromDDL(_FINDINGS), *files.drop("file_path").schema])
-    return files.mapInArrow(examine, schema.toNullable())
+    The files are dealt to stripes of bounded length, and each stripe is cut by its running size.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(byte_total / TASK_BYTES))
+    stripes = max(1, math.ceil(file_total / _FILES_PER_STRIPE))
+    stripe = F.pmod(F.xxhash64("file_path"), F.lit(stripes))
+    so_far = F.sum("byte_total").over(Window.partitionBy(stripe).orderBy("byte_total", "file_path"))
+    task = F.floor((so_far - F.col("byte_total")) / max(1, byte_total / tasks)) * stripes + stripe
+    dealt = files.withColumn("_task", (task % tasks).cast("int")).repartitionById(tasks, "_task")
+    return dealt.drop("_task")
+
+
+def _numbered_records(packed_blocks: Iterable[bytes]) -> Iterator[tuple[Iterable, list]]:
+    first = 1
+    try:
+        for records in join_records(_split_lines(_unpack(packed_blocks))):
+            yield np.arange(first, first + len(records)), records
+            first += len(records)
+    except (zlib.error, UnicodeError):
+        yield [None], [None]
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +162,6 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Use every core: a short list of paths can stand for a lot of data."""
-    spark = files.sparkSession
-    return files.repartition(spark.sparkContext.defaultParallelism, "file_path")
-
-
 def _with_status(findings: DataFrame, file_format: FileFormat) -> DataFrame:
     status = (
         F.when(F.col("byte_total").isNull(), "missing")
@@ -154,11 +175,16 @@ def _with_status(findings: DataFrame, file_format: FileFormat) -> DataFrame:
 
 
 def _unpack(packed_blocks: Iterable[bytes]) -> Iterator[bytes]:
-    """The content of all gzip members. Raises ``zlib.error`` unless each is whole and sound."""
+    """The content of all gzip members, which zero bytes may follow.
+
+    Raises ``zlib.error`` unless each member is whole and sound.
+    """
     member = zlib.decompressobj(_GZIP_FRAMING)
     for packed in packed_blocks:
         while len(packed):
             if member.eof:
+                if not (packed := bytes(packed).lstrip(b"\0")):
+                    break
                 member = zlib.decompressobj(_GZIP_FRAMING)
             yield member.decompress(packed, 4 * BLOCK_BYTES)
             packed = member.unused_data if member.eof else member.unconsumed_tail
@@ -167,13 +193,12 @@ def _unpack(packed_blocks: Iterable[bytes]) -> Iterator[bytes]:
 
 
 def _split_lines(blocks: Iterable[bytes]) -> Iterator[list[str]]:
-    """Lists of whole lines without their ends. Raises ``UnicodeError`` unless they are UTF-8."""
+    """Lists of whole lines without their LF. Raises ``UnicodeError`` unless they are UTF-8."""
     pending: list[bytes] = []
     for block in chain(blocks, [b"\n"]):
         whole, line_end, rest = block.rpartition(b"\n")
         if line_end:
-            text = b"".join([*pending, whole]).decode()
-            yield text.removesuffix("\r").replace("\r\n", "\n").split("\n")
+            yield b"".join([*pending, whole]).decode().split("\n")
             pending = []
         pending.append(rest)
 
@@ -183,8 +208,8 @@ def _read_through(packed_blocks: Iterable[bytes]) -> dict:
     try:
         for lines in _split_lines(_unpack(packed_blocks)):
             if header is None:
-                header = lines.pop(0)
-            line_total += len(lines) - lines.count("")
+                header = lines.pop(0).removesuffix("\r")
+            line_total += len(lines) - lines.count("") - lines.count("\r")
     except (zlib.error, UnicodeError):
         return {}
     return {"header": header, "line_total": line_total}
@@ -192,6 +217,6 @@ def _read_through(packed_blocks: Iterable[bytes]) -> dict:
 
 def _read_header(packed_blocks: Iterable[bytes]) -> dict:
     try:
-        return {"header": next(_split_lines(_unpack(packed_blocks)))[0]}
+        return {"header": next(_split_lines(_unpack(packed_blocks)))[0].removesuffix("\r")}
     except (zlib.error, UnicodeError):
         return {}

@@ -7,20 +7,26 @@ next, and ``line_text`` has no line end.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molharbor.operators.sizing import Measured
 from molharbor.session import default_settings
-from molharbor.sources.gzip_files import unpack_lines
+from molharbor.sources.gzip_files import unpack_records
 from molharbor.storage import literal_path
 
 # A gzip file is unpacked by one task. If it holds more than one core's share of the load, and more
 # than this, its lines are spread over all cores before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
 
+# The text source needs its paths in one list. A scan takes so much of the table of files, which
+# bounds both that list and the broadcast that gives each line its file's columns.
+GROUP_BYTES = 32 << 20
+
 # Spark's reader picks the codec by suffix, skips names that start with '.' or '_', and
 # percent-encodes paths. These are the paths on which none of that matters.
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][A-Za-z0-9_.-]*/)*+[A-Za-z0-9][A-Za-z0-9_.-]*\.gz\z"
@@ -29,40 +35,44 @@ _PLAIN_PATH = r"\A(?:[A-Za-z0-9][A-Za-z0-9_.-]*/)*+[A-Za-z0-9][A-Za-z0-9_.-]*\.g
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_lines(files: Measured, root: str) -> DataFrame:
-    """Read lines with Spark's own text source wherever it can be used.
+def is_plain() -> Column:
+    """Whether Spark's text source can take a file: its name is ordinary and it is not padded."""
+    return F.col("file_path").rlike(_PLAIN_PATH) & ~F.col("padded")
 
-    It needs the paths in one list, so a list too long to broadcast is left to
-    :func:`stream_lines`, as are files with unusual names.
-    """
-    if not files.fits_broadcast:
-        return stream_lines(files, root)
 
+def scan_lines(files: Measured, root: str) -> Iterator[DataFrame]:
+    """Read plain files with Spark's text source, in one frame for each bounded group of them."""
     spark = files.rows.sparkSession
-    is_plain = F.col("file_path").rlike(_PLAIN_PATH)
-    described = sorted(set(files.rows.select("file_path", "byte_total", is_plain).collect()))
-    limit = _size_limit(spark, sum(size for _, size, _ in described))
-    small = [path for path, size, plain in described if plain and size <= limit]
-    large = [path for path, size, plain in described if plain and size > limit]
-
-    scans = [_scan(spark, root, small)] if small else []
-    if large:
-        scans.append(_spread(_scan(spark, root, large)))
-    parts = [_as_text(scan).join(files.join_side(), "file_path", "left") for scan in scans]
-    if len(small) + len(large) < len(described) or not parts:
-        parts.append(stream_lines(files.where(~is_plain), root))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def stream_lines(files: Measured, root: str) -> DataFrame:
-    """Read lines in tasks that open the files themselves, so that the list stays distributed."""
-    total, largest = files.rows.agg(F.sum("byte_total"), F.max("byte_total")).fillna(0).first()
-    limit = _size_limit(files.rows.sparkSession, total)
-    if largest <= limit:
-        return unpack_lines(files.rows, root)
+    groups = math.ceil(files.byte_total / GROUP_BYTES)
+    for number in range(groups):
+        group = files.rows.where(F.pmod(F.xxhash64("file_path"), F.lit(groups)) == number)
+        sizes = dict(sorted(group.select("file_path", "byte_total").collect()))
+        limit = _size_limit(spark, sum(sizes.values()))
+        small = [path for path, size in sizes.items() if size <= limit]
+        large = [path for path, size in sizes.items() if size > limit]
+        scans = [_scan(spark, root, small)] if small else []
+        if large:
+            scans.append(_spread(_scan(spark, root, large)))
+        if scans:
+            lines = _as_text(reduce(DataFrame.union, scans))
+            yield lines.join(F.broadcast(group), "file_path", "left")
+
+
+def stream_records(files: DataFrame, root: str) -> DataFrame:
+    """Read any files in tasks that open them themselves.
+
+    Here a line is a whole record, which keeps the line ends inside its quoted fields, and the
+    header is number 1. A file that turns out to be damaged ends in a row without a ``line_no``.
+    """
+    totals = files.agg(F.count("*"), F.sum("byte_total"), F.max("byte_total")).fillna(0).first()
+    file_total, byte_total, largest = totals
+    limit = _size_limit(files.sparkSession, byte_total)
     is_large = F.col("byte_total") > limit
-    large = _spread(unpack_lines(files.rows.where(is_large), root))
-    return unpack_lines(files.rows.where(~is_large), root).unionByName(large)
+    records = unpack_records(files.where(~is_large), root, file_total, byte_total)
+    if largest <= limit:
+        return records
+    large = unpack_records(files.where(is_large), root, file_total, byte_total)
+    return records.unionByName(_spread(large))
 
 
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:

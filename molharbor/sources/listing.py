@@ -6,20 +6,32 @@ although an empty manifest decides that its day loads nothing.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from molharbor.functions.paths import DAILY_ROOT, MANIFEST_NAME
-from molharbor.operators.sizing import measure
+from molharbor.operators.sizing import Measured, measure
 from molharbor.session import ship_with_tasks
 from molharbor.sources.locations import Entry, FolderTree, FtpTree, Location, is_inside_tree
 from molharbor.sources.tables import SCHEMAS
 from molharbor.storage import new_folder, written_to
 
+# A task goes on into so many of the folders that it finds, and hands the others back to be shared.
+FOLDERS_PER_TASK = 200
+
+_FILES_PER_BATCH = 10_000
 _ARROW_SCHEMA = pa.schema(
-    {"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "manifest_text": pa.string()}
+    {
+        "file_path": pa.string(),
+        "landed_at": pa.timestamp("us", "UTC"),
+        "manifest_text": pa.string(),
+        "folder": pa.string(),
+    }
 )
 
 ship_with_tasks(__name__)
@@ -28,48 +40,44 @@ ship_with_tasks(__name__)
 def list_feed(spark: SparkSession, location: Location, folders: Sequence[str] = ("",)) -> DataFrame:
     """The files below ``folders``, plus any files elsewhere that their manifests name.
 
-    A folder that does not exist adds nothing. The result is saved, so that every step of a
-    load sees the same files even while new ones land.
+    A folder that does not exist adds nothing. The tree is walked breadth first, in passes of ever
+    more tasks. The result is saved, so that every step of a load sees the same files even while
+    new ones land.
     """
     folders = list(folders)
-    with location.connect() as tree:
-        shares = [share for folder in folders for share in _shares(tree, folder)]
 
-    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = deque(folder for batch in batches for folder in batch["folder"].to_pylist())
         with location.connect() as tree:
-            for batch in batches:
-                for number in batch["id"].to_pylist():
-                    for files in _walk(tree, *shares[number]):
-                        described = list(_describe(tree, files, folders))
-                        yield pa.RecordBatch.from_pylist(described, _ARROW_SCHEMA)
-
-    tasks = min(len(shares), location.task_limit(spark.sparkContext.defaultParallelism))
-    numbers = spark.range(len(shares), numPartitions=max(1, tasks))
-    listed = measure(numbers.mapInArrow(list_shares, SCHEMAS["feed_files"]))
-    if listed.fits_broadcast:
-        return listed.rows.distinct()
+            for _ in range(len(waiting) + FOLDERS_PER_TASK):
+                entries = tree.entries(waiting.popleft()) if waiting else []
+                waiting.extend(entry.path for entry in entries if entry.is_folder)
+                files = [entry for entry in entries if not entry.is_folder]
+                for start in range(0, len(files), _FILES_PER_BATCH):
+                    described = _describe(tree, files[start : start + _FILES_PER_BATCH], folders)
+                    yield pa.RecordBatch.from_pylist(list(described), _ARROW_SCHEMA)
+        yield pa.RecordBatch.from_pylist([{"folder": folder} for folder in waiting], _ARROW_SCHEMA)
+
+    # A refused login should be a plain error, not a failed job.
+    with location.connect():
+        task_limit = location.task_limit(spark.sparkContext.defaultParallelism)
+    numbers = spark.range(len(folders), numPartitions=max(1, min(len(folders), task_limit)))
+    unvisited = numbers.select(F.get(F.lit([*folders, ""]), numbers.id.cast("int")).alias("folder"))
+    passes: list[Measured] = []
+    while True:
+        left = Observation()
+        found = unvisited.mapInArrow(walk, f"{SCHEMAS['feed_files']}, folder string")
+        passes.append(measure(found.observe(left, F.count("folder").alias("folders"))))
+        if not (tasks := min(left.get["folders"], task_limit)):
+            break
+        unvisited = passes[-1].rows.select("folder").dropna().repartition(tasks, "folder")
+
+    frames, row_totals, byte_totals = zip(*passes)
+    files = reduce(DataFrame.union, frames).where(F.col("folder").isNull()).drop("folder")
+    if Measured(files, sum(row_totals), sum(byte_totals)).fits_broadcast:
+        return files.coalesce(1).distinct()
     # Spark takes whatever comes of a few numbers for small. Files tell it the true size.
-    return written_to(new_folder(spark, "listing"), listed.rows.distinct())
-
-
-def _shares(tree: FolderTree | FtpTree, folder: str) -> Iterator[tuple[str, bool]]:
-    """Cut the top of the tree into (folder, whether to descend), down to months and archives."""
-    parent = folder.rpartition("/")[0]
-    if parent not in ("", DAILY_ROOT):
-        yield folder, True
-        return
-    yield folder, False
-    for entry in tree.entries(folder):
-        if entry.is_folder:
-            yield from _shares(tree, entry.path)
-
-
-def _walk(tree: FolderTree | FtpTree, folder: str, descend: bool) -> Iterator[list[Entry]]:
-    entries = tree.entries(folder)
-    yield [entry for entry in entries if not entry.is_folder]
-    for entry in entries:
-        if descend and entry.is_folder:
-            yield from _walk(tree, entry.path, descend)
+    return written_to(new_folder(spark, "listing"), files.distinct())
 
 
 def _describe(tree: FolderTree | FtpTree, files: list[Entry], folders: list[str]) -> Iterator[dict]:

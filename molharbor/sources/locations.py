@@ -127,6 +127,11 @@ class FolderTree:
             while block := stream.read(block_bytes):
                 yield block
 
+    def tail(self, path: str, byte_total: int) -> bytes:
+        """The last bytes of a file."""
+        with self._files.open_input_file(self._full(path)) as file:
+            return file.read_at(byte_total, max(0, file.size() - byte_total))
+
     def download(self, path: str, write: Callable[[bytes], object]) -> None:
         for block in self.blocks(path):
             write(block)

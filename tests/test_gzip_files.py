@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from molharbor.functions import tsv
 from molharbor.operators.sizing import measure
 from molharbor.plans.files import check_gzip_files
-from molharbor.sources import gzip_files
-from molharbor.sources.lines import read_lines
+from molharbor.sources import gzip_files, records
+from molharbor.sources.lines import scan_lines
 from molharbor.sources.tables import SCHEMAS
 from tests.feeds import HEADER, put
 from tests.support import REQUIRED, bag, fields_of, plan_of, table_rows, unpack
 
+RECORDS = st.lists(st.text('a\t"\r\n', max_size=4), min_size=2, max_size=3)
+
 
 def expected_finding(path, packed):
     if packed is None:
@@ -39,6 +41,7 @@ def test_a_file_cut_at_any_byte(spark):
     whole = gzip.compress(f"{HEADER}\r\n1\té".encode()[:-1]) + gzip.compress(b"\xa9\t\t\r\n\r\n2")
     files = [(str(size), whole[:size]) for size in range(len(whole) + 1)]
     files += [("no text", gzip.compress(b"")), ("no line end", gzip.compress(HEADER.encode()))]
+    files += [("padded", whole + bytes(9)), ("stray bytes", whole + b"\0x")]
     findings = gzip_files.verify_contents(spark.createDataFrame(files, SCHEMAS["gzip_files"]))
     assert bag(findings.select("file_path", "file_status", "byte_total", "line_total")) == bag(
         expected_finding(*file) for file in files
@@ -47,14 +50,41 @@ def test_a_file_cut_at_any_byte(spark):
 
 def test_lines_that_span_blocks_come_out_whole(spark, tmp_path):
     lines = [HEADER, "é" * 5_000_000, *(f"{n}\t{'C' * 300}" for n in range(30_000)), "", "last"]
-    put(tmp_path, "big", gzip.compress("\r\n".join(lines).encode()))
-    files = spark.createDataFrame([("big",)], "file_path string")
-    unpacked = sorted(gzip_files.unpack_lines(files, str(tmp_path)).collect())
-    assert [row[1:] for row in unpacked] == list(enumerate(lines, start=1))
-    findings = gzip_files.verify_files(measure(files), str(tmp_path))
+    packed = gzip.compress("\r\n".join(lines).encode())
+    put(tmp_path, "big", packed)
+    files = spark.createDataFrame([("big", len(packed))], "file_path string, byte_total long")
+    unpacked = sorted(gzip_files.unpack_records(files, str(tmp_path), 1, len(packed)).collect())
+    assert [row[2:] for row in unpacked] == list(enumerate(lines, start=1))
+    findings = gzip_files.verify_contents(files.withColumn("file_bytes", F.lit(packed)))
     assert findings.first().line_total == len(lines) - 2
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(RECORDS), st.integers(1, 4))
+def test_records_are_joined_wherever_their_lines_are_cut(rows, step):
+    def written(field):
+        return '"' + field.replace('"', '""') + '"' if set(field) - {"a"} else field
+
+    expected = ["\t".join(map(written, row)) for row in rows]
+    lines = "".join(f"{record}\r\n" for record in expected).split("\n")
+    joined = records.join_records(lines[n : n + step] for n in range(0, len(lines), step))
+    assert [record for part in joined for record in part] == [*expected, ""]
+
+
+def test_an_open_quote_holds_back_only_so_much(monkeypatch):
+    monkeypatch.setattr(records, "MAX_FIELD_CHARS", 10)
+    lines = ['1\t"torn', *["2\twhole"] * 5]
+    assert next(records.join_records([lines, ["more"]])) == lines
+
+
+def test_tasks_get_equal_shares_of_bytes(spark):
+    sizes = [n * n * 100 for n in range(200)]
+    files = spark.createDataFrame(list(enumerate(sizes)), "file_path string, byte_total long")
+    tasks = gzip_files.in_even_tasks(files, len(sizes), sum(sizes))
+    shares = [row[1] for row in tasks.groupBy(F.spark_partition_id()).sum().collect()]
+    assert len(shares) == 8 and max(shares) <= gzip_files.TASK_BYTES + max(sizes)
+
+
 @pytest.mark.parametrize(("first_lines", "shuffles"), [(100, 0), (5000, 1)])
 def test_only_a_file_that_dwarfs_the_others_is_spread(
     spark, tmp_path, monkeypatch, first_lines, shuffles
@@ -66,7 +96,7 @@ def test_only_a_file_that_dwarfs_the_others_is_spread(
         put(tmp_path, f"{number}.gz", content)
         sizes[f"{number}.gz"] = len(content)
     files = spark.createDataFrame(list(sizes.items()), "file_path string, byte_total long")
-    lines = read_lines(measure(files), f"file:{tmp_path}")
+    (lines,) = scan_lines(measure(files), f"file:{tmp_path}")
     assert plan_of(lines).count("hashpartitioning") == shuffles
     assert lines.count() == first_lines + 700
 

@@ -47,6 +47,11 @@ def test_the_whole_tree_is_listed_with_its_manifests(spark, server, has_mlsd):
     assert bag(listing.selectExpr("unix_seconds(landed_at)").distinct()) == bag([(1548471845,)])
 
 
+def test_a_large_tree_is_listed_in_several_passes(spark, server, monkeypatch):
+    monkeypatch.setattr("molharbor.sources.listing.FOLDERS_PER_TASK", 1)
+    assert bag(list_feed(spark, server()).select("file_path")) == bag(zip(DATA_FILES | TEXT_FILES))
+
+
 def test_a_day_is_listed_with_the_files_that_its_manifest_names(spark, server):
     listing = list_feed(spark, server(), ["frontfile/2019/01/26", "frontfile/2019/01/27"])
     assert sorted(row.file_path.removeprefix("frontfile/") for row in listing.collect()) == [
