@@ -11,6 +11,10 @@ STEREO_LAYERS = ("/b", "/t")
 # The markers that open its charge, proton and isotope layers.
 VARIANT_LAYERS = ("/q", "/p", "/i")
 
+# Whole layers: the four of stereochemistry, and those of charge and protons.
+_STEREO_PATTERN = "/[btms][^/]*"
+_CHARGE_PATTERN = "/[qp][^/]*"
+
 # The white space that copying and pasting leaves around a value, with the no-break space.
 PADDING = " \t\r\n\u00a0"
 
@@ -27,8 +31,39 @@ def strip_stereo(inchi: Column | str) -> Column:
 
 
 def skeleton(inchi: Column | str) -> Column:
-    """An InChI's formula, bonds and hydrogens, without charges, stereochemistry and isotopes."""
-    return _before_any(inchi, STEREO_LAYERS + VARIANT_LAYERS)
+    """An InChI's formula, bonds and hydrogens, without padding; null if nothing is left."""
+    return F.nullif(_before_any(unpadded(inchi), STEREO_LAYERS + VARIANT_LAYERS), F.lit(""))
+
+
+def layer_differences(one: Column | str, other: Column | str) -> dict[str, Column]:
+    """Whether two InChIs with one skeleton differ in stereochemistry, in charge and in isotopes.
+
+    The isotope layer may have stereo layers of its own. They describe its labels, so they are
+    compared only where those agree.
+    """
+
+    def parts(inchi: Column | str) -> list[Column]:
+        whole = unpadded(inchi)
+        main = F.substring_index(whole, "/i", 1)
+        isotopic = F.substr(whole, F.length(main) + 1)
+        return [
+            F.regexp_extract_all(main, F.lit(_STEREO_PATTERN), 0),
+            F.regexp_extract_all(main, F.lit(_CHARGE_PATTERN), 0),
+            F.regexp_replace(isotopic, _STEREO_PATTERN, ""),
+            isotopic,
+        ]
+
+    stereo, charge, labels, isotopic = (a != b for a, b in zip(parts(one), parts(other)))
+    return {
+        "stereo_differs": stereo | (isotopic & ~labels),
+        "charge_differs": charge,
+        "isotope_differs": labels,
+    }
+
+
+def strip_stereo_in_any_case(inchi: Column | str) -> Column:
+    """The flat form of an InChI whose case is in doubt. A formula such as 'BrH' is no layer."""
+    return F.regexp_replace(inchi, r"(?is)\A([^/]*+/[^/]*+.*?)/[bt].*", "$1")
 
 
 def unpadded(inchi: Column | str) -> Column:

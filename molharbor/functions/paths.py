@@ -74,6 +74,12 @@ def delivery_year(path: Column | str) -> Column:
     return F.regexp_extract(path, pattern, 1).try_cast("int")
 
 
+def delivery_date(path: Column | str) -> Column:
+    """The day whose directory a file lies in at any depth, else the first day of its year."""
+    start_of_year = F.make_date(F.nullif(delivery_year(path), F.lit(0)), F.lit(1), F.lit(1))
+    return F.coalesce(_matched_date(path, _DAY_DIRECTORY + "/"), start_of_year)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

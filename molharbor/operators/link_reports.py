@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.functions.inchi import (
+    layer_differences,
     skeleton,
     strip_stereo,
+    strip_stereo_in_any_case,
     tolerant_form,
     unpadded,
     without_prefix,
@@ -24,6 +26,9 @@ from molharbor.operators.linking import EXACT, NO_STEREO, identified, probes, st
 from molharbor.schema import KEY
 from molharbor.storage import checkpoint
 
+# A task pairs at most so many sets of one combination with the sets that follow them.
+_SETS_PER_SHARE = 64
+
 
 def without_exact_match(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of IDs with no exact link, and how many stored rows their flat form finds."""
@@ -45,26 +50,44 @@ def stereoisomer_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 def skeleton_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
     """For IDs that neither tier links, the stored rows with the same atoms and bonds.
 
-    ``relation`` is 'stereoisomer' if the flat forms agree, and otherwise 'charge_or_isotope'.
+    Padding is ignored. Three flags say which layers differ, and ``relation`` sums them up as
+    'charge_or_isotope', else 'stereoisomer', else 'identical'.
     """
-    is_isomer = strip_stereo("inchi") == strip_stereo("std_inchi")
-    relation = F.when(is_isomer, "stereoisomer").otherwise("charge_or_isotope")
-    return _missed_pairs(compounds, stored, skeleton, "inchi").withColumn("relation", relation)
+    differs = layer_differences("inchi", "std_inchi")
+    relation = (
+        F.when(F.col("charge_differs") | F.col("isotope_differs"), "charge_or_isotope")
+        .when(F.col("stereo_differs"), "stereoisomer")
+        .otherwise("identical")
+    )
+    pairs = _missed_pairs(compounds, stored, skeleton, "inchi")
+    return pairs.withColumns(differs).withColumn("relation", relation)
 
 
 def misspelt_links(compounds: DataFrame, stored: DataFrame) -> DataFrame:
-    """For IDs that neither tier links, the stored rows whose InChI is only written differently.
+    """For IDs that neither tier links, the links that they would have if spelling did not matter.
 
-    ``difference`` is the mildest repair that makes the two equal: 'spaces', 'prefix' or 'case'.
+    Both tiers are tried again without padding, prefix and case, the second only for IDs that the
+    first still misses. ``difference`` is the mildest repair that makes the link: 'spaces', 'prefix'
+    or 'case'.
     """
-    own, found = unpadded("inchi"), unpadded("std_inchi")
-    difference = (
-        F.when(own == found, "spaces")
-        .when(without_prefix(own) == without_prefix(found), "prefix")
-        .otherwise("case")
-    )
-    pairs = _missed_pairs(compounds, stored, tolerant_form, "inchi")
-    return pairs.withColumn("difference", difference)
+    missed = checkpoint(_missed(compounds, stored).distinct())
+    records = _records_by_form(stored, tolerant_form)
+
+    def tier(name: str, compared: Column) -> DataFrame:
+        asked = missed.withColumns({"_own": unpadded(compared), "_form": tolerant_form(compared)})
+        own, found = F.col("_own"), unpadded("std_inchi")
+        difference = (
+            F.when(own == found, "spaces")
+            .when(without_prefix(own) == without_prefix(found), "prefix")
+            .otherwise("case")
+        )
+        pairs = many_to_many_join(asked, records, "_form")
+        pairs = pairs.withColumns({"difference": difference, "match_type": F.lit(name)})
+        return pairs.drop("_own", "_form")
+
+    exact = checkpoint(tier(EXACT, F.col("inchi")))
+    fallback = checkpoint(tier(NO_STEREO, strip_stereo_in_any_case("inchi")))
+    return exact.unionByName(_excluding_ids(fallback, exact))
 
 
 def coverage_by_set(compounds: DataFrame, stored: DataFrame) -> DataFrame:
@@ -108,6 +131,7 @@ def set_overlaps(compounds: DataFrame, stored: DataFrame) -> DataFrame:
 
     Structures are grouped by the combination of sets that reaches them. Pairs of sets are then
     formed once per distinct combination, not per compound, and every such pair is a result row.
+    A long combination is shared among many tasks first.
     """
     hits = _hits(compounds.select("compound_id", "compound_set", "inchi"), stored)
     hits = checkpoint(hits.drop("inchi", "last_id"))
@@ -120,9 +144,17 @@ def set_overlaps(compounds: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("sets")
         .agg(F.sum("records").alias("records"))
     )
-    members = combinations.select("*", F.posexplode("sets").alias("position", "set_a"))
-    sizes = members.groupBy("set_a").agg(F.sum("records").alias("size_a"))
-    later_sets = F.slice("sets", F.col("position") + 2, F.size("sets"))
+    sizes = combinations.select("records", F.explode("sets").alias("set_a"))
+    sizes = sizes.groupBy("set_a").agg(F.sum("records").alias("size_a"))
+    starts = F.sequence(F.lit(0), F.size("sets") - 1, F.lit(_SETS_PER_SHARE))
+    own_sets = F.slice("sets", F.col("start") + 1, _SETS_PER_SHARE)
+    tasks = int(combinations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (
+        combinations.withColumn("start", F.explode(starts))
+        .repartition(tasks, "start", "sets")
+        .select("*", F.posexplode(own_sets).alias("position", "set_a"))
+    )
+    later_sets = F.slice("sets", F.col("start") + F.col("position") + 2, F.size("sets"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared_total")
     return (
         members.select("set_a", F.explode(later_sets).alias("set_b"), "records")
@@ -190,13 +222,21 @@ def _missed_pairs(
     compounds: DataFrame, stored: DataFrame, form: Callable[[str], Column], *columns: str
 ) -> DataFrame:
     """Pair the IDs that neither tier links with the stored rows whose InChI has the same form."""
-    named = identified(compounds)
     shape = form("inchi").alias("_form")
-    missed = _excluding_ids(named, _hits(named, stored)).select("compound_id", *columns, shape)
-    records = stored_inchis(stored).select(KEY, shape, F.col("inchi").alias("std_inchi"))
+    missed = _missed(compounds, stored).select("compound_id", *columns, shape)
+    records = _records_by_form(stored, form)
     return many_to_many_join(checkpoint(missed.distinct()), records, "_form").drop("_form")
 
 
+def _missed(compounds: DataFrame, stored: DataFrame) -> DataFrame:
+    named = identified(compounds)
+    return _excluding_ids(named, _hits(named, stored))
+
+
+def _records_by_form(stored: DataFrame, form: Callable[[str], Column]) -> DataFrame:
+    return stored.select(KEY, "std_inchi", form("std_inchi").alias("_form")).dropna()
+
+
 def _records_per_inchi(stored: DataFrame, compounds: DataFrame) -> DataFrame:
     """The number and ID range of the stored rows of at least each InChI that compounds ask for."""
     return (

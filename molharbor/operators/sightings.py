@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.functions import paths
+from molharbor.functions.inchi import unpadded
 from molharbor.operators.dedup import group_by_text
-from molharbor.operators.joins import many_to_many_join, many_to_one_join, prefilter
+from molharbor.operators.joins import lookup_join, many_to_many_join, many_to_one_join, prefilter
 from molharbor.operators.linking import identified
 from molharbor.storage import checkpoint
 
@@ -46,34 +47,34 @@ def first_sightings(compounds: DataFrame, archive: DataFrame, daily: DataFrame)
 def novelty_at_registration(compounds: DataFrame, rows: DataFrame) -> DataFrame:
     """Per ``compound_id``: had the feed shown one of its structures when it was first registered?
 
-    ``published_on`` is the day of the earliest drop with an exact match. An archive has no days, so
-    its rows count from the start of its year, which errs towards 'known'. ``novelty`` is
-    'unpublished', 'undated' (no time of registration), 'known' or 'published_later'.
+    ``published_on`` is the day of the earliest drop with an exact match, subfolders included. Where
+    a path gives only a year, its rows count from that year's start, which errs towards 'known'.
+    ``novelty`` is the first that applies of
+
+    * 'unpublished': the feed has never shown it;
+    * 'undated': it has no time of registration;
+    * 'known': it was shown by the day of its registration;
+    * 'seen_undated': it was shown, perhaps earlier, in a file whose path gives no date;
+    * 'published_later'.
     """
-    members = (
-        compounds.where(F.col("compound_id").isNotNull())
-        .groupBy("compound_id", "inchi")
-        .agg(paths.utc_date(F.min("registered_at")).alias("registered_on"))
-    )
-    start_of_year = F.make_date(paths.archive_year("file_path"), F.lit(1), F.lit(1))
-    first_days = (
-        prefilter(_structures(rows, "file_path"), compounds, "inchi")
-        .groupBy("inchi")
-        .agg(F.min(F.coalesce(paths.feed_date("file_path"), start_of_year)).alias("published_on"))
-    )
-    registered, published = F.col("registered_on"), F.col("published_on")
-    novelty = (
-        F.when(published.isNull(), "unpublished")
-        .when(registered.isNull(), "undated")
-        .when(published <= registered, "known")
-        .otherwise("published_later")
-    )
-    return (
-        many_to_one_join(members, first_days, "inchi", "left")
-        .groupBy("compound_id")
-        .agg(F.min(registered).alias("registered_on"), F.min(published).alias("published_on"))
-        .withColumn("novelty", novelty)
-    )
+    shown = prefilter(_structures(rows, "file_path"), compounds, "inchi")
+    return _novelty(compounds, shown.withColumn("shown_on", paths.delivery_date("file_path")))
+
+
+def novelty_by_patent_date(compounds: DataFrame, rows: DataFrame, patents: DataFrame) -> DataFrame:
+    """Like :func:`novelty_at_registration`, but a row counts from its patent's publication.
+
+    ``patents`` is a register of ``patent_no`` and ``published_on``. Numbers are matched without
+    padding and case, and the earliest of several dates holds. A row that was delivered earlier
+    still, or whose patent has no date, counts from its delivery.
+    """
+    number = F.nullif(F.upper(unpadded("patent_no")), F.lit("")).alias("patent_no")
+    register = patents.groupBy(number).agg(F.min("published_on").alias("published_on")).dropna()
+    shown = prefilter(_structures(rows, "file_path", "patent_no"), compounds, "inchi")
+    shown = shown.select("inchi", number, paths.delivery_date("file_path").alias("delivered_on"))
+    dated = lookup_join(checkpoint(shown.distinct()), register, "patent_no", "left")
+    earliest = F.least("published_on", "delivered_on")
+    return _novelty(compounds, dated.withColumn("shown_on", earliest))
 
 
 def citing_patents(compounds: DataFrame, rows: DataFrame) -> DataFrame:
@@ -93,5 +94,28 @@ def citing_patents(compounds: DataFrame, rows: DataFrame) -> DataFrame:
     return shared.join(sizes, "patent_no").withColumn("patent_share", share)
 
 
+def _novelty(compounds: DataFrame, shown: DataFrame) -> DataFrame:
+    members = (
+        compounds.where(F.col("compound_id").isNotNull())
+        .groupBy("compound_id", "inchi")
+        .agg(paths.utc_date(F.min("registered_at")).alias("registered_on"))
+    )
+    first_days = shown.groupBy("inchi").agg(
+        F.min("shown_on").alias("published_on"), F.bool_or(F.isnull("shown_on")).alias("undated")
+    )
+    registered, published = F.min("registered_on"), F.min("published_on")
+    novelty = (
+        F.when(F.count("undated") == 0, "unpublished")
+        .when(registered.isNull(), "undated")
+        .when(published <= registered, "known")
+        .when(F.bool_or("undated"), "seen_undated")
+        .otherwise("published_later")
+    )
+    per_compound = many_to_one_join(members, first_days, "inchi", "left").groupBy("compound_id")
+    return per_compound.agg(
+        registered.alias("registered_on"), published.alias("published_on"), novelty.alias("novelty")
+    )
+
+
 def _structures(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.col("std_inchi").alias("inchi")).where(F.col("inchi") != "")

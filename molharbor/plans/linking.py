@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molharbor.jobs.link_history import update_link_history
 from molharbor.operators import link_reports, sightings
 from molharbor.operators.dedup import keep_first
 from molharbor.operators.linking import link_compounds
 from molharbor.operators.screening import accepted_rows
 from molharbor.plans import sql
+from molharbor.plans.loads import DAY_WINNERS
 from molharbor.schema import KEY
+from molharbor.sinks.table import VersionedTable
 from molharbor.sources.tables import read_delivered_rows, read_table, read_tables
+from molharbor.storage import new_folder
 
 
 def _compounds_and_store(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -64,14 +68,48 @@ def link_same_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_reports.skeleton_links(*_compounds_and_store(spark, data_dir))
 
 
-SKELETON_LINKS_SQL = f"""
-    SELECT DISTINCT compound_id, inchi, chem_id, std_inchi,
-           if({sql.flat("std_inchi")} = {sql.flat("inchi")}, 'stereoisomer', 'charge_or_isotope')
-               AS relation
-    FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
-    JOIN structures ON regexp_replace(std_inchi, '(?s)/[qpbti].*', '')
-                     = regexp_replace(inchi, '(?s)/[qpbti].*', '')
-    WHERE compound_id IS NOT NULL"""
+def _unpadded(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\s\xa0]+|[\s\xa0]+$', '', 'g')"
+
+
+def _skeleton_links(compounds: str) -> str:
+    def layers(table: str, inchi: str) -> str:
+        return f"""(
+            SELECT *, regexp_replace({_unpadded(inchi)}, '(?s)/[qpbti].*', '') AS skeleton,
+                   string_split({_unpadded(inchi)}, '/')[2:] AS parts,
+                   coalesce(list_position([p[1] FOR p IN parts], 'i'), len(parts) + 1) AS i,
+                   [p FOR p IN parts[:i - 1] IF p[1] IN ('b', 't', 'm', 's')] AS stereo,
+                   [p FOR p IN parts[:i - 1] IF p[1] IN ('q', 'p')] AS charge,
+                   [p FOR p IN parts[i:] IF p[1] NOT IN ('b', 't', 'm', 's')] AS labels
+            FROM {table})"""
+
+    return f"""
+        WITH own AS (SELECT DISTINCT compound_id, inchi FROM {compounds} WHERE compound_id NOTNULL),
+        missed AS (
+            FROM own WHERE compound_id NOT IN (
+                SELECT compound_id FROM own
+                WHERE inchi IN (SELECT std_inchi FROM structures)
+                   OR {sql.flat("inchi")} IN (SELECT std_inchi FROM structures)))
+        SELECT compound_id, inchi, chem_id, std_inchi,
+               a.stereo <> b.stereo OR a.labels = b.labels AND a.parts[a.i:] <> b.parts[b.i:]
+                   AS stereo_differs,
+               a.charge <> b.charge AS charge_differs, a.labels <> b.labels AS isotope_differs,
+               CASE WHEN charge_differs OR isotope_differs THEN 'charge_or_isotope'
+                    WHEN stereo_differs THEN 'stereoisomer' ELSE 'identical' END AS relation
+        FROM {layers("missed", "inchi")} a JOIN {layers("structures", "std_inchi")} b
+        USING (skeleton) WHERE skeleton <> ''"""
+
+
+SKELETON_LINKS_SQL = _skeleton_links("house_compounds")
+
+
+def link_charged_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patented forms of the compounds that were registered as ions and that both tiers miss."""
+    tables = read_tables(spark, data_dir, "charged_compounds", "structures")
+    return link_reports.skeleton_links(*tables)
+
+
+CHARGED_FORM_LINKS_SQL = _skeleton_links("charged_compounds")
 
 
 def link_misspelt_inchis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,21 +117,26 @@ def link_misspelt_inchis(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_reports.misspelt_links(*_compounds_and_store(spark, data_dir))
 
 
-MISSPELT_LINKS_SQL = rf"""
+MISSPELT_LINKS_SQL = f"""
     WITH missed AS (
-        SELECT DISTINCT compound_id, inchi,
-               regexp_replace(inchi, '^[\s\xa0]+|[\s\xa0]+$', '', 'g') AS a
+        SELECT DISTINCT compound_id, inchi, string_split(inchi, '/') AS parts,
+               list_position([lower(p[1]) IN ('b', 't') FOR p IN parts[3:]], true) + 1 AS kept
         FROM house_compounds ANTI JOIN ({sql.links()}) USING (compound_id)
         WHERE compound_id IS NOT NULL),
+    tried AS (
+        SELECT *, {_unpadded("form")} AS a, regexp_replace(a, '(?i)^inchi=', '') AS bare_a
+        FROM (SELECT *, inchi AS form, 'exact' AS match_type FROM missed
+              UNION ALL
+              SELECT *, array_to_string(parts[:kept], '/'), 'no_stereo' FROM missed)),
     stored AS (
-        SELECT *, regexp_replace(std_inchi, '^[\s\xa0]+|[\s\xa0]+$', '', 'g') AS b FROM structures)
+        SELECT *, {_unpadded("std_inchi")} AS b, regexp_replace(b, '(?i)^inchi=', '') AS bare_b
+        FROM structures)
     SELECT compound_id, inchi, chem_id, std_inchi,
            CASE WHEN a = b THEN 'spaces' WHEN bare_a = bare_b THEN 'prefix' ELSE 'case' END
-               AS difference
-    FROM (SELECT *, regexp_replace(a, '(?i)^inchi=', '') AS bare_a FROM missed)
-    JOIN (SELECT *, regexp_replace(b, '(?i)^inchi=', '') AS bare_b FROM stored)
-      ON lower(bare_a) = lower(bare_b)
-    WHERE bare_a <> ''"""
+               AS difference,
+           match_type
+    FROM tried JOIN stored ON lower(bare_a) = lower(bare_b) WHERE bare_a <> ''
+    QUALIFY match_type = min(match_type) OVER (PARTITION BY compound_id)"""
 
 
 def link_coverage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +189,42 @@ LINK_CHANGES_SQL = f"""
     WHERE compound_id IS NOT NULL AND match_before IS DISTINCT FROM match_after"""
 
 
+def link_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """When each link appeared, changed tier or was lost. The table ``target`` is kept current."""
+    history = VersionedTable(spark, target or new_folder(spark, "link-history"))
+    feed = read_tables(spark, data_dir, "feed_files", "daily_rows")
+    return history.read(update_link_history(history, *_compounds_and_store(spark, data_dir), *feed))
+
+
+# Links the whole store anew after every day, and then looks for unbroken runs of days.
+LINK_PERIODS_SQL = f"""
+    WITH {DAY_WINNERS},
+    days AS (
+        SELECT feed_date, row_number() OVER (ORDER BY feed_date NULLS FIRST) AS step
+        FROM (SELECT feed_date FROM day_winners UNION SELECT NULL)),
+    versions AS (
+        SELECT chem_id, std_inchi, 1 AS since FROM structures
+        UNION ALL
+        SELECT chem_id, std_inchi, step FROM day_winners JOIN days USING (feed_date)),
+    stores AS (
+        SELECT step, chem_id, nullif(arg_max_null(std_inchi, since), '') AS std_inchi
+        FROM versions JOIN days ON since <= step GROUP BY step, chem_id),
+    asked AS (
+        SELECT compound_id, inchi, 'exact' AS match_type FROM house_compounds
+        UNION SELECT compound_id, {sql.flat("inchi")}, 'no_stereo' FROM house_compounds),
+    links AS (
+        SELECT step, compound_id, chem_id, match_type FROM asked JOIN stores ON std_inchi = inchi
+        WHERE compound_id IS NOT NULL
+        QUALIFY match_type = min(match_type) OVER (PARTITION BY step, compound_id)),
+    runs AS (
+        SELECT compound_id, chem_id, match_type, min(step) AS first, max(step) + 1 AS past
+        FROM (SELECT *, step - row_number() OVER (
+                  PARTITION BY compound_id, chem_id, match_type ORDER BY step) AS run FROM links)
+        GROUP BY compound_id, chem_id, match_type, run)
+    SELECT compound_id, chem_id, match_type, a.feed_date AS valid_from, b.feed_date AS valid_to
+    FROM runs JOIN days a ON a.step = first LEFT JOIN days b ON b.step = past"""
+
+
 def first_patent_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each of the user's structures first came, in which patent, and how many cite it."""
     tables = read_tables(spark, data_dir, "house_compounds", "archive_rows", "daily_rows")
@@ -172,20 +251,42 @@ def novelty_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.novelty_at_registration(compounds, read_delivered_rows(spark, data_dir))
 
 
-NOVELTY_SQL = f"""
-    WITH shown AS (
-        SELECT DISTINCT std_inchi AS inchi,
-               coalesce({sql.day_of("file_path")},
-                        make_date({sql.archive_of("file_path")}[:4]::INT, 1, 1)) AS shown_on
-        FROM {sql.DELIVERED} WHERE std_inchi <> '')
-    SELECT compound_id, {sql.utc_day("min(registered_at)")} AS registered_on,
-           min(shown_on) AS published_on,
-           CASE WHEN published_on IS NULL THEN 'unpublished'
-                WHEN registered_on IS NULL THEN 'undated'
-                WHEN published_on <= registered_on THEN 'known'
-                ELSE 'published_later' END AS novelty
-    FROM house_compounds LEFT JOIN shown USING (inchi)
-    WHERE compound_id IS NOT NULL GROUP BY compound_id"""
+_DELIVERED_ON = rf"""coalesce(
+    {sql.day_of_directory("regexp_extract(file_path, '^(.{20})/', 1)")},
+    make_date(try_cast(regexp_extract(file_path, '^(?:back|front)file/(\d{{4}})', 1) AS INT), 1, 1)
+)"""
+
+
+def _novelty(shown_on: str) -> str:
+    return f"""
+        WITH shown AS (
+            SELECT DISTINCT std_inchi, {shown_on} AS shown_on
+            FROM {sql.DELIVERED} delivered WHERE std_inchi <> '')
+        SELECT compound_id, {sql.utc_day("min(registered_at)")} AS registered_on,
+               min(shown_on) AS published_on,
+               CASE WHEN count(std_inchi) = 0 THEN 'unpublished'
+                    WHEN registered_on IS NULL THEN 'undated'
+                    WHEN published_on <= registered_on THEN 'known'
+                    WHEN count(shown_on) < count(std_inchi) THEN 'seen_undated'
+                    ELSE 'published_later' END AS novelty
+        FROM house_compounds LEFT JOIN shown ON std_inchi = inchi
+        WHERE compound_id IS NOT NULL GROUP BY compound_id"""
+
+
+NOVELTY_SQL = _novelty(_DELIVERED_ON)
+
+
+def novelty_by_patent_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same question, answered by when the citing patents were published."""
+    compounds, patents = read_tables(spark, data_dir, "house_compounds", "patent_dates")
+    rows = read_delivered_rows(spark, data_dir)
+    return sightings.novelty_by_patent_date(compounds, rows, patents)
+
+
+PATENT_DATED_NOVELTY_SQL = _novelty(f"""least({_DELIVERED_ON}, (
+    SELECT min(published_on) FROM patent_dates
+    WHERE nullif(upper({_unpadded("patent_no")}), '')
+        = upper({_unpadded("delivered.patent_no")})))""")
 
 
 def patents_citing_sets(spark: SparkSession, data_dir: str) -> DataFrame:

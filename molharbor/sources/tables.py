@@ -21,6 +21,8 @@ SCHEMAS = {
     "house_compounds": (
         "compound_id bigint, inchi string, compound_set string, registered_at timestamp"
     ),
+    "charged_compounds": "compound_id bigint, inchi string",
+    "patent_dates": "record_id bigint, patent_no string, published_on date",
     "raw_lines": "file_path string, line_no bigint, line_text string",
     "gzip_files": "file_path string, file_bytes binary",
     "backlog_lines": "line_no bigint, line_text string",

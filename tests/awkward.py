@@ -114,6 +114,13 @@ def tables(seed):
         ],
         "backlog_lines": list(enumerate(_backlog(rng), start=-2)),
         "load_requests": [_request(rng, number) for number in rng.sample(range(-50, 50), 40)],
+        "charged_compounds": [
+            (pick(IDS), f"InChI=1S/C{n % 30}{pick(['/p+1', '/q-1', ''])}{pick(LAYERS)}")
+            for n in range(200)
+        ],
+        "patent_dates": [
+            (n, pick([*PATENTS, " XA-1"]), pick([None, date(2012, 5, 5), *DAYS])) for n in range(9)
+        ],
     }
 
 

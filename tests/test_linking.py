@@ -1,10 +1,13 @@
 """Which pairs the two tiers link."""
 
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
 from molharbor import link_compounds
 from molharbor.operators import link_reports
-from tests.support import bag
+from tests.support import bag, plan_of
 
 ETHANOL = "InChI=1S/C2H6O/c1-2-3/h3H,2H2,1H3"
 ALANINE = "InChI=1S/C3H7NO2/c1-2(4)3(5)6/h2H,4H2,1H3,(H,5,6)"
@@ -70,20 +73,52 @@ def test_few_compounds_against_a_large_store(spark, settings, compounds, stored,
         assert bag(link_compounds(*tables, "name", "structure")) == bag(EXACT + FLAT)
 
 
-def test_near_misses_are_only_sought_for_compounds_without_a_link(spark, stored):
-    inchis = [
-        f"{ETHANOL}/i1+1",
-        f"{LACTIC_ACID}/p-1",
-        f"{LACTIC_ACID}/t2-/m1/s1",
-        f"\u00a0{ETHANOL} ",
-        ETHANOL.removeprefix("InChI="),
-        ETHANOL.lower(),
+def near_misses(report, stored, inchis, *columns):
+    """A report's findings for each InChI. The ID -1 has them all, and an exact link besides."""
+    rows = [*enumerate(inchis), (-1, BUTENE), *((-1, inchi) for inchi in inchis)]
+    compounds = stored.sparkSession.createDataFrame(rows, "compound_id long, inchi string")
+    return bag(report(compounds, stored).select("inchi", "chem_id", *columns))
+
+
+def test_related_forms_are_compared_layer_by_layer(spark, stored):
+    labelled = "InChI=1S/CH4O/c1-2/h2H,1H3/i1DT"
+    cases = [
+        (f"{ETHANOL}/i1+1", 1, False, False, True, "charge_or_isotope"),
+        (f"{LACTIC_ACID}/p-1", 6, True, True, False, "charge_or_isotope"),
+        (f"{LACTIC_ACID}/p-1/t2-/m0/s1", 6, False, True, False, "charge_or_isotope"),
+        (f"{LACTIC_ACID}/t2-/m1/s1", 6, True, False, False, "stereoisomer"),
+        (f"{LACTIC_ACID}/t2-/m0/s1/i1+1", 6, False, False, True, "charge_or_isotope"),
+        (f"{LACTIC_ACID}/t2-/m0/s1/i1D/t1-", 6, False, False, True, "charge_or_isotope"),
+        (f"\t{LACTIC_ACID}/t2-/m0/s1 ", 6, False, False, False, "identical"),
+        (f"{labelled}/t1-/m1/s1", 8, True, False, False, "stereoisomer"),
+    ]
+    more = spark.createDataFrame([(8, f"{labelled}/t1-/m0/s1"), (9, "  ")], stored.schema)
+    flags = "stereo_differs", "charge_differs", "isotope_differs", "relation"
+    inchis = [" ", *(case[0] for case in cases)]
+    found = near_misses(link_reports.skeleton_links, stored.union(more), inchis, *flags)
+    assert found == bag(cases)
+
+
+def test_misspelt_inchis_are_tried_in_both_tiers(spark, stored):
+    cases = [
+        (f"\u00a0{ETHANOL} ", 1, "spaces", "exact"),
+        (ETHANOL.removeprefix("InChI="), 1, "prefix", "exact"),
+        (ETHANOL.lower(), 1, "case", "exact"),
+        (f"{ALANINE}/t2-/m0/s1".lower(), 3, "case", "exact"),
+        (f" {ALANINE}/t2-/m1/s1", 2, "spaces", "no_stereo"),
+        (f"{ALANINE}/t2-/m1/s1".removeprefix("InChI="), 2, "prefix", "no_stereo"),
+        (f"{ALANINE}/t2-/m1/s1".upper(), 2, "case", "no_stereo"),
+        ("inchi=1s/brclfp/c1-4(2)3/t4-/m0/s1", 8, "case", "no_stereo"),
     ]
-    rows = [*enumerate(inchis), (9, BUTENE), *((9, inchi) for inchi in inchis)]
-    compounds = spark.createDataFrame(rows, "compound_id long, inchi string")
-    related = link_reports.skeleton_links(compounds, stored).drop("inchi", "std_inchi")
-    assert bag(related) == bag(
-        [(0, 1, "charge_or_isotope"), (1, 6, "charge_or_isotope"), (2, 6, "stereoisomer")]
-    )
-    misspelt = link_reports.misspelt_links(compounds, stored).drop("inchi", "std_inchi")
-    assert bag(misspelt) == bag([(3, 1, "spaces"), (4, 1, "prefix"), (5, 1, "case")])
+    more = spark.createDataFrame([(8, "InChI=1S/BrClFP/c1-4(2)3")], stored.schema)
+    inchis, columns = [case[0] for case in cases], ("difference", "match_type")
+    found = near_misses(link_reports.misspelt_links, stored.union(more), inchis, *columns)
+    assert found == bag(cases)
+
+
+def test_the_pairs_of_a_structure_in_very_many_sets_are_all_formed(spark, stored):
+    compounds = spark.range(200).selectExpr("id compound_id", "string(id) compound_set")
+    overlaps = link_reports.set_overlaps(compounds.withColumn("inchi", F.lit(BUTENE)), stored)
+    pairs = combinations(sorted(map(str, range(200))), 2)
+    assert bag(overlaps) == bag((*pair, 2, 1.0) for pair in pairs)
+    assert "hashpartitioning(start" in plan_of(overlaps)

@@ -42,10 +42,13 @@ STATEMENTS = {
     linking.link_coverage_by_set: linking.SET_COVERAGE_SQL,
     linking.compound_set_overlap: linking.SET_OVERLAPS_SQL,
     linking.link_changes_after_load: linking.LINK_CHANGES_SQL,
+    linking.link_history: linking.LINK_PERIODS_SQL,
     linking.first_patent_sighting: linking.FIRST_SIGHTINGS_SQL,
     linking.link_same_skeleton: linking.SKELETON_LINKS_SQL,
+    linking.link_charged_forms: linking.CHARGED_FORM_LINKS_SQL,
     linking.link_misspelt_inchis: linking.MISSPELT_LINKS_SQL,
     linking.novelty_at_registration: linking.NOVELTY_SQL,
+    linking.novelty_by_patent_date: linking.PATENT_DATED_NOVELTY_SQL,
     linking.patents_citing_sets: linking.CITING_PATENTS_SQL,
     curation.shared_inchi_ids: curation.SHARED_INCHI_IDS_SQL,
     curation.stereo_families: curation.STEREO_FAMILIES_SQL,
