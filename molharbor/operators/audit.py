@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from molharbor.operators import schedule, worklist
 from molharbor.operators.joins import lookup_join
 from molharbor.operators.merge import side_by_side
+from molharbor.operators.pruning import near_paths
 from molharbor.operators.screening import is_accepted
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import KEY, TEXT_COLUMNS
@@ -27,7 +28,8 @@ def with_row_totals(files: DataFrame, rows: DataFrame) -> DataFrame:
 def compounds_by(rows: DataFrame, work: Measured, *columns: str) -> DataFrame:
     """The ID of each row, once per use of its file, with those columns of the work list."""
     uses = work.narrowed(work.rows.where("listed").select("file_path", *columns))
-    return lookup_join(rows.select("file_path", KEY), uses, "file_path").drop("file_path")
+    ids = rows.where(near_paths(uses.rows)).select("file_path", KEY)
+    return lookup_join(ids, uses, "file_path").drop("file_path")
 
 
 def batch_totals(batches: DataFrame, held: DataFrame, stored: DataFrame) -> DataFrame:
