@@ -25,7 +25,6 @@ from molharbor.operators.merge import MergePolicy
 from molharbor.operators.worklist import FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR
 from molharbor.schema import DEFAULT_FORMAT, KEY, FileFormat
 from molharbor.session import build_session
-from molharbor.sinks.catalog_store import CatalogStore
 from molharbor.sinks.database_store import DatabaseStore
 from molharbor.sinks.journal import Journal
 from molharbor.sinks.stores import ParquetStore, Store
@@ -82,9 +81,7 @@ def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     if arguments.db_kind:
         return DatabaseStore(_database(spark, arguments), arguments.store, arguments.db_id_column)
-    if arguments.buckets:
-        return CatalogStore(spark, arguments.store, arguments.buckets)
-    return ParquetStore(spark, arguments.store)
+    return ParquetStore(spark, arguments.store, arguments.buckets)
 
 
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
@@ -104,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="a folder, or the name of a table")
     place = store.add_mutually_exclusive_group()
-    place.add_argument("--buckets", type=int, help="the store is a bucketed table in the catalog")
+    place.add_argument("--buckets", type=int, help="the number of buckets of a store in a folder")
     place.add_argument("--db-kind", choices=sorted(KINDS), help="the store is in such a database")
     store.add_argument("--db-name")
     store.add_argument("--db-host")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from molharbor.operators.dedup import keep_first
 from molharbor.operators.joins import lookup_join, prefilter
+from molharbor.operators.pruning import near_paths
 from molharbor.operators.sizing import Measured, measure
 from molharbor.schema import KEY, STRUCTURE_COLUMNS, TEXT_COLUMNS
 
@@ -49,7 +50,8 @@ def listed_uses(uses: Measured) -> Measured:
 
 def place_rows(rows: DataFrame, uses: Measured) -> DataFrame:
     """Each feed row once per use of its file, with the columns of that use."""
-    return lookup_join(rows.select("file_path", "line_no", *STRUCTURE_COLUMNS), uses, "file_path")
+    rows = rows.where(near_paths(uses.rows)).select("file_path", "line_no", *STRUCTURE_COLUMNS)
+    return lookup_join(rows, uses, "file_path")
 
 
 def winning_rows(
@@ -77,21 +79,12 @@ def surviving_rows(
     return winning_rows(placed, policy, labels)
 
 
-def without_keys(rows: DataFrame, keys: Measured) -> DataFrame:
-    """The rows whose key is not in a one-column frame.
-
-    When the keys are few enough to broadcast, the rows stream through without a shuffle.
-    """
-    (key,) = keys.rows.columns
-    if not keys.fits_broadcast:
-        keys = keys.narrowed(keys.rows.distinct())
-    return lookup_join(rows, keys, key, "left_anti").select(*rows.columns)
-
-
-def side_by_side(stored: DataFrame, batch: DataFrame, how: str = "full") -> DataFrame:
-    """Each compound with its stored texts as ``old`` and those of a batch as ``new``, or null."""
-    texts = F.struct(*TEXT_COLUMNS)
-    old, new = stored.select(KEY, texts.alias("old")), batch.select(KEY, texts.alias("new"))
+def side_by_side(
+    stored: DataFrame, batch: DataFrame, how: str = "full", columns: Sequence[str] = TEXT_COLUMNS
+) -> DataFrame:
+    """Each compound with its stored values as ``old`` and those of a batch as ``new``, or null."""
+    values = F.struct(*columns)
+    old, new = stored.select(KEY, values.alias("old")), batch.select(KEY, values.alias("new"))
     return old.join(new, KEY, how)
 
 
@@ -103,7 +96,7 @@ def merged_rows(stored: DataFrame, batch: DataFrame, policy: MergePolicy) -> Dat
     if policy == MergePolicy.APPEND:
         return stored.unionByName(batch)
     preference = ("new", "old") if policy == MergePolicy.REPLACE else ("old", "new")
-    both = side_by_side(stored, batch)
+    both = side_by_side(stored, batch, columns=stored.drop(KEY).columns)
     return both.withColumn("kept", F.coalesce(*preference)).select(KEY, "kept.*")
 
 
@@ -114,8 +107,7 @@ def absent_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def current_rows(stored: DataFrame, batch: DataFrame, version: str) -> DataFrame:
     """The rows of a batch for which the store has nothing with a greater ``version``."""
-    oldest = batch.agg(F.min(version)).scalar()
-    rivals = stored.select(KEY, F.col(version).alias("_stored")).where(F.col("_stored") > oldest)
+    rivals = stored.select(KEY, F.col(version).alias("_stored"))
     outdated = F.col("_stored").isNotNull() & (F.col("_stored") > F.col(version))
     return batch.join(rivals, KEY, "left").where(~outdated).drop("_stored")
 

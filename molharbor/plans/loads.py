@@ -161,7 +161,7 @@ def replay_daily_schedule(
     target = target or new_folder(spark, "replay")
     store = ParquetStore(spark, f"{target}/store")
     if not store.table.latest().number:
-        store.table.adopt(table_path(data_dir, "structures"))
+        store.adopt(table_path(data_dir, "structures"))
     feed = TableFeed(*read_tables(spark, data_dir, "feed_files", "daily_rows"))
     replay_schedule(Loader(feed, store, Journal(spark, f"{target}/journal"), strict=strict))
     return store.read("feed_date", "run_date")

@@ -12,7 +12,7 @@ from molharbor.plans import sql
 from molharbor.sinks.table import VersionedTable
 from molharbor.sources.tables import read_table, stream_table
 from molharbor.storage import new_folder
-from molharbor.streaming.alerts import keep_alerts
+from molharbor.streaming.alerts import alert_table, keep_alerts
 from molharbor.streaming.announcements import announce_new_compounds
 from molharbor.streaming.ledger import keep_ledger
 from molharbor.streaming.registrations import link_registrations
@@ -61,7 +61,7 @@ def stream_patent_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """One alert per compound of the user and patent-store ID that the feed has shown it under."""
-    alerts = VersionedTable(spark, target or new_folder(spark, "alerts"))
+    alerts = alert_table(spark, target or new_folder(spark, "alerts"))
     rows = stream_table(spark, data_dir, "daily_rows")
     keep_alerts(rows, read_table(spark, data_dir, "house_compounds"), alerts).awaitTermination()
     return alerts.read()
@@ -80,7 +80,7 @@ def stream_link_registrations(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The links of the compounds registered so far, without those that have been withdrawn."""
-    links = VersionedTable(spark, target or new_folder(spark, "links"))
+    links = VersionedTable(spark, target or new_folder(spark, "links"), key="compound_id")
     registrations = stream_table(spark, data_dir, "house_compounds")
     stored = read_table(spark, data_dir, "structures")
     link_registrations(registrations, stored, links).awaitTermination()

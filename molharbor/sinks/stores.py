@@ -7,10 +7,13 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molharbor.operators.merge import MergePolicy, absent_rows
+from molharbor.operators.merge import MergePolicy, merged_rows
+from molharbor.operators.sizing import measure
 from molharbor.schema import KEY, LABEL_TYPES, STRUCTURE_COLUMNS, STRUCTURE_SCHEMA
 from molharbor.sinks.table import VersionedTable
 
+_STORE_SCHEMA = ", ".join([STRUCTURE_SCHEMA, *map(" ".join, LABEL_TYPES.items())])
+
 
 class MergeCounts(NamedTuple):
     """The size of a batch, and of the store before and after it."""
@@ -34,32 +37,41 @@ class Store(Protocol):
 
 
 class ParquetStore:
-    """A store in a versioned Parquet table. The labels that a batch brings are kept.
+    """A store in a versioned Parquet table that is bucketed by ``chem_id``.
 
-    A batch that is small beside the store only adds files, under every policy.
+    A merge shuffles only the batch. To replace rows, each task streams one bucket past its share
+    of the batch into a new snapshot. The other policies only add files. The labels that a batch
+    brings are kept. Giving another number of ``buckets`` takes effect with the next snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self.table = VersionedTable(spark, path, KEY, buckets)
 
     def create_if_absent(self, policy: MergePolicy = MergePolicy.REPLACE) -> None:
-        self.table.create_if_absent(STRUCTURE_SCHEMA)
+        self.table.create_if_absent(_STORE_SCHEMA)
+
+    def adopt(self, parquet_path: str) -> None:
+        """Start from existing Parquet data. The first keyed merge copies it into buckets."""
+        self.table.adopt(parquet_path, _STORE_SCHEMA)
 
     def read(self, *labels: str) -> DataFrame:
         """The structure columns and ``labels``, which are null in rows stored without them."""
-        rows = self.table.read()
-        unknown = {n: F.lit(None).cast(LABEL_TYPES[n]) for n in labels if n not in rows.columns}
-        return rows.withColumns(unknown).select(*STRUCTURE_COLUMNS, *labels)
+        return self.table.read().select(*STRUCTURE_COLUMNS, *labels)
 
     def merge(self, batch: DataFrame, policy: MergePolicy = MergePolicy.REPLACE) -> MergeCounts:
-        base = self.table.latest()
-        if batch.isEmpty():
+        table, base = self.table, self.table.latest()
+        batch, compounds, _ = measure(batch)
+        if not compounds:
             return MergeCounts(0, base.row_total, base.row_total)
-        if policy == MergePolicy.REPLACE:
-            version = self.table.upsert(batch, base, key=KEY)
-        elif policy == MergePolicy.KEEP:
-            version = self.table.append(absent_rows(self.table.read(base), batch), base, key=KEY)
+        absent = {n: F.lit(None).cast(t) for n, t in LABEL_TYPES.items() if n not in batch.columns}
+        batch = batch.withColumns(absent).select(*STRUCTURE_COLUMNS, *LABEL_TYPES)
+        batch = table.aligned(batch, base)
+        if policy == MergePolicy.APPEND:
+            version = table.append(batch, base)
+        elif policy == MergePolicy.KEEP and base.buckets:
+            new_rows = batch.join(table.read_aligned(base).hint("merge"), KEY, "left_anti")
+            version = table.append(new_rows, base, unique=True)
         else:
-            version = self.table.append(batch, base)
-        compounds = batch.count() if policy == MergePolicy.KEEP else version.rows_given
+            merged = merged_rows(table.read_aligned(base), batch, policy)
+            version = table.publish(merged, base, unique=True)
         return MergeCounts(compounds, base.row_total, version.row_total)

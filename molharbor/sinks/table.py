@@ -3,194 +3,187 @@
 Plain Parquet cannot be updated, and overwriting a folder destroys it before its replacement is
 safe. So rows are written to a new folder under ``data/``, checked, and only then named in a new
 record under ``versions/``. Readers follow the newest record and never see an unfinished write.
-Published folders are never deleted: earlier versions stay readable until expired by other means.
+Published folders are never changed or deleted: earlier versions stay readable until they are
+expired by other means.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from molharbor.errors import MissingTableError
-from molharbor.operators.joins import prefilter
-from molharbor.operators.merge import without_keys
 from molharbor.operators.quality import require_key
-from molharbor.operators.sizing import Measured, size_metrics
 from molharbor.storage import RecordLog, literal_path, new_folder, qualified
 
-# An upsert rewrites the table once the patch would hold more than this share of its rows.
-MAX_PATCH_SHARE = 0.25
-
-# An append rewrites the table once it consists of this many folders.
-MAX_PARTS = 500
-
 Note = dict[str, Any]
 
 
-class Written(NamedTuple):
-    """Folders of rows, with their number and the size of their ``key`` column."""
-
-    parts: list[str]
-    key: str | None
-    row_total: int
-    key_bytes: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that does not exist yet.
+    """One published state of a table: all rows in the folders ``parts``.
 
-    The rows of ``patch`` hide those of ``parts`` that have the same key. ``checked_key`` is a
-    column known to be unique and filled, ``rows_given`` counts the rows that the writer of this
-    version brought, and ``note`` is whatever it saved along with them.
+    Number 0 stands for a table that does not exist yet. ``buckets`` is set if the files are
+    bucketed by the table's key, and ``note`` is whatever the writer saved along with the rows.
     """
 
     number: int = 0
     schema: str = ""
     parts: list[str] = field(default_factory=list)
     row_total: int = 0
-    patch: Written | None = None
-    checked_key: str | None = None
-    rows_given: int = 0
+    buckets: int | None = None
     note: Note = field(default_factory=dict)
 
 
 class VersionedTable:
     """The table in the folder ``path``. It takes one writer at a time.
 
+    With a ``key`` it is bucketed by that column, so that joins and groupings on the key never
+    shuffle it. Unless ``buckets`` says otherwise, it keeps the number of buckets that it has, and
+    starts with the session's number of shuffle partitions.
+
     Every write takes ``base``, the version that its rows were derived from, and raises
-    ``WriteConflictError`` if another has been published since.
+    ``WriteConflictError`` if another has been published since. With ``unique`` it raises
+    ``KeyViolationError`` unless the key is unique and filled in the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | None = None, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = qualified(spark, path)
+        self.key = key
+        self._buckets = buckets
         self._versions = RecordLog(spark, f"{self.path}/versions")
 
     def latest(self) -> Version:
         return self.version(self._versions.last_number())
 
     def version(self, number: int) -> Version:
-        version = Version(**self._versions.read(number)) if number else Version()
-        return replace(version, patch=version.patch and Written(*version.patch))
+        return Version(**self._versions.read(number)) if number else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect them."""
         version = version or self.latest()
         if not version.number:
             raise MissingTableError(f"There is no table at {self.path}.")
-        rows = self._scan(version.parts, version.schema)
-        if not version.patch:
-            return rows
-        visible = without_keys(rows, self._keys(version.patch, version.schema))
-        return visible.unionByName(self._scan(version.patch.parts, version.schema))
+        if not version.parts:
+            return self.spark.createDataFrame([], version.schema).limit(0)
+        if not (self.key and version.buckets):
+            folders = [literal_path(self._address(part)) for part in version.parts]
+            return self.spark.read.schema(version.schema).parquet(*folders)
+        pattern = f"{literal_path(self.path)}/{{{','.join(version.parts)}}}"
+        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({version.schema}) USING parquet "
+                f"CLUSTERED BY ({self.key}) INTO {version.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    def aligned(self, rows: DataFrame, base: Version) -> DataFrame:
+        """``rows`` with one partition for each bucket of the version after ``base``."""
+        return rows.repartition(self._bucket_count(base), self.key)
+
+    def read_aligned(self, base: Version) -> DataFrame:
+        """The rows of ``base``, to be joined with aligned rows one bucket at a time.
+
+        They are shuffled only if the table is not yet bucketed as it is to be.
+        """
+        rows = self.read(base)
+        is_bucketed = base.buckets == self._bucket_count(base)
+        return rows if is_bucketed else self.aligned(rows, base)
 
     def create_if_absent(self, schema: str) -> Version:
         """Publish an empty table unless there is one, and return the latest version."""
         latest = self.latest()
-        return latest if latest.number else self._commit(Version(1, schema))
+        if latest.number:
+            return latest
+        return self._commit(Version(1, schema, buckets=self._bucket_count(latest)))
 
-    def adopt(self, parquet_path: str) -> Version:
+    def adopt(self, parquet_path: str, schema: str | None = None) -> Version:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        rows = self.spark.read.parquet(literal_path(parquet_path))
+        rows = self.spark.read.load(literal_path(parquet_path), "parquet", schema)
         parts = [qualified(self.spark, parquet_path)]
-        return self._commit(Version(1, _ddl(rows.schema), parts, rows.count()))
+        return self._commit(Version(1, _ddl(rows), parts, rows.count()))
 
     def publish(
-        self, rows: DataFrame, base: Version | None = None, note: Note | None = None
-    ) -> Version:
-        """Make ``rows`` the table's whole content."""
-        base = base or self.latest()
-        given = self._write(rows, base)
-        version = _following(base, _ddl(rows.schema), given, note)
-        return self._commit(_consisting_of(version, given))
-
-    def append(
         self,
         rows: DataFrame,
         base: Version | None = None,
         note: Note | None = None,
-        *,
-        key: str | None = None,
+        unique: bool = False,
     ) -> Version:
-        """Add ``rows``. ``key`` names a column that must stay unique and filled in the table."""
+        """Make ``rows`` the table's whole content. For a bucketed table they should be aligned."""
         base = base or self.latest()
-        stored = self.read(base)
-        given = self._write(rows, base)
-        version = _following(base, _common_schema(stored, rows), given, note)
-        if base.patch or len(base.parts) >= MAX_PARTS:
-            version = _consisting_of(version, self._write(stored, base), given)
-        elif given.row_total:
-            parts, row_total = base.parts + given.parts, base.row_total + given.row_total
-            version = replace(version, parts=parts, row_total=row_total)
-        if key:
-            suspects = self.read(version).select(key)
-            if base.checked_key == key:
-                suspects = prefilter(suspects, self._scan(given.parts, version.schema), key)
-            require_key(suspects, key)
-        return self._commit(replace(version, checked_key=key))
+        emptied = Version(base.number, _ddl(rows), buckets=self._bucket_count(base))
+        return self.append(rows, emptied, note, unique)
 
-    def upsert(
+    def append(
         self,
         rows: DataFrame,
         base: Version | None = None,
         note: Note | None = None,
-        *,
-        key: str,
-        unique: bool = True,
+        unique: bool = False,
     ) -> Version:
-        """Add ``rows`` in place of the table's rows with the same ``key``.
+        """Add ``rows`` as one more folder. Columns that they lack are null."""
+        base = base or self.create_if_absent(_ddl(rows))
+        part = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
+        version = replace(
+            base,
+            number=base.number + 1,
+            parts=[*base.parts, part],
+            row_total=base.row_total + self._write(rows, self._address(part), base.buckets),
+            note=note or {},
+        )
+        if unique:
+            require_key(self.read(version), self.key)
+        return self._commit(version)
 
-        A small change does not rewrite a large table. It joins the patch, which readers lay over
-        the older rows without a shuffle, and which is folded in once it has grown too large.
-        With ``unique`` the key must be unique and filled in the result.
-        """
+    def upsert(
+        self, rows: DataFrame, base: Version | None = None, note: Note | None = None
+    ) -> Version:
+        """Publish ``rows`` in place of all the table's rows with the same values of the key."""
         base = base or self.latest()
-        stored = self.read(base)
-        given = self._write(rows, base, key)
-        version = _following(base, _common_schema(stored, rows), given, note)
-        keys = self._keys(given, version.schema)
-        if not base.row_total:
-            version = _consisting_of(version, given)
-        elif not _has_room_in_patch(base, keys, key):
-            version = _consisting_of(version, self._write(without_keys(stored, keys), base), given)
-        elif given.row_total:
-            version = replace(version, patch=self._grown_patch(base, given, keys))
-            version = replace(version, row_total=self.read(version).count())
-        if unique:
-            require_key(keys.rows if base.checked_key == key else self.read(version), key)
-        return self._commit(replace(version, checked_key=key if unique else None))
-
-    def _grown_patch(self, base: Version, given: Written, keys: Measured) -> Written:
-        if not base.patch:
-            return given
-        earlier = self._scan(base.patch.parts, base.schema)
-        kept = self._write(without_keys(earlier, keys), base, given.key)
-        totals = kept.row_total + given.row_total, kept.key_bytes + given.key_bytes
-        return Written(kept.parts + given.parts, given.key, *totals)
-
-    def _write(self, rows: DataFrame, base: Version, key: str | None = None) -> Written:
-        """Write rows to a folder that no version names yet, and measure them on the way."""
-        part = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
-        totals = Observation()
-        metrics = size_metrics(rows, key) if key else size_metrics(rows)
-        rows.observe(totals, *metrics).write.parquet(self._address(part))
-        return Written([part], key, totals.get["row_total"], totals.get["byte_total"])
+        rows = self.aligned(rows, base)
+        others = self.read_aligned(base)
+        others = others.join(rows.hint("merge"), self.key, "left_anti").select(others.columns)
+        return self.publish(others.unionByName(rows), base, note)
 
-    def _keys(self, patch: Written, schema: str) -> Measured:
-        keys = self._scan(patch.parts, schema).select(patch.key)
-        return Measured(keys, patch.row_total, patch.key_bytes)
+    def _write(self, rows: DataFrame, folder: str, buckets: int | None) -> int:
+        """Write rows to a folder that no version names yet, and count them on the way."""
+        totals = Observation()
+        writer = rows.observe(totals, F.count("*").alias("rows")).write
+        if buckets:
+            # Spark reads the new table back, and must not take its path for a pattern then.
+            writer = writer.bucketBy(buckets, self.key).options(path=folder, __globPaths__=False)
+            with self._catalog_name() as name:
+                writer.saveAsTable(name, "parquet")
+        else:
+            writer.parquet(folder)
+        return totals.get["rows"]
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """A name for a moment, since Spark knows of buckets only through its catalog.
+
+        The entry is an external table, so dropping it touches neither files nor open frames.
+        """
+        name = f"molharbor_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = [literal_path(self._address(part)) for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _bucket_count(self, base: Version) -> int | None:
+        default = self.spark.conf.get("spark.sql.shuffle.partitions")
+        return (self._buckets or base.buckets or int(default)) if self.key else None
 
     def _commit(self, version: Version) -> Version:
         self._versions.write(version.number, asdict(version))
@@ -206,27 +199,5 @@ def publish_table(rows: DataFrame, path: str | None, purpose: str) -> DataFrame:
     return table.read(table.publish(rows))
 
 
-def _following(base: Version, schema: str, given: Written, note: Note | None) -> Version:
-    """The version after ``base``, as yet with the same rows."""
-    fresh = {"checked_key": None, "rows_given": given.row_total, "note": note or {}}
-    return replace(base, number=base.number + 1, schema=schema, **fresh)
-
-
-def _consisting_of(version: Version, *written: Written) -> Version:
-    parts = [part for rows in written for part in rows.parts]
-    return replace(version, parts=parts, row_total=sum(w.row_total for w in written), patch=None)
-
-
-def _has_room_in_patch(base: Version, keys: Measured, key: str) -> bool:
-    patch = base.patch or Written([], key, 0, 0)
-    grown = Measured(keys.rows, keys.row_total + patch.row_total, keys.byte_total + patch.key_bytes)
-    is_minor = grown.row_total <= MAX_PATCH_SHARE * base.row_total
-    return patch.key == key and is_minor and grown.fits_broadcast
-
-
-def _common_schema(stored: DataFrame, rows: DataFrame) -> str:
-    return _ddl(stored.unionByName(rows, allowMissingColumns=True).schema)
-
-
-def _ddl(schema: StructType) -> str:
-    return schema.toNullable().toDDL()
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -2,58 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from molharbor.errors import WriteConflictError
 from molharbor.functions import paths
 from molharbor.operators.joins import many_to_many_join, prefilter, rows_with_keys
 from molharbor.operators.linking import identified
 from molharbor.schema import KEY
 from molharbor.sinks.table import VersionedTable
 from molharbor.storage import checkpoint
-from molharbor.streaming.batches import maintain_table, replacing_by
+from molharbor.streaming.batches import maintain_table
+from molharbor.streaming.seen import WORD_KEY, SeenLines, line_bit, line_word
 
 ALERT_SCHEMA = (
     "compound_id bigint, chem_id bigint, first_date date, last_date date, mention_total bigint"
 )
 
 
+def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Open or create the table of alerts."""
+    alerts = VersionedTable(spark, path, key="compound_id")
+    alerts.create_if_absent(ALERT_SCHEMA)
+    return alerts
+
+
 def keep_alerts(
     rows: DataFrame, compounds: DataFrame, alerts: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep one alert per ``compound_id`` and ``chem_id``: when and how often the feed had it.
 
+    A line is known by its file and number, and counts for the compounds that are watched when it
+    first comes. Whether it has come before does not depend on them. For compounds that are added
+    later there is :func:`catch_up_alerts`.
+    """
+    seen = SeenLines(alerts)
+
+    def changed_alerts(current: DataFrame, batch: DataFrame, number: int) -> DataFrame:
+        words = batch.groupBy("file_path", line_word()).agg(F.bit_or(line_bit()).alias("bits"))
+        added = _alerts(batch, seen.admit(checkpoint(words), number), compounds)
+        return checkpoint(_summed(added.unionByName(rows_with_keys(current, added, "compound_id"))))
+
+    return maintain_table(rows, alerts, changed_alerts, alerts.upsert, every)
+
+
+def catch_up_alerts(history: DataFrame, compounds: DataFrame, alerts: VersionedTable) -> None:
+    """Give some compounds the alerts that they would have if they had always been watched.
+
+    ``compounds`` has all InChIs of each such ID, and ``history`` holds the feed's rows. Only lines
+    that the stream has met count; it will bring the others itself. Call this while it is stopped.
+    """
+    base, seen = alerts.latest(), SeenLines(alerts).table
+    if seen.latest().note != base.note:
+        raise WriteConflictError(f"Let the stream of {alerts.path} finish its micro-batch first.")
+    alerts.upsert(checkpoint(_summed(_alerts(history, seen.read(), compounds))), base, base.note)
+
+
+def _alerts(rows: DataFrame, counted: DataFrame, compounds: DataFrame) -> DataFrame:
+    """A partial alert per compound and structure, from the rows whose bits are in ``counted``.
+
     Mentions are summed per structure before they meet the compounds, so a structure that is
-    common on both sides does not multiply rows. Only the alerts of IDs that a micro-batch mentions
-    are written again.
+    common on both sides does not multiply rows.
     """
     watched = identified(compounds).where(F.col("inchi") != "").distinct()
     mentions = rows.select("file_path", "line_no", KEY, F.col("std_inchi").alias("inchi")).dropna()
-    # A line is known by its file and number. Most of the feed is of no interest, and is dropped
-    # before it takes up state.
-    mentions = prefilter(mentions, watched, "inchi").dropDuplicates(["file_path", "line_no"])
-
-    def updated_alerts(current: DataFrame, batch: DataFrame) -> DataFrame:
-        dated = batch.withColumn("feed_date", paths.feed_date("file_path")).dropna()
-        per_structure = checkpoint(
-            dated.groupBy("inchi", KEY).agg(*_totals("feed_date", "feed_date", F.lit(1)))
-        )
-        return (
-            many_to_many_join(per_structure, watched, "inchi")
-            .drop("inchi")
-            .unionByName(rows_with_keys(current, per_structure, KEY))
-            .groupBy("compound_id", KEY)
-            .agg(*_totals("first_date", "last_date", F.col("mention_total")))
-        )
+    day = paths.feed_date("file_path")
+    per_word = (
+        prefilter(mentions, watched, "inchi")
+        .groupBy("file_path", line_word(), "inchi", KEY)
+        .agg(F.bit_or(line_bit()).alias("lines"))
+        .join(counted, WORD_KEY)
+        .withColumns({"first_date": day, "last_date": day})
+        .withColumn("mention_total", F.bit_count(F.col("lines").bitwiseAND(F.col("bits"))))
+        .where("mention_total > 0 AND first_date IS NOT NULL")
+    )
+    per_structure = checkpoint(per_word.groupBy("inchi", KEY).agg(*_totals()))
+    return many_to_many_join(per_structure, watched, "inchi").drop("inchi")
 
-    alerts.create_if_absent(ALERT_SCHEMA)
-    return maintain_table(mentions, alerts, updated_alerts, replacing_by(alerts, KEY), every)
+
+def _summed(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("compound_id", KEY).agg(*_totals())
 
 
-def _totals(first: str, last: str, mentions: Column) -> list[Column]:
+def _totals() -> list[Column]:
     return [
-        F.min(first).alias("first_date"),
-        F.max(last).alias("last_date"),
-        F.sum(mentions).alias("mention_total"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("mention_total").alias("mention_total"),
     ]

@@ -24,7 +24,7 @@ def announce_new_compounds(
     deduplication is not used, because it would send every row of a ubiquitous ID to one task.
     """
 
-    def unannounced(announced: DataFrame, batch: DataFrame) -> DataFrame:
+    def unannounced(announced: DataFrame, batch: DataFrame, _: int) -> DataFrame:
         known = stored.select(KEY).unionByName(announced.select(KEY))
         return absent_rows(known, keep_first(batch, [KEY], ["file_path", "line_no"]))
 

@@ -3,80 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from molharbor.errors import WriteConflictError
-from molharbor.session import default_settings
 from molharbor.sinks.table import Note, Version, VersionedTable
 
-# State never expires here, so it is kept on the executors' disks and not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # A table's ``publish``, ``append`` or ``upsert``.
 Write = Callable[[DataFrame, Version, Note], Version]
 
 
 def start_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     checkpoint_dir: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``.
+    """Hand each micro-batch and its number to ``handle``.
 
     With an interval such as '10 minutes' the stream keeps running. Without one it works through
     what has arrived and stops, which suits a daily schedule.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
-        return (
-            stream.writeStream.foreachBatch(handle)
-            .outputMode(output_mode)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**trigger)
-            .start()
-        )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**trigger).start()
+
+
+def apply_once(
+    table: VersionedTable, number: int, update: Callable[[DataFrame], DataFrame], write: Write
+) -> Version:
+    """``write`` the result of ``update(table rows)`` for the running micro-batch, unless done.
+
+    Spark repeats a micro-batch when it stops before noting that the batch was done. The table
+    saves the batch's number in the same step as its rows, so the repeat is recognised and skipped.
+    Either way the version that this micro-batch made is returned.
+    """
+    stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    base = table.latest()
+    if base.note and base.note["stream"] != stream_id:
+        raise WriteConflictError(f"{table.path} was filled from another stream checkpoint.")
+    if base.note and base.note["batch"] >= number:
+        return base
+    return write(update(table.read(base)), base, {"stream": stream_id, "batch": number})
 
 
 def maintain_table(
     stream: DataFrame,
     table: VersionedTable,
-    update: Callable[[DataFrame, DataFrame], DataFrame],
+    update: Callable[[DataFrame, DataFrame, int], DataFrame],
     write: Write,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Once per micro-batch, ``write`` the result of ``update(table rows, micro-batch)``.
+    """Once per micro-batch, ``write`` the result of ``update(table rows, micro-batch, number)``.
 
-    Spark repeats a micro-batch when it stops before noting that the batch was done. The table
-    saves the batch's number in the same step as its rows, so the repeat is recognised and skipped.
     The stream's checkpoint lies inside the table's folder, so that the two stay together.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        base = table.latest()
-        if base.note and base.note["stream"] != stream_id:
-            raise WriteConflictError(f"{table.path} was filled from another stream checkpoint.")
-        if base.note and base.note["batch"] >= number:
-            # Even a repeat must be computed to its end, or Spark cannot save the stream's state.
-            batch.write.save(format="noop", mode="append")
-            return
-        write(update(table.read(base), batch), base, {"stream": stream_id, "batch": number})
-
-    return start_stream(stream, handle, f"{table.path}/checkpoint", every, output_mode)
-
-
-def replacing_by(table: VersionedTable, key: str) -> Write:
-    """A write that replaces all of the table's rows for the values of ``key`` that it brings."""
-    return partial(table.upsert, key=key, unique=False)
+        apply_once(table, number, lambda rows: update(rows, batch, number), write)
+
+    return start_stream(stream, handle, f"{table.path}/checkpoint", every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,11 @@ from molharbor.functions import paths
 from molharbor.jobs.loader import Loader
 from molharbor.operators import worklist
 from molharbor.operators.merge import MergePolicy, current_rows, file_uses, winning_rows
-from molharbor.operators.sizing import measure
 from molharbor.sinks.stores import ParquetStore
+from molharbor.sinks.table import VersionedTable
 from molharbor.sources.feeds import FileFeed
 from molharbor.sources.tables import ANY_FILE_AGE
-from molharbor.storage import checkpoint, literal_path, qualified
+from molharbor.storage import literal_path, qualified
 from molharbor.streaming.batches import start_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -41,26 +43,35 @@ def ingest_feed(
 
     Rows are stored with their ``feed_date`` and never replace those of a later day. The store
     therefore does not depend on the order of arrival, and loading a day again changes nothing. A
-    manifest may name a file that lands later; its day is loaded again when that happens.
+    manifest may name a file that lands later; its day is loaded again when that happens. Such
+    awaited paths are kept beside the checkpoint, so that only the affected days are ever listed.
     """
     if loader.policy != MergePolicy.REPLACE or not isinstance(loader.store, ParquetStore):
         raise ValueError("Ingesting needs the replace policy and a store that keeps feed dates.")
     loader.store.create_if_absent(loader.policy)
+    awaited = VersionedTable(arrivals.sparkSession, f"{checkpoint_dir}/awaited")
+    awaited.create_if_absent("feed_date date, file_path string")
 
     def load_arrivals(batch: DataFrame, number: int) -> None:
-        files = measure(loader.day_files(loader.listing([paths.DAILY_ROOT]))).rows
-        work = worklist.as_daily_batches(_of_affected_days(files, batch))
-        uses = file_uses(work, labels=["feed_date"])
+        waiting = awaited.read()
+        if not (days := _affected_days(batch, waiting)):
+            return
+        is_affected = F.col("feed_date").isin(days)
+        listing = loader.listing([paths.day_folder(day) for day in days])
+        files = loader.day_files(listing).where(is_affected)
+        uses = file_uses(worklist.as_daily_batches(files), labels=["feed_date"])
         with loader.intake(f"arrival {number}", uses) as (rows, report):
             winners = winning_rows(rows, labels=["feed_date"])
-            stored = loader.store.read("feed_date")
-            current = checkpoint(current_rows(stored, winners, "feed_date"))
-            loader.journal.record(loader.publish(current, report))
+            newer = loader.store.read("feed_date").where(F.col("feed_date") > days[0])
+            loader.journal.record(loader.publish(current_rows(newer, winners, "feed_date"), report))
+        if report.absent_files or awaited.latest().row_total:
+            absent = files.where("NOT listed").select(waiting.columns)
+            awaited.publish(waiting.where(~is_affected).union(absent))
 
     return start_stream(arrivals.select("file_path"), load_arrivals, checkpoint_dir, every)
 
 
-def _of_affected_days(files: DataFrame, arrived: DataFrame) -> DataFrame:
+def _affected_days(arrived: DataFrame, waiting: DataFrame) -> list[date]:
     own_days = arrived.select(paths.feed_date("file_path").alias("feed_date"))
-    selecting_days = files.join(arrived, "file_path", "left_semi").select("feed_date")
-    return files.join(own_days.unionByName(selecting_days).distinct(), "feed_date", "left_semi")
+    waiting_days = waiting.join(arrived, "file_path").select("feed_date")
+    return sorted(day for (day,) in own_days.union(waiting_days).dropna().distinct().collect())

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from molharbor.functions import paths
 from molharbor.operators.screening import is_accepted
 from molharbor.sinks.table import VersionedTable
-from molharbor.streaming.batches import maintain_table
+from molharbor.storage import checkpoint
+from molharbor.streaming.batches import apply_once, maintain_table
+from molharbor.streaming.seen import WORD_KEY, SeenLines, line_bit, line_word
 
 LEDGER_SCHEMA = (
     "feed_date date, row_total bigint, rejected_rows bigint, late_rows bigint, days_late int"
@@ -26,25 +28,32 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Count streamed feed rows, and the rejected and late ones among them, under their own day.
 
-    The stream's state is one bit per line, in 64-bit words per file. Setting a bit twice changes
-    nothing, so a line counts once however often it is delivered, and the words are combined before
-    the shuffle. Lateness comes from the listing, which is read afresh for every micro-batch, so a
-    file may be listed after its rows have arrived.
+    A line counts once however often it is delivered. A micro-batch adds the counts of its new lines
+    to a table of counts per file, and never looks at other lines. Lateness comes from the listing,
+    which is read afresh every time, so a file may be listed after its rows have arrived.
     """
-    line_bit = F.expr("shiftleft(1L, int(line_no & 63))")
-    words = rows.groupBy("file_path", F.shiftright("line_no", 6).alias("word")).agg(
-        F.bit_count(F.bit_or(line_bit)).alias("rows"),
-        F.bit_count(F.bit_or(F.when(is_accepted(), 0).otherwise(line_bit))).alias("rejected"),
-    )
+    ledger.create_if_absent(LEDGER_SCHEMA)
+    seen, counts = SeenLines(ledger), VersionedTable(ledger.spark, f"{ledger.path}/counts")
+    counts.create_if_absent("file_path string, rows bigint, rejected bigint")
 
-    def all_days(_: DataFrame, all_words: DataFrame) -> DataFrame:
-        per_file = all_words.groupBy("file_path").agg(
-            F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected")
+    def added_counts(batch: DataFrame, number: int) -> DataFrame:
+        words = checkpoint(
+            batch.groupBy("file_path", line_word()).agg(
+                F.bit_or(line_bit()).alias("bits"),
+                F.bit_or(F.when(is_accepted(), 0).otherwise(line_bit())).alias("bad"),
+            )
+        )
+        new = seen.admit(words, number).join(words.drop("bits"), WORD_KEY)
+        return new.groupBy("file_path").agg(
+            F.sum(F.bit_count("bits")).alias("rows"),
+            F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("bad")))).alias("rejected"),
         )
-        return _per_day(per_file, read_listing())
 
-    ledger.create_if_absent(LEDGER_SCHEMA)
-    return maintain_table(words, ledger, all_days, ledger.publish, every, output_mode="complete")
+    def all_days(_: DataFrame, batch: DataFrame, number: int) -> DataFrame:
+        version = apply_once(counts, number, lambda _: added_counts(batch, number), counts.append)
+        return _per_day(counts.read(version), read_listing())
+
+    return maintain_table(rows, ledger, all_days, ledger.publish, every)
 
 
 def _per_day(per_file: DataFrame, listing: DataFrame) -> DataFrame:

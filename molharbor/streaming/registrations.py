@@ -10,7 +10,7 @@ from molharbor.operators.joins import lookup_join, rows_with_keys
 from molharbor.operators.linking import EXACT, identified, link_compounds
 from molharbor.sinks.table import VersionedTable
 from molharbor.storage import checkpoint
-from molharbor.streaming.batches import maintain_table, replacing_by
+from molharbor.streaming.batches import maintain_table
 
 LINK_SCHEMA = "compound_id bigint, chem_id bigint, match_type string"
 
@@ -21,18 +21,18 @@ def link_registrations(
     """Keep one link per ``compound_id`` and ``chem_id``, in the tier that holds so far.
 
     A micro-batch writes all links of the IDs that it links, in place of their earlier ones. That
-    is how an ID's first exact link withdraws its stereo-free ones.
+    is how an ID's first exact link withdraws its stereo-free ones. The key of ``links`` must be
+    ``compound_id``.
     """
 
-    def standing_links(current: DataFrame, batch: DataFrame) -> DataFrame:
+    def standing_links(current: DataFrame, batch: DataFrame, _: int) -> DataFrame:
         found = checkpoint(link_compounds(checkpoint(batch.distinct()), stored))
         both = found.unionByName(rows_with_keys(current, found, "compound_id"))
         exact = both.where(F.col("match_type") == EXACT)
         fallback = both.where(F.col("match_type") != EXACT)
         exact_ids = exact.select("compound_id").distinct()
         standing = exact.unionByName(lookup_join(fallback, exact_ids, "compound_id", "left_anti"))
-        return standing.distinct()
+        return checkpoint(standing.distinct())
 
     links.create_if_absent(LINK_SCHEMA)
-    write = replacing_by(links, "compound_id")
-    return maintain_table(identified(registrations), links, standing_links, write, every)
+    return maintain_table(identified(registrations), links, standing_links, links.upsert, every)

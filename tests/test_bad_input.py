@@ -11,9 +11,12 @@ from molharbor import (
     FileFeed,
     FileFormat,
     MergePolicy,
+    VersionedTable,
+    backfill,
     load_all_days,
     load_daily,
     load_deliveries,
+    parse_deliveries,
     recover,
 )
 from molharbor.errors import StrictLoadError, UnreadableFeedError
@@ -65,6 +68,7 @@ def each_way_of_reading(request, monkeypatch):
         monkeypatch.setattr(lines, "LARGE_FILE_BYTES", 0)
     if "many" in request.param:
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(lines, "GROUP_BYTES", 500)
 
 
 @pytest.mark.usefixtures("each_way_of_reading")
@@ -102,6 +106,41 @@ def test_a_file_that_two_days_use_is_appended_twice_but_reported_once(loader):
     assert [row[1:3] for row in quarantine(loader).elements()] == [(3, "bad_id")]
 
 
+@pytest.mark.usefixtures("each_way_of_reading")
+def test_plain_files_are_never_unpacked_outside_the_jvm(loader, monkeypatch):
+    monkeypatch.setattr(lines, "unpack_records", None)
+    assert backfill(loader).final_count == 4
+
+
+@pytest.mark.parametrize("padding", [0, 512])
+def test_quoted_line_ends_stay_and_half_a_value_never_loads(loader, padding):
+    path = f"{DAY}/a.chemicals.tsv.gz"
+    torn = ['3\tC\ti\t"never closed', '6\t"C\nC"\ti\t"k']
+    records = ['1\tC\ti\t"k\nz"', '2\t"a""\r\n\n9\tb"\t"i\n"\tk\r', torn[0], "4\tC\ti\tk"]
+    put(loader.feed.root, path, packed(HEADER, *records, '5\t"C"\ti\tk', torn[1]) + bytes(padding))
+    put(loader.feed.root, f"{DAY}/b.chemicals.tsv.gz", data_file("1:b 7:b"))
+
+    assert load_daily(loader, 2019, 2).files == 2
+
+    whole = [(1, "C", "i", "k\nz"), (2, 'a"\r\n\n9\tb', "i\n", "k"), (7, "b", "InChI=b", "KEY")]
+    assert bag(loader.store.read()) == bag([*whole, (4, "C", "i", "k"), (5, "C", "i", "k")])
+    assert quarantine(loader) == bag((path, n, "torn_record", t) for n, t in zip([4, 7], torn))
+
+
+def test_parsed_deliveries_keep_repeats_and_number_their_records(spark, loader, tmp_path):
+    put(tmp_path / "in", "a", packed(HEADER, '1\t"C\nC"\t\t', "X\t\t\t", "1\tC\t\t", '2\t\t\t"k'))
+    feed, records = FileFeed(spark, str(tmp_path / "in")), VersionedTable(spark, f"{tmp_path}/out")
+    with pytest.raises(StrictLoadError):
+        parse_deliveries(feed, records, loader.journal, strict=True)
+    assert records.latest().number == 0
+
+    assert parse_deliveries(feed, records, loader.journal).rejected_rows == 2
+    assert [row[:4] for row in sorted(records.read().collect())] == [
+        ("a", 1, 1, "C\nC"),
+        ("a", 3, 1, "C"),
+    ]
+
+
 def test_header_names_can_be_configured(loader):
     header = HEADER.replace("Compound ID", "Registry No")
     put(loader.feed.root, f"{DAY}/a.chemicals.tsv.gz", packed(header, "7\tx\ti\tk"))
@@ -158,6 +197,6 @@ def test_recovery_keeps_the_latest_sound_row_and_finishes_the_day(spark, loader)
     )
     report = recover(loader, damaged, date(2019, 1, 24))
     assert marks(loader.store) == "1:a1 2:a2 3:b2 7:new"
-    assert (report.count_before, report.final_count) == (5, 4)
+    assert (report.count_before, report.new_compounds, report.final_count) == (5, 2, 4)
     reasons = loader.journal.quarantine().select("line_no", "reason")
     assert bag(reasons) == bag([(16, "key_too_long"), (17, "missing_id")])

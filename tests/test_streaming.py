@@ -2,14 +2,15 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from molharbor import VersionedTable
+from molharbor import FileFeed, VersionedTable, alert_table, catch_up_alerts
 from molharbor.plans import streams
-from molharbor.sources.tables import stream_table
+from molharbor.sources.tables import read_tables, stream_table
 from molharbor.storage import RecordLog
 from molharbor.streaming.announcements import announce_new_compounds
 from molharbor.streaming.ingest import ingest_feed, watch_feed
@@ -125,18 +126,45 @@ def test_an_exact_match_withdraws_stereo_free_links_for_good(spark, tmp_path):
         assert bag(links) == bag(expected)
 
 
-def test_a_small_arrival_does_not_rewrite_the_links(spark, tmp_path):
-    stored = [(1, None, "A", None), (2, None, "B/t1", None)]
-    arrivals = Arrivals(tmp_path / "data", "house_compounds", {"structures": stored})
-    table = VersionedTable(spark, str(tmp_path / "links"))
-    arrivals.add([(n, "A/t1") for n in range(20)])
-    streams.stream_link_registrations(spark, arrivals.folder, table.path)
-    parts = table.latest().parts
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_replay_adds_no_alert_but_a_catch_up_does(spark, tmp_path, settings, threshold):
+    path, day = "frontfile/2019/01/26/a.chemicals.tsv.gz", date(2019, 1, 26)
+    lines = [(path, 1, 10, None, "A"), (path, 2, 20, None, "B")]
+    arrivals = Arrivals(tmp_path / "data", "daily_rows", {"house_compounds": [(1, "A")]})
+    alerts = alert_table(spark, str(tmp_path / "alerts"))
 
-    arrivals.add([(0, "B/t1")])
-    links = streams.stream_link_registrations(spark, arrivals.folder, table.path)
-    assert bag(links) == bag([(0, 2, "exact"), *((n, 1, "no_stereo") for n in range(1, 20))])
-    assert table.latest().parts == parts
+    def catch_up():
+        return bag(streams.stream_patent_alerts(spark, arrivals.folder, alerts.path))
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        arrivals.add(lines)
+        catch_up()
+        watched = [(1, "A"), (2, "B")]
+        awkward.write_rows(tmp_path / "data/house_compounds.parquet", "house_compounds", watched)
+        arrivals.add(lines)
+        assert catch_up() == bag([(1, 10, day, day, 1)])
+
+        arrivals.add([(path, 3, 20, None, "B")])
+        history, compounds = read_tables(spark, arrivals.folder, "daily_rows", "house_compounds")
+        catch_up_alerts(history, compounds.where("compound_id = 2"), alerts)
+        assert bag(alerts.read()) == bag([(1, 10, day, day, 1), (2, 20, day, day, 1)])
+        assert catch_up() == bag([(1, 10, day, day, 1), (2, 20, day, day, 2)])
+
+
+@pytest.mark.parametrize("job", [streams.stream_late_day_ledger, streams.stream_patent_alerts])
+def test_a_new_day_reads_nothing_of_the_lines_seen_before(spark, tmp_path, job):
+    arrivals = Arrivals(tmp_path / "data", "daily_rows", {"house_compounds": [(1, "A")]})
+    arrivals.add([("frontfile/2019/01/25/a", n, 10, None, "A") for n in range(5000)])
+    job(spark, arrivals.folder, str(tmp_path / "target"))
+    # Everything but the footers is wiped for the test, so that reading any row would fail.
+    for file in (tmp_path / "target/seen").rglob("*.parquet"):
+        content = file.read_bytes()
+        rows_end = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(bytes(rows_end) + content[rows_end:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+    arrivals.add([("frontfile/2019/01/26/a", 1, 11, None, "A")])
+    assert job(spark, arrivals.folder, str(tmp_path / "target")).count() == 2
 
 
 def test_a_table_refuses_a_second_stream(spark, tmp_path):
@@ -148,7 +176,9 @@ def test_a_table_refuses_a_second_stream(spark, tmp_path):
         streams.stream_new_compounds(spark, arrivals.folder, table.path)
 
 
-def test_late_drops_fill_gaps_but_spare_newer_days(loader, tmp_path, stop_after_publishing):
+def test_late_drops_fill_gaps_but_spare_newer_days(
+    loader, tmp_path, monkeypatch, stop_after_publishing
+):
     def catch_up():
         ingest_feed(watch_feed(loader.feed), loader, str(tmp_path / "stream")).awaitTermination()
 
@@ -164,7 +194,10 @@ def test_late_drops_fill_gaps_but_spare_newer_days(loader, tmp_path, stop_after_
     for path, rows in {late_file: "1:z1 6:z2", borrowed_file: "2:y1"}.items():
         put(loader.feed.root, path, data_file(rows))
         os.utime(Path(loader.feed.root, path), (0, 1e9))
+    listing, listed = FileFeed.listing, []
+    monkeypatch.setattr(FileFeed, "listing", lambda *call: listed.extend(call[1]) or listing(*call))
     catch_up()
+    assert listed == ["frontfile/2019/01/02", "frontfile/2019/01/29"]
     assert marks(loader.store) == "1:d1 2:y1 3:b2 4:d2 5:e2 6:z2"
     days = {row.chem_id: row.feed_date.day for row in loader.store.read("feed_date").collect()}
     assert days == {1: 26, 2: 29, 3: 24, 4: 26, 5: 26, 6: 2}

@@ -16,7 +16,7 @@ from molharbor.errors import (
     MolharborError,
     WriteConflictError,
 )
-from tests.support import bag, plan_of
+from tests.support import bag
 
 
 @pytest.fixture
@@ -24,6 +24,11 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "table {1}"))
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return VersionedTable(spark, str(tmp_path / "Bob's 100% [keyed] table {1,2}"), "id", buckets=3)
+
+
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
@@ -43,77 +48,42 @@ def test_readers_keep_the_version_they_started_with(spark, table):
     assert ids(table.read(table.version(1))) == [0, 1]
 
 
-def test_appending_keeps_the_files_and_may_add_columns(spark, table):
-    first = table.publish(spark.range(1))
-    second = table.append(spark.range(5, 6).withColumn("label", F.lit("x")))
-    assert (second.parts[:1], second.row_total) == (first.parts, 2)
-    assert bag(table.read()) == bag([(0, None), (5, "x")])
-
-
-def test_many_small_appends_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr("molharbor.sinks.table.MAX_PARTS", 3)
-    table.create_if_absent("id bigint")
-    folders = [len(table.append(spark.range(n, n + 1)).parts) for n in range(5)]
-    assert (folders, ids(table.read())) == ([1, 2, 3, 2, 3], [0, 1, 2, 3, 4])
-
+def test_appending_never_rewrites_a_file(spark, table):
+    table.publish(spark.range(1).withColumn("label", F.lit("x")))
+    for n in range(1, 4):
+        before = set(table.read().inputFiles())
+        assert table.append(spark.range(n, n + 1)).row_total == n + 1
+        assert before < set(table.read().inputFiles())
+    assert bag(table.read()) == bag([(0, "x"), (1, None), (2, None), (3, None)])
 
-def test_a_small_upsert_leaves_the_files_and_is_read_without_a_shuffle(spark, table):
-    first = table.publish(spark.range(100))
-    second = table.upsert(spark.range(99, 101).withColumn("label", F.lit("new")), key="id")
-    assert (second.parts, second.rows_given, second.row_total) == (first.parts, 2, 101)
-    assert bag(table.read()) == bag((n, "new" if n >= 99 else None) for n in range(101))
-    assert "hashpartitioning" not in plan_of(table.read())
 
-
-def test_upserts_equal_a_dictionary_while_the_patch_grows_and_is_folded_in(spark, table):
-    rng, expected, patched = random.Random(4), {}, []
-    table.create_if_absent("step int, id bigint")
-    for step, size in enumerate([60, 6, 0, 6, 2, 9, 3]):
+def test_upserts_equal_a_dictionary_and_keep_the_files_few(spark, keyed):
+    rng, expected = random.Random(4), {}
+    keyed.create_if_absent("step int, id bigint")
+    for step, size in enumerate([60, 6, 0, 9]):
         batch = dict.fromkeys(rng.sample(range(70) if step == 0 else range(62, 74), size), step)
         expected |= batch
-        rows = spark.createDataFrame(list(batch.items()), "id long, step int")
-        version = table.upsert(rows, key="id")
-        patched.append(version.patch is not None)
-        assert bag(table.read()) == bag((step, key) for key, step in expected.items())
-        assert version.row_total == len(expected)
-    assert patched == [False, True, True, True, True, False, True]
-
-
-def test_a_patch_is_only_kept_while_its_keys_can_be_broadcast(spark, table, settings):
-    table.publish(spark.range(100))
-    table.upsert(spark.range(99, 101), key="id")
-    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert ids(table.read()) == list(range(101))
-        assert table.upsert(spark.range(100, 102), key="id").patch is None
-    assert ids(table.read()) == list(range(102))
-
-
-def test_a_patch_does_not_hide_rows_that_are_appended_later(spark, table):
-    table.publish(spark.range(10))
-    table.upsert(spark.range(1), key="id")
-    assert table.append(spark.range(1)).row_total == 11
-    assert ids(table.read()) == [0, *range(10)]
+        version = keyed.upsert(spark.createDataFrame(list(batch.items()), "id long, step int"))
+        assert bag(keyed.read()) == bag((step, key) for key, step in expected.items())
+        assert version.row_total == len(expected) and len(keyed.read().inputFiles()) <= 6
 
 
 @pytest.mark.parametrize(
     ("write", "bad_ids"),
-    [("append", [1]), ("append", [None]), ("upsert", [30, 30]), ("upsert", [None])],
+    [("append", [1]), ("append", [None]), ("publish", [30, 30]), ("publish", [None])],
 )
-def test_a_broken_key_is_never_published(spark, table, settings, write, bad_ids):
-    table.create_if_absent("id bigint")
-    table.append(spark.range(20), key="id")
+def test_a_broken_key_is_never_published(spark, keyed, write, bad_ids):
+    keyed.append(spark.range(20), unique=True)
     bad_rows = spark.createDataFrame([(bad_id,) for bad_id in bad_ids], "id long")
-    # Only the new keys are few enough to broadcast.
-    with settings({"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        with pytest.raises(KeyViolationError):
-            getattr(table, write)(bad_rows, key="id")
-    assert ids(table.read()) == list(range(20))
+    with pytest.raises(KeyViolationError):
+        getattr(keyed, write)(bad_rows, unique=True)
+    assert ids(keyed.read()) == list(range(20))
 
 
-def test_a_key_that_was_never_checked_is_checked_in_all_rows(spark, table):
-    table.publish(spark.range(20).union(spark.range(1)))
+def test_a_key_that_was_never_checked_is_checked_in_all_rows(spark, keyed):
+    keyed.publish(spark.range(20).union(spark.range(1)))
     with pytest.raises(KeyViolationError):
-        table.upsert(spark.range(30, 31), key="id")
+        keyed.append(spark.range(30, 31), unique=True)
 
 
 def test_a_failed_write_is_never_seen(spark, table):
