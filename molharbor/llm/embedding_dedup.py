@@ -109,7 +109,7 @@ class _Subspaces:
         homes, cells, spent = np.zeros((3, len(codes)), np.int64)
         for values, cuts in zip(codes.T[self.blocks[block]], self.cuts[self.blocks[block]]):
             homes = homes * (len(cuts) + 1) + np.searchsorted(cuts, values, "right")
-            low, high = (np.searchsorted(cuts, values[rows] + r, "right") for r in (-radius, radius))
+            low, high = np.searchsorted(cuts, values[rows] + [[-radius], [radius]], "right")
             slabs, origins = ranges(low, high - low + 1), owners_of(high - low + 1)
             rows, edges = rows[origins], np.r_[-np.inf, cuts, np.inf]
             gaps = np.clip(values[rows], edges[slabs], edges[slabs + 1]) - values[rows]
@@ -150,7 +150,8 @@ def _linked_nodes(
     )
     reports = save(reports)
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_components(nodes.join(links, "node", "left"), reports.select("node", "root"), save)
+    forest = reports.select("node", "root")
+    groups = with_components(nodes.join(links, "node", "left"), forest, save)
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     return save(groups.select("embedding", n_links.alias("n_links"), "component_id"))
 
@@ -210,7 +211,8 @@ def _linked_rows(
     codes = binary_parts(tile["code"], np.int16)[0].reshape(len(tile), -1).astype(np.float32)
     vectors = _tamed(as_matrix(tile["embedding"], len(subspaces.rotation)))
     norms = _squared_norms(vectors)
-    earlier = [(codes[:, part], _squared_norms(codes[:, part])) for part in subspaces.blocks[:block]]
+    earlier = [codes[:, part] for part in subspaces.blocks[:block]]
+    earlier = [(part, _squared_norms(part)) for part in earlier]
 
     # Two vectors of one cell visit each other, so only one of the two visits counts.
     nodes, cell = tile["node"].to_numpy(), tile["cell"][0].as_py() // len(subspaces.blocks)

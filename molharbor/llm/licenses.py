@@ -63,7 +63,7 @@ def scan_licenses(
     are counted from 0. The added columns replace input columns of the same names:
 
     * ``n_words``;
-    * ``mentions``: every place where a phrase stands word for word, as ``label`` and ``first_word``;
+    * ``mentions``: ``label`` and ``first_word`` of every place where a phrase stands verbatim;
     * ``spans``: ``label``, ``first_word``, ``end_word`` and ``coverage`` of each template found.
       Where spans overlap the closest fit stays, and among equals the template listed first;
     * ``labels``: those of both, distinct and sorted;
@@ -77,7 +77,8 @@ def scan_licenses(
     scan = text_function(lambda texts: pa.array(scanner.value.scan(texts), arrow_type), _SCAN_TYPE)
     rows = boxed(docs, scan("text").alias("scan")).select("row", "scan.*")
     labels = F.sort_array(F.array_union("mentions.label", "spans.label"))
-    score = F.when(F.size("mentions") > 0, 1.0).otherwise(F.zeroifnull(F.array_max("spans.coverage")))
+    coverage = F.zeroifnull(F.array_max("spans.coverage"))
+    score = F.when(F.size("mentions") > 0, 1.0).otherwise(coverage)
     rows = rows.withColumns({"labels": labels, "score": score})
     return unboxed(rows, "n_words", "mentions", "spans", "labels", "score")
 
@@ -99,7 +100,8 @@ class _Scanner:
         chaining: Chaining,
     ) -> None:
         listed = [*phrases, *templates]
-        words = split_words(pa.array([text for _, text in listed], pa.string()), _LETTERS_AND_DIGITS)
+        wordings = pa.array([text for _, text in listed], pa.string())
+        words = split_words(wordings, _LETTERS_AND_DIGITS)
         if not listed or not words.counts.all() or words.bounds[-1] > MAX_TEMPLATE_WORDS:
             raise ValueError(f"Templates need words, and at most {MAX_TEMPLATE_WORDS} together.")
         vocabulary, symbols = words.distinct()

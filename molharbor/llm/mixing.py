@@ -36,7 +36,8 @@ class Mixture:
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or not all(0 <= x < math.inf for x in [*weights, self.budget, self.max_repeats]):
+        figures = [*weights, self.budget, self.max_repeats]
+        if not weights or not all(0 <= figure < math.inf for figure in figures):
             raise ValueError("A mixture needs weights, and finite figures that are not negative.")
 
 

@@ -57,7 +57,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the rest."""
-    docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WINDOW)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = remove_repeats(docs, REPEAT_WINDOW)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return docs.select("doc_id", "n_words", "n_removed", digest)
@@ -114,7 +115,8 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -156,8 +158,9 @@ KEPT_WORDS_SQL = f"""
 WITH split AS (SELECT doc_id, {_WORDS_SQL.format("text")} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
-    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
 ),
 repeats AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
 judged AS (
@@ -175,7 +178,9 @@ WITH split AS (
         {_LOWER_SQL.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+),
 runs AS (
     SELECT doc_id, place, string_agg(word || ' ', '') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS run

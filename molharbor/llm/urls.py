@@ -48,7 +48,7 @@ def url_rules(
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_hosts: bool = False
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and with
     ``bare_hosts`` it loses its user name, port and final dot. The path runs on up to ``?`` or

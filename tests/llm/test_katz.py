@@ -85,7 +85,8 @@ def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, mi
     monkeypatch.setattr(sharded, "SHARD_KEYS", 700)
     monkeypatch.setattr(sharded, "ANSWER_KEYS", 5000)
     rng = random.Random(0)
-    training = [zipf_text(rng, rng.randrange(80)) for _ in range(60)] + ["w1 w2 w1"] * 30 + ODD_TEXTS
+    training = [zipf_text(rng, rng.randrange(80)) for _ in range(60)]
+    training += ["w1 w2 w1"] * 30 + ODD_TEXTS
     texts = [*training, *(zipf_text(rng, 50) for _ in range(20)), zipf_text(rng, 50_000)]
     rows = [(n - 5, text) for n, text in enumerate(texts)] + [(None, "w1 unseen")] * 2
     docs = with_clashes(frame(spark, rows), "block", "payload", "score")

@@ -62,7 +62,8 @@ def test_phrases_are_found_at_every_place_but_never_across_documents(spark):
 
 
 def test_odd_rows_come_back_once_and_nothing_is_shuffled(spark):
-    rows = [(None, text) for text in ODD_TEXTS * 2] + [(1, f"{prose(1, 300_000)} All rights reserved")]
+    rows = [(None, text) for text in ODD_TEXTS * 2]
+    rows.append((1, f"{prose(1, 300_000)} All rights reserved"))
     result = scan_licenses(with_clashes(frame(spark, rows), "score", "scan"))
     found = result.select("labels", "score", "scan").collect()
     assert found == [([], 0, "mine")] * (len(rows) - 1) + [(["all-rights-reserved"], 1, "mine")]

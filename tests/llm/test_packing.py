@@ -78,7 +78,7 @@ def test_every_token_is_placed_once_within_all_limits(masks, segments, max_paddi
     limits = SequenceLimits(10, segments, max(1, *map(sum, masks)), max_padding)
     placed = place_by_dot_product([np.array(mask) for mask in masks], limits)
     tokens = [(item, start + n) for item, start, length, *_ in placed for n in range(length)]
-    assert sorted(tokens) == [(item, n) for item, mask in enumerate(masks) for n in range(len(mask))]
+    assert sorted(tokens) == [(item, n) for item, m in enumerate(masks) for n in range(len(m))]
     assert max_padding is not None or len(placed) == len(masks)
     _, _, lengths, losses, sequences, _ = placed.T
     assert losses.sum() == sum(map(sum, masks))
@@ -128,7 +128,8 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, encode):
         "conv_id long, turn int, role string, text string",
     )
     limits = SequenceLimits(150, 4, 40)
-    pieces = llm.pack_examples(llm.conversation_examples(table, queries.tokenizer_file(), 2), limits)
+    examples = llm.conversation_examples(table, queries.tokenizer_file(), 2)
+    pieces = llm.pack_examples(examples, limits)
     assert_within(limits, pieces.cache().collect())
 
     expected = defaultdict(tuple)

@@ -39,7 +39,8 @@ def folder(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def stages(spark, folder):
-    return [spark.read.parquet(f"{folder}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES]
+    paths = [f"{folder}/out/{name}" for name, _ in corpus_pipeline.STAGES]
+    return [spark.read.parquet(path).collect() for path in paths]
 
 
 def ids(rows):

@@ -50,7 +50,7 @@ def test_ties_across_segments_and_blocks_go_to_the_smaller_id(spark, tmp_path):
 
 
 def test_odd_vectors(spark):
-    vectors = {1: [0.0, 0.0], 2: [], 3: [-0.001], 4: [5e6, -5e6, 1.0], 5: [-5e6, 5e6], 6: [1.5, 2.0]}
+    vectors = dict(enumerate([[0.0], [], [-0.001], [5e6, -5e6, 1.0], [-5e6, 5e6], [1.5, 2.0]], 1))
     absent = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e300, 1.0]]
     rows = [*vectors.items(), (6, vectors[6]), (None, [9.0]), *enumerate(absent, 10)]
     rows = with_clashes(frame(spark, rows, VECTORS), "part", "score", "rank")

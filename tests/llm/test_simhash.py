@@ -38,7 +38,9 @@ def test_the_anchors_are_a_perfect_covering():
         assert np.array_equal(simhash.home_anchors(homes ^ np.uint64(1 << bit)), homes)
 
 
-@pytest.mark.parametrize(("distance", "filter_words"), [(0, 99), (1, 99), (2, 999), (2, 1), (3, 999)])
+@pytest.mark.parametrize(
+    ("distance", "filter_words"), [(0, 99), (1, 99), (2, 999), (2, 1), (3, 999)]
+)
 def test_every_close_pair_meets_once(spark, monkeypatch, distance, filter_words):
     monkeypatch.setattr(simhash, "MAX_FILTER_WORDS", filter_words)
     rng = random.Random(distance)
@@ -64,7 +66,8 @@ def test_copies_near_copies_and_odd_texts(spark):
     expected = [(n, signed(value), least) for n, value, least in expected_groups(dict(rows[:-3]))]
     alone = (None, signed(fingerprint("all by itself")), None)
     assert [least for _, _, least in expected[:11]] == [0, 0, 0, 3, 4, 5, 6, 4, 8, 8, 8]
-    assert bag(simhash_groups(docs)) == bag([*expected, expected[3], (None, *expected[3][1:]), alone])
+    repeated = [expected[3], (None, *expected[3][1:])]
+    assert bag(simhash_groups(docs)) == bag([*expected, *repeated, alone])
 
     kept = [rows[n] for n, _, least in expected if n == least] + rows[-1:]
     assert bag(drop_simhash_duplicates(docs)) == bag((*row, *["mine"] * 5) for row in kept)

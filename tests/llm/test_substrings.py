@@ -30,7 +30,7 @@ def expected_rows(rows, window):
     counts = Counter(run for runs in windows for run in runs)
     for (doc_id, _), text, runs in zip(rows, texts, windows):
         gone = {n + k for n, run in enumerate(runs) if counts[run] > 1 for k in range(window)}
-        stretches = [list(s) for is_gone, s in groupby(range(len(text)), gone.__contains__) if is_gone]
+        stretches = [list(s) for cut, s in groupby(range(len(text)), gone.__contains__) if cut]
         kept = tuple(word for n, word in enumerate(text) if n not in gone)
         yield doc_id, len(text), len(gone), kept, tuple((s[0], s[-1] + 1) for s in stretches)
 
@@ -73,7 +73,7 @@ def test_planted_passages_go_and_clean_or_odd_texts_stay(spark):
         "lo " * 36,
         "tic tac " * 10_000,
     ]
-    rows = [*enumerate(texts), *[(100, prose(3, 50))] * 2, (100, prose(4, 50)), (None, prose(1, 38))]
+    rows = [*enumerate(texts), *((100, prose(n, 50)) for n in (3, 3, 4)), (None, prose(1, 38))]
     result = remove_repeats(with_clashes(frame(spark, rows), "spans", "cut", "id_hash")).cache()
 
     assert bag(found_rows(result)) == bag(expected_rows(rows, 35))
@@ -86,7 +86,8 @@ def test_planted_passages_go_and_clean_or_odd_texts_stay(spark):
 @pytest.mark.parametrize(("window", "letters"), [(2, 40), (9, 2)])
 def test_tiny_groups_lengthen_prefixes_and_split_a_hot_passage(spark, window, letters):
     rng = random.Random(window)
-    texts = [" ".join(map(str, rng.choices(range(letters), k=rng.randrange(40)))) for _ in range(20)]
+    alphabet = list(map(str, range(letters)))
+    texts = [" ".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(20)]
     rows = list(enumerate(texts + ["1 0 1 1 0 0 0 1 0 1 1 1 0 1 0 0"] * 60))
     result = remove_repeats(frame(spark, rows), window, group_bytes=150)
     assert bag(found_rows(result)) == bag(expected_rows(rows, window))
