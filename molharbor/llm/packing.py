@@ -13,9 +13,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -25,12 +24,15 @@ from pyspark.sql import functions as F
 
 from molharbor.llm.arrays import binary_array, binary_parts, bounds_of
 from molharbor.llm.hashing import scramble
-from molharbor.llm.tokenizing import TOKEN_BYTES, TOKEN_TYPE, token_ids
+from molharbor.llm.text import text_batches
+from molharbor.llm.tokenizing import TOKEN_BYTES, TOKEN_TYPE, shared_encoder
 
 # An average pool holds no more than this.
 POOL_TOKENS = 6_000_000
 POOL_EXAMPLES = 4096
 
+_TEXT_BYTES_AT_ONCE = 2 << 20
+
 
 @dataclass(frozen=True)
 class SequenceLimits:
@@ -59,8 +61,14 @@ def pack_documents(
     """
     # Bytes bound the tokens, which spares tokenizing twice.
     size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    ids = token_ids(docs.sparkSession, "text", tokenizer_file, end_id)
-    return pack_examples(docs.select("doc_id", ids.alias("token_ids")), limits, _pool_count(*size))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
+            examples = batch.append_column("token_ids", encoder.value.closed(batch["text"], end_id))
+            yield examples.append_column("loss_mask", pa.nulls(len(batch), pa.binary()))
+
+    return _pack(docs.select("doc_id", "text"), tokenize, limits, _pool_count(*size))
 
 
 def pack_examples(
@@ -86,17 +94,7 @@ def pack_examples(
     if pools is None:
         tokens = F.zeroifnull(F.sum(F.octet_length("token_ids"))) / TOKEN_BYTES
         pools = _pool_count(*examples.agg(F.count("*"), tokens).first())
-    identity = f"doc_id {examples.schema['doc_id'].dataType.simpleString()}, example_id long"
-    content = "token_ids binary, loss_mask binary"
-    pieces = examples.withColumn("salt", F.xxhash64("doc_id", F.spark_partition_id())).mapInArrow(
-        partial(_cut_oversized, limits=limits), f"{identity}, doc_tokens long, start long, {content}"
-    )
-    pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("example_id", "start"), F.lit(pools)))
-    return pieces.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, limits),
-        f"{identity}, doc_tokens long, start long, length long, sequence_id long, offset long, "
-        f"loss_tokens long, {content}",
-    )
+    return _pack(examples, iter, limits, pools)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
@@ -155,6 +153,25 @@ def place_by_dot_product(masks: list[np.ndarray], limits: SequenceLimits) -> np.
             demands[:, item] -= (length, 0, loss)
 
 
+def _pack(
+    rows: DataFrame,
+    as_examples: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    limits: SequenceLimits,
+    pools: int,
+) -> DataFrame:
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    origin = f"doc_id {id_type}, example_id long, doc_tokens long, start long"
+    content = "token_ids binary, loss_mask binary"
+    pieces = rows.withColumn("salt", F.xxhash64("doc_id", F.spark_partition_id())).mapInArrow(
+        lambda batches: _cut_oversized(as_examples(batches), limits), f"{origin}, {content}"
+    )
+    pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("example_id", "start"), F.lit(pools)))
+    return pieces.groupBy("pool").applyInArrow(
+        lambda pool: _pack_pool(pool, limits),
+        f"{origin}, length long, sequence_id long, offset long, loss_tokens long, {content}",
+    )
+
+
 def _pool_count(examples: int, tokens: float) -> int:
     return max(1, math.ceil(examples / POOL_EXAMPLES), math.ceil(tokens / POOL_TOKENS))
 

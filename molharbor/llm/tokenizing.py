@@ -7,12 +7,14 @@ training loader maps them.
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -52,6 +54,11 @@ class Encoder:
         starts, lengths = self._starts[entries][places], self._lengths[entries][places]
         return self._ids[ranges(starts, lengths)], run_sums(lengths, words.bounds, np.int64)
 
+    def closed(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The IDs of each text and then ``end_id``, as binary values."""
+        ids, lengths = self.encode(texts)
+        return binary_array(np.insert(ids, np.cumsum(lengths), end_id), bounds_of(lengths + 1))
+
     def _entries(self, words: Words) -> np.ndarray:
         """Where each word is remembered, after learning the new ones."""
         if len(self._ids) > self._max_remembered_ids:
@@ -62,12 +69,15 @@ class Encoder:
         new[~new] = self._hashes[places[~new]] != hashes[~new]
         ids, lengths = self._encode_each(words.joined(firsts[new], 1))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._starts = np.insert(self._starts, places[new], len(self._ids) + bounds_of(lengths)[:-1])
+        starts = len(self._ids) + bounds_of(lengths)[:-1]
+        self._starts = np.insert(self._starts, places[new], starts)
         self._lengths = np.insert(self._lengths, places[new], lengths)
         self._ids = np.concatenate([self._ids, ids])
         return (places + np.cumsum(new) - new)[inverse]
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Spark runs a task per core already, and every further thread keeps memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = texts.cast(pa.binary()).fill_null(b"")
         ids, lengths = [np.empty(0, TOKEN_TYPE)], []
         for rows in text_slices(texts, 1 << 16):
@@ -83,18 +93,9 @@ class Encoder:
         self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, end_id: int) -> Column:
-    """The IDs of a whole text and then ``end_id``. A null or empty text has only that one.
-
-    The vocabulary file is read here and broadcast, so executors need no copy of it.
-    """
-    encoder = share(spark, Encoder(Path(tokenizer_file).read_text("utf-8")))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, lengths = encoder.value.encode(texts)
-        return binary_array(np.insert(ids, np.cumsum(lengths), end_id), bounds_of(lengths + 1))
-
-    return text_function(encode, "binary", 2 << 20)(text)
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast[Encoder]:
+    """Read a vocabulary file here and broadcast it, so that executors need no copy of it."""
+    return share(spark, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
 
 def conversation_examples(
@@ -107,7 +108,8 @@ def conversation_examples(
     ``learned_role``. Turns without a conversation are left out, and repeated ones count once. A
     null turn number sorts first, and ties are ordered by their IDs.
     """
-    ids = token_ids(turns.sparkSession, "text", tokenizer_file, end_id).alias("ids")
+    encoder = shared_encoder(turns.sparkSession, tokenizer_file)
+    ids = text_function(lambda t: encoder.value.closed(t, end_id), "binary")("text").alias("ids")
     flag = F.when(F.col("role") == learned_role, "01").otherwise("00").alias("flag")
     turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", ids, flag)
     ordered = F.sort_array(F.collect_set(F.struct("turn", "ids", "flag"))).alias("turns")
