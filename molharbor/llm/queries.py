@@ -60,7 +60,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     docs = remove_repeats(docs, REPEAT_WINDOW)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     return docs.select("doc_id", "n_words", "n_removed", digest)
 
 

@@ -114,11 +114,11 @@ def test_cutoffs_must_not_fall(spark):
         train_katz(frame(spark, []), min_counts=(2, 1))
 
 
-def test_the_query_learns_only_outside_its_fold(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in corpus_rows(sample_dir)}
+def test_the_query_learns_only_outside_its_fold(spark, corpus_dir):
+    texts = {row["doc_id"]: row["text"] for row in corpus_rows(corpus_dir)}
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 1}
     plain = PlainKatz([text for n, text in texts.items() if n not in held_out], (1, 2))
-    rows = queries.katz_scores(spark, sample_dir).collect()
+    rows = queries.katz_scores(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, plain.words.total())

@@ -77,6 +77,6 @@ def test_equal_templates_go_to_the_first_and_empty_ones_are_refused(spark):
         scanned(spark, [], templates=[("empty", "...")])
 
 
-def test_the_query_matches_its_statement(spark, sample_dir):
-    result = queries.license_scan(spark, sample_dir)
-    assert_matches_statement(result, sample_dir, "documents", queries.LICENSE_MENTIONS_SQL)
+def test_the_query_matches_its_statement(spark, corpus_dir):
+    result = queries.license_scan(spark, corpus_dir)
+    assert_matches_statement(result, corpus_dir, "documents", queries.LICENSE_MENTIONS_SQL)

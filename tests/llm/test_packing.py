@@ -145,9 +145,9 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, encode):
     assert Counter(found) == Counter(expected.values())
 
 
-def test_the_query_covers_every_id_with_little_padding(spark, sample_dir, encode):
-    ids = {row["doc_id"]: np.array(encode(row["text"]), "<u4") for row in corpus_rows(sample_dir)}
-    pieces = queries.sequence_packing(spark, sample_dir).collect()
+def test_the_query_covers_every_id_with_little_padding(spark, corpus_dir, encode):
+    ids = {row["doc_id"]: np.array(encode(row["text"]), "<u4") for row in corpus_rows(corpus_dir)}
+    pieces = queries.sequence_packing(spark, corpus_dir).collect()
     ends = {p[-1].doc_id: p[-1].start + p[-1].length for p in grouped(pieces, "doc_id", "start")}
     assert ends == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
     for piece in pieces:

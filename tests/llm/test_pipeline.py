@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from molharbor import VersionedTable
 from tests.llm.support import DOCUMENTS, SYLLABLES, frame, prose, with_clashes
 from tests.support import bag
 
@@ -40,7 +41,7 @@ def folder(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def stages(spark, folder):
     paths = [f"{folder}/out/{name}" for name, _ in corpus_pipeline.STAGES]
-    return [spark.read.parquet(path).collect() for path in paths]
+    return [VersionedTable(spark, path).read().collect() for path in paths]
 
 
 def ids(rows):

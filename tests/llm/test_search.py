@@ -60,6 +60,6 @@ def test_odd_vectors(spark):
     assert top_k(build_index(rows.limit(0)), rows, 1).collect() == []
 
 
-def test_the_query_matches_its_statement(spark, sample_dir):
-    result = queries.top_k_search(spark, sample_dir)
-    assert_matches_statement(result, sample_dir, "embeddings", queries.BEST_MATCHES_SQL)
+def test_the_query_matches_its_statement(spark, corpus_dir):
+    result = queries.top_k_search(spark, corpus_dir)
+    assert_matches_statement(result, corpus_dir, "embeddings", queries.BEST_MATCHES_SQL)

@@ -77,7 +77,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert simhash_groups(frame(spark, []).limit(0)).collect() == []
 
 
-def test_the_query_finds_the_groups_of_the_sample(spark, sample_dir):
-    groups = expected_groups({row["doc_id"]: row["text"] for row in corpus_rows(sample_dir)})
+def test_the_query_finds_the_groups_of_the_sample(spark, corpus_dir):
+    groups = expected_groups({row["doc_id"]: row["text"] for row in corpus_rows(corpus_dir)})
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in groups]
-    assert bag(queries.simhash_dedup(spark, sample_dir)) == bag(expected)
+    assert bag(queries.simhash_dedup(spark, corpus_dir)) == bag(expected)

@@ -97,6 +97,6 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(frame(spark, []).limit(0)).collect() == []
 
 
-def test_the_query_matches_its_statement(spark, sample_dir):
-    result = queries.substring_dedup(spark, sample_dir)
-    assert_matches_statement(result, sample_dir, "documents", queries.KEPT_WORDS_SQL)
+def test_the_query_matches_its_statement(spark, corpus_dir):
+    result = queries.substring_dedup(spark, corpus_dir)
+    assert_matches_statement(result, corpus_dir, "documents", queries.KEPT_WORDS_SQL)

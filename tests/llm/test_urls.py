@@ -84,6 +84,6 @@ def test_no_pages_or_no_rules(spark, rules):
     assert judged.collect() == [(1, "x://a/", "a", "/", None, "block")]
 
 
-def test_the_query_matches_its_statement(spark, sample_dir):
-    result = queries.url_filter(spark, sample_dir)
-    assert_matches_statement(result, sample_dir, "pages", queries.URL_VERDICTS_SQL)
+def test_the_query_matches_its_statement(spark, corpus_dir):
+    result = queries.url_filter(spark, corpus_dir)
+    assert_matches_statement(result, corpus_dir, "pages", queries.URL_VERDICTS_SQL)
