@@ -10,15 +10,16 @@ last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molharbor import build_session, llm
+from molharbor import VersionedTable, build_session, llm
 from molharbor.llm import queries as production
 from molharbor.llm.frames import boxed, unboxed
 from molharbor.sources.tables import read_table
-from molharbor.storage import exists, literal_path, new_folder
+from molharbor.storage import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,16 +74,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces.
 
-    Each stage's table goes into ``output_dir``, by default a new folder in the shared one. Stages
-    that an earlier run has finished there are not run again.
+    Each stage publishes a versioned Parquet table in ``output_dir``, by default a new folder in the
+    shared one. A stage that has published its result for the same input files is not run again.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if not exists(spark, f"{path}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(literal_path(path))
+        table = VersionedTable(spark, f"{output_dir}/{name}")
+        origin = {"input": sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()}
+        if table.latest().note != origin:
+            table.publish(stage(spark, docs, sf_dir), note=origin)
+        docs = table.read()
     return docs
 
 
