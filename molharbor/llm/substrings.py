@@ -26,19 +26,19 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from molharbor.llm.arrays import bounds_of, owners_of, ranges
-from molharbor.llm.frames import ROW_KEY, Save, boxed, row_key, unboxed, workspace
+from molharbor.llm.arrays import bounds_of, owners_of, ranges, run_sums
+from molharbor.llm.frames import ROW_KEY, Save, boxed, row_key, share, unboxed, workspace
 from molharbor.llm.hashing import RollingHash
+from molharbor.llm.prefixes import Stem, Suffixes, find_stem
 from molharbor.llm.suffix_tree import build_suffix_tree
 from molharbor.llm.text import AS_WRITTEN, SPACE, split_words, text_batches, text_function
-from molharbor.operators.joins import lookup_join, many_to_one_join
-from molharbor.operators.sizing import measure
 from molharbor.storage import checkpoint
 
-# The text of the suffixes in an average subtree. No single prefix holds more than this.
+# The text of the suffixes in an average subtree. A prefix that holds more is lengthened.
 GROUP_BYTES = 4 << 20
 
 _KEY_SCHEMA = "id_hash long, text_hash int"
@@ -63,11 +63,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = GROUP_B
     if window < 1:
         raise ValueError("A window needs at least one word.")
     with workspace(docs.sparkSession, "substrings") as save:
-        phrases, text_bytes = _phrases_to_index(docs.select(*row_key(), "text"), window, save)
-        repeats = _repeats(phrases, text_bytes, window, group_bytes, save)
+        texts = docs.select(*row_key(), "text")
+        wanted, text_bytes = _phrases_to_index(texts, window, save)
+        repeats = _repeats(texts.join(wanted, ROW_KEY), text_bytes, window, group_bytes, save)
         found = F.sort_array(F.collect_set(F.struct("first_word", "end_word")))
-        spans = repeats.groupBy(*ROW_KEY).agg(found.alias("spans"))
-        spans = checkpoint(save(spans.withColumn("spans", F.arrow_udf(_chain, _SPANS_TYPE)("spans"))))
+        chained = F.arrow_udf(_chain, _SPANS_TYPE)(found).alias("spans")
+        spans = checkpoint(save(repeats.groupBy(*ROW_KEY).agg(chained)))
     cut = text_function(_cut_spans, "text string, n_words long, n_removed long")
     marked = boxed(docs, *row_key()).join(spans, ROW_KEY, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
@@ -76,7 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = GROUP_B
 
 
 def _phrases_to_index(texts: DataFrame, window: int, save: Save) -> tuple[DataFrame, int]:
-    """The phrases whose first ``n_suffixes`` suffixes enter the trees, and the corpus's size."""
+    """Per document, the phrases whose first ``n_suffixes`` enter a tree; and the corpus's size."""
     size = Observation()
     schema = f"{_KEY_SCHEMA}, first_word int, n_words int, seed long, phrase long, loops boolean"
     with workspace(texts.sparkSession, "seeds") as save_here:
@@ -85,7 +86,8 @@ def _phrases_to_index(texts: DataFrame, window: int, save: Save) -> tuple[DataFr
         varied = (F.min("phrase") != F.max("phrase")) | F.bool_or("loops")
         seeds = phrases.groupBy("seed").agg(F.count("*").alias("uses"), varied.alias("varied"))
         seeds = save_here(seeds.where("uses > 1 OR varied").drop("uses"))
-        shared = save_here(many_to_one_join(phrases, seeds, "seed").drop("seed"))
+        # Both sides are plain tables, so adaptive execution splits a hot seed among tasks.
+        shared = save_here(phrases.join(seeds, "seed").drop("seed"))
 
         place = [*ROW_KEY, "first_word", "n_words"]
         first_suffixes = shared.select(*place, F.lit(1).alias("n_suffixes"))
@@ -96,69 +98,33 @@ def _phrases_to_index(texts: DataFrame, window: int, save: Save) -> tuple[DataFr
         )
         listed = F.sort_array(F.collect_set(F.struct("first_word", "n_words", "n_suffixes")))
         wanted = first_suffixes.union(later_suffixes).groupBy(*ROW_KEY).agg(listed.alias("wanted"))
-        wanted = save(wanted)
-    schema = f"{_KEY_SCHEMA}, first_word int, n_words int, n_suffixes int, text string"
-    return save(texts.join(wanted, ROW_KEY).mapInArrow(_read_phrases, schema)), size.get["bytes"]
+        return save(wanted), size.get["bytes"]
 
 
 def _repeats(
-    phrases: DataFrame, text_bytes: int, window: int, group_bytes: int, save: Save
+    texts: DataFrame, text_bytes: int, window: int, group_bytes: int, save: Save
 ) -> DataFrame:
     """Build the subtrees and list the places of the repeats that their deep nodes spell."""
-    n_words = F.col("n_words") - F.col("skipped")
-    suffixes = phrases.withColumn("skipped", F.explode(F.expr("sequence(0, n_suffixes - 1)")))
-    suffixes = suffixes.select(
-        *ROW_KEY,
-        (F.col("first_word") + F.col("skipped")).alias("first_word"),
-        n_words.alias("n_words"),
-        F.call_function("substring_index", F.col("text"), F.lit(" "), -n_words).alias("text"),
-    )
-    suffix_bytes, longest = suffixes.agg(F.sum(F.octet_length("text")), F.max("n_words")).first()
-    if not suffix_bytes:
-        return suffixes.select(*ROW_KEY, "first_word", F.col("first_word").alias("end_word"))
-    suffixes = _with_prefixes(suffixes, _prefix_lengths(window, longest), group_bytes)
+    size, place = Observation(), f"{_KEY_SCHEMA}, first_word int"
+    phrases = texts.mapInArrow(_read_phrases, f"{place}, n_suffixes int, size long, text binary")
+    phrases = save(phrases.observe(size, F.sum("size").alias("bytes")).drop("size"))
+    suffix_bytes = size.get.get("bytes") or 1
+    stem = share(texts.sparkSession, find_stem(phrases, window, group_bytes))
 
     # Light prefixes share a tree. The trees are built in waves that each shuffle no more text
     # than the corpus has, which bounds the disk space whatever share of it is repeated.
-    group = F.pmod("prefix", F.lit(math.ceil(suffix_bytes / group_bytes)))
-    suffixes = suffixes.select(group.alias("group"), *ROW_KEY, "first_word", "stem_depth", "text")
     waves = math.ceil(suffix_bytes / max(text_bytes, 16 * GROUP_BYTES))
+    groups = math.ceil(suffix_bytes / waves / group_bytes)
 
     def repeats_of(wave: int) -> DataFrame:
-        groups = suffixes.where(F.col("group") % waves == wave).groupBy("group")
-        schema = f"{_KEY_SCHEMA}, first_word int, end_word int"
-        return save(groups.applyInArrow(lambda group: _deep_leaves(group, window), schema))
-
-    return reduce(DataFrame.union, map(repeats_of, range(waves)))
-
-
-def _prefix_lengths(window: int, longest: int) -> list[int]:
-    """Lengths that double up to the window, and at last take in a whole suffix."""
-    return sorted({*(1 << n for n in range(window.bit_length())), window, longest})
-
-
-def _with_prefixes(suffixes: DataFrame, lengths: list[int], group_bytes: int) -> DataFrame:
-    """Add the hash of each suffix's shortest ``prefix`` under which all suffixes fit a group.
-
-    The overfull prefixes form the top of the tree, above all subtrees. ``stem_depth`` is the depth
-    of the last one on a suffix's path. Suffixes that are overfull even when taken whole are equal
-    and need no subtree, so they are dealt out by their places.
-    """
-    prefixes = [F.xxhash64(F.substring_index("text", " ", n), F.lit(n)) for n in lengths]
-    prefixes.append(F.xxhash64(*ROW_KEY, "first_word", F.spark_partition_id()))
-    suffixes = suffixes.withColumns({"prefix": prefixes[0], "stem_depth": F.lit(0)})
-    for length, longer in zip(lengths, prefixes[1:]):
-        too_much = (F.sum(F.octet_length("text")) > group_bytes) & (F.count("*") > 1)
-        overfull = suffixes.groupBy("prefix").agg(too_much.alias("overfull")).where("overfull")
-        overfull = measure(overfull)
-        if not overfull.row_total:
-            break
-        extended = {"prefix": longer, "stem_depth": F.least(F.lit(length), "n_words")}
-        suffixes = lookup_join(suffixes, overfull, "prefix", "left").withColumns(
-            {name: F.nvl2("overfull", value, name) for name, value in extended.items()}
+        suffixes = phrases.mapInArrow(
+            lambda batches: _deal_suffixes(batches, stem.value, wave, waves, groups),
+            f"group long, {place}, stem_depth int, text binary",
         )
-        suffixes = suffixes.drop("overfull")
-    return suffixes
+        trees = suffixes.groupBy("group")
+        return trees.applyInArrow(lambda tree: _deep_leaves(tree, window), f"{place}, end_word int")
+
+    return reduce(DataFrame.union, (save(repeats_of(wave)) for wave in range(waves)))
 
 
 def _find_phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -208,15 +174,43 @@ def _read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in text_batches(batches, 1 << 18):
         words = split_words(batch["text"])
         texts = owners_of(batch["wanted"].value_lengths().to_numpy())
-        first_word, n_words, n_suffixes = batch["wanted"].flatten().flatten()
-        text = words.joined(words.bounds[texts] + first_word.to_numpy(), n_words.to_numpy())
+        wanted = batch["wanted"].flatten()
+        first_word, n_words, n_suffixes = (column.to_numpy() for column in wanted.flatten())
+        firsts = words.bounds[texts] + first_word
+        begins = run_sums(words.starts[ranges(firsts, n_suffixes)], bounds_of(n_suffixes))
         yield pa.record_batch(
             {
                 **{name: batch[name].take(texts) for name in ROW_KEY},
                 "first_word": first_word,
-                "n_words": n_words,
                 "n_suffixes": n_suffixes,
-                "text": text.view(pa.string()),
+                "size": words.starts[firsts + n_words] * n_suffixes - begins,
+                "text": words.joined(firsts, n_words),
+            }
+        )
+
+
+def _deal_suffixes(
+    batches: Iterator[pa.RecordBatch], stem: Stem, wave: int, waves: int, groups: int
+) -> Iterator[pa.RecordBatch]:
+    """The suffixes of one wave, each with the group of its prefix.
+
+    Those that end within the stem are settled already. They go anywhere, with just one word.
+    """
+    random = np.random.default_rng(TaskContext.get().partitionId())
+    for batch in text_batches(batches):
+        suffixes = Suffixes(batch)
+        prefixes, depths = stem.descend(suffixes)
+        chosen = np.flatnonzero(prefixes % waves == wave)
+        rows, lengths, depths = suffixes.rows[chosen], suffixes.lengths[chosen], depths[chosen]
+        anywhere = random.integers(groups, size=len(chosen))
+        first_words = batch["first_word"].to_numpy()[rows] + suffixes.skipped[chosen]
+        yield pa.record_batch(
+            {
+                "group": np.where(depths == lengths, anywhere, prefixes[chosen] // waves % groups),
+                **{name: batch[name].take(rows) for name in ROW_KEY},
+                "first_word": first_words.astype(np.int32),
+                "stem_depth": depths.astype(np.int32),
+                "text": suffixes.texts(chosen, np.where(depths == lengths, 1, lengths)),
             }
         )
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from molharbor.llm.arrays import binary_array, binary_parts, bounds_of, ranges, slices_by_size
+from molharbor.llm.arrays import binary_array, binary_parts, bounds_of, slices_by_size
 from molharbor.llm.hashing import xxh64
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -66,8 +66,10 @@ class Words:
 
     def joined(self, firsts: np.ndarray, counts: np.ndarray | int) -> pa.Array:
         """Runs of one or more words, each joined by single spaces, as binary values."""
-        lengths = self.starts[firsts + counts] - 1 - self.starts[firsts]
-        return binary_array(self.data[ranges(self.starts[firsts], lengths)], bounds_of(lengths))
+        data, ends = self.data.data, self.starts[firsts + counts] - 1
+        runs = [data[start:end] for start, end in zip(self.starts[firsts].tolist(), ends.tolist())]
+        bounds = bounds_of(ends - self.starts[firsts])
+        return binary_array(np.frombuffer(b"".join(runs), np.uint8), bounds)
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, table: bytes = AS_WRITTEN) -> Words:
