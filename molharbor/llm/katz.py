@@ -40,9 +40,9 @@ from molharbor.llm.sharded import (
     map_records,
     map_to_records,
     pack,
+    read_answers,
     records,
     shard_count,
-    sum_by_key,
     unpack,
 )
 from molharbor.llm.text import LOWER_CASE, split_words, text_batches
@@ -60,6 +60,7 @@ FALLBACK_DISCOUNT = 0.5
 
 UNKNOWN, START, FIRST_WORD = range(3)
 _END_HASH = 0
+_COMMON_WORDS = 1 << 17
 
 # For each order, the count and the log10 backoff weight of the n-gram that ends at each token.
 Entries = Mapping[int, tuple[np.ndarray, np.ndarray]]
@@ -92,7 +93,12 @@ class CountSummary:
     def word_counts(self, ids: np.ndarray) -> np.ndarray:
         """The training count of each word, which follows from its number."""
         counts, sizes = np.array([[0, 1], [self.documents, 1], *self.word_classes]).T
-        return counts[np.searchsorted(np.cumsum(sizes), ids.astype(np.int64), "right")]
+        ends = np.cumsum(sizes)
+        common = counts.repeat(np.diff(np.minimum(ends, _COMMON_WORDS), prepend=0))
+        found = common.take(ids.astype(np.int64), mode="clip")
+        rare = np.flatnonzero(ids >= len(common))
+        found[rare] = counts[np.searchsorted(ends, ids[rare].astype(np.int64), "right")]
+        return found
 
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
         small = np.take(self.discounted[order - 1], counts.astype(np.int64), mode="clip")
@@ -123,18 +129,18 @@ class KatzModel:
 
     def vocabulary(self) -> ShardedTable:
         """From the hash of a word to its number."""
-        return ShardedTable(self._parts("vocabulary"), self.word_shards, 1)
+        return ShardedTable(self._parts("vocabulary"), self.word_shards, 1, 1)
 
     def counts(self, order: int) -> ShardedTable:
-        """From an n-gram of two or more words to its count."""
-        return ShardedTable(self._parts(f"counts-{order}"), self.shards(order), order)
+        """From an n-gram of two or more words to its count, with no weight."""
+        return ShardedTable(self._parts(f"counts-{order}"), self.shards(order), order, 2)
 
     def entries(self, order: int) -> ShardedTable:
         """From an n-gram to its count, and to the bits of its log10 weight as a context."""
         names = [f"counts-{order}"] if order > 1 else []
         names += [f"weights-{order}"] if order < self.summary.order else []
         parts = reduce(DataFrame.union, map(self._parts, names))
-        return ShardedTable(parts, self.shards(order), order)
+        return ShardedTable(parts, self.shards(order), order, 2)
 
     def shards(self, order: int) -> int:
         return self.word_shards if order == 1 else self.ngram_shards
@@ -164,7 +170,7 @@ def train_katz(
         with workspace(spark, "words", PAYLOAD_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
             model = _count_words(hashed, folder or new_folder(spark, "katz-model"))
-            blocks = save(_numbered_blocks(hashed, model, model.summary.tokens))
+            blocks = save(_numbered_blocks(hashed, model, model.summary.tokens, save_words))
         for min_count in min_counts:
             model = _count_next_order(blocks, model, min_count)
     for order in range(2, model.summary.order + 1):
@@ -188,7 +194,7 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
         with workspace(spark, "words", PAYLOAD_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs))
             (tokens,) = hashed.agg(F.zeroifnull(F.sum("tokens"))).first()
-            blocks = save(_numbered_blocks(hashed, model, tokens))
+            blocks = save(_numbered_blocks(hashed, model, tokens, save_words))
         tables = {n: model.entries(n) for n in range(order, 0, -1)} if order > 1 else {}
         scores = _with_entries(
             blocks,
@@ -244,7 +250,7 @@ class _Backoff:
 
 
 def _hashed_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents, whose tokens are places in a list of the block's word hashes."""
+    """Blocks of documents, with their word counts. A token is its word's place in a ``Probe``."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in merged_batches(text_batches(batches, block_bytes // 8), block_bytes):
@@ -254,7 +260,7 @@ def _hashed_blocks(docs: DataFrame) -> DataFrame:
             places = np.insert(places + 1, words.bounds[1:], 0)
             has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             doc_ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-            tokens = pack([doc_ids, has_id, words.counts + 1, places])
+            tokens = pack([doc_ids, has_id, words.counts + 1, Probe([hashes], 1).places()[places]])
             yield len(batch), len(places), pack([hashes, np.bincount(places)]), tokens
 
     block_bytes = BLOCK_BYTES
@@ -283,20 +289,20 @@ def _count_words(hashed: DataFrame, folder: str) -> KatzModel:
     return model
 
 
-def _numbered_blocks(hashed: DataFrame, model: KatzModel, token_total: int) -> DataFrame:
+def _numbered_blocks(
+    hashed: DataFrame, model: KatzModel, token_total: int, save: Save
+) -> DataFrame:
     """The same blocks with the model's word numbers for tokens."""
-    shards = model.word_shards
 
     def renumber(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, received in _by_block(rows):
-            probe = Probe(unpack(received["words"][0])[:1], shards)
-            (ids,) = probe.values(received["numbers"], 1)
+            (ids,) = read_answers(received["numbers"], 1)
             *documents, places = unpack(received["tokens"][0])
             yield block, pack([*documents, ids[places]])
 
     words = hashed.select("block", F.col("words").alias("payload"))
     numbers = model.vocabulary().answers(words, lambda words: unpack(words)[:1], token_total)
-    gathered = _gather({"tokens": hashed, "words": words, "numbers": numbers})
+    gathered = _gather({"tokens": hashed, "numbers": save(numbers)})
     return map_records(gathered, renumber, "block long, payload binary")
 
 
@@ -307,7 +313,7 @@ def _count_next_order(blocks: DataFrame, model: KatzModel, min_count: int) -> Ka
         for (payload,) in rows:
             ids = _padded_tokens(payload, order)
             grams = [column[ids != START] for column in _ngrams(ids, order)]
-            yield from deal(sum_by_key([*grams, np.ones_like(grams[0])], order), order, shards)
+            yield from deal([*grams, np.ones_like(grams[0], np.uint8)], order, shards)
 
     def store(shard: int, columns: Columns) -> Iterator[tuple]:
         counts = columns[-1].view(np.int64)
@@ -317,7 +323,7 @@ def _count_next_order(blocks: DataFrame, model: KatzModel, min_count: int) -> Ka
         yield shard, sizes.tolist(), pack([*stored, no_weights])
 
     parts = map_records(blocks.select("payload"), count_in_blocks, ShardedTable.SCHEMA)
-    table = ShardedTable(parts, shards, order)
+    table = ShardedTable(parts, shards, order, 1)
     table = table.map_shards(store, "shard int, count_sizes array<long>, payload binary")
     table = written_to(f"{model.folder}/counts-{order}", table, PAYLOAD_TABLES)
     sizes = table.select(F.posexplode("count_sizes")).groupBy("pos").sum("col").collect()
@@ -337,7 +343,8 @@ def _write_backoff_weights(model: KatzModel, order: int, save: Save) -> None:
         nothing = np.zeros(len(ids), np.uint64)
         backoff = _Backoff(summary, ids, {1: (nothing, nothing), **entries})
         ends = np.arange(order - 1, len(ids), order)
-        higher = summary.discount(order, unpack(payload)[order]) / backoff.counts[order - 1][ends - 1]
+        totals = backoff.counts[order - 1][ends - 1]
+        higher = summary.discount(order, unpack(payload)[order]) / totals
         lower = 10 ** backoff.log_probabilities(order - 1, ends)
         words = dict(zip(context, ids.astype(np.int64).reshape(-1, order).T))
         masses = pa.table({**words, "higher": higher, "lower": lower})
@@ -360,7 +367,8 @@ def _score_block(
     payload: bytes, ids: np.ndarray, entries: Entries, summary: CountSummary
 ) -> pa.RecordBatch:
     doc_ids, has_id, lengths, _ = unpack(payload)
-    backoff, places, bounds = _Backoff(summary, ids, entries), np.flatnonzero(ids != START), bounds_of(lengths)
+    places, bounds = np.flatnonzero(ids != START), bounds_of(lengths)
+    backoff = _Backoff(summary, ids, entries)
     counts = backoff.counts[1][places]
     additive = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary_size + 1))
     return pa.record_batch(
@@ -394,9 +402,9 @@ def _with_entries(
             payload = received["tokens"][0]
             ids, entries = tokens_of(payload), {}
             for order in shards:
-                probe = Probe(_ngrams(ids, order), shards[order])
-                counts, weights = probe.values(received[f"order {order}"], 2)
-                entries[order] = counts, weights.view(np.float64)
+                places = Probe(_ngrams(ids, order), shards[order]).places()
+                counts, weights = read_answers(received[f"order {order}"], 2)
+                entries[order] = counts[places], weights[places].view(np.float64)
             yield finish(payload, ids, entries)
 
     answers = {
@@ -436,7 +444,8 @@ def _write_rows(rows: DataFrame, key_width: int, shards: int, path: str) -> None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in merged_batches(batches, 16 << 20):
-            yield from deal([c.to_numpy().view(np.uint64) for c in batch.columns], key_width, shards)
+            columns = [column.to_numpy().view(np.uint64) for column in batch.columns]
+            yield from deal(columns, key_width, shards)
 
     rows = rows.toDF(*(f"column_{n}" for n in range(len(rows.columns))))
     written_to(path, map_to_records(rows, run, ShardedTable.SCHEMA), PAYLOAD_TABLES)

@@ -11,11 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from molharbor.llm.hashing import scramble
+from molharbor.llm.arrays import owners_of
 
 # Equally long arrays of integers that are not negative, one for each part of a key or value.
 Columns = list[np.ndarray]
@@ -41,16 +40,22 @@ PAYLOAD_TABLES = {
     "parquet.enable.dictionary": "false",
 }
 
+# Bytes of equal weight hold no long repeats, so the compressor is told not to look hard for any.
+_ENTROPY_CODING = dict(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6, window_log=17)
+_ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress integer arrays. Bytes of equal weight go together, as the high ones vary little."""
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    settings = zstandard.ZstdCompressionParameters(**_ENTROPY_CODING)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
     parts = [stream.compress(np.array([len(columns), *map(len, columns), *widths], "<u4").data)]
     for column, width in zip(columns, widths):
         planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
         for plane in planes[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(np.ascontiguousarray(plane).data))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
@@ -100,48 +105,42 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def sum_by_key(columns: Columns, key_width: int) -> Columns:
-    """One row per key, with the sums of its values. Keys are compared by a 64-bit hash."""
-    codes, examples = _distinct(_hashes(columns[:key_width]))
-    sums = [np.zeros(len(examples), np.uint64) for _ in columns[key_width:]]
-    for total, values in zip(sums, columns[key_width:]):
-        np.add.at(total, codes, values.astype(np.uint64, copy=False))
-    return [key[examples] for key in columns[:key_width]] + sums
-
-
 def deal(columns: Columns, key_width: int, shards: int) -> Iterator[tuple[int, bytes]]:
-    """Split rows by the shard of their key, into pairs of shard and payload."""
-    for shard, rows in _rows_by_shard(_hashes(columns[:key_width]), shards).items():
-        yield shard, pack([column[rows] for column in columns])
+    """Sum rows by key, and split them into pairs of shard and payload."""
+    groups = _Groups(columns[:key_width])
+    return groups.messages(groups.summed(columns[key_width:]), shards)
 
 
 class Probe:
     """The keys that one block looks up. Each different key is asked for once."""
 
     def __init__(self, keys: Columns, shards: int) -> None:
-        hashes = _hashes(keys)
-        self._keys = keys
-        self._codes, self._examples = _distinct(hashes)
-        self._asked = _rows_by_shard(hashes[self._examples], shards)
+        self._groups, self._shards = _Groups(keys), shards
 
     def questions(self) -> Iterator[tuple[int, bytes]]:
-        for shard, codes in self._asked.items():
-            rows = self._examples[codes]
-            yield shard, pack([key[rows] for key in self._keys])
+        return self._groups.messages(self._groups.summed([]), self._shards)
+
+    def places(self) -> np.ndarray:
+        """Where each key, in its first order, stands among the questions and so the answers."""
+        order, firsts = self._groups.order, self._groups.firsts
+        places = np.empty(len(order), np.int32)
+        places[order] = owners_of(np.diff(firsts, append=len(order)))
+        return places
 
-    def values(self, answers: Mapping[int, bytes], value_width: int) -> Columns:
-        """The value columns for the keys in their first order, with zeros for absent keys."""
-        values = np.zeros((value_width, len(self._examples)), np.uint64)
-        for shard, codes in self._asked.items():
-            answer = unpack(answers[shard])
-            for column, present, found in zip(values, answer[::2], answer[1::2]):
-                column[codes[present > 0]] = found
-        return [column[self._codes] for column in values]
+
+def read_answers(answers: Mapping[int, bytes], value_width: int) -> Columns:
+    """The values that a block got from all shards, with zeros for absent keys."""
+    unpacked = [unpack(answers[shard]) for shard in sorted(answers)]
+    parts = [np.concatenate(part) for part in zip(*unpacked)]
+    values = np.zeros((value_width, len(parts[0])), np.uint64)
+    for column, present, found in zip(values, parts[::2], parts[1::2]):
+        column[np.flatnonzero(present)] = found
+    return list(values)
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """Rows of ``key_width`` key columns and some values, in ``parts`` of ``shard`` and ``payload``.
+    """Rows of key columns and value columns, in ``parts`` of ``shard`` and ``payload``.
 
     A shard may have several parts. The values of a key that is in more than one add up.
     """
@@ -149,6 +148,7 @@ class ShardedTable:
     parts: DataFrame
     shards: int
     key_width: int
+    value_width: int
 
     SCHEMA = "shard int, payload binary"
 
@@ -156,11 +156,11 @@ class ShardedTable:
         self, function: Callable[[int, Columns], Iterable[tuple]], schema: str
     ) -> DataFrame:
         """Bring the parts of each shard together, and pass their sums to ``function``."""
-        key_width = self.key_width
+        widths = self.key_width, self.value_width
 
         def run(parts: Iterator[tuple]) -> Iterator[tuple]:
             for shard, group in groupby(parts, itemgetter(0)):
-                yield from function(shard, _merged(map(itemgetter(1), group), key_width))
+                yield from function(shard, _merged(map(itemgetter(1), group), *widths)[1])
 
         parts = self.parts.select("shard", "payload").repartition("shard")
         return map_records(parts.sortWithinPartitions("shard"), run, schema)
@@ -170,10 +170,10 @@ class ShardedTable:
     ) -> DataFrame:
         """Look up the keys of each (``block``, ``payload``), of which there are ``key_total``.
 
-        Returns (``block``, ``shard``, ``payload``) for a ``Probe`` of the same keys to read. A
-        table that is small for its questions is copied, so that more tasks share them.
+        Returns (``block``, ``shard``, ``payload``) for ``read_answers``. A table that is small
+        for its questions is copied, so that more tasks share them.
         """
-        shards, key_width = self.shards, self.key_width
+        shards, widths = self.shards, (self.key_width, self.value_width)
 
         def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
             for block, payload in rows:
@@ -182,10 +182,10 @@ class ShardedTable:
 
         def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
             for (shard, _), group in groupby(rows, itemgetter(0, 1)):
-                lookup = _Lookup([], key_width)
+                lookup = _Lookup([], *widths)
                 for is_part, messages in groupby(group, lambda row: row[2] is None):
                     if is_part:
-                        lookup = _Lookup(map(itemgetter(3), messages), key_width)
+                        lookup = _Lookup(map(itemgetter(3), messages), *widths)
                     else:
                         yield from ((row[2], shard, lookup.answer(row[3])) for row in messages)
 
@@ -206,53 +206,86 @@ def shard_count(key_total: int) -> int:
     return max(1, math.ceil(key_total / SHARD_KEYS))
 
 
-class _Lookup:
-    """One shard in memory."""
-
-    def __init__(self, payloads: Iterable[bytes], key_width: int) -> None:
-        columns = _merged(payloads, key_width)
-        self._index = pd.Index(_hashes(columns[:key_width])) if columns else pd.Index([])
-        # An absent key has place -1, where it finds a zero.
-        self._values = [np.append(values, np.uint64(0)) for values in columns[key_width:]]
+class _Groups:
+    """Rows grouped by a 64-bit hash of their keys, in its order, which is also that of shards."""
 
-    def answer(self, question: bytes) -> bytes:
-        places = self._index.get_indexer(_hashes(unpack(question)))
-        found = [values[places] for values in self._values]
-        return pack([part for values in found for part in (values > 0, values[values > 0])])
+    def __init__(self, keys: Columns) -> None:
+        hashes = _hashes(keys)
+        # Sorting values is much faster than sorting indexes, so the row numbers ride in the low
+        # bits. The rare hashes that agree in all other bits are put in order afterwards.
+        row_bits = len(hashes).bit_length()
+        tagged = hashes >> row_bits << row_bits
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        tagged &= (1 << row_bits) - 1
+        order = tagged.view(np.int64)
+        hashes = hashes[order]
+        if (hashes[1:] < hashes[:-1]).any():
+            again = np.argsort(hashes, kind="stable")
+            order, hashes = order[again], hashes[again]
+        is_first = np.ones(len(hashes), bool)
+        is_first[1:] = hashes[1:] != hashes[:-1]
+        self._keys, self.order, self.firsts = keys, order, np.flatnonzero(is_first)
+        self.hashes = hashes[self.firsts]
+
+    def summed(self, values: Columns) -> Columns:
+        """Each group's key, and then the sums of its values."""
+        examples = self.order[self.firsts]
+        sums = [np.add.reduceat(c[self.order], self.firsts, dtype=np.uint64) for c in values]
+        return [key[examples] for key in self._keys] + sums
+
+    def messages(self, columns: Columns, shards: int) -> Iterator[tuple[int, bytes]]:
+        """Cut columns with a row per group into a payload per shard."""
+        homes = (self.hashes >> 32) * shards >> 32
+        cuts = [0, *(np.flatnonzero(homes[1:] != homes[:-1]) + 1), len(homes)]
+        for start, end in pairwise(cuts if len(homes) else []):
+            yield int(homes[start]), pack([column[start:end] for column in columns])
 
 
-def _merged(payloads: Iterable[bytes], key_width: int) -> Columns:
-    """The sums of many parts. Memory follows their different keys, however many parts there are."""
+class _Lookup:
+    """One shard in memory."""
 
-    def summed(parts: list[Columns]) -> Columns:
-        return sum_by_key([np.concatenate(column) for column in zip(*parts)], key_width)
+    def __init__(self, payloads: Iterable[bytes], key_width: int, value_width: int) -> None:
+        self._hashes, columns = _merged(payloads, key_width, value_width)
+        self._values = columns[key_width:]
 
-    held, added = [], 0
+    def answer(self, question: bytes) -> bytes:
+        """For each value column, which keys have a value other than zero, and those values."""
+        asked = _hashes(unpack(question))
+        places = np.searchsorted(self._hashes, asked)
+        hits = np.flatnonzero(places < len(self._hashes))
+        hits = hits[self._hashes[places[hits]] == asked[hits]]
+        parts = []
+        for values in self._values:
+            found, present = values[places[hits]], np.zeros(len(asked), bool)
+            present[hits] = found > 0
+            parts += present, found[found > 0]
+        return pack(parts)
+
+
+def _merged(
+    payloads: Iterable[bytes], key_width: int, value_width: int
+) -> tuple[np.ndarray, Columns]:
+    """The sorted hashes and the sums of many parts. Memory follows only their different keys."""
+
+    def summed(parts: list[Columns]) -> tuple[np.ndarray, Columns]:
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        groups = _Groups(columns[:key_width])
+        return groups.hashes, groups.summed(columns[key_width:])
+
+    held, added = [[np.empty(0, np.uint32)] * (key_width + value_width)], 0
     for payload in payloads:
         held.append(unpack(payload))
         added += len(held[-1][0]) + 100
         if added > 2 * SHARD_KEYS:
-            held, added = [summed(held)], 0
-    return summed(held) if held else []
+            held, added = [summed(held)[1]], 0
+    return summed(held)
 
 
 def _hashes(keys: Columns) -> np.ndarray:
-    hashes = scramble(keys[0])
-    for key in keys[1:]:
-        hashes = scramble(hashes ^ key.astype(np.uint64, copy=False))
-    return hashes
-
-
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code from 0 for each hash, and for each code one row that has it."""
-    codes, uniques = pd.factorize(hashes)
-    examples = np.empty(len(uniques), np.int32)
-    examples[codes] = np.arange(len(codes), dtype=np.int32)
-    return codes, examples
-
-
-def _rows_by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    homes = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
-    return {int(homes[rows[0]]): rows for rows in groups if len(rows)}
+    hashes = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        hashes ^= key
+        hashes *= _ODD_MULTIPLIER
+        hashes ^= hashes >> 32
+    return hashes * _ODD_MULTIPLIER
