@@ -51,6 +51,9 @@ from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder, w
 # The text in a block of documents.
 BLOCK_BYTES = 6 << 20
 
+# Blocks meet their answers in so many turns, so that the disk never holds all of these twice.
+SCORING_WAVES = 2
+
 # Good-Turing discounts counts up to this one; larger counts are trusted.
 MAX_DISCOUNTED_COUNT = 5
 # Every count gives up at least so much, or a context could leave nothing for unseen words.
@@ -204,8 +207,9 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
             save,
             partial(_score_block, summary=model.summary),
             "doc_id long, n_tokens long, n_known long, base_score double, score double",
+            SCORING_WAVES,
         )
-        return checkpoint(scores)
+        return reduce(DataFrame.union, map(checkpoint, scores))
 
 
 def good_turing(count_sizes: Mapping[int, int]) -> list[float]:
@@ -355,7 +359,7 @@ def _write_backoff_weights(model: KatzModel, order: int, save: Save) -> None:
     shards = model.counts(order).parts.select(F.col("shard").cast("long").alias("block"), "payload")
     tables = {n: model.counts(n) for n in range(2, order)}
     schema = "".join(f"{name} long, " for name in context) + "higher_sum double, lower_sum double"
-    masses = _with_entries(shards, tokens_of, tables, summary.tokens, save, taken_masses, schema)
+    (masses,) = _with_entries(shards, tokens_of, tables, summary.tokens, save, taken_masses, schema)
     freed, unclaimed = (
         F.greatest(1 - F.sum(name), F.lit(1e-15)) for name in ("higher_sum", "lower_sum")
     )
@@ -390,8 +394,12 @@ def _with_entries(
     save: Save,
     finish: Callable[[bytes, np.ndarray, Entries], pa.RecordBatch],
     schema: str,
-) -> DataFrame:
-    """Fetch the entries of all n-grams in each block, and let ``finish`` make rows of them."""
+    waves: int = 1,
+) -> Iterator[DataFrame]:
+    """Fetch the entries of all n-grams in each block, and let ``finish`` make rows of them.
+
+    There is a frame of these rows for each of ``waves`` shares of the blocks.
+    """
     shards = {order: table.shards for order, table in tables.items()}
 
     def keys_of(payload: bytes, order: int) -> Columns:
@@ -411,7 +419,9 @@ def _with_entries(
         f"order {order}": save(table.answers(blocks, partial(keys_of, order=order), token_total))
         for order, table in tables.items()
     }
-    return _gather({"tokens": blocks, **answers}).mapInArrow(run, schema)
+    for wave in range(waves):
+        in_wave = F.pmod(F.xxhash64("block"), F.lit(waves)) == wave
+        yield _gather({"tokens": blocks, **answers}).where(in_wave).mapInArrow(run, schema)
 
 
 def _gather(messages: Mapping[str, DataFrame]) -> DataFrame:
