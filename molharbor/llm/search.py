@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molharbor.llm import bitslices
@@ -26,6 +26,9 @@ from molharbor.storage import checkpoint
 SEGMENT_CELLS = 1 << 20
 BLOCK_CELLS = 1 << 14
 
+# A task takes so many pairs of a segment and a block, which bounds its memory and a retry's cost.
+TILES_PER_TASK = 512
+
 _GROUP_SCHEMA = "part long, scale double, ids binary, lows binary, depth int, slices binary"
 _WORDS_AT_ONCE = 1 << 16
 
@@ -67,7 +70,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, cells: int = BLOCK_CELLS
         return parts.select(F.col("part").alias(name), others, F.struct("*").alias(f"{name}_rows"))
 
     # Spark would merge these few and small rows into one task, though each is much work.
-    tasks = min(((last_segment or 0) + 1) * ((last_block or 0) + 1), _task_limit(index))
+    tasks = _task_count(index.sparkSession, ((last_segment or 0) + 1) * ((last_block or 0) + 1))
     segments, blocks = (
         side.repartition(tasks, "segment", "block")
         for side in (
@@ -81,8 +84,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, cells: int = BLOCK_CELLS
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _task_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _task_count(spark: SparkSession, tiles: int) -> int:
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(tiles, usual), math.ceil(tiles / TILES_PER_TASK))
 
 
 class _Segment:

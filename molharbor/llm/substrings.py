@@ -3,8 +3,8 @@
 The suffix tree of a corpus fits no machine. As in ERa (Mansour et al., VLDB 2011), prefixes are
 lengthened until the suffixes under each fit in memory, and each group becomes a subtree of its
 own. An internal node at least a window deep spells a repeat that cannot be extended to the right,
-and its leaves say where it stands. Overlapping repeats are chained into maximal spans. The trees
-compare the words themselves, so no hash collision can remove anything.
+and its leaves say where it stands. Overlapping repeats are chained into maximal spans. Seeds and
+prefixes are known by 64-bit hashes; the subtrees compare the words themselves.
 
 Sending every suffix to its subtree would copy the corpus once per word of a window. So suffixes
 that cannot add a repeat stay behind. A window's *seed* is the run of about half its words with the
