@@ -81,6 +81,11 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*kept, *(name for name in added if name not in taken))
 
 
+def fields_of(struct: Column) -> Column:
+    """The fields of a costly struct as columns. Unlike ``.*``, a later filter cannot repeat it."""
+    return F.inline(F.array(struct))
+
+
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` from 0 in a total order, without moving all rows to one task."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

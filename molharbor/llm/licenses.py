@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from molharbor.llm.frames import boxed, share, unboxed
+from molharbor.llm.frames import boxed, fields_of, share, unboxed
 from molharbor.llm.license_texts import LICENSE_TEXTS
 from molharbor.llm.suffix_automaton import SuffixAutomaton
 from molharbor.llm.text import Words, byte_table, split_words, text_function
@@ -75,7 +75,7 @@ def scan_licenses(
     scanner = share(docs.sparkSession, _Scanner(templates, phrases, chaining))
     arrow_type = to_arrow_type(DataType.fromDDL(_SCAN_TYPE))
     scan = text_function(lambda texts: pa.array(scanner.value.scan(texts), arrow_type), _SCAN_TYPE)
-    rows = boxed(docs, scan("text").alias("scan")).select("row", "scan.*")
+    rows = boxed(docs, fields_of(scan("text")))
     labels = F.sort_array(F.array_union("mentions.label", "spans.label"))
     coverage = F.zeroifnull(F.array_max("spans.coverage"))
     score = F.when(F.size("mentions") > 0, 1.0).otherwise(coverage)

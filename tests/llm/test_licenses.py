@@ -67,7 +67,8 @@ def test_odd_rows_come_back_once_and_nothing_is_shuffled(spark):
     result = scan_licenses(with_clashes(frame(spark, rows), "score", "scan"))
     found = result.select("labels", "score", "scan").collect()
     assert found == [([], 0, "mine")] * (len(rows) - 1) + [(["all-rights-reserved"], 1, "mine")]
-    assert "Exchange" not in plan_of(result)
+    plan = plan_of(result.where("n_words > 0"))
+    assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
     assert scanned(spark, []) == []
 
 
