@@ -66,7 +66,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Only 64-bit hashes of the wanted keys are broadcast, and only if they fit. Other rows may
     remain, so this saves work before a join and does not replace it.
     """
-    if not rows.isStreaming and is_small(rows):
+    if is_small(rows):
         return rows
     hashes = measure(wanted.select(F.xxhash64(key).alias("_wanted")).distinct())
     if not hashes.fits_broadcast:
