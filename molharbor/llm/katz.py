@@ -257,7 +257,7 @@ def _hashed_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents, with their word counts. A token is its word's place in a ``Probe``."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in merged_batches(text_batches(batches, block_bytes // 8), block_bytes):
+        for batch in merged_batches(text_batches(batches, BLOCK_BYTES // 8), BLOCK_BYTES):
             words = split_words(batch["text"], LOWER_CASE)
             distinct, places = words.distinct()
             hashes = np.insert(distinct.hashes(), 0, _END_HASH)
@@ -267,7 +267,6 @@ def _hashed_blocks(docs: DataFrame) -> DataFrame:
             tokens = pack([doc_ids, has_id, words.counts + 1, Probe([hashes], 1).places()[places]])
             yield len(batch), len(places), pack([hashes, np.bincount(places)]), tokens
 
-    block_bytes = BLOCK_BYTES
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "documents long, tokens long, words binary, payload binary"
     blocks = map_to_records(texts, tokenize, schema)
