@@ -28,6 +28,9 @@ TOKEN_BYTES = 4
 # A worker forgets its words when they have so many IDs together, at some 100 MB.
 MAX_REMEMBERED_IDS = 10_000_000
 
+_MARKER = b" \x01 "
+_WORDS_PER_CALL = 500
+
 
 class Encoder:
     """A tokenizer that encodes each different word only once, if its vocabulary allows that.
@@ -67,7 +70,7 @@ class Encoder:
         places = np.searchsorted(self._hashes, hashes)
         new = places == len(self._hashes)
         new[~new] = self._hashes[places[~new]] != hashes[~new]
-        ids, lengths = self._encode_each(words.joined(firsts[new], 1))
+        ids, lengths = self._encode_words(words.joined(firsts[new], 1))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         starts = len(self._ids) + bounds_of(lengths)[:-1]
         self._starts = np.insert(self._starts, places[new], starts)
@@ -75,6 +78,24 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids])
         return (places + np.cumsum(new) - new)[inverse]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``, but with many words per call and a marker after each of them.
+
+        Where the marker's ID does not come exactly once per word, the words go one by one.
+        """
+        marker, _ = self._encode_each(pa.array([_MARKER]))
+        parts = []
+        for start in range(0, max(len(words), 1), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids, _ = self._encode_each(pa.array([_MARKER.join([*some.to_pylist(), b""])]))
+            ends = np.flatnonzero(np.isin(ids, marker))
+            if len(marker) == 1 and len(ends) == len(some):
+                parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:
+                parts.append(self._encode_each(some))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return ids, lengths
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Spark runs a task per core already, and every further thread keeps memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

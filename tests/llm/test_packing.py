@@ -23,7 +23,7 @@ from tests.support import plan_of
 TRICKY_TEXTS = [
     "It's ΟΔΟΣ, e\u0301 \u0301x İ 3.14",
     "a<|endoftext|>b <|ENDOFTEXT|> \u2003 \u00a0",
-    "we'll  'll\n'S",
+    "we'll  'll\n'S \x01 a\x01",
 ]
 
 
