@@ -35,6 +35,14 @@ def run_sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None)
     return sums
 
 
+def sparse_places(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for flags that are rarely set, which skips eight of them at a time."""
+    packed = np.packbits(flags, axis=None)
+    filled = np.flatnonzero(packed > 0)
+    found = np.flatnonzero(np.unpackbits(packed[filled]))
+    return filled[found >> 3] * 8 + (found & 7)
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The runs of a flat array as binary values, without a copy."""
     offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]

@@ -7,9 +7,9 @@ range-joined under its share, and the union of these candidates is verified in d
 No link can be missed.
 
 A block's range join uses a grid. A vector lives in one cell and visits the cells that its ball
-touches. Crowded cells are cut into tiles of bounded size, and each pair is counted only in the
-first block that admits it. Pairs never leave their tile: it reports how many links each vector
-has, and a spanning forest. Equal vectors are merged beforehand.
+touches. Crowded cells are cut into tiles of bounded size, which are swept along one coordinate.
+Each pair is counted only in the first block that admits it. Pairs never leave their tile: it
+reports how many links each vector has, and a spanning forest. Equal vectors are merged beforehand.
 """
 
 from __future__ import annotations
@@ -21,20 +21,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molharbor.llm.arrays import binary_array, binary_parts, bounds_of, owners_of, ranges
+from molharbor.llm.arrays import (
+    binary_array,
+    binary_parts,
+    bounds_of,
+    owners_of,
+    ranges,
+    sparse_places,
+)
 from molharbor.llm.frames import Save, with_components, workspace
 from molharbor.llm.vectors import as_matrix, is_finite
 from molharbor.operators.components import merge_trees
-from molharbor.operators.joins import lookup_join, many_to_one_join
+from molharbor.operators.joins import lookup_join
 from molharbor.operators.sizing import measure
 from molharbor.storage import checkpoint
 
 # Rotated coordinates are rounded to multiples of 1 / _SCALE. Block distances are then integers
 # below 2 ** 24, which every task computes alike and exactly in single precision.
 _SCALE = 1024
+_DIGESTS = ["long_hash", "short_hash"]
 _VISITORS_PER_RESIDENT = 4
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -71,21 +79,28 @@ def embedding_groups(
         raise ValueError("The least cosine must be above 0 and at most 1.")
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding")
-    result = rows.where(~usable).select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
-    )
     with workspace(vectors.sparkSession, "embeddings") as save:
         nodes = rows.where(usable).groupBy("embedding")
         nodes = nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-        nodes = save(nodes.withColumn("node", F.monotonically_increasing_id()))
-        node_total, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        if node_total:
-            subspaces = _fit_subspaces(nodes, node_total, width, min_cosine, layout)
-            groups = _linked_nodes(nodes, subspaces, min_cosine, layout, save)
-            linked = many_to_one_join(rows.where(usable), groups, "embedding")
-            result = result.union(linked.select(*result.columns))
-        kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-        return checkpoint(result.withColumn("kept", kept))
+        nodes = save(nodes.select("*", *_digests(), F.monotonically_increasing_id().alias("node")))
+        groups = _linked_nodes(nodes, min_cosine, layout, save)
+        component = F.coalesce("component_id", "vec_id")
+        labelled = rows.select("vec_id", *_digests()).join(groups, _DIGESTS, "left")
+        return checkpoint(
+            labelled.select(
+                "vec_id",
+                F.zeroifnull("n_links").alias("n_links"),
+                component.alias("component_id"),
+                F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
+            )
+        )
+
+
+def _digests() -> list[Column]:
+    """96 bits by which rows find the result of their vector, without shuffling it again."""
+    # The hashes skip null components, so the length goes in too.
+    hashes = [digest("embedding", F.size("embedding")) for digest in (F.xxhash64, F.hash)]
+    return [column.alias(name) for column, name in zip(hashes, _DIGESTS)]
 
 
 @dataclass(frozen=True)
@@ -103,7 +118,7 @@ class _Subspaces:
         return np.rint(matrix @ self.rotation).astype(np.int16)
 
     def cells(self, codes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's own cell, and pairs of a row and a cell in its reach that is not lower."""
+        """Each row's own cell, and pairs of a row and a higher cell in its reach."""
         budget, radius = self.budgets[block], math.sqrt(self.budgets[block])
         rows = np.arange(len(codes))
         homes, cells, spent = np.zeros((3, len(codes)), np.int64)
@@ -115,12 +130,12 @@ class _Subspaces:
             gaps = np.clip(values[rows], edges[slabs], edges[slabs + 1]) - values[rows]
             cells, spent = cells[origins] * (len(cuts) + 1) + slabs, spent[origins] + gaps**2
             rows, cells, spent = (column[spent <= budget] for column in (rows, cells, spent))
-        return homes, rows[cells >= homes[rows]], cells[cells >= homes[rows]]
+        return homes, rows[cells > homes[rows]], cells[cells > homes[rows]]
 
 
-def _fit_subspaces(
-    nodes: DataFrame, node_total: int, width: int, min_cosine: float, layout: JoinLayout
-) -> _Subspaces:
+def _fit_subspaces(nodes: DataFrame, min_cosine: float, layout: JoinLayout) -> _Subspaces:
+    size = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    node_total, width = (figure or 1 for figure in size)
     rotation, _ = np.linalg.qr(np.random.default_rng(layout.seed).normal(size=(width, width)))
     parts = np.array_split(np.arange(width), math.ceil(width / layout.block_width))
     # Rounding moves a difference by at most one unit per coordinate, which the budget allows for.
@@ -128,7 +143,7 @@ def _fit_subspaces(
     budgets = [math.ceil(reach**2 * len(part)) for part in parts]
     subspaces = _Subspaces(rotation, [slice(p[0], p[-1] + 1) for p in parts], budgets, [])
 
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(node_total))
+    draw = F.pmod(_DIGESTS[0], F.lit(node_total))
     sample = nodes.where(draw < layout.sample_rows).select("embedding").toArrow()
     codes = subspaces.codes(sample["embedding"]) if len(sample) else np.zeros((1, width))
     halvings = max(0, math.ceil(math.log2(node_total / layout.cell_rows)))
@@ -140,10 +155,9 @@ def _fit_subspaces(
     return replace(subspaces, cuts=cuts)
 
 
-def _linked_nodes(
-    nodes: DataFrame, subspaces: _Subspaces, min_cosine: float, layout: JoinLayout, save: Save
-) -> DataFrame:
-    """Each distinct ``embedding`` with the ``n_links`` and ``component_id`` of its rows."""
+def _linked_nodes(nodes: DataFrame, min_cosine: float, layout: JoinLayout, save: Save) -> DataFrame:
+    """The digests of each distinct vector, with its rows' ``n_links`` and ``component_id``."""
+    subspaces = _fit_subspaces(nodes, min_cosine, layout)
     tiles = _tiles(nodes, subspaces, 2 * layout.cell_rows, save).groupBy("cell", "across", "down")
     reports = tiles.applyInArrow(
         lambda tile: _join_tile(tile, subspaces, min_cosine), "node long, links long, root long"
@@ -151,13 +165,16 @@ def _linked_nodes(
     reports = save(reports)
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     forest = reports.select("node", "root")
-    groups = with_components(nodes.join(links, "node", "left"), forest, save)
+    groups = with_components(nodes.drop("embedding").join(links, "node", "left"), forest, save)
     n_links = F.zeroifnull("links") + F.col("copies") - 1
-    return save(groups.select("embedding", n_links.alias("n_links"), "component_id"))
+    return save(groups.select(*_DIGESTS, n_links.alias("n_links"), "component_id"))
 
 
 def _tiles(nodes: DataFrame, subspaces: _Subspaces, tile_rows: int, save: Save) -> DataFrame:
-    """Send vectors to cells, and cut each cell so that a resident meets a visitor in one tile."""
+    """Send vectors to cells, and cut each cell so that a resident meets a visitor in one tile.
+
+    In its ``home`` cell a vector is both: resident in one column of tiles, and visitor in one row.
+    """
     nodes = nodes.select("node", "copies", "embedding")
     schema = f"{nodes.schema.toDDL()}, code binary, stays array<struct<cell: long, home: boolean>>"
     placed = save(nodes.mapInArrow(partial(_place, subspaces=subspaces), schema))
@@ -166,13 +183,19 @@ def _tiles(nodes: DataFrame, subspaces: _Subspaces, tile_rows: int, save: Save)
     home = F.col("home")
     shapes = stays.groupBy("cell").agg(
         F.ceil(F.count_if(home) / tile_rows).alias("across"),
-        F.ceil(F.count_if(~home) / (tile_rows * _VISITORS_PER_RESIDENT)).alias("down"),
+        F.ceil(F.count("*") / (tile_rows * _VISITORS_PER_RESIDENT)).alias("down"),
     )
     stays = lookup_join(stays, measure(shapes.where("across > 0")), "cell")
-    for axis, is_split in (("across", home), ("down", ~home)):
-        one, every = F.pmod(F.xxhash64("node"), F.col(axis)), F.sequence(F.lit(0), F.col(axis) - 1)
-        stays = stays.withColumn(axis, F.explode(F.when(is_split, F.array(one)).otherwise(every)))
-    return stays
+    column, row = (F.pmod(F.xxhash64("node", F.lit(axis)), axis) for axis in ("across", "down"))
+    columns, rows = (F.sequence(F.lit(0), F.col(axis) - 1) for axis in ("across", "down"))
+    return (
+        stays.withColumns({"column": column, "row": row})
+        .withColumn("across", F.explode(columns))
+        .withColumn("resident", home & (F.col("across") == F.col("column")))
+        .withColumn("down", F.explode(F.when(F.col("resident"), rows).otherwise(F.array("row"))))
+        .withColumn("visitor", F.col("down") == F.col("row"))
+        .drop("column", "row")
+    )
 
 
 def _place(batches: Iterator[pa.RecordBatch], subspaces: _Subspaces) -> Iterator[pa.RecordBatch]:
@@ -214,12 +237,11 @@ def _linked_rows(
     earlier = [codes[:, part] for part in subspaces.blocks[:block]]
     earlier = [(part, _squared_norms(part)) for part in earlier]
 
-    # Two vectors of one cell visit each other, so only one of the two visits counts.
-    nodes, cell = tile["node"].to_numpy(), tile["cell"][0].as_py() // len(subspaces.blocks)
-    from_afar = subspaces.cells(codes, block)[0] != cell
-    points, home = codes[:, subspaces.blocks[block]], tile["home"].to_numpy()
-    for a, b in _range_join(points, home, subspaces.budgets[block]):
-        once = from_afar[a] | (nodes[a] < nodes[b])
+    nodes, home = tile["node"].to_numpy(), tile["home"].to_numpy()
+    sides = [np.flatnonzero(tile[role].to_numpy()) for role in ("visitor", "resident")]
+    for a, b in _range_join(codes[:, subspaces.blocks[block]], *sides, subspaces.budgets[block]):
+        # Two vectors of one cell visit each other, and only one of these visits counts.
+        once = ~home[a] | (nodes[a] < nodes[b])
         a, b = a[once], b[once]
         linked = _products(vectors, a, b) / np.sqrt(norms[a] * norms[b]) >= min_cosine
         a, b = a[linked], b[linked]
@@ -230,21 +252,31 @@ def _linked_rows(
 
 
 def _range_join(
-    points: np.ndarray, home: np.ndarray, budget: int
+    points: np.ndarray, visitors: np.ndarray, residents: np.ndarray, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a visitor and a resident within a squared distance, in bounded portions."""
-    visitors, residents = np.flatnonzero(~home), np.flatnonzero(home)
+    """Pairs of a visitor and a resident within a squared distance, in bounded portions.
+
+    Both are sorted along the coordinate with the fewest cuts. A strip of visitors then meets only
+    the band of residents that is in reach along it.
+    """
+    along, radius = points[:, -1], math.isqrt(budget)
+    visitors, residents = (rows[np.argsort(along[rows])] for rows in (visitors, residents))
     squares, ones = _squared_norms(points), np.ones(len(points), np.float32)
-    left = np.column_stack([-2 * points, squares, ones])[visitors]
+    left = np.column_stack([-2 * points, squares, ones])
     right = np.column_stack([points, ones, squares])[residents].T.copy()
-    step, held = max(1, _PAIRS_AT_ONCE // max(len(residents), 1)), []
-    for start in range(0, len(visitors) if len(residents) else 0, step):
-        near = np.flatnonzero(left[start : start + step] @ right <= budget)
-        held.append(near + start * len(residents))
-        if sum(map(len, held)) >= _PAIRS_AT_ONCE // 64 or start + step >= len(visitors):
-            a, b = np.divmod(np.concatenate(held), len(residents))
-            yield visitors[a], residents[b]
-            held = []
+    places, step = along[residents], max(1, _PAIRS_AT_ONCE // max(len(residents), 1))
+    held, held_pairs = [], 0
+    for start in range(0, len(visitors), step):
+        strip = visitors[start : start + step]
+        low = np.searchsorted(places, along[strip[0]] - radius)
+        high = np.searchsorted(places, along[strip[-1]] + radius, "right")
+        near = sparse_places(left[strip] @ right[:, low:high] <= budget)
+        a, b = np.divmod(near, max(high - low, 1))
+        held.append((strip[a], residents[low + b]))
+        held_pairs += len(near)
+        if held_pairs >= _PAIRS_AT_ONCE // 64 or start + step >= len(visitors):
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, held_pairs = [], 0
 
 
 def _products(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
