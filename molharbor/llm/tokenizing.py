@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 from molharbor.llm.arrays import binary_array, bounds_of, ranges, run_sums
 from molharbor.llm.frames import share
-from molharbor.llm.text import Words, split_words, text_function, text_slices
+from molharbor.llm.text import SPACE, Words, split_words, text_function, text_slices
 
 TOKEN_TYPE = "<u4"
 TOKEN_BYTES = 4
@@ -29,14 +31,16 @@ TOKEN_BYTES = 4
 MAX_REMEMBERED_IDS = 10_000_000
 
 _MARKER = b" \x01 "
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+_SMALL_BIT = ord("a") - ord("A")
 
 
 class Encoder:
     """A tokenizer that encodes each different word only once, if its vocabulary allows that.
 
     Vocabularies that mark the ends of words drop white space, so a text's IDs are those of its
-    words in a row. With any other vocabulary, texts are encoded as they are.
+    words in a row. With any other vocabulary, texts are encoded as they are. If a trial shows that
+    'Word,' has the IDs of 'word ,', such variants need not be learned apart.
     """
 
     def __init__(self, definition: str, max_remembered_ids: int = MAX_REMEMBERED_IDS) -> None:
@@ -46,6 +50,11 @@ class Encoder:
         self._word_by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self._max_remembered_ids = max_remembered_ids
         self._forget()
+        trial = [f"{letter.upper()}{letter}{mark}" for letter in ascii_letters for mark in ".,"]
+        trial += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = split_words(pa.array(trial))
+        forms = [self._encode_each(form.spaced())[0] for form in (words, _plain_forms(words))]
+        self._shares_variants = np.array_equal(*forms)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts in a row, and how many each has. Null has none."""
@@ -53,9 +62,13 @@ class Encoder:
             return self._encode_each(texts)
         words = split_words(texts)
         distinct, places = words.distinct()
-        entries = self._entries(distinct)
-        starts, lengths = self._starts[entries][places], self._lengths[entries][places]
-        return self._ids[ranges(starts, lengths)], run_sums(lengths, words.bounds, np.int64)
+        each = replace(distinct, bounds=np.arange(len(distinct.starts)))
+        forms = _plain_forms(distinct) if self._shares_variants else each
+        entries = self._entries(forms)
+        ids = self._ids[ranges(self._starts[entries], self._lengths[entries])]
+        sizes = run_sums(self._lengths[entries], forms.bounds)
+        starts, lengths = bounds_of(sizes)[places], sizes[places]
+        return ids[ranges(starts, lengths)], run_sums(lengths, words.bounds, np.int64)
 
     def closed(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The IDs of each text and then ``end_id``, as binary values."""
@@ -114,6 +127,20 @@ class Encoder:
         self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
 
+def _plain_forms(words: Words) -> Words:
+    """Each word as a text of its own, with a small first letter and a final mark set apart.
+
+    Both are done only next to ASCII characters, where no Unicode rule can interfere.
+    """
+    data, firsts, lasts = words.data.copy(), words.starts[:-1], words.starts[1:] - 2
+    is_capital = (data[firsts] - ord("A") < 26) & (data[firsts + 1] < 128)
+    data[firsts[is_capital]] |= _SMALL_BIT
+    after_letter = (data[lasts - 1] | _SMALL_BIT) - ord("a") < 26
+    has_mark = after_letter & np.isin(data[lasts], list(b".,"))
+    data = np.insert(data, lasts[has_mark], SPACE)
+    return Words(data, np.append(0, np.flatnonzero(data == SPACE) + 1), bounds_of(has_mark + 1))
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast[Encoder]:
     """Read a vocabulary file here and broadcast it, so that executors need no copy of it."""
     return share(spark, Encoder(Path(tokenizer_file).read_text("utf-8")))

@@ -33,6 +33,11 @@ def encode():
     return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Path(queries.tokenizer_file()).read_text("utf-8"))
+
+
 def ids_of(binary):
     return tuple(np.frombuffer(binary, "<u4").tolist())
 
@@ -62,6 +67,13 @@ def test_remembering_words_changes_no_id(name):
         assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aJIs.,' \n\x01\u030c\u0307é1<|", max_size=12), max_size=5))
+def test_variants_of_a_word_keep_their_own_ids(encoder, encode, texts):
+    found = encoder.closed(pa.array(texts, pa.string()), 2).to_pylist()
+    assert list(map(ids_of, found)) == list(map(encode, texts))
+
+
 def test_examples_with_opposite_demands_are_paired():
     long_prompt, long_answer = np.array([0] * 5 + [1]), np.ones(4)
     placed = place_by_dot_product([long_prompt] * 5 + [long_answer] * 5, SequenceLimits(10, 4, 5))
