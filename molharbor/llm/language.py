@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molharbor.llm.arrays import bounds_of, owners_of, ranges, run_sums
-from molharbor.llm.frames import boxed, share, unboxed
+from molharbor.llm.frames import boxed, fields_of, share, unboxed
 from molharbor.llm.text import SPACE, Words, byte_table, split_words, text_function
 
 UNDETERMINED = "und"
@@ -122,8 +122,7 @@ def identify_languages(
             "lang_pred string, score double, rejected boolean",
         )
         guess = F.when(F.col("text").rlike(_LETTER_PATTERN), predict("text")).otherwise(guess)
-    rows = boxed(docs, guess.alias("guess")).select("row", "guess.*")
-    return unboxed(rows, "lang_pred", "score", "rejected")
+    return unboxed(boxed(docs, fields_of(guess)), "lang_pred", "score", "rejected")
 
 
 class _Reader:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from molharbor.llm.arrays import bounds_of, owners_of, ranges, run_sums
-from molharbor.llm.frames import ROW_KEY, Save, boxed, row_key, share, unboxed, workspace
+from molharbor.llm.frames import ROW_KEY, Save, boxed, fields_of, row_key, share, unboxed, workspace
 from molharbor.llm.hashing import RollingHash
 from molharbor.llm.prefixes import Stem, Suffixes, find_stem
 from molharbor.llm.suffix_tree import build_suffix_tree
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = GROUP_B
     cut = text_function(_cut_spans, "text string, n_words long, n_removed long")
     marked = boxed(docs, *row_key()).join(spans, ROW_KEY, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
-    marked = marked.withColumn("cut", cut("row.text", "spans")).select("row", "spans", "cut.*")
+    marked = marked.select("row", "spans", fields_of(cut("row.text", "spans")))
     return unboxed(marked, "text", "n_words", "n_removed", "spans")
 
 
