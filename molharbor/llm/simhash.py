@@ -8,10 +8,15 @@ neighbours in their homes.
 
 Equal fingerprints are merged first. An anchor is then home to at most 64 of them, so no group of
 copies or near copies, however large, can make an anchor hot.
+
+At a distance of 2, some 680 anchors are in reach, but most share their leading bits. So the sorted
+anchors are cut into *regions* with equally many residents. A fingerprint is shuffled once for each
+region in its reach, and is copied to the anchors there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -21,21 +26,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molharbor.llm.arrays import bounds_of, ranges, run_sums
+from molharbor.llm.arrays import bounds_of, owners_of, ranges, run_sums
 from molharbor.llm.frames import ROW_KEY, Save, boxed, row_key, unboxed, with_components, workspace
-from molharbor.llm.hashing import scramble, xxh64
+from molharbor.llm.hashing import xxh64
 from molharbor.llm.text import LOWER_CASE, split_words, text_function
-from molharbor.operators.joins import many_to_one_join
+from molharbor.operators.joins import lookup_join, many_to_one_join
 from molharbor.operators.sizing import measure
 from molharbor.storage import checkpoint
 
 COVERING_RADIUS = 1
 MAX_DISTANCE = 3
 
-# Most anchors are nobody's home, and a Bloom filter spares the visits to them. It has at most so
-# many 64-bit words (32 MB). When it fills up, it merely lets more visits through.
-MAX_FILTER_WORDS = 1 << 22
+# The most fingerprints that are planned to have their home in one region.
+REGION_ROWS = 1 << 20
 
+_GUESTS_PER_RESIDENT = 2
 _VISITS_AT_ONCE = 1 << 18
 
 
@@ -76,28 +81,32 @@ def drop_simhash_duplicates(
     return unboxed(rows.dropDuplicates(ROW_KEY))
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of distinct ``fingerprint`` values within ``max_distance`` bits, once."""
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, region_rows: int = REGION_ROWS
+) -> DataFrame:
+    """Each pair of distinct ``fingerprint`` values within ``max_distance`` bits, once.
+
+    A task holds about ``region_rows`` residents and twice as many guests. A region with more guests
+    deals them to several lanes, each with all its residents. Neither changes the result.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be between 0 and {MAX_DISTANCE} bits.")
     fingerprints = fingerprints.select("fingerprint")
-    filter_words = min(max(fingerprints.count(), 1), MAX_FILTER_WORDS)
-    homes = fingerprints.mapInArrow(
-        partial(_homes, filter_words=filter_words), "anchor long, host long, word int, bits long"
-    )
-    filled = homes.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bloom = np.zeros(filter_words, np.uint64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    inhabited = fingerprints.sparkSession.sparkContext.broadcast(bloom)
-
-    visits = fingerprints.mapInArrow(
-        lambda batches: _visits(batches, max_distance, inhabited.value),
-        "anchor long, guest long, at_home boolean",
-    )
-    host, guest = F.col("host"), F.col("guest")
-    meetings = homes.select("anchor", "host").hint("merge").join(visits, "anchor")
-    close = F.bit_count(host.bitwiseXOR(guest)) <= max_distance
-    return meetings.where(close & (~F.col("at_home") | (host < guest))).select(host, guest)
+    offsets = anchor_offsets(COVERING_RADIUS + max_distance)
+    visit = partial(_stays, offsets=offsets, cuts=_cuts(fingerprints, region_rows))
+    stays = checkpoint(fingerprints.mapInArrow(visit, "region int, fingerprint long, home boolean"))
+    lanes = F.ceil(F.count("*") / (region_rows * _GUESTS_PER_RESIDENT)).alias("lanes")
+    stays = lookup_join(stays, measure(stays.groupBy("region").agg(lanes)), "region")
+
+    own_lane = F.pmod(F.xxhash64("fingerprint"), "lanes")
+    all_lanes = F.sequence(F.lit(0), F.col("lanes") - 1)
+    lane = F.explode(F.when(F.col("home"), all_lanes).otherwise(F.array(own_lane)))
+    stays = stays.withColumn("lane", lane).withColumn("guest", F.col("lane") == own_lane)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _compare_at_anchors(pa.Table.from_batches(list(batches)), offsets, max_distance)
+
+    return stays.drop("lanes").groupBy("region", "lane").applyInArrow(compare, "a long, b long")
 
 
 def home_anchors(fingerprints: np.ndarray) -> np.ndarray:
@@ -151,43 +160,66 @@ def _syndromes(values: np.ndarray) -> np.ndarray:
     return syndromes
 
 
-def _filter_entries(anchors: np.ndarray, filter_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the Bloom filter for each anchor, and four bits in it."""
-    hashes = scramble(anchors)
-    bits = np.zeros_like(hashes)
-    for shift in range(0, 24, 6):
-        bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * filter_words >> 32).astype(np.int32), bits
+def _cuts(fingerprints: DataFrame, region_rows: int) -> np.ndarray:
+    """Where the regions begin: quantiles of the homes, so that crowded stretches are cut finer."""
 
+    # Halved, an unsigned number sorts the same way as one of Spark's signed ones.
+    def halved_home(values: pa.Array) -> pa.Array:
+        return pa.array((home_anchors(values.to_numpy().view(np.uint64)) >> 1).view(np.int64))
+
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    regions = max(2, cores, math.ceil(fingerprints.count() / region_rows))
+    shares = F.expr("array({})".format(", ".join(f"{n / regions}D" for n in range(1, regions))))
+    homes = fingerprints.select(F.arrow_udf(halved_home, "long")("fingerprint").alias("home"))
+    (cuts,) = homes.agg(F.percentile_approx("home", shares, 20 * regions)).first()
+    return np.unique(np.array(cuts or [], np.uint64) << 1)
 
-def _homes(batches: Iterator[pa.RecordBatch], filter_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        anchors = home_anchors(batch["fingerprint"].to_numpy().view(np.uint64))
-        word, bits = _filter_entries(anchors, filter_words)
-        columns = [anchors.view(np.int64), batch["fingerprint"], word, bits.view(np.int64)]
-        yield pa.record_batch(columns, ["anchor", "host", "word", "bits"])
 
+def _in_reach(
+    fingerprints: np.ndarray, offsets: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Portions of the fingerprints, with their homes and a row of anchors in reach for each."""
+    step, syndromes = _VISITS_AT_ONCE // max(map(len, offsets)), _syndromes(fingerprints)
+    for syndrome in np.unique(syndromes):
+        alike = fingerprints[syndromes == syndrome]
+        for guests in np.split(alike, range(step, len(alike), step)):
+            yield guests, home_anchors(guests), guests[:, None] ^ offsets[syndrome]
 
-def _visits(
-    batches: Iterator[pa.RecordBatch], max_distance: int, bloom: np.ndarray
+
+def _stays(
+    batches: Iterator[pa.RecordBatch], offsets: list[np.ndarray], cuts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Copy fingerprints to the anchors in reach. Two of them meet in the greater of their homes."""
-    offsets = anchor_offsets(COVERING_RADIUS + max_distance)
-    step = _VISITS_AT_ONCE // max(map(len, offsets))
+    """The regions that each fingerprint visits. Two of them meet in the greater of their homes."""
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
-        syndromes = _syndromes(fingerprints)
-        for syndrome in np.unique(syndromes):
-            alike = fingerprints[syndromes == syndrome]
-            for guests in np.split(alike, range(step, len(alike), step)):
-                homes = home_anchors(guests)
-                in_reach = guests[:, None] ^ offsets[syndrome]
-                rows, columns = np.nonzero(in_reach >= homes[:, None])
-                anchors = in_reach[rows, columns]
-                word, bits = _filter_entries(anchors, len(bloom))
-                inhabited = bloom[word] & bits == bits
-                rows, anchors = rows[inhabited], anchors[inhabited]
-                yield pa.record_batch(
-                    [anchors.view(np.int64), guests[rows].view(np.int64), anchors == homes[rows]],
-                    ["anchor", "guest", "at_home"],
-                )
+        for guests, homes, anchors in _in_reach(fingerprints, offsets):
+            regions = np.searchsorted(cuts, np.sort(np.maximum(anchors, homes[:, None])), "right")
+            rows, places = np.nonzero(np.diff(regions, prepend=-1))
+            yield pa.record_batch(
+                [regions[rows, places].astype(np.int32), guests[rows].view(np.int64), places == 0],
+                ["region", "fingerprint", "home"],
+            )
+
+
+def _compare_at_anchors(
+    lane: pa.Table, offsets: list[np.ndarray], max_distance: int
+) -> Iterator[pa.RecordBatch]:
+    """Copy each guest to its anchors in a region, and compare it with those at home there."""
+    fingerprints = lane["fingerprint"].to_numpy().view(np.uint64)
+    residents = fingerprints[lane["home"].to_numpy()]
+    if not len(residents):
+        return
+    residents = residents[np.argsort(home_anchors(residents))]
+    inhabited = home_anchors(residents)
+    for guests, homes, anchors in _in_reach(fingerprints[lane["guest"].to_numpy()], offsets):
+        here = (anchors >= np.maximum(homes, inhabited[0])[:, None]) & (anchors <= inhabited[-1])
+        rows, anchors = owners_of(here.sum(axis=1)), anchors[here]
+        firsts = np.searchsorted(inhabited, anchors)
+        met = inhabited[firsts] == anchors
+        counts = np.searchsorted(inhabited, anchors[met], "right") - firsts[met]
+        rows, places = np.repeat(rows[met], counts), ranges(firsts[met], counts)
+        a, b = residents[places], guests[rows]
+        # Two fingerprints with one home visit each other, and only one of these visits counts.
+        once = (inhabited[places] != homes[rows]) | (a < b)
+        if (close := once & (np.bitwise_count(a ^ b) <= max_distance)).any():
+            yield pa.record_batch([a[close].view(np.int64), b[close].view(np.int64)], ["a", "b"])

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -39,10 +40,9 @@ def test_the_anchors_are_a_perfect_covering():
 
 
 @pytest.mark.parametrize(
-    ("distance", "filter_words"), [(0, 99), (1, 99), (2, 999), (2, 1), (3, 999)]
+    ("distance", "region_rows"), [(0, 99), (1, 99), (2, 999), (2, 3), (3, 999), (3, 20)]
 )
-def test_every_close_pair_meets_once(spark, monkeypatch, distance, filter_words):
-    monkeypatch.setattr(simhash, "MAX_FILTER_WORDS", filter_words)
+def test_every_close_pair_meets_once(spark, distance, region_rows):
     rng = random.Random(distance)
     values = {
         centre ^ sum(1 << bit for bit in rng.sample([0, 1, 2, 3, 31, 32, 40, 62, 63], flips % 4))
@@ -51,10 +51,26 @@ def test_every_close_pair_meets_once(spark, monkeypatch, distance, filter_words)
     }
     table = frame(spark, [(signed(value),) for value in values], "fingerprint long")
     expected = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
-    found = simhash.close_pairs(table, distance).collect()
+    found = simhash.close_pairs(table, distance, region_rows).collect()
     assert bag(map(sorted, found)) == bag(sorted(map(signed, pair)) for pair in expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowd_of_near_copies_is_spread_over_tasks(spark, monkeypatch):
+    rng = random.Random(0)
+    crowd = {0xABCDEF << 40 | rng.getrandbits(40) for _ in range(1000)}
+    values = crowd | {rng.getrandbits(64) for _ in range(2000)}
+    table = frame(spark, [(signed(value),) for value in values], "fingerprint long")
+
+    def report_size(lane, offsets, max_distance):
+        yield pa.record_batch({"a": [len(lane)], "b": [sum(lane["guest"].to_pylist())]})
+
+    monkeypatch.setattr(simhash, "_compare_at_anchors", report_size)
+    rows, guests = zip(*simhash.close_pairs(table, 2, region_rows=150).collect())
+    assert max(rows) < 4 * 150
+    assert sum(guests) < 10 * len(values)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_near_copies_and_odd_texts(spark):
     long = prose("long", 60_000)
