@@ -312,11 +312,11 @@ def _numbered_blocks(
 def _count_next_order(blocks: DataFrame, model: KatzModel, min_count: int) -> KatzModel:
     order, shards = model.summary.order + 1, model.ngram_shards
 
-    def count_in_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (payload,) in rows:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (payload,) in records(batches):
             ids = _padded_tokens(payload, order)
             grams = [column[ids != START] for column in _ngrams(ids, order)]
-            yield from deal([*grams, np.ones_like(grams[0], np.uint8)], order, shards)
+            yield [*grams, np.ones_like(grams[0], np.uint8)]
 
     def store(shard: int, columns: Columns) -> Iterator[tuple]:
         counts = columns[-1].view(np.int64)
@@ -325,8 +325,7 @@ def _count_next_order(blocks: DataFrame, model: KatzModel, min_count: int) -> Ka
         sizes = np.bincount(counts[counts <= MAX_DISCOUNTED_COUNT + 1])
         yield shard, sizes.tolist(), pack([*stored, no_weights])
 
-    parts = map_records(blocks.select("payload"), count_in_blocks, ShardedTable.SCHEMA)
-    table = ShardedTable(parts, shards, order, 1)
+    table = deal(blocks.select("payload"), occurrences, shards, order, 1)
     table = table.map_shards(store, "shard int, count_sizes array<long>, payload binary")
     table = written_to(f"{model.folder}/counts-{order}", table, PAYLOAD_TABLES)
     sizes = table.select(F.posexplode("count_sizes")).groupBy("pos").sum("col").collect()
@@ -451,13 +450,13 @@ def _by_block(rows: Iterator[tuple]) -> Iterator[tuple[int, dict[str, dict[int,
 def _write_rows(rows: DataFrame, key_width: int, shards: int, path: str) -> None:
     """Write rows of 64-bit numbers as the parts of a sharded table."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in merged_batches(batches, 16 << 20):
-            columns = [column.to_numpy().view(np.uint64) for column in batch.columns]
-            yield from deal(columns, key_width, shards)
+            yield [column.to_numpy().view(np.uint64) for column in batch.columns]
 
     rows = rows.toDF(*(f"column_{n}" for n in range(len(rows.columns))))
-    written_to(path, map_to_records(rows, run, ShardedTable.SCHEMA), PAYLOAD_TABLES)
+    table = deal(rows, blocks_of, shards, key_width, len(rows.columns) - key_width)
+    written_to(path, table.parts, PAYLOAD_TABLES)
 
 
 def _padded_tokens(payload: bytes, order: int) -> np.ndarray:

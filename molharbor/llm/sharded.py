@@ -4,6 +4,10 @@ An n-gram model makes one lookup per token and order. As a join of rows that wou
 twenty times the corpus. Here a task works on a *block* of about a million tokens: it merges equal
 keys, and sends each shard a single compressed message. A hot key therefore travels once per block.
 Spark does all the moving and grouping, and no task holds more than one block or one shard.
+
+Blocks and shards both grow with the corpus, so their messages would grow with its square and shrink
+to a key each. A table of very many shards is therefore reached in hops: a block writes to ranges of
+shards, and *relays* merge the messages for a range into new blocks, which divide it further.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from molharbor.llm.arrays import owners_of
+from molharbor.llm.arrays import bounds_of, owners_of
+from molharbor.storage import checkpoint
 
 # Equally long arrays of integers that are not negative, one for each part of a key or value.
 Columns = list[np.ndarray]
@@ -31,6 +37,9 @@ Columns = list[np.ndarray]
 SHARD_KEYS = 1_500_000
 ANSWER_KEYS = 8 * SHARD_KEYS
 
+# About the most messages that a block is cut into. Two hops reach the shards of 25 trillion keys.
+MAX_FAN_OUT = 4096
+
 # Parquet settings for rows that are large and compressed already.
 PAYLOAD_TABLES = {
     "compression": "none",
@@ -43,6 +52,7 @@ PAYLOAD_TABLES = {
 # Bytes of equal weight hold no long repeats, so the compressor is told not to look hard for any.
 _ENTROPY_CODING = dict(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6, window_log=17)
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_ANSWER_SCHEMA = "block long, shard int, payload binary"
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -105,10 +115,33 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def deal(columns: Columns, key_width: int, shards: int) -> Iterator[tuple[int, bytes]]:
-    """Sum rows by key, and split them into pairs of shard and payload."""
-    groups = _Groups(columns[:key_width])
-    return groups.messages(groups.summed(columns[key_width:]), shards)
+def deal(
+    rows: DataFrame,
+    blocks_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    shards: int,
+    key_width: int,
+    value_width: int,
+) -> ShardedTable:
+    """A table of the keys and values that ``blocks_of`` yields for each partition of ``rows``."""
+    hops = _hops(shards)
+
+    def cut(columns: Columns, ranges: int) -> Iterator[tuple[int, bytes]]:
+        groups = _Groups(columns[:key_width])
+        return groups.messages(groups.summed(columns[key_width:]), ranges)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for columns in blocks_of(batches):
+            yield from cut(columns, hops[0])
+
+    def pass_on(messages: Iterator[tuple], ranges: int) -> Iterator[tuple]:
+        for _, group in groupby(messages, itemgetter(0)):
+            yield from cut(_merged(map(itemgetter(1), group), key_width, value_width)[1], ranges)
+
+    parts = map_to_records(rows, send, ShardedTable.SCHEMA)
+    for coarse, fine in pairwise(hops):
+        messages = _at_relays(parts, math.ceil(shards / coarse))
+        parts = map_records(messages, partial(pass_on, ranges=fine), ShardedTable.SCHEMA)
+    return ShardedTable(parts, shards, key_width, value_width)
 
 
 class Probe:
@@ -173,13 +206,40 @@ class ShardedTable:
         Returns (``block``, ``shard``, ``payload``) for ``read_answers``. A table that is small
         for its questions is copied, so that more tasks share them.
         """
-        shards, widths = self.shards, (self.key_width, self.value_width)
+        return self._ask(blocks, keys_of, key_total, _hops(self.shards))
+
+    def _ask(
+        self,
+        blocks: DataFrame,
+        keys_of: Callable[[bytes], Columns],
+        key_total: int,
+        hops: list[int],
+    ) -> DataFrame:
+        ranges, *further = hops
 
         def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
             for block, payload in rows:
-                for shard, question in Probe(keys_of(payload), shards).questions():
+                for shard, question in Probe(keys_of(payload), ranges).questions():
                     yield shard, block, question
 
+        blocks = blocks.select("block", "payload")
+        questions = map_records(blocks, ask, "shard int, block long, payload binary")
+        if not further:
+            return self._look_up(questions, key_total)
+
+        # A relay asks like any block, and then shares out its answers among those that asked it.
+        relays = shard_count(math.ceil(key_total / ranges))
+        pooled = map_records(_at_relays(questions, relays), _pool, "block long, payload binary")
+        pooled = checkpoint(pooled)
+        replies = self._ask(pooled, lambda payload: unpack(payload)[2:], key_total, further)
+        replies = replies.unionByName(pooled, allowMissingColumns=True)
+        replies = replies.repartition("block").sortWithinPartitions("block")
+        share_out = partial(_share_out, relays=relays, value_width=self.value_width)
+        return map_records(replies, share_out, _ANSWER_SCHEMA)
+
+    def _look_up(self, questions: DataFrame, key_total: int) -> DataFrame:
+        widths = self.key_width, self.value_width
+
         def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
             for (shard, _), group in groupby(rows, itemgetter(0, 1)):
                 lookup = _Lookup([], *widths)
@@ -189,9 +249,7 @@ class ShardedTable:
                     else:
                         yield from ((row[2], shard, lookup.answer(row[3])) for row in messages)
 
-        copies = max(1, math.ceil(key_total / shards / ANSWER_KEYS))
-        blocks = blocks.select("block", "payload")
-        questions = map_records(blocks, ask, "shard int, block long, payload binary")
+        copies = max(1, math.ceil(key_total / self.shards / ANSWER_KEYS))
         copy = F.pmod(F.hash("block"), F.lit(copies)).alias("copy")
         each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
         messages = questions.select("shard", copy, "block", "payload").union(
@@ -199,13 +257,51 @@ class ShardedTable:
         )
         messages = messages.repartition("shard", "copy")
         messages = messages.sortWithinPartitions("shard", "copy", F.asc_nulls_first("block"))
-        return map_records(messages, answer, "block long, shard int, payload binary")
+        return map_records(messages, answer, _ANSWER_SCHEMA)
 
 
 def shard_count(key_total: int) -> int:
     return max(1, math.ceil(key_total / SHARD_KEYS))
 
 
+def _hops(shards: int) -> list[int]:
+    """Into how many ranges each hop divides the keys. The last ranges are the shards."""
+    total = math.ceil(math.log(shards, MAX_FAN_OUT))
+    return [*(math.ceil(shards ** (hop / total)) for hop in range(1, total)), shards]
+
+
+def _at_relays(messages: DataFrame, relays: int) -> DataFrame:
+    """Deal the messages for each range to so many relays, whose number replaces ``shard``."""
+    content = messages.drop("shard").columns
+    relay = F.col("shard").cast("long") * relays + F.pmod(F.xxhash64(*content), F.lit(relays))
+    messages = messages.select(relay.alias("relay"), *content)
+    return messages.repartition("relay").sortWithinPartitions("relay")
+
+
+def _pool(questions: Iterator[tuple]) -> Iterator[tuple]:
+    """For each relay: the blocks that ask, how many keys each asks for, and all these keys."""
+    for relay, group in groupby(questions, itemgetter(0)):
+        askers, asked = zip(*((block, unpack(question)) for _, block, question in group))
+        lengths = np.array([len(keys[0]) for keys in asked])
+        yield relay, pack([np.array(askers), lengths, *map(np.concatenate, zip(*asked))])
+
+
+def _share_out(replies: Iterator[tuple], relays: int, value_width: int) -> Iterator[tuple]:
+    """Answer the questions that each relay has pooled, which come as its row without a shard."""
+    for relay, group in groupby(replies, itemgetter(0)):
+        received = {shard: payload for _, shard, payload in group}
+        askers, lengths, *keys = unpack(received.pop(None))
+        places = Probe(keys, 1).places()
+        values = [column[places] for column in read_answers(received, value_width)]
+        for asker, (start, end) in zip(askers.tolist(), pairwise(bounds_of(lengths))):
+            yield asker, relay // relays, _write_answer([column[start:end] for column in values])
+
+
+def _write_answer(values: Columns) -> bytes:
+    """For each value column, which keys have a value other than zero, and those values."""
+    return pack([part for column in values for part in (column > 0, column[column > 0])])
+
+
 class _Groups:
     """Rows grouped by a 64-bit hash of their keys, in its order, which is also that of shards."""
 
@@ -250,17 +346,14 @@ class _Lookup:
         self._values = columns[key_width:]
 
     def answer(self, question: bytes) -> bytes:
-        """For each value column, which keys have a value other than zero, and those values."""
         asked = _hashes(unpack(question))
         places = np.searchsorted(self._hashes, asked)
         hits = np.flatnonzero(places < len(self._hashes))
         hits = hits[self._hashes[places[hits]] == asked[hits]]
-        parts = []
-        for values in self._values:
-            found, present = values[places[hits]], np.zeros(len(asked), bool)
-            present[hits] = found > 0
-            parts += present, found[found > 0]
-        return pack(parts)
+        found = np.zeros((len(self._values), len(asked)), np.uint64)
+        for column, values in zip(found, self._values):
+            column[hits] = values[places[hits]]
+        return _write_answer(list(found))
 
 
 def _merged(

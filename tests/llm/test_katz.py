@@ -71,6 +71,31 @@ def test_packed_columns_come_back(columns):
     assert [column.tolist() for column in unpacked] == columns
 
 
+@pytest.mark.parametrize("fan_out", [9, 5], ids=["two hops", "three hops"])
+def test_relays_count_and_answer_with_few_messages_per_block(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(sharded, "SHARD_KEYS", 100)
+    monkeypatch.setattr(sharded, "MAX_FAN_OUT", fan_out)
+    keys = np.random.default_rng(0).zipf(1.2, (20, 400)).astype(np.uint64)
+    rows = [(n << 33, sharded.pack([block])) for n, block in enumerate(keys)]
+    blocks = frame(spark, rows, "block long, payload binary")
+
+    def occurrences(batches):
+        for _, payload in sharded.records(batches):
+            yield [*sharded.unpack(payload), np.ones(400, np.uint8)]
+
+    table = sharded.deal(blocks.where(blocks.block < 15 << 33), occurrences, 80, 1, 1)
+    received = defaultdict(dict)
+    for block, shard, payload in table.answers(blocks, sharded.unpack, keys.size).collect():
+        received[block >> 33][shard] = payload
+
+    counts = Counter(keys[:15].ravel().tolist())
+    for n, block in enumerate(keys):
+        (found,) = sharded.read_answers(received[n], 1)
+        places = sharded.Probe([block], 1).places()
+        assert found[places].tolist() == [counts[key] for key in block.tolist()]
+        assert len(received[n]) <= fan_out
+
+
 def test_good_turing_frees_exactly_the_mass_of_the_singletons():
     sizes = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 50, 6: 35}
     discounted = katz.good_turing(sizes)
@@ -79,8 +104,13 @@ def test_good_turing_frees_exactly_the_mass_of_the_singletons():
     assert katz.good_turing({}) == [0, 0.5, 1.5, 2.5, 3.5, 4.5]
 
 
-@pytest.mark.parametrize("min_counts", [(1, 1, 2), ()], ids=["four-grams", "unigrams"])
-def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, min_counts):
+@pytest.mark.parametrize(
+    ("min_counts", "fan_out"),
+    [((1, 1, 2), 99), ((), 99), ((1,), 3)],
+    ids=["four-grams", "unigrams", "bigrams through relays"],
+)
+def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, min_counts, fan_out):
+    monkeypatch.setattr(sharded, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(sharded, "SHARD_KEYS", 700)
     monkeypatch.setattr(sharded, "ANSWER_KEYS", 5000)
