@@ -8,8 +8,10 @@ and a block at a time, so that no file has to fit into memory.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain
 
 import numpy as np
@@ -31,6 +33,7 @@ SOUND_STATUSES = ("ok", "header_only")
 TASK_BYTES = 32 << 20
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_MEMBER_START = re.compile(b"\x1f\x8b\x08")
 _HEADER_BLOCK_BYTES = 1 << 13
 _HEADERS_PER_TASK = 256
 _FILES_PER_STRIPE = 100_000
@@ -76,8 +79,8 @@ def verify_contents(files: DataFrame, file_format: FileFormat = DEFAULT_FORMAT)
 def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """Add the findings of :func:`verify_contents` for each ``file_path`` under ``root``.
 
-    Only the ends of a file are read, so damage after the header goes unnoticed. A file counts as
-    ``padded`` if its last four bytes, which should give the length of its text, are zero.
+    Only the ends of a file are read, so damage after the header goes unnoticed. A file is
+    ``padded`` if zero bytes seem to follow its gzip data.
     """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +91,7 @@ def read_headers(files: Measured, root: str, file_format: FileFormat = DEFAULT_F
                 findings.append({"file_path": path, "byte_total": (size := tree.size(path))})
                 if size:
                     findings[-1].update(_read_header(tree.blocks(path, _HEADER_BLOCK_BYTES)))
-                    findings[-1].update(padded=tree.tail(path, 4) == bytes(4))
+                    findings[-1].update(padded=_is_padded(tree, path, size))
             examined = pa.RecordBatch.from_pylist(findings, _ARROW_FINDINGS)
             for name in batch.drop_columns("file_path").column_names:
                 examined = examined.append_column(name, batch[name])
@@ -174,6 +177,25 @@ def _with_status(findings: DataFrame, file_format: FileFormat) -> DataFrame:
     return bound.withColumn("file_status", status).drop("_readable")
 
 
+def _is_padded(tree: FolderTree, path: str, size: int) -> bool:
+    """Judge a file by its last four bytes, which give the length of its last member's text.
+
+    Each zero byte added divides that length by 256. One that is too short for the file therefore
+    means padding, unless a member of that length really ends there.
+    """
+    length = int.from_bytes(tree.tail(path, 4), "little")
+    if not 0 < length < min(size, 1 << 24):
+        return length == 0
+    tail = memoryview(tree.tail(path, min(size, length + _HEADER_BLOCK_BYTES)))
+    for start in reversed([match.start() for match in _MEMBER_START.finditer(tail)]):
+        member = zlib.decompressobj(_GZIP_FRAMING)
+        with suppress(zlib.error):
+            member.decompress(tail[start:], length + 1)
+        if member.eof:
+            return bool(member.unused_data)
+    return True
+
+
 def _unpack(packed_blocks: Iterable[bytes]) -> Iterator[bytes]:
     """The content of all gzip members, which zero bytes may follow.
 

@@ -127,6 +127,15 @@ def test_quoted_line_ends_stay_and_half_a_value_never_loads(loader, padding):
     assert quarantine(loader) == bag((path, n, "torn_record", t) for n, t in zip([4, 7], torn))
 
 
+def test_even_a_single_byte_of_padding_is_ignored(loader):
+    for zeros in (1, 2, 3, 4):
+        put(loader.feed.root, f"{DAY}/long{zeros}.chemicals.tsv.gz", LONG_FILE + bytes(zeros))
+        short = data_file(f"{9000 + zeros}:short")
+        put(loader.feed.root, f"{DAY}/short{zeros}.chemicals.tsv.gz", short + bytes(zeros))
+    report = load_daily(replace(loader, strict=True), 2019, 2)
+    assert (report.files, report.final_count) == (8, 5004)
+
+
 def test_parsed_deliveries_keep_repeats_and_number_their_records(spark, loader, tmp_path):
     put(tmp_path / "in", "a", packed(HEADER, '1\t"C\nC"\t\t', "X\t\t\t", "1\tC\t\t", '2\t\t\t"k'))
     feed, records = FileFeed(spark, str(tmp_path / "in")), VersionedTable(spark, f"{tmp_path}/out")

@@ -48,6 +48,19 @@ def test_a_file_cut_at_any_byte(spark):
     )
 
 
+def test_short_padding_is_told_from_a_short_last_member(spark, tmp_path):
+    texts = [HEADER, "\n".join(map(str, range(50_000))), "last"]
+    header, long, short = (gzip.compress(f"{text}\n".encode()) for text in texts)
+    expected = []
+    for number, content in enumerate([header, long, header + long, header + long + short]):
+        for zeros in range(6):
+            put(tmp_path, f"{number}-{zeros}.gz", content + bytes(zeros))
+            expected.append((f"{number}-{zeros}.gz", zeros > 0))
+    files = spark.createDataFrame(expected, "file_path string, wanted boolean")
+    findings = gzip_files.read_headers(measure(files), str(tmp_path))
+    assert bag(findings.select("file_path", "padded")) == bag(expected)
+
+
 def test_lines_that_span_blocks_come_out_whole(spark, tmp_path):
     lines = [HEADER, "é" * 5_000_000, *(f"{n}\t{'C' * 300}" for n in range(30_000)), "", "last"]
     packed = gzip.compress("\r\n".join(lines).encode())
