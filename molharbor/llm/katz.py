@@ -154,13 +154,13 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame, min_counts: Sequence[int] = (1, 2), folder: str | None = None
+    docs: DataFrame, min_counts: Sequence[int] = (1, 1), folder: str | None = None
 ) -> KatzModel:
     """Count the n-grams of every whole ``text``, and write the model into a new ``folder``.
 
     ``min_counts`` has an entry for each order from 2: the least count at which an n-gram is stored.
-    The default is Katz's trigram model, in which a trigram seen once passes its mass to the
-    backoff. All n-grams are counted in any case, since the discounts depend on the rare ones.
+    The default is a trigram model that stores every n-gram. Under a higher count, rarer n-grams
+    pass their mass to the backoff, but are still counted, since the discounts depend on them.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and an end token after
     each text. A null or empty text has only that. Repeated rows all count, and other columns are

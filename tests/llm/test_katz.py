@@ -133,6 +133,14 @@ def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, mi
         assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_a_trigram_seen_once_is_kept_by_default(spark):
+    docs = frame(spark, [(1, "a b c"), (2, "d b e"), (3, "a b e")])
+    seen, _, unseen = sorted(score_documents(docs, train_katz(docs.where("doc_id < 3"))).collect())
+    # Each of its four trigrams keeps half a count, and only the first context occurs twice.
+    assert seen.score == pytest.approx(math.log10(0.5 / 2 * 0.5**3))
+    assert seen.score > unseen.score
+
+
 def test_empty_tables_train_and_score(spark):
     model = train_katz(frame(spark, []).limit(0), min_counts=[1])
     assert score_documents(frame(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0)]
@@ -147,7 +155,7 @@ def test_cutoffs_must_not_fall(spark):
 def test_the_query_learns_only_outside_its_fold(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in corpus_rows(corpus_dir)}
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 1}
-    plain = PlainKatz([text for n, text in texts.items() if n not in held_out], (1, 2))
+    plain = PlainKatz([text for n, text in texts.items() if n not in held_out], (1, 1))
     rows = queries.katz_scores(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
