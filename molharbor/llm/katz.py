@@ -10,49 +10,35 @@ Counts are discounted by Good-Turing. ``weight(h)`` is the mass that this frees,
 that the lower order gives to the other words, so every distribution sums to one. The mass freed
 among unigrams goes to the unknown word.
 
-Words are numbered by falling count. Their n-grams lie in sharded tables, and each block of
-documents fetches just the entries that it needs. Only counts of counts reach the coordinating
-process: N tokens have fewer than sqrt(2 N) different counts.
+Words are numbered by falling count. Each order is a table with a row per n-gram, which the tokens
+of documents are joined to, and only those that it lacks go on to the next lower order. Only counts
+of counts reach the coordinating process: N tokens have fewer than sqrt(2 N) different counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molharbor.llm.arrays import bounds_of, merged_batches, owners_of, run_sums
 from molharbor.llm.frames import Save, with_rank, workspace
-from molharbor.llm.sharded import (
-    PAYLOAD_TABLES,
-    Columns,
-    Probe,
-    ShardedTable,
-    deal,
-    map_records,
-    map_to_records,
-    pack,
-    read_answers,
-    records,
-    shard_count,
-    unpack,
-)
 from molharbor.llm.text import LOWER_CASE, split_words, text_batches
-from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder, written_to
+from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder
 
 # The text in a block of documents.
 BLOCK_BYTES = 6 << 20
 
-# Blocks meet their answers in so many turns, so that the disk never holds all of these twice.
-SCORING_WAVES = 2
+# A large corpus is shuffled in several turns, so that the disk holds only a share of it at a time.
+MIN_WAVE_TOKENS = 4_000_000
+MAX_WAVES = 8
 
 # Good-Turing discounts counts up to this one; larger counts are trusted.
 MAX_DISCOUNTED_COUNT = 5
@@ -65,8 +51,14 @@ UNKNOWN, START, FIRST_WORD = range(3)
 _END_HASH = 0
 _COMMON_WORDS = 1 << 17
 
-# For each order, the count and the log10 backoff weight of the n-gram that ends at each token.
-Entries = Mapping[int, tuple[np.ndarray, np.ndarray]]
+# Parquet settings for rows that each hold a whole block.
+_BLOCK_TABLES = {
+    "compression": "zstd",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -107,6 +99,10 @@ class CountSummary:
         small = np.take(self.discounted[order - 1], counts.astype(np.int64), mode="clip")
         return np.where(counts > MAX_DISCOUNTED_COUNT, counts - MIN_DISCOUNT, small)
 
+    def discount_column(self, order: int, count: Column) -> Column:
+        small = F.get(F.lit(self.discounted[order - 1]), count.cast("int"))
+        return F.when(count > MAX_DISCOUNTED_COUNT, count - MIN_DISCOUNT).otherwise(small)
+
     def unknown_probability(self) -> float:
         if not self.word_classes:
             return 1.0
@@ -121,36 +117,38 @@ class KatzModel:
     spark: SparkSession
     folder: str
     summary: CountSummary
-    word_shards: int
-    ngram_shards: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         """Open a model that ``train_katz`` has finished."""
         record = RecordLog(spark, f"{folder}/summary").read(1)
-        return cls(spark, folder, CountSummary(**record["summary"]), *record["shards"])
+        return cls(spark, folder, CountSummary(**record["summary"]))
 
-    def vocabulary(self) -> ShardedTable:
-        """From the hash of a word to its number."""
-        return ShardedTable(self._parts("vocabulary"), self.word_shards, 1, 1)
+    def vocabulary(self) -> DataFrame:
+        """The hash of each ``word``, with its ``number`` and ``count``."""
+        return self._table("words", "word long, number long, count long")
 
-    def counts(self, order: int) -> ShardedTable:
-        """From an n-gram of two or more words to its count, with no weight."""
-        return ShardedTable(self._parts(f"counts-{order}"), self.shards(order), order, 2)
+    def ngrams(self, order: int) -> DataFrame:
+        """Each n-gram's word numbers from ``word_1`` on, its ``count`` and its ``probability``."""
+        if order == 1:
+            rows = self.vocabulary().withColumnRenamed("number", "word_1")
+            rows = rows.withColumn("context_count", F.lit(self.summary.tokens))
+        else:
+            rows = self._entries(order)
+        probability = self.summary.discount_column(order, F.col("count")) / F.col("context_count")
+        return rows.select(*_words(order), "count", probability.alias("probability"))
 
-    def entries(self, order: int) -> ShardedTable:
-        """From an n-gram to its count, and to the bits of its log10 weight as a context."""
-        names = [f"counts-{order}"] if order > 1 else []
-        names += [f"weights-{order}"] if order < self.summary.order else []
-        parts = reduce(DataFrame.union, map(self._parts, names))
-        return ShardedTable(parts, self.shards(order), order, 2)
+    def weights(self, order: int) -> DataFrame:
+        """The contexts of this order's n-grams, each with its log10 backoff ``weight``."""
+        rows = self._entries(order).where(F.col("weight").isNotNull())
+        return rows.select(*_words(order - 1), "weight")
 
-    def shards(self, order: int) -> int:
-        return self.word_shards if order == 1 else self.ngram_shards
+    def _entries(self, order: int) -> DataFrame:
+        schema = _longs(*_words(order), "count", "context_count")
+        return self._table(f"ngrams-{order}", f"{schema}, weight double")
 
-    def _parts(self, name: str) -> DataFrame:
-        path = literal_path(f"{self.folder}/{name}")
-        return self.spark.read.schema(ShardedTable.SCHEMA).parquet(path)
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(f"{self.folder}/{name}"))
 
 
 def train_katz(
@@ -169,18 +167,14 @@ def train_katz(
     if sorted([1, *min_counts]) != [1, *min_counts]:
         raise ValueError("The least counts must be positive, and must not fall as the order rises.")
     spark = docs.sparkSession
-    with workspace(spark, "katz", PAYLOAD_TABLES) as save:
-        with workspace(spark, "words", PAYLOAD_TABLES) as save_words:
+    with workspace(spark, "katz", _BLOCK_TABLES) as save:
+        with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
             model = _count_words(hashed, folder or new_folder(spark, "katz-model"))
-            blocks = save(_numbered_blocks(hashed, model, model.summary.tokens, save_words))
+            blocks = save(_numbered_blocks(hashed, model))
         for min_count in min_counts:
-            model = _count_next_order(blocks, model, min_count)
-    for order in range(2, model.summary.order + 1):
-        with workspace(spark, "weights", PAYLOAD_TABLES) as save:
-            _write_backoff_weights(model, order, save)
-    record = {"summary": asdict(model.summary), "shards": [model.word_shards, model.ngram_shards]}
-    RecordLog(spark, f"{model.folder}/summary").write(1, record)
+            model = _add_order(blocks, model, min_count)
+    RecordLog(spark, f"{model.folder}/summary").write(1, {"summary": asdict(model.summary)})
     return model
 
 
@@ -192,24 +186,18 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     end token alone. Rows that repeat or have a null ID are scored like any other, other columns
     are ignored, and an empty table gives an empty result.
     """
-    spark, order = docs.sparkSession, model.summary.order
-    with workspace(spark, "scores", PAYLOAD_TABLES) as save:
-        with workspace(spark, "words", PAYLOAD_TABLES) as save_words:
+    spark, sums = docs.sparkSession, []
+    with workspace(spark, "blocks", _BLOCK_TABLES) as save_blocks, workspace(spark, "sums") as save:
+        with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs))
-            (tokens,) = hashed.agg(F.zeroifnull(F.sum("tokens"))).first()
-            blocks = save(_numbered_blocks(hashed, model, tokens, save_words))
-        tables = {n: model.entries(n) for n in range(order, 0, -1)} if order > 1 else {}
-        scores = _with_entries(
-            blocks,
-            partial(_padded_tokens, order=order),
-            tables,
-            tokens,
-            save,
-            partial(_score_block, summary=model.summary),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double",
-            SCORING_WAVES,
-        )
-        return reduce(DataFrame.union, map(checkpoint, scores))
+            (tokens,) = hashed.select(F.explode("lengths")).agg(F.zeroifnull(F.sum("col"))).first()
+            blocks = save_blocks(_numbered_blocks(hashed, model))
+        for wave in _waves(tokens):
+            with workspace(spark, "terms") as save_terms:
+                terms = _score_terms(blocks, model, wave, save_terms)
+                sums.append(save(terms.groupBy("row").agg(F.sum("term").alias("term"))))
+        scores = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("term").alias("score"))
+        return checkpoint(_base_scores(blocks, model.summary).join(scores, "row").drop("row"))
 
 
 def good_turing(count_sizes: Mapping[int, int]) -> list[float]:
@@ -225,248 +213,199 @@ def good_turing(count_sizes: Mapping[int, int]) -> list[float]:
     return discounted
 
 
-class _Backoff:
-    """Evaluates the model on a row of tokens whose entries have been fetched."""
+@dataclass(frozen=True)
+class _Wave:
+    """A share of the n-grams, by the last word of their context, which backing off keeps."""
 
-    def __init__(self, summary: CountSummary, ids: np.ndarray, entries: Entries) -> None:
-        self._summary = summary
-        self._weights = {order: weights for order, (_, weights) in entries.items()}
-        self.counts = {
-            order: np.where(ids == START, summary.documents, counts.view(np.int64))
-            for order, (counts, _) in entries.items()
-        }
-        self.counts[1] = summary.word_counts(ids)
+    number: int
+    total: int
 
-    def log_probabilities(self, order: int, places: np.ndarray) -> np.ndarray:
-        """The log10 probability of the tokens at some places, after ``order - 1`` others."""
-        counts = self.counts[order][places]
-        held = counts > 0
-        logs = np.empty(len(places))
-        if order == 1:
-            totals = self._summary.tokens
-            logs[~held] = np.log10(self._summary.unknown_probability())
-        else:
-            totals, rest = self.counts[order - 1][places[held] - 1], places[~held]
-            logs[~held] = self._weights[order - 1][rest - 1]
-            logs[~held] += self.log_probabilities(order - 1, rest)
-        logs[held] = np.log10(self._summary.discount(order, counts[held]) / totals)
-        return logs
+    def holds(self, word: Column | np.ndarray) -> Column | np.ndarray:
+        return word % self.total == self.number
+
+    def of(self, rows: DataFrame, order: int) -> DataFrame:
+        """What this wave needs of an order's n-grams or weights. It may need any unigram."""
+        return rows.where(self.holds(F.col(f"word_{order - 1}"))) if order > 1 else rows
+
+
+def _waves(tokens: int) -> list[_Wave]:
+    total = min(max(tokens // MIN_WAVE_TOKENS, 1), MAX_WAVES)
+    return [_Wave(number, total) for number in range(total)]
 
 
 def _hashed_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents, with their word counts. A token is its word's place in a ``Probe``."""
+    """Blocks of documents, with their word counts. A token is its word's place among ``words``."""
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in merged_batches(text_batches(batches, BLOCK_BYTES // 8), BLOCK_BYTES):
             words = split_words(batch["text"], LOWER_CASE)
             distinct, places = words.distinct()
-            hashes = np.insert(distinct.hashes(), 0, _END_HASH)
             places = np.insert(places + 1, words.bounds[1:], 0)
-            has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-            doc_ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-            tokens = pack([doc_ids, has_id, words.counts + 1, Probe([hashes], 1).places()[places]])
-            yield len(batch), len(places), pack([hashes, np.bincount(places)]), tokens
+            yield _block(
+                rows=batch["row"],
+                doc_ids=batch["doc_id"],
+                lengths=words.counts + 1,
+                words=np.insert(distinct.hashes(), 0, _END_HASH).view(np.int64),
+                counts=np.bincount(places),
+                places=places,
+            )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "documents long, tokens long, words binary, payload binary"
-    blocks = map_to_records(texts, tokenize, schema)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(row, F.col("doc_id").cast("long"), "text")
+    schema = _arrays("rows", "doc_ids", "lengths", "words", "counts") + ", places array<int>"
+    return texts.mapInArrow(tokenize, schema).withColumn("block", F.col("rows")[0])
 
 
 def _count_words(hashed: DataFrame, folder: str) -> KatzModel:
     """Write the vocabulary, which makes a model of order 1."""
-
-    def block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (words,) in records(batches):
-            yield pa.record_batch([c.astype(np.int64) for c in unpack(words)], ["word", "count"])
-
-    words = hashed.select("words").mapInArrow(block_counts, "word long, count long")
+    words = hashed.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     words = checkpoint(words.groupBy("word").agg(F.sum("count").alias("count")))
     classes = sorted(map(list, words.groupBy("count").agg(F.count("*")).collect()), reverse=True)
-    (documents,) = hashed.agg(F.zeroifnull(F.sum("documents"))).first()
+    (documents,) = hashed.agg(F.zeroifnull(F.sum(F.size("rows")))).first()
+    number = (F.col("rank") + FIRST_WORD).alias("number")
+    words = with_rank(words, [F.desc("count"), "word"]).select("word", number, "count")
+    words.write.parquet(f"{folder}/words", compression="zstd")
     summary = CountSummary(documents, classes, [good_turing(dict(classes))])
-    shards = shard_count(summary.vocabulary_size), shard_count(summary.tokens)
-    model = KatzModel(hashed.sparkSession, folder, summary, *shards)
-    numbers = with_rank(words, [F.desc("count"), "word"]).select("word", F.col("rank") + FIRST_WORD)
-    _write_rows(numbers, 1, model.word_shards, f"{folder}/vocabulary")
-    return model
+    return KatzModel(hashed.sparkSession, folder, summary)
 
 
-def _numbered_blocks(
-    hashed: DataFrame, model: KatzModel, token_total: int, save: Save
-) -> DataFrame:
+def _numbered_blocks(hashed: DataFrame, model: KatzModel) -> DataFrame:
     """The same blocks with the model's word numbers for tokens."""
+    kept = ["rows", "doc_ids", "lengths"]
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *documents, places, found in _blocks(batches):
+            numbers = np.empty(len(found), np.int64)
+            numbers[found.field("place").to_numpy()] = found.field("number").fill_null(UNKNOWN)
+            yield _block(**dict(zip(kept, documents)), ids=numbers[places.to_numpy()])
+
+    words = hashed.select("block", F.posexplode("words").alias("place", "word"))
+    words = words.join(model.vocabulary(), "word", "left")
+    found = words.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("found"))
+    blocks = hashed.join(found.hint("merge"), "block").select(*kept, "places", "found")
+    return blocks.mapInArrow(renumber, _arrays(*kept, "ids"))
+
+
+def _add_order(blocks: DataFrame, model: KatzModel, min_count: int) -> KatzModel:
+    """Write the n-grams of the next higher order."""
+    order, waves = model.summary.order + 1, _waves(model.summary.tokens)
+    with workspace(model.spark, "counts") as save:
+        parts = [save(_occurrences(blocks, order, w).groupBy(_words(order)).count()) for w in waves]
+        small = reduce(DataFrame.union, parts).where(F.col("count") <= MAX_DISCOUNTED_COUNT + 1)
+        sizes = small.groupBy("count").agg(F.count("*")).collect()
+        discounted = [*model.summary.discounted, good_turing(dict(sizes))]
+        model = replace(model, summary=replace(model.summary, discounted=discounted))
+        for wave, counts in zip(waves, parts):
+            entries = _weighted(counts, model, wave, min_count)
+            entries.write.parquet(f"{model.folder}/ngrams-{order}", "append", compression="zstd")
+    return model
+
+
+def _weighted(counts: DataFrame, model: KatzModel, wave: _Wave, min_count: int) -> DataFrame:
+    """The n-grams to store. One per context has the weight that makes its distribution sum to 1.
 
-    def renumber(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block, received in _by_block(rows):
-            (ids,) = read_answers(received["numbers"], 1)
-            *documents, places = unpack(received["tokens"][0])
-            yield block, pack([*documents, ids[places]])
-
-    words = hashed.select("block", F.col("words").alias("payload"))
-    numbers = model.vocabulary().answers(words, lambda words: unpack(words)[:1], token_total)
-    gathered = _gather({"tokens": hashed, "numbers": save(numbers)})
-    return map_records(gathered, renumber, "block long, payload binary")
-
-
-def _count_next_order(blocks: DataFrame, model: KatzModel, min_count: int) -> KatzModel:
-    order, shards = model.summary.order + 1, model.ngram_shards
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (payload,) in records(batches):
-            ids = _padded_tokens(payload, order)
-            grams = [column[ids != START] for column in _ngrams(ids, order)]
-            yield [*grams, np.ones_like(grams[0], np.uint8)]
-
-    def store(shard: int, columns: Columns) -> Iterator[tuple]:
-        counts = columns[-1].view(np.int64)
-        stored = [column[counts >= min_count] for column in columns]
-        no_weights = np.zeros(len(stored[0]), np.uint8)
-        sizes = np.bincount(counts[counts <= MAX_DISCOUNTED_COUNT + 1])
-        yield shard, sizes.tolist(), pack([*stored, no_weights])
-
-    table = deal(blocks.select("payload"), occurrences, shards, order, 1)
-    table = table.map_shards(store, "shard int, count_sizes array<long>, payload binary")
-    table = written_to(f"{model.folder}/counts-{order}", table, PAYLOAD_TABLES)
-    sizes = table.select(F.posexplode("count_sizes")).groupBy("pos").sum("col").collect()
-    discounted = [*model.summary.discounted, good_turing(dict(sizes))]
-    return replace(model, summary=replace(model.summary, discounted=discounted))
-
-
-def _write_backoff_weights(model: KatzModel, order: int, save: Save) -> None:
-    """Give each context of this order's n-grams the weight that makes its distribution sum to 1."""
-    summary, context = model.summary, [f"word_{n}" for n in range(1, order)]
-
-    def tokens_of(payload: bytes) -> np.ndarray:
-        return np.stack(unpack(payload)[:order], axis=1).ravel()
-
-    def taken_masses(payload: bytes, ids: np.ndarray, entries: Entries) -> pa.RecordBatch:
-        # The end of a stored n-gram is stored too, so no lower weight is ever needed.
-        nothing = np.zeros(len(ids), np.uint64)
-        backoff = _Backoff(summary, ids, {1: (nothing, nothing), **entries})
-        ends = np.arange(order - 1, len(ids), order)
-        totals = backoff.counts[order - 1][ends - 1]
-        higher = summary.discount(order, unpack(payload)[order]) / totals
-        lower = 10 ** backoff.log_probabilities(order - 1, ends)
-        words = dict(zip(context, ids.astype(np.int64).reshape(-1, order).T))
-        masses = pa.table({**words, "higher": higher, "lower": lower})
-        sums = masses.group_by(context, use_threads=False)
-        sums = sums.aggregate([("higher", "sum"), ("lower", "sum")])
-        return pa.record_batch({name: sums[name].combine_chunks() for name in sums.column_names})
-
-    shards = model.counts(order).parts.select(F.col("shard").cast("long").alias("block"), "payload")
-    tables = {n: model.counts(n) for n in range(2, order)}
-    schema = "".join(f"{name} long, " for name in context) + "higher_sum double, lower_sum double"
-    (masses,) = _with_entries(shards, tokens_of, tables, summary.tokens, save, taken_masses, schema)
+    The window of a context has at most one row for each word of the vocabulary.
+    """
+    order = model.summary.order
+    words = _words(order)
+    ends = wave.of(model.ngrams(order - 1), order - 1).drop("count").toDF(*words[1:], "lower")
+    context, is_stored = Window.partitionBy(words[:-1]), F.col("count") >= min_count
+    discounted = model.summary.discount_column(order, F.col("count"))
+    sums = {
+        "context_count": F.sum("count"),
+        "kept": F.sum(F.when(is_stored, discounted)),
+        "claimed": F.sum(F.when(is_stored, F.col("lower"))),
+        "first_word": F.min(F.when(is_stored, F.col(words[-1]))),
+    }
+    rows = counts.join(ends, words[1:], "left")
+    rows = rows.withColumns({name: total.over(context) for name, total in sums.items()})
     freed, unclaimed = (
-        F.greatest(1 - F.sum(name), F.lit(1e-15)) for name in ("higher_sum", "lower_sum")
+        F.greatest(1 - mass, F.lit(1e-15))
+        for mass in (F.col("kept") / F.col("context_count"), F.col("claimed"))
     )
-    weights = masses.groupBy(context).agg(F.lit(0).cast("long"), F.log10(freed / unclaimed))
-    _write_rows(weights, order - 1, model.shards(order - 1), f"{model.folder}/weights-{order - 1}")
-
-
-def _score_block(
-    payload: bytes, ids: np.ndarray, entries: Entries, summary: CountSummary
-) -> pa.RecordBatch:
-    doc_ids, has_id, lengths, _ = unpack(payload)
-    places, bounds = np.flatnonzero(ids != START), bounds_of(lengths)
-    backoff = _Backoff(summary, ids, entries)
-    counts = backoff.counts[1][places]
-    additive = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary_size + 1))
+    weight = F.when(F.col(words[-1]) == F.col("first_word"), F.log10(freed / unclaimed))
+    return rows.where(is_stored).select(*words, "count", "context_count", weight.alias("weight"))
+
+
+def _score_terms(blocks: DataFrame, model: KatzModel, wave: _Wave, save: Save) -> DataFrame:
+    """The log10 probabilities and backoff weights of a wave's tokens, as ``row`` and ``term``."""
+    pending, terms = _occurrences(blocks, model.summary.order, wave), []
+    is_missing = F.col("probability").isNull()
+    for order in range(model.summary.order, 1, -1):
+        words = _words(order)
+        found = pending.join(wave.of(model.ngrams(order), order), words, "left")
+        open_words = (F.when(is_missing, F.col(word)).alias(word) for word in words)
+        found = save(found.select("row", "probability", *open_words))
+        missing, weights = found.where(is_missing), wave.of(model.weights(order), order)
+        terms.append(found.where(~is_missing).select("row", F.log10("probability")))
+        terms.append(missing.join(weights, words[:-1]).select("row", "weight"))
+        pending = missing.select("row", *words[1:]).toDF("row", *words[:-1])
+    unknown = F.lit(math.log10(model.summary.unknown_probability()))
+    found = pending.join(model.ngrams(1), "word_1", "left")
+    terms.append(found.select("row", F.coalesce(F.log10("probability"), unknown)))
+    return reduce(DataFrame.union, terms).toDF("row", "term")
+
+
+def _base_scores(blocks: DataFrame, summary: CountSummary) -> DataFrame:
+    """For each document, the columns that follow from its word numbers alone."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, doc_ids, lengths, ids in _blocks(batches):
+            counts, bounds = summary.word_counts(ids.to_numpy()), bounds_of(lengths.to_numpy())
+            additive = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary_size + 1))
+            yield pa.record_batch(
+                {
+                    "row": rows,
+                    "doc_id": doc_ids,
+                    "n_tokens": lengths,
+                    "n_known": run_sums(counts > 0, bounds, np.int64),
+                    "base_score": run_sums(np.log10(additive), bounds),
+                }
+            )
+
+    schema = _longs("row", "doc_id", "n_tokens", "n_known") + ", base_score double"
+    return blocks.select("rows", "doc_ids", "lengths", "ids").mapInArrow(score, schema)
+
+
+def _occurrences(blocks: DataFrame, order: int, wave: _Wave) -> DataFrame:
+    """The n-gram that ends at each token of a wave, beside the ``row`` of its document."""
+    names = ["row", *_words(order)]
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            rows, lengths, ids = (column.to_numpy() for column in block)
+            owners = owners_of(lengths)
+            # Before each document stand enough start marks to fill a context.
+            padded = np.full(len(ids) + len(lengths) * (order - 1), START, ids.dtype)
+            places = np.arange(len(ids)) + (owners + 1) * (order - 1)
+            padded[places] = ids
+            chosen = np.flatnonzero(wave.holds(padded[places - 1]))
+            words = [padded[places[chosen] - back] for back in reversed(range(order))]
+            yield pa.record_batch([rows[owners[chosen]], *words], names)
+
+    return blocks.select("rows", "lengths", "ids").mapInArrow(spell_out, _longs(*names))
+
+
+def _block(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A single row that holds each column as an array."""
     return pa.record_batch(
-        {
-            "doc_id": pa.array(doc_ids.astype(np.int64), mask=has_id == 0),
-            "n_tokens": lengths.astype(np.int64),
-            "n_known": run_sums(counts > 0, bounds, np.int64),
-            "base_score": run_sums(np.log10(additive), bounds),
-            "score": run_sums(backoff.log_probabilities(summary.order, places), bounds),
-        }
+        {name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()}
     )
 
 
-def _with_entries(
-    blocks: DataFrame,
-    tokens_of: Callable[[bytes], np.ndarray],
-    tables: Mapping[int, ShardedTable],
-    token_total: int,
-    save: Save,
-    finish: Callable[[bytes, np.ndarray, Entries], pa.RecordBatch],
-    schema: str,
-    waves: int = 1,
-) -> Iterator[DataFrame]:
-    """Fetch the entries of all n-grams in each block, and let ``finish`` make rows of them.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield [column.values for column in row]
 
-    There is a frame of these rows for each of ``waves`` shares of the blocks.
-    """
-    shards = {order: table.shards for order, table in tables.items()}
-
-    def keys_of(payload: bytes, order: int) -> Columns:
-        return _ngrams(tokens_of(payload), order)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, received in _by_block(records(batches)):
-            payload = received["tokens"][0]
-            ids, entries = tokens_of(payload), {}
-            for order in shards:
-                places = Probe(_ngrams(ids, order), shards[order]).places()
-                counts, weights = read_answers(received[f"order {order}"], 2)
-                entries[order] = counts[places], weights[places].view(np.float64)
-            yield finish(payload, ids, entries)
-
-    answers = {
-        f"order {order}": save(table.answers(blocks, partial(keys_of, order=order), token_total))
-        for order, table in tables.items()
-    }
-    for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64("block"), F.lit(waves)) == wave
-        yield _gather({"tokens": blocks, **answers}).where(in_wave).mapInArrow(run, schema)
-
-
-def _gather(messages: Mapping[str, DataFrame]) -> DataFrame:
-    """Bring together the payloads of several kinds that belong to each block."""
-    tagged = [
-        rows.select(
-            "block",
-            F.lit(kind).alias("kind"),
-            "shard" if "shard" in rows.columns else F.lit(0).alias("shard"),
-            "payload",
-        )
-        for kind, rows in messages.items()
-    ]
-    if len(tagged) == 1:
-        return tagged[0]
-    return reduce(DataFrame.union, tagged).repartition("block").sortWithinPartitions("block")
-
-
-def _by_block(rows: Iterator[tuple]) -> Iterator[tuple[int, dict[str, dict[int, bytes]]]]:
-    """Each gathered block with its payloads by kind and shard."""
-    for block, group in groupby(rows, itemgetter(0)):
-        received = defaultdict(dict)
-        for _, kind, shard, payload in group:
-            received[kind][shard] = payload
-        yield block, received
-
-
-def _write_rows(rows: DataFrame, key_width: int, shards: int, path: str) -> None:
-    """Write rows of 64-bit numbers as the parts of a sharded table."""
-
-    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in merged_batches(batches, 16 << 20):
-            yield [column.to_numpy().view(np.uint64) for column in batch.columns]
-
-    rows = rows.toDF(*(f"column_{n}" for n in range(len(rows.columns))))
-    table = deal(rows, blocks_of, shards, key_width, len(rows.columns) - key_width)
-    written_to(path, table.parts, PAYLOAD_TABLES)
-
-
-def _padded_tokens(payload: bytes, order: int) -> np.ndarray:
-    """The tokens of a block, with enough start marks before each document to fill a context."""
-    _, _, lengths, ids = unpack(payload)
-    padded = np.full(len(ids) + len(lengths) * (order - 1), START, ids.dtype)
-    padded[np.arange(len(ids)) + (owners_of(lengths) + 1) * (order - 1)] = ids
-    return padded
-
-
-def _ngrams(ids: np.ndarray, order: int) -> Columns:
-    """The n-gram that ends at each token. Those that wrap around end at start marks."""
-    return [np.roll(ids, back) for back in range(order - 1, -1, -1)]
+
+def _words(order: int) -> list[str]:
+    return [f"word_{n}" for n in range(1, order + 1)]
+
+
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _arrays(*names: str) -> str:
+    return ", ".join(f"{name} array<long>" for name in names)

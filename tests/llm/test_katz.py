@@ -1,4 +1,4 @@
-"""The sharded Katz model against one that is held in dictionaries."""
+"""The distributed Katz model against one that is held in dictionaries."""
 
 import math
 import random
@@ -6,12 +6,9 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from molharbor.llm import KatzModel, katz, queries, score_documents, sharded, train_katz
+from molharbor.llm import KatzModel, katz, queries, score_documents, train_katz
 from tests.llm.support import ODD_TEXTS, corpus_rows, frame, split, with_clashes
 
 START, END = "start", "end"
@@ -64,36 +61,18 @@ def zipf_text(rng, size):
     return " ".join(f"W{int(rng.paretovariate(0.6))}" for _ in range(size))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=5), max_size=4))
-def test_packed_columns_come_back(columns):
-    unpacked = sharded.unpack(sharded.pack([np.array(column, np.uint64) for column in columns]))
-    assert [column.tolist() for column in unpacked] == columns
+def test_counts_and_weights_are_stored_as_plain_columns(spark, tmp_path):
+    texts = ["a a a b a", "b a b"]
+    train_katz(frame(spark, list(enumerate(texts))), folder=str(tmp_path / "model"))
+    rows = spark.read.parquet(str(tmp_path / "model" / "ngrams-3")).collect()
 
-
-@pytest.mark.parametrize("fan_out", [9, 5], ids=["two hops", "three hops"])
-def test_relays_count_and_answer_with_few_messages_per_block(spark, monkeypatch, fan_out):
-    monkeypatch.setattr(sharded, "SHARD_KEYS", 100)
-    monkeypatch.setattr(sharded, "MAX_FAN_OUT", fan_out)
-    keys = np.random.default_rng(0).zipf(1.2, (20, 400)).astype(np.uint64)
-    rows = [(n << 33, sharded.pack([block])) for n, block in enumerate(keys)]
-    blocks = frame(spark, rows, "block long, payload binary")
-
-    def occurrences(batches):
-        for _, payload in sharded.records(batches):
-            yield [*sharded.unpack(payload), np.ones(400, np.uint8)]
-
-    table = sharded.deal(blocks.where(blocks.block < 15 << 33), occurrences, 80, 1, 1)
-    received = defaultdict(dict)
-    for block, shard, payload in table.answers(blocks, sharded.unpack, keys.size).collect():
-        received[block >> 33][shard] = payload
-
-    counts = Counter(keys[:15].ravel().tolist())
-    for n, block in enumerate(keys):
-        (found,) = sharded.read_answers(received[n], 1)
-        places = sharded.Probe([block], 1).places()
-        assert found[places].tolist() == [counts[key] for key in block.tolist()]
-        assert len(received[n]) <= fan_out
+    words = dict(enumerate([START, b"a", b"b", END], katz.START))
+    stored = {(words[row.word_1], words[row.word_2], words[row.word_3]): row for row in rows}
+    plain = PlainKatz(texts, (1, 1))
+    counts = Counter(gram for text in texts for gram in plain.grams(text, 3))
+    assert {gram: row["count"] for gram, row in stored.items()} == counts
+    weights = {gram[:2]: 10**row.weight for gram, row in stored.items() if row.weight is not None}
+    assert weights == pytest.approx({gram[:2]: plain.weight(gram[:2]) for gram in counts})
 
 
 def test_good_turing_frees_exactly_the_mass_of_the_singletons():
@@ -105,15 +84,14 @@ def test_good_turing_frees_exactly_the_mass_of_the_singletons():
 
 
 @pytest.mark.parametrize(
-    ("min_counts", "fan_out"),
-    [((1, 1, 2), 99), ((), 99), ((1,), 3)],
-    ids=["four-grams", "unigrams", "bigrams through relays"],
+    ("min_counts", "waves"),
+    [((1, 1, 2), 2), ((), 2), ((1,), 3)],
+    ids=["four-grams", "unigrams", "bigrams"],
 )
-def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, min_counts, fan_out):
-    monkeypatch.setattr(sharded, "MAX_FAN_OUT", fan_out)
+def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, min_counts, waves):
+    monkeypatch.setattr(katz, "MAX_WAVES", waves)
+    monkeypatch.setattr(katz, "MIN_WAVE_TOKENS", 100)
     monkeypatch.setattr(katz, "BLOCK_BYTES", 2000)
-    monkeypatch.setattr(sharded, "SHARD_KEYS", 700)
-    monkeypatch.setattr(sharded, "ANSWER_KEYS", 5000)
     rng = random.Random(0)
     training = [zipf_text(rng, rng.randrange(80)) for _ in range(60)]
     training += ["w1 w2 w1"] * 30 + ODD_TEXTS
