@@ -1,4 +1,10 @@
-"""The published wording of common licences and notices, as pairs of label and text."""
+"""The published wording of common licences and notices, as pairs of label and text.
+
+Documents quote a licence whole, or just its terms, its opening or its notice, so each of these is
+a template of its own. The long texts lie in the folder ``license_bodies``.
+"""
+
+from importlib.resources import files
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -54,6 +60,79 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
 
+_MIT_WARRANTY = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE {liable} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+_BSD_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+_ISC_WARRANTY = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
+_UNLICENSE_REST = f"""
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+{_MIT_WARRANTY.format(liable="AUTHORS")}
+For more information, please refer to <http://unlicense.org/>
+"""
+
+_AGPL_SECTION_13 = """
+13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any
+covered work with a work licensed under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work. The terms of this License will continue to apply to
+the part which is the covered work, but the work with which it is combined will remain governed by
+version 3 of the GNU General Public License.
+"""
+
+_BODIES = {
+    label: (files(__package__) / "license_bodies" / f"{label}.txt").read_text("utf-8")
+    for label in ("apache-2", "gpl-2", "gpl-3", "lgpl-2.1", "lgpl-3", "mpl-2", "cc0")
+}
+
+
+def _terms(label: str) -> str:
+    """A licence without its title, preamble and appendix."""
+    text, end, _ = _BODIES[label].partition("END OF TERMS AND CONDITIONS")
+    return text[text.index("TERMS AND CONDITIONS") :] + end
+
+
+def _affero_terms() -> str:
+    """The terms of the AGPL, which are those of the GPL but for its name and section 13."""
+    terms = " ".join(_terms("gpl-3").split()).replace("GNU General", "GNU Affero General")
+    start, end = terms.index("13. Use with"), terms.index("14. Revised Versions")
+    return terms[:start] + _AGPL_SECTION_13 + terms[end:]
+
+
 LICENSE_TEXTS = (
     ("mit", _MIT),
     ("apache-2", _APACHE_2),
@@ -67,6 +146,14 @@ LICENSE_TEXTS = (
     ("agpl-3", _GNU.format(name="Affero General Public License", version="3")),
     ("mpl-2", _MPL_2),
     ("unlicense", _UNLICENSE),
+    ("mit", _MIT + _MIT_WARRANTY.format(liable="AUTHORS OR COPYRIGHT HOLDERS")),
+    ("bsd-2", _BSD_2 + _BSD_WARRANTY),
+    ("bsd-3", _BSD_2 + _BSD_THIRD_CLAUSE + _BSD_WARRANTY),
+    ("isc", _ISC + _ISC_WARRANTY),
+    ("unlicense", _UNLICENSE + _UNLICENSE_REST),
+    *_BODIES.items(),
+    *((label, _terms(label)) for label in ("apache-2", "gpl-2", "gpl-3", "lgpl-2.1")),
+    ("agpl-3", _affero_terms()),
     ("mit", "SPDX-License-Identifier: MIT"),
     ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
     ("bsd-2", "SPDX-License-Identifier: BSD-2-Clause"),

@@ -1,5 +1,7 @@
 """The suffix automaton against substring search, and licences in made-up documents."""
 
+from importlib.resources import files
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +42,27 @@ def test_each_template_is_told_from_its_relatives(spark):
     assert {tuple(row.spans[0])[1:] == (20, row.n_words - 9, 1.0) for row in rows} == {True}
 
 
+def test_a_span_reaches_to_the_end_of_the_warranty(spark):
+    warranty = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+    IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+    PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+    LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+    IN THE SOFTWARE."""
+    whole, alone = scanned(spark, [" ".join([*MIT, warranty]), warranty])
+    assert list(map(tuple, whole.spans)) == [("mit", 0, whole.n_words, 1.0)]
+    assert alone.spans == []
+
+
+def test_a_body_is_found_without_its_title_and_notice(spark):
+    labels = ["apache-2", "gpl-2", "gpl-3", "lgpl-2.1", "lgpl-3", "mpl-2", "cc0"]
+    folder = files("molharbor.llm") / "license_bodies"
+    bodies = [(folder / f"{label}.txt").read_text("utf-8").split() for label in labels]
+    rows = scanned(spark, [" ".join(body[20 : len(body) * 5 // 6]) for body in bodies])
+    assert [row.labels for row in rows] == [[label] for label in labels]
+    assert all(row.spans[0][1:3] == (0, row.n_words) for row in rows)
+
+
 def test_matches_are_chained_across_edits_but_not_across_distance_or_disorder(spark):
     edited = ["#", *MIT[:20], "KANO", "tools", *MIT[22:50], "\n#", *MIT[53:]]
     torn = [*MIT[:40], prose(1, 200), *MIT[40:]]
