@@ -86,10 +86,10 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_rank(rows: DataFrame, order: Sequence[Column | str], save: Save = checkpoint) -> DataFrame:
     """Add each row's ``rank`` from 0 in a total order, without moving all rows to one task."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = checkpoint(ordered.withColumn("rank", F.monotonically_increasing_id()))
+    ordered = save(ordered.withColumn("rank", F.monotonically_increasing_id()))
     partition = F.shiftright("rank", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)

@@ -12,24 +12,49 @@ among unigrams goes to the unknown word.
 
 Words are numbered by falling count. Each order is a table with a row per n-gram, which the tokens
 of documents are joined to, and only those that it lacks go on to the next lower order. Only counts
-of counts reach the coordinating process: N tokens have fewer than sqrt(2 N) different counts.
+of counts, and the sizes of crowded shards, reach the coordinating process: N tokens have fewer than
+sqrt(2 N) different counts.
+
+Spark groups the n-grams into shards, whose number grows with the corpus. They travel in
+bundles, since a row for each token costs many times as much as the arithmetic on it.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molharbor.llm.arrays import bounds_of, merged_batches, owners_of, run_sums
+from molharbor.llm.arrays import (
+    binary_array,
+    bounds_of,
+    merged_batches,
+    owners_of,
+    ranges,
+    run_sums,
+)
+from molharbor.llm.bundles import (
+    Columns,
+    bundle_schema,
+    bundled,
+    run_bounds,
+    sort_codes,
+    sorted_runs,
+    summed,
+    taken,
+    unbundled,
+)
 from molharbor.llm.frames import Save, with_rank, workspace
+from molharbor.llm.hashing import scramble
 from molharbor.llm.text import LOWER_CASE, split_words, text_batches
 from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder
 
@@ -40,6 +65,10 @@ BLOCK_BYTES = 6 << 20
 MIN_WAVE_TOKENS = 4_000_000
 MAX_WAVES = 8
 
+# The tokens that a task works on at a time. A shard with twice as many is split.
+SHARD_TOKENS = 400_000
+_MIN_SHARDS = 64
+
 # Good-Turing discounts counts up to this one; larger counts are trusted.
 MAX_DISCOUNTED_COUNT = 5
 # Every count gives up at least so much, or a context could leave nothing for unseen words.
@@ -50,14 +79,35 @@ FALLBACK_DISCOUNT = 0.5
 UNKNOWN, START, FIRST_WORD = range(3)
 _END_HASH = 0
 _COMMON_WORDS = 1 << 17
+_SHARD_STEP = 7919
+_FILE_ROWS = 1 << 19
+
+# The bundled columns that are not word numbers.
+_TYPES = {
+    "place": np.int32,
+    **dict.fromkeys(["row", "block", "word", "count"], np.int64),
+    **dict.fromkeys(["lower", "probability", "weight", "gain"], np.float64),
+}
 
 # Parquet settings for rows that each hold a whole block.
 _BLOCK_TABLES = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+_BUNDLE_TABLES = {**_BLOCK_TABLES, "parquet.page.size.row.check.max": "32"}
+# The n-grams of a shard are written in order, which suits the delta encoding of Parquet 2.
+_MODEL_TABLES = {
+    "maxRecordsPerFile": str(_FILE_ROWS),
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -67,11 +117,13 @@ class CountSummary:
 
     ``word_classes`` pairs each different word count, from the largest, with its number of words.
     ``discounted`` lists for each order what the counts from 0 to ``MAX_DISCOUNTED_COUNT`` become.
+    The n-grams were written in so many ``waves``.
     """
 
     documents: int
     word_classes: list[list[int]]
     discounted: list[list[float]]
+    waves: int = 1
 
     @property
     def order(self) -> int:
@@ -85,15 +137,20 @@ class CountSummary:
     def vocabulary_size(self) -> int:
         return sum(words for _, words in self.word_classes)
 
+    @cached_property
+    def types(self) -> Mapping[str, type]:
+        """The type of each bundled column. Word numbers take four bytes while they fit."""
+        number_type = np.int32 if FIRST_WORD + self.vocabulary_size < 1 << 31 else np.int64
+        return defaultdict(lambda: number_type, _TYPES)
+
     def word_counts(self, ids: np.ndarray) -> np.ndarray:
         """The training count of each word, which follows from its number."""
-        counts, sizes = np.array([[0, 1], [self.documents, 1], *self.word_classes]).T
-        ends = np.cumsum(sizes)
-        common = counts.repeat(np.diff(np.minimum(ends, _COMMON_WORDS), prepend=0))
-        found = common.take(ids.astype(np.int64), mode="clip")
-        rare = np.flatnonzero(ids >= len(common))
-        found[rare] = counts[np.searchsorted(ends, ids[rare].astype(np.int64), "right")]
-        return found
+        return self._by_word(self._classes[0], ids)
+
+    def word_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        probabilities = self.discount(1, self._classes[0]) / max(self.tokens, 1)
+        probabilities[UNKNOWN] = self.unknown_probability()
+        return self._by_word(probabilities, ids)
 
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
         small = np.take(self.discounted[order - 1], counts.astype(np.int64), mode="clip")
@@ -106,9 +163,21 @@ class CountSummary:
     def unknown_probability(self) -> float:
         if not self.word_classes:
             return 1.0
-        counts, sizes = np.array(self.word_classes).T
+        counts, sizes = self._classes[:, FIRST_WORD:]
         return float((counts - self.discount(1, counts)) @ sizes) / self.tokens
 
+    def _by_word(self, by_class: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(self._classes[1])
+        common = by_class.repeat(np.diff(np.minimum(ends, _COMMON_WORDS), prepend=0))
+        found = common.take(ids.astype(np.int64), mode="clip")
+        rare = np.flatnonzero(ids >= len(common))
+        found[rare] = by_class[np.searchsorted(ends, ids[rare].astype(np.int64), "right")]
+        return found
+
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        return np.array([[0, 1], [self.documents, 1], *self.word_classes]).T
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -171,7 +240,7 @@ def train_katz(
         with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
             model = _count_words(hashed, folder or new_folder(spark, "katz-model"))
-            blocks = save(_numbered_blocks(hashed, model))
+            blocks = _numbered(hashed, model, model.summary.tokens, save)
         for min_count in min_counts:
             model = _add_order(blocks, model, min_count)
     RecordLog(spark, f"{model.folder}/summary").write(1, {"summary": asdict(model.summary)})
@@ -191,13 +260,19 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
         with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs))
             (tokens,) = hashed.select(F.explode("lengths")).agg(F.zeroifnull(F.sum("col"))).first()
-            blocks = save_blocks(_numbered_blocks(hashed, model))
-        for wave in _waves(tokens):
-            with workspace(spark, "terms") as save_terms:
-                terms = _score_terms(blocks, model, wave, save_terms)
-                sums.append(save(terms.groupBy("row").agg(F.sum("term").alias("term"))))
-        scores = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("term").alias("score"))
-        return checkpoint(_base_scores(blocks, model.summary).join(scores, "row").drop("row"))
+            blocks = _numbered(hashed, model, tokens, save_blocks)
+        layouts = [
+            _Shards.by_context(tokens, order, model.summary).balanced(blocks, model.ngrams(order))
+            for order in range(model.summary.order, 1, -1)
+        ]
+        for wave in range(layouts[0].waves if layouts else 0):
+            with workspace(spark, "terms", _BUNDLE_TABLES) as save_terms:
+                sums.append(save(_context_gains(blocks, model, layouts, wave, save_terms)))
+        scores = _unigram_scores(blocks, model.summary)
+        if sums:
+            gains = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("gain").alias("gain"))
+            scores = scores.join(gains, "row").withColumn("score", F.col("score") + F.col("gain"))
+        return checkpoint(scores.drop("row", "gain"))
 
 
 def good_turing(count_sizes: Mapping[int, int]) -> list[float]:
@@ -214,23 +289,74 @@ def good_turing(count_sizes: Mapping[int, int]) -> list[float]:
 
 
 @dataclass(frozen=True)
-class _Wave:
-    """A share of the n-grams, by the last word of their context, which backing off keeps."""
+class _Shards:
+    """How the n-grams of an order are grouped: into waves, and by ``keys`` into shards of a wave.
 
-    number: int
-    total: int
+    The wave goes by the last word of the context, which backing off keeps. ``crowded`` gives the
+    number of parts for each shard that is split.
+    """
 
-    def holds(self, word: Column | np.ndarray) -> Column | np.ndarray:
-        return word % self.total == self.number
+    order: int
+    keys: list[str]
+    waves: int
+    width: int
+    types: Mapping[str, type]
+    crowded: Mapping[int, int] = field(default_factory=dict)
 
-    def of(self, rows: DataFrame, order: int) -> DataFrame:
-        """What this wave needs of an order's n-grams or weights. It may need any unigram."""
-        return rows.where(self.holds(F.col(f"word_{order - 1}"))) if order > 1 else rows
+    @classmethod
+    def by_context(cls, tokens: int, order: int, summary: CountSummary) -> _Shards:
+        waves = _wave_total(tokens)
+        return cls(order, _words(order - 1), waves, _shard_total(tokens / waves), summary.types)
+
+    def balanced(self, blocks: DataFrame, table: DataFrame) -> _Shards:
+        """Split the shards in which too many tokens of ``blocks`` would meet ``table``.
+
+        Each part gets a copy of the table's shard, and more tokens than that copy has rows.
+        """
+
+        def count(grams: Columns) -> pa.RecordBatch:
+            tokens = np.bincount(self.of(grams))
+            return pa.record_batch({"shard": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
+
+        asked = _map_ngrams(blocks, self, None, count, _longs("shard", "tokens"))
+        asked = asked.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
+        asked = dict(asked.where(F.col("tokens") >= 2 * SHARD_TOKENS).collect())
+        if not asked:
+            return self
+        shard = sum(table[key] * step for key, step in self._steps.items()) % len(self._parts)
+        large = dict(table.groupBy(shard).count().where(F.col("count") > SHARD_TOKENS).collect())
+        parts = {n: tokens // large.get(n, SHARD_TOKENS) for n, tokens in asked.items()}
+        return replace(self, crowded={n: total for n, total in parts.items() if total > 1})
+
+    def of(self, rows: Columns) -> np.ndarray:
+        terms = (rows[key] * np.int64(step) for key, step in self._steps.items())
+        return _remainders(reduce(np.add, terms), len(self._parts))
+
+    def dealt(self, rows: Columns, salt: str | None = None) -> pa.RecordBatch:
+        """Bundles of rows, in which the column ``salt`` picks the part of a crowded shard."""
+        shards = self.of(rows)
+        if self.crowded:
+            split = np.flatnonzero((self._parts > 1)[shards])
+            parts = scramble(rows[salt][split]).view(np.int64) % self._parts[shards[split]]
+            shards[split] += parts * len(self._parts)
+        return bundled(rows, shards, self.types)
+
+    def copied(self, rows: Columns) -> pa.RecordBatch:
+        """Bundles of rows, in every part of their shard."""
+        bundles = bundled(rows, self.of(rows), self.types)
+        parts = self._parts[bundles["shard"].to_numpy()]
+        copies = bundles.take(owners_of(parts))
+        shards = copies["shard"].to_numpy() + ranges(0, parts) * len(self._parts)
+        return copies.set_column(0, "shard", pa.array(shards))
 
+    @cached_property
+    def _steps(self) -> dict[str, int]:
+        """Each key's factor in the number of a shard, whose remainder by ``waves`` is its wave."""
+        return {**dict.fromkeys(self.keys, self.waves * _SHARD_STEP), f"word_{self.order - 1}": 1}
 
-def _waves(tokens: int) -> list[_Wave]:
-    total = min(max(tokens // MIN_WAVE_TOKENS, 1), MAX_WAVES)
-    return [_Wave(number, total) for number in range(total)]
+    @cached_property
+    def _parts(self) -> np.ndarray:
+        return np.array([self.crowded.get(n, 1) for n in range(self.waves * self.width)])
 
 
 def _hashed_blocks(docs: DataFrame) -> DataFrame:
@@ -241,117 +367,254 @@ def _hashed_blocks(docs: DataFrame) -> DataFrame:
             words = split_words(batch["text"], LOWER_CASE)
             distinct, places = words.distinct()
             places = np.insert(places + 1, words.bounds[1:], 0)
-            yield _block(
-                rows=batch["row"],
-                doc_ids=batch["doc_id"],
-                lengths=words.counts + 1,
-                words=np.insert(distinct.hashes(), 0, _END_HASH).view(np.int64),
-                counts=np.bincount(places),
-                places=places,
+            block = _block(rows=batch["row"], doc_ids=batch["doc_id"], lengths=words.counts + 1)
+            hashes = np.insert(distinct.hashes(), 0, _END_HASH)
+            yield (
+                block.append_column("word_total", pa.array([len(hashes)]))
+                .append_column("words", _bytes(hashes))
+                .append_column("counts", _bytes(np.bincount(places)))
+                .append_column("places", _token_bytes(places))
             )
 
     row = F.monotonically_increasing_id().alias("row")
     texts = docs.select(row, F.col("doc_id").cast("long"), "text")
-    schema = _arrays("rows", "doc_ids", "lengths", "words", "counts") + ", places array<int>"
-    return texts.mapInArrow(tokenize, schema).withColumn("block", F.col("rows")[0])
+    schema = _arrays("rows", "doc_ids", "lengths")
+    schema += ", word_total long, words binary, counts binary, places binary"
+    blocks = texts.mapInArrow(tokenize, schema).withColumn("block", F.col("rows")[0])
+    return blocks.withColumn("lot", F.pmod(F.xxhash64("block"), MAX_WAVES))
 
 
 def _count_words(hashed: DataFrame, folder: str) -> KatzModel:
     """Write the vocabulary, which makes a model of order 1."""
-    words = hashed.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    words = checkpoint(words.groupBy("word").agg(F.sum("count").alias("count")))
-    classes = sorted(map(list, words.groupBy("count").agg(F.count("*")).collect()), reverse=True)
+
+    def add_up(bundles: pa.Table) -> pa.Table:
+        return pa.table(summed(unbundled(bundles, _TYPES), ["word"], "count"))
+
     (documents,) = hashed.agg(F.zeroifnull(F.sum(F.size("rows")))).first()
-    number = (F.col("rank") + FIRST_WORD).alias("number")
-    words = with_rank(words, [F.desc("count"), "word"]).select("word", number, "count")
-    words.write.parquet(f"{folder}/words", compression="zstd")
+    with workspace(hashed.sparkSession, "vocabulary") as save:
+        words = _block_words(hashed, _word_shard_total(hashed), "count").groupBy("shard")
+        words = save(words.applyInArrow(add_up, _longs("word", "count")))
+        sizes = words.groupBy("count").agg(F.count("*")).collect()
+        number = (F.col("rank") + FIRST_WORD).alias("number")
+        words = with_rank(words, [F.desc("count"), "word"], save).select("word", number, "count")
+        words.write.options(**_MODEL_TABLES).parquet(f"{folder}/words")
+    classes = sorted(map(list, sizes), reverse=True)
     summary = CountSummary(documents, classes, [good_turing(dict(classes))])
     return KatzModel(hashed.sparkSession, folder, summary)
 
 
+def _numbered(hashed: DataFrame, model: KatzModel, tokens: int, save: Save) -> DataFrame:
+    """Number and save the blocks, a few lots at a time."""
+    turns = math.ceil(_wave_total(tokens) / 2)
+    lots = (F.col("lot").isin(*range(turn, MAX_WAVES, turns)) for turn in range(turns))
+    return reduce(DataFrame.union, (save(_numbered_blocks(hashed.where(c), model)) for c in lots))
+
+
 def _numbered_blocks(hashed: DataFrame, model: KatzModel) -> DataFrame:
     """The same blocks with the model's word numbers for tokens."""
     kept = ["rows", "doc_ids", "lengths"]
-
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *documents, places, found in _blocks(batches):
-            numbers = np.empty(len(found), np.int64)
-            numbers[found.field("place").to_numpy()] = found.field("number").fill_null(UNKNOWN)
-            yield _block(**dict(zip(kept, documents)), ids=numbers[places.to_numpy()])
-
-    words = hashed.select("block", F.posexplode("words").alias("place", "word"))
-    words = words.join(model.vocabulary(), "word", "left")
-    found = words.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("found"))
-    blocks = hashed.join(found.hint("merge"), "block").select(*kept, "places", "found")
-    return blocks.mapInArrow(renumber, _arrays(*kept, "ids"))
+    types = model.summary.types
+    shards = max(_word_shard_total(hashed), _shard_total(model.summary.vocabulary_size))
+
+    def look_up(bundles: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        words = unbundled(bundles, _TYPES)
+        places = pc.index_in(words["word"], vocabulary["word"])
+        numbers = vocabulary["number"].take(places).fill_null(UNKNOWN).to_numpy()
+        found = {"place": words["place"], "number": numbers}
+        return pa.table(bundled(found, words["block"], types))
+
+    def renumber(block: pa.Table, bundles: pa.Table) -> pa.Table:
+        ((rows, doc_ids, lengths, places),) = _blocks(block.drop_columns("block").to_batches())
+        found = unbundled(bundles, types)
+        numbers = np.empty_like(found["number"])
+        numbers[found["place"]] = found["number"]
+        documents = pa.table(_block(rows=rows, doc_ids=doc_ids, lengths=lengths))
+        return documents.append_column("ids", _token_bytes(numbers[_tokens(places, lengths)]))
+
+    known = model.vocabulary().select(F.pmod("word", shards).alias("shard"), "word", "number")
+    words = _block_words(hashed, shards, "block", "place").groupBy("shard")
+    words = words.cogroup(known.groupBy("shard"))
+    found = words.applyInArrow(look_up, bundle_schema("place", "number")).groupBy("shard")
+    blocks = hashed.select("block", *kept, "places").groupBy("block").cogroup(found)
+    return blocks.applyInArrow(renumber, _arrays(*kept) + ", ids binary")
+
+
+def _block_words(hashed: DataFrame, shards: int, *more: str) -> DataFrame:
+    """Each block's different words, bundled by hash with their count, block or place."""
+    names = ["word", *more]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, counts in _blocks(batches):
+            words = np.frombuffer(words, np.int64)
+            columns = {
+                "word": words,
+                "count": np.frombuffer(counts, np.int64),
+                "block": np.full(len(words), rows[0].as_py()),
+                "place": np.arange(len(words)),
+            }
+            yield bundled({name: columns[name] for name in names}, words % shards, _TYPES)
+
+    # The new names let a later step group the result together with the blocks themselves.
+    columns = hashed.select("rows", "words", "counts").toDF("members", "hashes", "tallies")
+    return columns.mapInArrow(deal, bundle_schema(*names))
 
 
 def _add_order(blocks: DataFrame, model: KatzModel, min_count: int) -> KatzModel:
     """Write the n-grams of the next higher order."""
-    order, waves = model.summary.order + 1, _waves(model.summary.tokens)
-    with workspace(model.spark, "counts") as save:
-        parts = [save(_occurrences(blocks, order, w).groupBy(_words(order)).count()) for w in waves]
-        small = reduce(DataFrame.union, parts).where(F.col("count") <= MAX_DISCOUNTED_COUNT + 1)
-        sizes = small.groupBy("count").agg(F.count("*")).collect()
-        discounted = [*model.summary.discounted, good_turing(dict(sizes))]
-        model = replace(model, summary=replace(model.summary, discounted=discounted))
-        for wave, counts in zip(waves, parts):
-            entries = _weighted(counts, model, wave, min_count)
-            entries.write.parquet(f"{model.folder}/ngrams-{order}", "append", compression="zstd")
-    return model
-
-
-def _weighted(counts: DataFrame, model: KatzModel, wave: _Wave, min_count: int) -> DataFrame:
+    order = model.summary.order + 1
+    contexts = _Shards.by_context(model.summary.tokens, order, model.summary)
+    # A bigram needs no table for its lower order, so it need not meet others that end alike.
+    ends = replace(contexts, keys=_words(order))
+    if order > 2:
+        ends = replace(ends, keys=ends.keys[1:])
+        ends = ends.balanced(blocks, model.ngrams(order - 1).select(contexts.keys).toDF(*ends.keys))
+    with workspace(model.spark, "counts", _BUNDLE_TABLES) as save:
+        parts = [save(_counted(blocks, model, ends, contexts, wave)) for wave in range(ends.waves)]
+        sizes = _small_count_sizes(reduce(DataFrame.union, parts))
+        discounted = [*model.summary.discounted, good_turing(sizes)]
+        summary = replace(model.summary, discounted=discounted, waves=ends.waves)
+        for wave, counts in enumerate(parts):
+            writer = _weighted(counts, summary, min_count).write.options(**_MODEL_TABLES)
+            writer.parquet(f"{model.folder}/ngrams-{order}/wave={wave}")
+    return replace(model, summary=summary)
+
+
+def _counted(
+    blocks: DataFrame, model: KatzModel, ends: _Shards, contexts: _Shards, wave: int
+) -> DataFrame:
+    """A wave's n-grams, bundled by context, with their ``count`` and ``lower`` probability."""
+    summary, words = model.summary, _words(ends.order)
+
+    def count_block(grams: Columns) -> pa.RecordBatch:
+        counts = summed({**grams, "count": np.ones_like(grams["row"])}, words, "count")
+        return ends.dealt(counts, salt="word_1")
+
+    def count_bigrams(bundles: pa.Table) -> pa.Table:
+        grams = summed(unbundled(bundles, ends.types), words, "count")
+        grams["lower"] = summary.word_probabilities(grams["word_2"])
+        return pa.table(contexts.dealt(grams))
+
+    def count_longer(bundles: pa.Table, stored: pa.Table) -> pa.Table:
+        grams = summed(unbundled(bundles, ends.types), words, "count")
+        grams["lower"] = _looked_up(grams, unbundled(stored, ends.types), ends.keys, "probability")
+        return pa.table(contexts.dealt(grams))
+
+    counts = _map_ngrams(blocks, ends, wave, count_block, bundle_schema(*words, "count"))
+    shards, schema = counts.groupBy("shard"), bundle_schema(*words, "count", "lower")
+    if ends.order == 2:
+        return shards.applyInArrow(count_bigrams, schema)
+    lower = _stored(model, ends, wave, ends.keys)
+    return shards.cogroup(lower.groupBy("shard")).applyInArrow(count_longer, schema)
+
+
+def _small_count_sizes(counts: DataFrame) -> dict[int, int]:
+    """How many n-grams have each of the counts that Good-Turing looks at."""
+    small = np.arange(1, MAX_DISCOUNTED_COUNT + 2)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = unbundled(pa.table(batch), _TYPES)["count"]
+            sizes = [np.count_nonzero(found == count) for count in small]
+            yield pa.record_batch({"count": small, "size": np.array(sizes, np.int64)})
+
+    sizes = counts.select("shard", "count").mapInArrow(tally, _longs("count", "size"))
+    return dict(sizes.groupBy("count").sum("size").collect())
+
+
+def _weighted(counts: DataFrame, summary: CountSummary, min_count: int) -> DataFrame:
     """The n-grams to store. One per context has the weight that makes its distribution sum to 1.
 
-    The window of a context has at most one row for each word of the vocabulary.
+    A context adds at most one n-gram for each word of the vocabulary to its shard.
     """
-    order = model.summary.order
-    words = _words(order)
-    ends = wave.of(model.ngrams(order - 1), order - 1).drop("count").toDF(*words[1:], "lower")
-    context, is_stored = Window.partitionBy(words[:-1]), F.col("count") >= min_count
-    discounted = model.summary.discount_column(order, F.col("count"))
-    sums = {
-        "context_count": F.sum("count"),
-        "kept": F.sum(F.when(is_stored, discounted)),
-        "claimed": F.sum(F.when(is_stored, F.col("lower"))),
-        "first_word": F.min(F.when(is_stored, F.col(words[-1]))),
-    }
-    rows = counts.join(ends, words[1:], "left")
-    rows = rows.withColumns({name: total.over(context) for name, total in sums.items()})
-    freed, unclaimed = (
-        F.greatest(1 - mass, F.lit(1e-15))
-        for mass in (F.col("kept") / F.col("context_count"), F.col("claimed"))
-    )
-    weight = F.when(F.col(words[-1]) == F.col("first_word"), F.log10(freed / unclaimed))
-    return rows.where(is_stored).select(*words, "count", "context_count", weight.alias("weight"))
-
-
-def _score_terms(blocks: DataFrame, model: KatzModel, wave: _Wave, save: Save) -> DataFrame:
-    """The log10 probabilities and backoff weights of a wave's tokens, as ``row`` and ``term``."""
-    pending, terms = _occurrences(blocks, model.summary.order, wave), []
-    is_missing = F.col("probability").isNull()
-    for order in range(model.summary.order, 1, -1):
-        words = _words(order)
-        found = pending.join(wave.of(model.ngrams(order), order), words, "left")
-        open_words = (F.when(is_missing, F.col(word)).alias(word) for word in words)
-        found = save(found.select("row", "probability", *open_words))
-        missing, weights = found.where(is_missing), wave.of(model.weights(order), order)
-        terms.append(found.where(~is_missing).select("row", F.log10("probability")))
-        terms.append(missing.join(weights, words[:-1]).select("row", "weight"))
-        pending = missing.select("row", *words[1:]).toDF("row", *words[:-1])
-    unknown = F.lit(math.log10(model.summary.unknown_probability()))
-    found = pending.join(model.ngrams(1), "word_1", "left")
-    terms.append(found.select("row", F.coalesce(F.log10("probability"), unknown)))
-    return reduce(DataFrame.union, terms).toDF("row", "term")
-
-
-def _base_scores(blocks: DataFrame, summary: CountSummary) -> DataFrame:
+    words = _words(summary.order)
+
+    def weigh(bundles: pa.Table) -> pa.Table:
+        grams = unbundled(bundles, summary.types)
+        grams = taken(grams, sorted_runs([grams[word] for word in words])[0])
+        bounds = run_bounds(*(grams[word] for word in words[:-1]))
+        grams["context_count"] = run_sums(grams["count"], bounds).repeat(np.diff(bounds))
+        if min_count > 1:
+            grams = taken(grams, grams["count"] >= min_count)
+            bounds = run_bounds(*(grams[word] for word in words[:-1]))
+        kept = run_sums(summary.discount(summary.order, grams["count"]), bounds)
+        freed = np.maximum(1 - kept / grams["context_count"][bounds[:-1]], 1e-15)
+        unclaimed = np.maximum(1 - run_sums(grams.pop("lower"), bounds), 1e-15)
+        weights = np.full(bounds[-1], np.nan)
+        weights[bounds[:-1]] = np.log10(freed / unclaimed)
+        longs = {name: column.astype(np.int64, copy=False) for name, column in grams.items()}
+        return pa.table({**longs, "weight": pa.array(weights, mask=np.isnan(weights))})
+
+    schema = _longs(*words, "count", "context_count") + ", weight double"
+    return counts.groupBy("shard").applyInArrow(weigh, schema)
+
+
+def _context_gains(
+    blocks: DataFrame, model: KatzModel, layouts: Sequence[_Shards], wave: int, save: Save
+) -> DataFrame:
+    """The log10 ``gain`` over their unigram probabilities of each ``row``'s tokens in a wave."""
+    top, gains = layouts[0], []
+    schema = bundle_schema("row", *_words(top.order))
+    pending = _map_ngrams(blocks, top, wave, lambda grams: top.dealt(grams, salt="row"), schema)
+    for shards, below in zip(layouts, [*layouts[1:], None]):
+        table = _stored(model, shards, wave, _words(shards.order), "weight")
+        found = _backed_off(pending, table, model.summary, shards, below)
+        if below:
+            found = save(found)
+            pending = found.where(~F.col("done")).drop("done", "gain")
+        gains.append(found.where("done").select("shard", "row", "gain"))
+
+    def add_up(bundles: pa.Table) -> pa.Table:
+        return pa.table(summed(unbundled(bundles, _TYPES), ["row"], "gain"))
+
+    by_row = reduce(DataFrame.union, gains).groupBy("shard")
+    return by_row.applyInArrow(add_up, "row long, gain double")
+
+
+def _backed_off(
+    pending: DataFrame,
+    table: DataFrame,
+    summary: CountSummary,
+    shards: _Shards,
+    below: _Shards | None,
+) -> DataFrame:
+    """Bundles of one order's gains, which are ``done``, and of the tokens left for ``below``."""
+    words = _words(shards.order)
+    shorter = words[:-1] if below else []
+
+    def look_up(bundles: pa.Table, entries: pa.Table) -> pa.Table:
+        grams, stored = unbundled(bundles, shards.types), unbundled(entries, shards.types)
+        found = _looked_up(grams, stored, words, "probability")
+        gains = np.log10(found / summary.word_probabilities(grams[words[-1]]))
+        gaps = np.flatnonzero(np.isnan(found))
+        missing = taken(grams, gaps)
+        weights = taken(stored, np.flatnonzero(~np.isnan(stored["weight"])))
+        gains[gaps] = np.nan_to_num(_looked_up(missing, weights, words[:-1], "weight"))
+
+        runs = run_bounds(grams["row"])
+        sums = {"row": grams["row"][runs[:-1]], "gain": run_sums(gains, runs)}
+        homes = _remainders(scramble(sums["row"]).view(np.int64), shards.width)
+        results = {True: bundled(sums, homes, _TYPES)}
+        if below:
+            rest = {name: missing[word] for name, word in zip(shorter, words[1:])}
+            results[False] = below.dealt({"row": missing["row"], **rest}, salt="row")
+        tables = [
+            pa.table(rows).append_column("done", pa.repeat(done, len(rows)))
+            for done, rows in results.items()
+        ]
+        names = ["shard", "row", *shorter, "gain", "done"]
+        return pa.concat_tables(tables, promote_options="default").select(names)
+
+    schema = bundle_schema("row", *shorter, "gain") + ", done boolean"
+    return pending.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(look_up, schema)
+
+
+def _unigram_scores(blocks: DataFrame, summary: CountSummary) -> DataFrame:
     """For each document, the columns that follow from its word numbers alone."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, doc_ids, lengths, ids in _blocks(batches):
-            counts, bounds = summary.word_counts(ids.to_numpy()), bounds_of(lengths.to_numpy())
+        for rows, doc_ids, lengths, packed in _blocks(batches):
+            ids, bounds = _tokens(packed, lengths), bounds_of(lengths.to_numpy())
+            counts = summary.word_counts(ids)
             additive = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary_size + 1))
             yield pa.record_batch(
                 {
@@ -360,30 +623,105 @@ def _base_scores(blocks: DataFrame, summary: CountSummary) -> DataFrame:
                     "n_tokens": lengths,
                     "n_known": run_sums(counts > 0, bounds, np.int64),
                     "base_score": run_sums(np.log10(additive), bounds),
+                    "score": run_sums(np.log10(summary.word_probabilities(ids)), bounds),
                 }
             )
 
-    schema = _longs("row", "doc_id", "n_tokens", "n_known") + ", base_score double"
+    schema = _longs("row", "doc_id", "n_tokens", "n_known") + ", base_score double, score double"
     return blocks.select("rows", "doc_ids", "lengths", "ids").mapInArrow(score, schema)
 
 
-def _occurrences(blocks: DataFrame, order: int, wave: _Wave) -> DataFrame:
-    """The n-gram that ends at each token of a wave, beside the ``row`` of its document."""
-    names = ["row", *_words(order)]
+def _map_ngrams(
+    blocks: DataFrame,
+    shards: _Shards,
+    wave: int | None,
+    function: Callable[[Columns], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Give ``function`` each block's n-grams of one wave, or of all, beside their ``row``."""
+    names = _words(shards.order)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            rows, lengths, ids = (column.to_numpy() for column in block)
-            owners = owners_of(lengths)
-            # Before each document stand enough start marks to fill a context.
-            padded = np.full(len(ids) + len(lengths) * (order - 1), START, ids.dtype)
-            places = np.arange(len(ids)) + (owners + 1) * (order - 1)
-            padded[places] = ids
-            chosen = np.flatnonzero(wave.holds(padded[places - 1]))
-            words = [padded[places[chosen] - back] for back in reversed(range(order))]
-            yield pa.record_batch([rows[owners[chosen]], *words], names)
+        for rows, lengths, packed in _blocks(batches):
+            ids, bounds = _tokens(packed, lengths), bounds_of(lengths.to_numpy())
+            words = [ids]
+            for _ in names[1:]:
+                # Before each document stand enough start marks to fill a context.
+                words.insert(0, np.roll(words[0], 1))
+                words[0][bounds[:-1]] = START
+            if wave is not None:
+                chosen = np.flatnonzero(_remainders(words[-2], shards.waves) == wave)
+                words, bounds = [word[chosen] for word in words], np.searchsorted(chosen, bounds)
+            grams = {name: word.astype(shards.types[name]) for name, word in zip(names, words)}
+            yield function({"row": rows.to_numpy().repeat(np.diff(bounds)), **grams})
+
+    return blocks.select("rows", "lengths", "ids").mapInArrow(spell_out, schema)
+
+
+def _stored(
+    model: KatzModel, shards: _Shards, wave: int, words: Sequence[str], *more: str
+) -> DataFrame:
+    """Bundles of a wave's stored n-grams as ``words``, with ``probability`` and ``more`` columns.
+
+    Tasks get the model's small files whole, since Spark hands rows to Python value by value.
+    """
+    summary, order = model.summary, len(words)
+    columns = [*_words(order), "count", "context_count", *more]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (content,) in _blocks(batches):
+            file = pq.ParquetFile(content)
+            for batch in file.iter_batches(_FILE_ROWS, columns=columns, use_threads=False):
+                values = (batch[name].to_numpy(zero_copy_only=False) for name in columns)
+                rows = dict(zip([*words, *columns[order:]], values))
+                if summary.waves % shards.waves:
+                    rows = taken(rows, _remainders(rows[words[-2]], shards.waves) == wave)
+                kept = summary.discount(order, rows.pop("count"))
+                probability = kept / rows.pop("context_count")
+                yield shards.copied({**rows, "probability": probability})
+
+    files = model.spark.read.load(literal_path(f"{model.folder}/ngrams-{order}"), "binaryFile")
+    if (common := math.gcd(shards.waves, summary.waves)) > 1:
+        files = files.where(F.col("wave") % common == wave % common)
+    return files.select("content").mapInArrow(deal, bundle_schema(*words, *more, "probability"))
+
+
+def _looked_up(rows: Columns, table: Columns, keys: Sequence[str], value: str) -> np.ndarray:
+    """The table's ``value`` for the keys of each row, or NaN."""
+    size = len(table[value])
+    codes = sort_codes([np.concatenate([table[key], rows[key]]) for key in keys])
+    places = pc.index_in(codes[size:], pa.array(codes[:size])).fill_null(size)
+    return np.append(table[value], np.nan)[places.to_numpy()]
+
+
+def _remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, for which NumPy takes several times as long as to divide."""
+    return values - values // divisor * divisor
+
+
+def _wave_total(tokens: int) -> int:
+    return min(max(tokens // MIN_WAVE_TOKENS, 1), MAX_WAVES)
+
+
+def _shard_total(rows: float) -> int:
+    return max(math.ceil(rows / SHARD_TOKENS), _MIN_SHARDS)
+
+
+def _word_shard_total(hashed: DataFrame) -> int:
+    return _shard_total(hashed.agg(F.zeroifnull(F.sum("word_total"))).first()[0])
+
+
+def _bytes(values: np.ndarray) -> pa.Array:
+    return binary_array(values, np.array([0, len(values)]))
+
+
+def _token_bytes(tokens: np.ndarray) -> pa.Array:
+    """A block's tokens as one value, in the narrowest integers that hold them."""
+    return _bytes(tokens.astype(np.min_scalar_type(tokens.max(initial=0))))
+
 
-    return blocks.select("rows", "lengths", "ids").mapInArrow(spell_out, _longs(*names))
+def _tokens(packed: pa.Buffer, lengths: pa.Array) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // pc.sum(lengths).as_py()}")
 
 
 def _block(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -393,10 +731,10 @@ def _block(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array | pa.Buffer]]:
     for batch in batches:
         for row in zip(*batch.columns):
-            yield [column.values for column in row]
+            yield [c.values if isinstance(c, pa.ListScalar) else c.as_buffer() for c in row]
 
 
 def _words(order: int) -> list[str]:

@@ -2,13 +2,16 @@
 
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
-from molharbor.llm import KatzModel, katz, queries, score_documents, train_katz
+from molharbor.llm import KatzModel, bundles, frames, katz, queries, score_documents, train_katz
+from molharbor.storage import written_to
 from tests.llm.support import ODD_TEXTS, corpus_rows, frame, split, with_clashes
 
 START, END = "start", "end"
@@ -111,6 +114,52 @@ def test_scores_are_those_of_a_normalised_model(spark, tmp_path, monkeypatch, mi
         assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_ngrams_are_shuffled_in_bulk(spark, monkeypatch):
+    saved_rows = []
+
+    def counting_save(path, rows, options):
+        saved = written_to(path, rows, options)
+        saved_rows.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(frames, "written_to", counting_save)
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices(string.ascii_lowercase, k=5000)) for _ in range(10)]
+    docs = frame(spark, list(enumerate(texts)))
+    assert score_documents(docs, train_katz(docs)).count() == len(texts)
+    assert max(saved_rows) < 5000
+
+
+def test_crowded_shards_are_split_without_changing_scores(spark, monkeypatch):
+    monkeypatch.setattr(katz, "SHARD_TOKENS", 50)
+    balanced, layouts = katz._Shards.balanced, []
+    rng = random.Random(2)
+    texts = [f"{zipf_text(rng, 2)} of the {zipf_text(rng, 1)}" for _ in range(400)]
+    docs = frame(spark, list(enumerate(texts)))
+
+    def recorded(*arguments):
+        shards = balanced(*arguments)
+        layouts.append(dict(shards.crowded))
+        return shards
+
+    monkeypatch.setattr(katz._Shards, "balanced", recorded)
+    scores = score_documents(docs, train_katz(docs.where("doc_id < 300"))).collect()
+
+    assert len(layouts) == 3 and all(layouts)
+    plain = PlainKatz(texts[:300], (1, 1))
+    assert sorted(row.doc_id for row in scores) == list(range(len(texts)))
+    for row in scores:
+        assert row[1:] == pytest.approx(plain.row(texts[row.doc_id]), rel=1e-9)
+
+
+@pytest.mark.parametrize("bits", [4, 22, 31, 50])
+def test_ngrams_of_large_vocabularies_are_told_apart(bits):
+    numbers = np.random.default_rng(3).choice([0, 1, (1 << bits) - 2, (1 << bits) - 1], (3, 500))
+    rows = {**dict(zip("abc", numbers)), "count": np.ones(500, np.int64)}
+    *words, counts = bundles.summed(rows, "abc", "count").values()
+    assert list(zip(zip(*words), counts)) == sorted(Counter(zip(*numbers)).items())
+
+
 def test_a_trigram_seen_once_is_kept_by_default(spark):
     docs = frame(spark, [(1, "a b c"), (2, "d b e"), (3, "a b e")])
     seen, _, unseen = sorted(score_documents(docs, train_katz(docs.where("doc_id < 3"))).collect())
