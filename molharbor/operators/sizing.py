@@ -51,7 +51,13 @@ def measure(rows: DataFrame) -> Measured:
     totals = Observation()
     saved = checkpoint(rows.observe(totals, *size_metrics(rows, *rows.columns)))
     measured = Measured(saved, **totals.get)
-    return measured.narrowed(saved.coalesce(1)) if measured.fits_broadcast else measured
+    if not measured.fits_broadcast:
+        return measured
+    if saved.rdd.getNumPartitions() > 1:
+        # Spark moves semi and anti joins below a coalesce, where one task would set them up, and
+        # book their memory, anew for every saved partition.
+        saved = checkpoint(saved.coalesce(1))
+    return measured.narrowed(saved.coalesce(1))
 
 
 def size_metrics(rows: DataFrame, *columns: str) -> tuple[Column, Column]:

@@ -77,3 +77,11 @@ def test_a_prefilter_keeps_all_wanted_rows(settings, skewed, lookup):
 def test_joins_that_copies_would_change_are_refused(skewed, lookup):
     with pytest.raises(ValueError):
         joins.salted_join(skewed, lookup, "key", "full", {1: 2})
+
+
+def test_a_small_table_is_joined_once_however_many_tasks_made_it(spark):
+    few = sizing.measure(spark.range(100, numPartitions=50))
+    rest = joins.lookup_join(few.rows, sizing.measure(spark.range(10)), "id", "left_anti")
+    assert sorted(row.id for row in rest.collect()) == list(range(10, 100))
+    joined = rest._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    assert joined.rdd().getNumPartitions() == 1
