@@ -37,6 +37,13 @@ def unbundled(bundles: pa.Table, types: Mapping[str, type]) -> Columns:
     return {name: binary_parts(bundles[name], types[name])[0] for name in names}
 
 
+def stacked(batches: Sequence[pa.RecordBatch], names: Sequence[str]) -> pa.Table:
+    """Bundles of several kinds in one table, with nulls for the ``names`` that a kind lacks."""
+    schema = pa.schema([("shard", pa.int64()), *((name, pa.binary()) for name in names)])
+    tables = [schema.empty_table(), *map(pa.table, batches)]
+    return pa.concat_tables(tables, promote_options="default")
+
+
 def taken(rows: Columns, chosen: np.ndarray) -> Columns:
     return {name: column[chosen] for name, column in rows.items()}
 

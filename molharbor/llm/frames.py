@@ -22,7 +22,7 @@ Save = Callable[[DataFrame], DataFrame]
 
 ROW_KEY = ["id_hash", "text_hash"]
 
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     # Every step ends in a written table, so nothing will ask for its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -42,7 +42,7 @@ def workspace(
     A saved step is not repeated when an executor is lost. A result that must outlive the block
     has to be checkpointed inside it.
     """
-    with default_settings(spark, _STEP_SETTINGS), scratch_folder(spark, purpose) as folder:
+    with default_settings(spark, STEP_SETTINGS), scratch_folder(spark, purpose) as folder:
         numbers = count()
         yield lambda rows: written_to(f"{folder}/{next(numbers)}", rows, options or _ROW_TABLES)
 

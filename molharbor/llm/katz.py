@@ -24,10 +24,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -49,14 +51,16 @@ from molharbor.llm.bundles import (
     run_bounds,
     sort_codes,
     sorted_runs,
+    stacked,
     summed,
     taken,
     unbundled,
 )
-from molharbor.llm.frames import Save, with_rank, workspace
+from molharbor.llm.frames import STEP_SETTINGS, with_rank, workspace
 from molharbor.llm.hashing import scramble
 from molharbor.llm.text import LOWER_CASE, split_words, text_batches
-from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder
+from molharbor.session import default_settings
+from molharbor.storage import RecordLog, checkpoint, literal_path, new_folder, scratch_folder
 
 # The text in a block of documents.
 BLOCK_BYTES = 6 << 20
@@ -68,6 +72,8 @@ MAX_WAVES = 8
 # The tokens that a task works on at a time. A shard with twice as many is split.
 SHARD_TOKENS = 400_000
 _MIN_SHARDS = 64
+# A task that reads saved rows once more takes the share of so many shards.
+_SCAN_SHARDS = 16
 
 # Good-Turing discounts counts up to this one; larger counts are trusted.
 MAX_DISCOUNTED_COUNT = 5
@@ -89,8 +95,16 @@ _TYPES = {
     **dict.fromkeys(["lower", "probability", "weight", "gain"], np.float64),
 }
 
+# A Python task has a fixed cost, so small files and shuffle partitions share one.
+_TASK_SETTINGS = {
+    **STEP_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 # Parquet settings for rows that each hold a whole block.
 _BLOCK_TABLES = {
+    "maxRecordsPerFile": "8",
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(4 << 20),
@@ -99,7 +113,14 @@ _BLOCK_TABLES = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
 }
-_BUNDLE_TABLES = {**_BLOCK_TABLES, "parquet.page.size.row.check.max": "32"}
+# Every wave reads all numbered blocks, and would have to decompress them again.
+_NUMBERED_TABLES = {**_BLOCK_TABLES, "compression": "none"}
+_BUNDLE_TABLES = {
+    **_BLOCK_TABLES,
+    "maxRecordsPerFile": "0",
+    "compression": "snappy",
+    "parquet.page.size.row.check.max": "32",
+}
 # The n-grams of a shard are written in order, which suits the delta encoding of Parquet 2.
 _MODEL_TABLES = {
     "maxRecordsPerFile": str(_FILE_ROWS),
@@ -139,9 +160,13 @@ class CountSummary:
 
     @cached_property
     def types(self) -> Mapping[str, type]:
-        """The type of each bundled column. Word numbers take four bytes while they fit."""
+        """The type of each bundled column. Word numbers and counts take four bytes while they fit.
+
+        No n-gram occurs more often than the most frequent word.
+        """
         number_type = np.int32 if FIRST_WORD + self.vocabulary_size < 1 << 31 else np.int64
-        return defaultdict(lambda: number_type, _TYPES)
+        count_type = np.int32 if self._classes[0].max() < 1 << 31 else np.int64
+        return defaultdict(lambda: number_type, _TYPES, count=count_type, end_count=count_type)
 
     def word_counts(self, ids: np.ndarray) -> np.ndarray:
         """The training count of each word, which follows from its number."""
@@ -152,6 +177,11 @@ class CountSummary:
         probabilities[UNKNOWN] = self.unknown_probability()
         return self._by_word(probabilities, ids)
 
+    def classified(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One word for each class of equally frequent ones, and the class of each of ``ids``."""
+        firsts = bounds_of(self._classes[1])[:-1]
+        return firsts, self._by_word(np.arange(len(firsts)), ids)
+
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
         small = np.take(self.discounted[order - 1], counts.astype(np.int64), mode="clip")
         return np.where(counts > MAX_DISCOUNTED_COUNT, counts - MIN_DISCOUNT, small)
@@ -219,6 +249,9 @@ class KatzModel:
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(f"{self.folder}/{name}"))
 
+    def _files(self, name: str) -> DataFrame:
+        return self.spark.read.load(literal_path(f"{self.folder}/{name}"), "binaryFile")
+
 
 def train_katz(
     docs: DataFrame, min_counts: Sequence[int] = (1, 1), folder: str | None = None
@@ -236,13 +269,15 @@ def train_katz(
     if sorted([1, *min_counts]) != [1, *min_counts]:
         raise ValueError("The least counts must be positive, and must not fall as the order rises.")
     spark = docs.sparkSession
-    with workspace(spark, "katz", _BLOCK_TABLES) as save:
+    with default_settings(spark, _TASK_SETTINGS), scratch_folder(spark, "blocks") as scratch:
         with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
             model = _count_words(hashed, folder or new_folder(spark, "katz-model"))
-            blocks = _numbered(hashed, model, model.summary.tokens, save)
-        for min_count in min_counts:
-            model = _add_order(blocks, model, min_count)
+            blocks = _numbered(hashed, model, model.summary.tokens, scratch)
+        if min_counts:
+            model = _add_orders(blocks, model, min_counts[:2])
+        for min_count in min_counts[2:]:
+            model = _add_orders(blocks, model, [min_count])
     RecordLog(spark, f"{model.folder}/summary").write(1, {"summary": asdict(model.summary)})
     return model
 
@@ -256,18 +291,21 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     are ignored, and an empty table gives an empty result.
     """
     spark, sums = docs.sparkSession, []
-    with workspace(spark, "blocks", _BLOCK_TABLES) as save_blocks, workspace(spark, "sums") as save:
+    with (
+        default_settings(spark, _TASK_SETTINGS),
+        scratch_folder(spark, "blocks") as scratch,
+        workspace(spark, "sums") as save,
+    ):
         with workspace(spark, "words", _BLOCK_TABLES) as save_words:
             hashed = save_words(_hashed_blocks(docs))
             (tokens,) = hashed.select(F.explode("lengths")).agg(F.zeroifnull(F.sum("col"))).first()
-            blocks = _numbered(hashed, model, tokens, save_blocks)
+            blocks = _numbered(hashed, model, tokens, scratch)
         layouts = [
             _Shards.by_context(tokens, order, model.summary).balanced(blocks, model.ngrams(order))
             for order in range(model.summary.order, 1, -1)
         ]
         for wave in range(layouts[0].waves if layouts else 0):
-            with workspace(spark, "terms", _BUNDLE_TABLES) as save_terms:
-                sums.append(save(_context_gains(blocks, model, layouts, wave, save_terms)))
+            sums.append(save(_context_gains(blocks, model, layouts, wave)))
         scores = _unigram_scores(blocks, model.summary)
         if sums:
             gains = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("gain").alias("gain"))
@@ -308,10 +346,10 @@ class _Shards:
         waves = _wave_total(tokens)
         return cls(order, _words(order - 1), waves, _shard_total(tokens / waves), summary.types)
 
-    def balanced(self, blocks: DataFrame, table: DataFrame) -> _Shards:
-        """Split the shards in which too many tokens of ``blocks`` would meet ``table``.
+    def balanced(self, blocks: DataFrame, table: DataFrame | None = None) -> _Shards:
+        """Split the shards in which too many tokens of ``blocks`` would meet.
 
-        Each part gets a copy of the table's shard, and more tokens than that copy has rows.
+        If each part needs a copy of its shard of ``table``, it gets more tokens than that has rows.
         """
 
         def count(grams: Columns) -> pa.RecordBatch:
@@ -323,15 +361,29 @@ class _Shards:
         asked = dict(asked.where(F.col("tokens") >= 2 * SHARD_TOKENS).collect())
         if not asked:
             return self
-        shard = sum(table[key] * step for key, step in self._steps.items()) % len(self._parts)
-        large = dict(table.groupBy(shard).count().where(F.col("count") > SHARD_TOKENS).collect())
+        large = {}
+        if table is not None:
+            shard = sum(table[key] * step for key, step in self._steps.items()) % len(self._parts)
+            sizes = table.groupBy(shard).count()
+            large = dict(sizes.where(F.col("count") > SHARD_TOKENS).collect())
         parts = {n: tokens // large.get(n, SHARD_TOKENS) for n, tokens in asked.items()}
         return replace(self, crowded={n: total for n, total in parts.items() if total > 1})
 
+    def scanned(self, saved: DataFrame) -> DataFrame:
+        """Saved rows in few tasks, for a pass that does little with each of them."""
+        cores = saved.sparkSession.sparkContext.defaultParallelism
+        return saved.coalesce(max(self.width // _SCAN_SHARDS, cores))
+
     def of(self, rows: Columns) -> np.ndarray:
         terms = (rows[key] * np.int64(step) for key, step in self._steps.items())
         return _remainders(reduce(np.add, terms), len(self._parts))
 
+    def is_split(self, rows: Columns) -> np.ndarray:
+        return (self._parts > 1)[self.of(rows)]
+
+    def is_first_part(self, shard: int) -> bool:
+        return shard < len(self._parts)
+
     def dealt(self, rows: Columns, salt: str | None = None) -> pa.RecordBatch:
         """Bundles of rows, in which the column ``salt`` picks the part of a crowded shard."""
         shards = self.of(rows)
@@ -380,8 +432,7 @@ def _hashed_blocks(docs: DataFrame) -> DataFrame:
     texts = docs.select(row, F.col("doc_id").cast("long"), "text")
     schema = _arrays("rows", "doc_ids", "lengths")
     schema += ", word_total long, words binary, counts binary, places binary"
-    blocks = texts.mapInArrow(tokenize, schema).withColumn("block", F.col("rows")[0])
-    return blocks.withColumn("lot", F.pmod(F.xxhash64("block"), MAX_WAVES))
+    return texts.mapInArrow(tokenize, schema).withColumn("block", F.col("rows")[0])
 
 
 def _count_words(hashed: DataFrame, folder: str) -> KatzModel:
@@ -403,11 +454,15 @@ def _count_words(hashed: DataFrame, folder: str) -> KatzModel:
     return KatzModel(hashed.sparkSession, folder, summary)
 
 
-def _numbered(hashed: DataFrame, model: KatzModel, tokens: int, save: Save) -> DataFrame:
-    """Number and save the blocks, a few lots at a time."""
-    turns = math.ceil(_wave_total(tokens) / 2)
-    lots = (F.col("lot").isin(*range(turn, MAX_WAVES, turns)) for turn in range(turns))
-    return reduce(DataFrame.union, (save(_numbered_blocks(hashed.where(c), model)) for c in lots))
+def _numbered(hashed: DataFrame, model: KatzModel, tokens: int, folder: str) -> DataFrame:
+    """Number the saved blocks and write them into ``folder``, some of their files at a time."""
+    names = sorted(path.rpartition("/")[2] for path in hashed.inputFiles())
+    turns = min(math.ceil(_wave_total(tokens) / 2), max(len(names), 1))
+    for turn in range(turns):
+        lot = hashed.where(F.col("_metadata.file_name").isin(names[turn::turns]))
+        blocks = _numbered_blocks(lot, model)
+        blocks.write.options(**_NUMBERED_TABLES).parquet(folder, mode="append")
+    return model.spark.read.schema(blocks.schema).parquet(literal_path(folder))
 
 
 def _numbered_blocks(hashed: DataFrame, model: KatzModel) -> DataFrame:
@@ -416,10 +471,12 @@ def _numbered_blocks(hashed: DataFrame, model: KatzModel) -> DataFrame:
     types = model.summary.types
     shards = max(_word_shard_total(hashed), _shard_total(model.summary.vocabulary_size))
 
+    def deal(words: Columns) -> pa.RecordBatch:
+        return bundled(words, words["word"] % shards, types)
+
     def look_up(bundles: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        words = unbundled(bundles, _TYPES)
-        places = pc.index_in(words["word"], vocabulary["word"])
-        numbers = vocabulary["number"].take(places).fill_null(UNKNOWN).to_numpy()
+        words = unbundled(bundles, types)
+        numbers = _looked_up(words, unbundled(vocabulary, types), ["word"], "number", UNKNOWN)
         found = {"place": words["place"], "number": numbers}
         return pa.table(bundled(found, words["block"], types))
 
@@ -431,7 +488,8 @@ def _numbered_blocks(hashed: DataFrame, model: KatzModel) -> DataFrame:
         documents = pa.table(_block(rows=rows, doc_ids=doc_ids, lengths=lengths))
         return documents.append_column("ids", _token_bytes(numbers[_tokens(places, lengths)]))
 
-    known = model.vocabulary().select(F.pmod("word", shards).alias("shard"), "word", "number")
+    columns = ["word", "number"]
+    known = _map_files(model._files("words"), columns, deal, bundle_schema(*columns))
     words = _block_words(hashed, shards, "block", "place").groupBy("shard")
     words = words.cogroup(known.groupBy("shard"))
     found = words.applyInArrow(look_up, bundle_schema("place", "number")).groupBy("shard")
@@ -459,61 +517,116 @@ def _block_words(hashed: DataFrame, shards: int, *more: str) -> DataFrame:
     return columns.mapInArrow(deal, bundle_schema(*names))
 
 
-def _add_order(blocks: DataFrame, model: KatzModel, min_count: int) -> KatzModel:
-    """Write the n-grams of the next higher order."""
-    order = model.summary.order + 1
-    contexts = _Shards.by_context(model.summary.tokens, order, model.summary)
+def _add_orders(blocks: DataFrame, model: KatzModel, min_counts: Sequence[int]) -> KatzModel:
+    """Write the n-grams of the next higher order, or the bigrams and the trigrams at once."""
+    cutoffs = dict(enumerate(min_counts, model.summary.order + 1))
+    summary, top = model.summary, max(cutoffs)
     # A bigram needs no table for its lower order, so it need not meet others that end alike.
-    ends = replace(contexts, keys=_words(order))
-    if order > 2:
-        ends = replace(ends, keys=ends.keys[1:])
-        ends = ends.balanced(blocks, model.ngrams(order - 1).select(contexts.keys).toDF(*ends.keys))
-    with workspace(model.spark, "counts", _BUNDLE_TABLES) as save:
-        parts = [save(_counted(blocks, model, ends, contexts, wave)) for wave in range(ends.waves)]
-        sizes = _small_count_sizes(reduce(DataFrame.union, parts))
-        discounted = [*model.summary.discounted, good_turing(sizes)]
-        summary = replace(model.summary, discounted=discounted, waves=ends.waves)
-        for wave, counts in enumerate(parts):
-            writer = _weighted(counts, summary, min_count).write.options(**_MODEL_TABLES)
-            writer.parquet(f"{model.folder}/ngrams-{order}/wave={wave}")
+    keys = _words(top)[1:] if top > 2 else _words(top)
+    ends = replace(_Shards.by_context(summary.tokens, top, summary), keys=keys)
+    if top == 3:
+        ends = ends.balanced(blocks)
+    elif top > 3:
+        ends = ends.balanced(blocks, model.ngrams(top - 1).select(_words(top - 1)).toDF(*keys))
+    with ExitStack() as stack:
+        # The counts of a wave leave the disk as soon as its n-grams are written.
+        scopes, parts = [stack.enter_context(ExitStack()) for _ in range(ends.waves)], []
+        for wave, scope in enumerate(scopes):
+            save = scope.enter_context(workspace(model.spark, "counts", _BUNDLE_TABLES))
+            parts.append(save(_counted(blocks, model, ends, wave)))
+        counts = ends.scanned(reduce(DataFrame.union, parts))
+        sizes = [_small_count_sizes(_of_order(counts, order), summary.types) for order in cutoffs]
+        discounted = [*summary.discounted, *map(good_turing, sizes)]
+        summary = replace(summary, discounted=discounted, waves=ends.waves)
+        for wave, scope in enumerate(scopes):
+            for order, min_count in cutoffs.items():
+                rows = _weighted(_of_order(parts[wave], order), summary, order, min_count)
+                path = f"{model.folder}/ngrams-{order}/wave={wave}"
+                rows.write.options(**_MODEL_TABLES).parquet(path)
+            scope.close()
     return replace(model, summary=summary)
 
 
-def _counted(
-    blocks: DataFrame, model: KatzModel, ends: _Shards, contexts: _Shards, wave: int
-) -> DataFrame:
-    """A wave's n-grams, bundled by context, with their ``count`` and ``lower`` probability."""
+def _counted(blocks: DataFrame, model: KatzModel, ends: _Shards, wave: int) -> DataFrame:
+    """A wave's n-grams of the orders that the model lacks, counted and bundled by context.
+
+    The trigrams that end alike add up to a bigram, so one shuffle of the corpus counts both.
+    """
     summary, words = model.summary, _words(ends.order)
+    orders = range(summary.order + 1, ends.order + 1)
+    contexts = {order: _Shards.by_context(summary.tokens, order, summary) for order in orders}
+    names = [name for order in orders for name in _count_columns(order).values()]
 
     def count_block(grams: Columns) -> pa.RecordBatch:
-        counts = summed({**grams, "count": np.ones_like(grams["row"])}, words, "count")
-        return ends.dealt(counts, salt="word_1")
+        counts = {**{word: grams[word] for word in words}, "count": np.ones_like(grams["word_1"])}
+        if ends.order != 3:
+            return ends.dealt(summed(counts, words, "count"), salt="word_1")
+        if not ends.crowded:
+            return ends.dealt(counts)
+        # Few trigrams repeat within a block, so only those of split shards are summed this early.
+        is_split = ends.is_split(counts)
+        split = summed(taken(counts, is_split), words, "count")
+        # A part of a split shard sees only some trigrams of a bigram. It is told their total as
+        # a trigram that begins with the unknown word, which no training text has.
+        totals = summed(split, ends.keys, "count")
+        totals = {"word_1": np.full_like(totals["word_2"], UNKNOWN), **totals}
+        bundles = [ends.dealt(rows, salt="word_1") for rows in (taken(counts, ~is_split), split)]
+        return pa.concat_batches([*bundles, ends.copied(totals)])
+
+    def by_context(*tables: Columns) -> pa.Table:
+        batches = [
+            contexts[order].dealt(grams).rename_columns(_count_columns(order))
+            for order, grams in zip(orders, tables)
+        ]
+        return stacked(batches, names)
 
     def count_bigrams(bundles: pa.Table) -> pa.Table:
-        grams = summed(unbundled(bundles, ends.types), words, "count")
-        grams["lower"] = summary.word_probabilities(grams["word_2"])
-        return pa.table(contexts.dealt(grams))
+        return by_context(summed(unbundled(bundles, ends.types), words, "count"))
+
+    def count_trigrams(bundles: pa.Table) -> pa.Table:
+        grams = summed(unbundled(bundles, ends.types), [*ends.keys, "word_1"], "count")
+        bounds, is_total = run_bounds(grams["word_2"], grams["word_3"]), grams["word_1"] == UNKNOWN
+        totals = grams["count"][is_total] if is_total.any() else run_sums(grams["count"], bounds)
+        grams["end_count"] = totals.repeat(np.diff(bounds))
+        firsts = bounds[:-1] if ends.is_first_part(bundles["shard"][0].as_py()) else bounds[:0]
+        values = [grams[name][firsts] for name in [*ends.keys, "end_count"]]
+        bigrams = dict(zip(_count_columns(2), values))
+        return by_context(bigrams, taken(grams, ~is_total) if is_total.any() else grams)
 
     def count_longer(bundles: pa.Table, stored: pa.Table) -> pa.Table:
         grams = summed(unbundled(bundles, ends.types), words, "count")
         grams["lower"] = _looked_up(grams, unbundled(stored, ends.types), ends.keys, "probability")
-        return pa.table(contexts.dealt(grams))
+        return by_context(grams)
 
     counts = _map_ngrams(blocks, ends, wave, count_block, bundle_schema(*words, "count"))
-    shards, schema = counts.groupBy("shard"), bundle_schema(*words, "count", "lower")
-    if ends.order == 2:
-        return shards.applyInArrow(count_bigrams, schema)
+    shards, schema = counts.groupBy("shard"), bundle_schema(*names)
+    if ends.order <= 3:
+        return shards.applyInArrow(count_bigrams if ends.order == 2 else count_trigrams, schema)
     lower = _stored(model, ends, wave, ends.keys)
     return shards.cogroup(lower.groupBy("shard")).applyInArrow(count_longer, schema)
 
 
-def _small_count_sizes(counts: DataFrame) -> dict[int, int]:
+def _count_columns(order: int) -> dict[str, str]:
+    """The columns of counted n-grams, each with its name beside those of another order.
+
+    A trigram has the count of the bigram that it ends in, a longer n-gram its end's probability.
+    """
+    backoff = {2: [], 3: ["end_count"]}.get(order, ["lower"])
+    return {name: f"order_{order}_{name}" for name in [*_words(order), "count", *backoff]}
+
+
+def _of_order(counts: DataFrame, order: int) -> DataFrame:
+    columns = [F.col(saved).alias(name) for name, saved in _count_columns(order).items()]
+    return counts.select("shard", *columns).where(F.col("count").isNotNull())
+
+
+def _small_count_sizes(counts: DataFrame, types: Mapping[str, type]) -> dict[int, int]:
     """How many n-grams have each of the counts that Good-Turing looks at."""
     small = np.arange(1, MAX_DISCOUNTED_COUNT + 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = unbundled(pa.table(batch), _TYPES)["count"]
+            found = unbundled(pa.table(batch), types)["count"]
             sizes = [np.count_nonzero(found == count) for count in small]
             yield pa.record_batch({"count": small, "size": np.array(sizes, np.int64)})
 
@@ -521,53 +634,56 @@ def _small_count_sizes(counts: DataFrame) -> dict[int, int]:
     return dict(sizes.groupBy("count").sum("size").collect())
 
 
-def _weighted(counts: DataFrame, summary: CountSummary, min_count: int) -> DataFrame:
+def _weighted(counts: DataFrame, summary: CountSummary, order: int, min_count: int) -> DataFrame:
     """The n-grams to store. One per context has the weight that makes its distribution sum to 1.
 
     A context adds at most one n-gram for each word of the vocabulary to its shard.
     """
-    words = _words(summary.order)
+    words = _words(order)
+    names = [*words, "count", "context_count"]
+
+    def lower(grams: Columns) -> np.ndarray:
+        if order == 2:
+            return summary.word_probabilities(grams["word_2"])
+        if order == 3:
+            # Some token follows every word, so a word is a context as often as it occurs.
+            return summary.discount(2, grams["end_count"]) / summary.word_counts(grams["word_2"])
+        return grams["lower"]
 
     def weigh(bundles: pa.Table) -> pa.Table:
         grams = unbundled(bundles, summary.types)
         grams = taken(grams, sorted_runs([grams[word] for word in words])[0])
         bounds = run_bounds(*(grams[word] for word in words[:-1]))
-        grams["context_count"] = run_sums(grams["count"], bounds).repeat(np.diff(bounds))
+        grams["context_count"] = run_sums(grams["count"], bounds, np.int64).repeat(np.diff(bounds))
         if min_count > 1:
             grams = taken(grams, grams["count"] >= min_count)
             bounds = run_bounds(*(grams[word] for word in words[:-1]))
-        kept = run_sums(summary.discount(summary.order, grams["count"]), bounds)
+        kept = run_sums(summary.discount(order, grams["count"]), bounds)
         freed = np.maximum(1 - kept / grams["context_count"][bounds[:-1]], 1e-15)
-        unclaimed = np.maximum(1 - run_sums(grams.pop("lower"), bounds), 1e-15)
+        unclaimed = np.maximum(1 - run_sums(lower(grams), bounds), 1e-15)
         weights = np.full(bounds[-1], np.nan)
         weights[bounds[:-1]] = np.log10(freed / unclaimed)
-        longs = {name: column.astype(np.int64, copy=False) for name, column in grams.items()}
+        longs = {name: grams[name].astype(np.int64, copy=False) for name in names}
         return pa.table({**longs, "weight": pa.array(weights, mask=np.isnan(weights))})
 
-    schema = _longs(*words, "count", "context_count") + ", weight double"
-    return counts.groupBy("shard").applyInArrow(weigh, schema)
+    return counts.groupBy("shard").applyInArrow(weigh, _longs(*names) + ", weight double")
 
 
 def _context_gains(
-    blocks: DataFrame, model: KatzModel, layouts: Sequence[_Shards], wave: int, save: Save
+    blocks: DataFrame, model: KatzModel, layouts: Sequence[_Shards], wave: int
 ) -> DataFrame:
     """The log10 ``gain`` over their unigram probabilities of each ``row``'s tokens in a wave."""
-    top, gains = layouts[0], []
+    top = layouts[0]
     schema = bundle_schema("row", *_words(top.order))
     pending = _map_ngrams(blocks, top, wave, lambda grams: top.dealt(grams, salt="row"), schema)
     for shards, below in zip(layouts, [*layouts[1:], None]):
         table = _stored(model, shards, wave, _words(shards.order), "weight")
-        found = _backed_off(pending, table, model.summary, shards, below)
-        if below:
-            found = save(found)
-            pending = found.where(~F.col("done")).drop("done", "gain")
-        gains.append(found.where("done").select("shard", "row", "gain"))
+        pending = _backed_off(pending, table, model.summary, shards, below)
 
     def add_up(bundles: pa.Table) -> pa.Table:
         return pa.table(summed(unbundled(bundles, _TYPES), ["row"], "gain"))
 
-    by_row = reduce(DataFrame.union, gains).groupBy("shard")
-    return by_row.applyInArrow(add_up, "row long, gain double")
+    return pending.groupBy("shard").applyInArrow(add_up, "row long, gain double")
 
 
 def _backed_off(
@@ -577,34 +693,37 @@ def _backed_off(
     shards: _Shards,
     below: _Shards | None,
 ) -> DataFrame:
-    """Bundles of one order's gains, which are ``done``, and of the tokens left for ``below``."""
+    """Bundles of the gains down to this order, and of the tokens left for ``below``.
+
+    Gains are dealt by row into shards with negative numbers, so one shuffle carries both kinds.
+    """
     words = _words(shards.order)
     shorter = words[:-1] if below else []
+    names = ["row", *shorter, "gain"]
 
-    def look_up(bundles: pa.Table, entries: pa.Table) -> pa.Table:
-        grams, stored = unbundled(bundles, shards.types), unbundled(entries, shards.types)
-        found = _looked_up(grams, stored, words, "probability")
+    def by_row(sums: Columns) -> pa.RecordBatch:
+        homes = _remainders(scramble(sums["row"]).view(np.int64), shards.width)
+        bundles = bundled(sums, homes, _TYPES)
+        return bundles.set_column(0, "shard", pc.subtract(-1, bundles["shard"]))
+
+    def look_up(key: tuple[pa.Scalar], bundles: pa.Table, entries: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            earlier = unbundled(bundles.select(["shard", "row", "gain"]), _TYPES)
+            return stacked([by_row(summed(earlier, ["row"], "gain"))], names)
+        grams = unbundled(bundles.select(["shard", "row", *words]), shards.types)
+        found, weights = _matches(grams, unbundled(entries, shards.types), words)
         gains = np.log10(found / summary.word_probabilities(grams[words[-1]]))
         gaps = np.flatnonzero(np.isnan(found))
-        missing = taken(grams, gaps)
-        weights = taken(stored, np.flatnonzero(~np.isnan(stored["weight"])))
-        gains[gaps] = np.nan_to_num(_looked_up(missing, weights, words[:-1], "weight"))
+        gains[gaps], missing = weights[gaps], taken(grams, gaps)
 
         runs = run_bounds(grams["row"])
-        sums = {"row": grams["row"][runs[:-1]], "gain": run_sums(gains, runs)}
-        homes = _remainders(scramble(sums["row"]).view(np.int64), shards.width)
-        results = {True: bundled(sums, homes, _TYPES)}
+        results = [by_row({"row": grams["row"][runs[:-1]], "gain": run_sums(gains, runs)})]
         if below:
             rest = {name: missing[word] for name, word in zip(shorter, words[1:])}
-            results[False] = below.dealt({"row": missing["row"], **rest}, salt="row")
-        tables = [
-            pa.table(rows).append_column("done", pa.repeat(done, len(rows)))
-            for done, rows in results.items()
-        ]
-        names = ["shard", "row", *shorter, "gain", "done"]
-        return pa.concat_tables(tables, promote_options="default").select(names)
+            results.append(below.dealt({"row": missing["row"], **rest}, salt="row"))
+        return stacked(results, names)
 
-    schema = bundle_schema("row", *shorter, "gain") + ", done boolean"
+    schema = bundle_schema(*names)
     return pending.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(look_up, schema)
 
 
@@ -614,16 +733,17 @@ def _unigram_scores(blocks: DataFrame, summary: CountSummary) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, doc_ids, lengths, packed in _blocks(batches):
             ids, bounds = _tokens(packed, lengths), bounds_of(lengths.to_numpy())
-            counts = summary.word_counts(ids)
+            words, classes = summary.classified(ids)
+            counts = summary.word_counts(words)
             additive = (counts + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary_size + 1))
             yield pa.record_batch(
                 {
                     "row": rows,
                     "doc_id": doc_ids,
                     "n_tokens": lengths,
-                    "n_known": run_sums(counts > 0, bounds, np.int64),
-                    "base_score": run_sums(np.log10(additive), bounds),
-                    "score": run_sums(np.log10(summary.word_probabilities(ids)), bounds),
+                    "n_known": run_sums((counts > 0)[classes], bounds, np.int64),
+                    "base_score": run_sums(np.log10(additive)[classes], bounds),
+                    "score": run_sums(np.log10(summary.word_probabilities(words))[classes], bounds),
                 }
             )
 
@@ -655,43 +775,73 @@ def _map_ngrams(
             grams = {name: word.astype(shards.types[name]) for name, word in zip(names, words)}
             yield function({"row": rows.to_numpy().repeat(np.diff(bounds)), **grams})
 
-    return blocks.select("rows", "lengths", "ids").mapInArrow(spell_out, schema)
+    return shards.scanned(blocks.select("rows", "lengths", "ids")).mapInArrow(spell_out, schema)
 
 
 def _stored(
     model: KatzModel, shards: _Shards, wave: int, words: Sequence[str], *more: str
 ) -> DataFrame:
-    """Bundles of a wave's stored n-grams as ``words``, with ``probability`` and ``more`` columns.
-
-    Tasks get the model's small files whole, since Spark hands rows to Python value by value.
-    """
+    """Bundles of a wave's stored n-grams as ``words``, with ``probability`` and ``more``."""
     summary, order = model.summary, len(words)
     columns = [*_words(order), "count", "context_count", *more]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(entries: Columns) -> pa.RecordBatch:
+        rows = dict(zip([*words, *columns[order:]], entries.values()))
+        if summary.waves % shards.waves:
+            rows = taken(rows, _remainders(rows[words[-2]], shards.waves) == wave)
+        probability = summary.discount(order, rows.pop("count")) / rows.pop("context_count")
+        return shards.copied({**rows, "probability": probability})
+
+    files = model._files(f"ngrams-{order}")
+    if (common := math.gcd(shards.waves, summary.waves)) > 1:
+        files = files.where(F.col("wave") % common == wave % common)
+    schema = bundle_schema(*words, *more, "probability")
+    return _map_files(shards.scanned(files), columns, deal, schema)
+
+
+def _map_files(
+    files: DataFrame, columns: list[str], function: Callable[[Columns], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Give ``function`` these columns of each of a model's files.
+
+    Tasks get the small files whole, since Spark hands rows to Python value by value.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (content,) in _blocks(batches):
             file = pq.ParquetFile(content)
             for batch in file.iter_batches(_FILE_ROWS, columns=columns, use_threads=False):
-                values = (batch[name].to_numpy(zero_copy_only=False) for name in columns)
-                rows = dict(zip([*words, *columns[order:]], values))
-                if summary.waves % shards.waves:
-                    rows = taken(rows, _remainders(rows[words[-2]], shards.waves) == wave)
-                kept = summary.discount(order, rows.pop("count"))
-                probability = kept / rows.pop("context_count")
-                yield shards.copied({**rows, "probability": probability})
-
-    files = model.spark.read.load(literal_path(f"{model.folder}/ngrams-{order}"), "binaryFile")
-    if (common := math.gcd(shards.waves, summary.waves)) > 1:
-        files = files.where(F.col("wave") % common == wave % common)
-    return files.select("content").mapInArrow(deal, bundle_schema(*words, *more, "probability"))
+                yield function({n: batch[n].to_numpy(zero_copy_only=False) for n in columns})
+
+    return files.select("content").mapInArrow(read, schema)
+
 
+def _looked_up(
+    rows: Columns, table: Columns, keys: Sequence[str], value: str, default: float = np.nan
+) -> np.ndarray:
+    """The table's ``value`` for the keys of each row, or ``default``."""
+    return np.append(table[value], default)[_places(rows, table, keys)]
 
-def _looked_up(rows: Columns, table: Columns, keys: Sequence[str], value: str) -> np.ndarray:
-    """The table's ``value`` for the keys of each row, or NaN."""
-    size = len(table[value])
+
+def _matches(grams: Columns, stored: Columns, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's stored probability or NaN, and its context's weight or 0.
+
+    A context is known by the place of its weight, which fits one integer together with a word.
+    """
+    weighted = np.flatnonzero(~np.isnan(stored["weight"]))
+    contexts = {word: stored[word][weighted] for word in words[:-1]}
+    both = {word: np.concatenate([stored[word], grams[word]]) for word in contexts}
+    known, asked = np.split(_places(both, contexts, words[:-1]) + 1, [len(stored["weight"])])
+    rows, table = {**grams, "context": asked}, {**stored, "context": known}
+    found = _looked_up(rows, table, ["context", words[-1]], "probability")
+    return found, np.append(0, stored["weight"][weighted])[asked]
+
+
+def _places(rows: Columns, table: Columns, keys: Sequence[str]) -> np.ndarray:
+    """Where the keys of each row stand in a table that repeats none, or -1."""
+    size = len(table[keys[0]])
     codes = sort_codes([np.concatenate([table[key], rows[key]]) for key in keys])
-    places = pc.index_in(codes[size:], pa.array(codes[:size])).fill_null(size)
-    return np.append(table[value], np.nan)[places.to_numpy()]
+    return pd.Index(codes[:size]).get_indexer(codes[size:])
 
 
 def _remainders(values: np.ndarray, divisor: int) -> np.ndarray:
@@ -716,12 +866,19 @@ def _bytes(values: np.ndarray) -> pa.Array:
 
 
 def _token_bytes(tokens: np.ndarray) -> pa.Array:
-    """A block's tokens as one value, in the narrowest integers that hold them."""
-    return _bytes(tokens.astype(np.min_scalar_type(tokens.max(initial=0))))
+    """A block's tokens as one value: all their low 16 bits, then the rest as narrow as they fit."""
+    high = tokens >> 16
+    parts = tokens.astype(np.uint16), high.astype(np.min_scalar_type(high.max(initial=0)))
+    return _bytes(np.concatenate([part.view(np.uint8) for part in parts]))
 
 
 def _tokens(packed: pa.Buffer, lengths: pa.Array) -> np.ndarray:
-    return np.frombuffer(packed, f"u{len(packed) // pc.sum(lengths).as_py()}")
+    size = pc.sum(lengths).as_py()
+    high = np.frombuffer(packed, f"u{len(packed) // size - 2}", offset=2 * size)
+    tokens = high.astype(np.uint32 if high.itemsize <= 2 else np.uint64)
+    tokens <<= 16
+    tokens |= np.frombuffer(packed, np.uint16, size)
+    return tokens
 
 
 def _block(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from molharbor.llm import KatzModel, bundles, frames, katz, queries, score_documents, train_katz
@@ -152,6 +153,49 @@ def test_crowded_shards_are_split_without_changing_scores(spark, monkeypatch):
         assert row[1:] == pytest.approx(plain.row(texts[row.doc_id]), rel=1e-9)
 
 
+def test_one_shuffle_of_the_corpus_counts_bigrams_and_trigrams(spark, monkeypatch):
+    monkeypatch.setattr(katz, "MAX_WAVES", 3)
+    monkeypatch.setattr(katz, "MIN_WAVE_TOKENS", 100)
+    monkeypatch.setattr(katz, "SHARD_TOKENS", 50)
+    map_ngrams, passes = katz._map_ngrams, []
+
+    def recorded(blocks, shards, wave, *rest):
+        if wave is not None:
+            passes.append((wave, bool(shards.crowded)))
+        return map_ngrams(blocks, shards, wave, *rest)
+
+    monkeypatch.setattr(katz, "_map_ngrams", recorded)
+    rng = random.Random(4)
+    texts = [f"{zipf_text(rng, 2)} of the {zipf_text(rng, 1)}" for _ in range(300)] + [None] * 120
+    model = train_katz(frame(spark, list(enumerate(texts))))
+
+    assert passes == [(0, True), (1, True), (2, True)]
+    plain = PlainKatz(texts, (1, 1))
+    for order in (2, 3):
+        counts = Counter(gram for text in texts for gram in plain.grams(text, order))
+        expected = [(n, plain.probability(gram[:-1], gram[-1])) for gram, n in counts.items()]
+        stored = model.ngrams(order).select("count", "probability").collect()
+        assert np.array(sorted(stored)) == pytest.approx(np.array(sorted(expected)), rel=1e-9)
+        weights = sorted(10**row.weight for row in model.weights(order).collect())
+        contexts = {gram[:-1] for gram in counts}
+        assert weights == pytest.approx(sorted(map(plain.weight, contexts)), rel=1e-9)
+
+
+def test_counts_beyond_four_bytes_survive_bundling():
+    summary = katz.CountSummary(1, [[1 << 31, 1], [1, 1]], [katz.good_turing({})])
+    rows = dict.fromkeys(["count", "end_count"], np.array([1 << 31]))
+    table = bundles.stacked([bundles.bundled(rows, np.zeros(1, np.int64), summary.types)], rows)
+    assert bundles.unbundled(table, summary.types) == rows
+
+
+@pytest.mark.parametrize(("bits", "width"), [(4, 3), (17, 3), (24, 3), (25, 4), (32, 4), (40, 6)])
+def test_tokens_of_any_vocabulary_are_packed_without_loss(bits, width):
+    numbers = [0, (1 << bits) - 1, 1 << (bits - 1)]
+    packed = katz._token_bytes(np.array(numbers))[0].as_buffer()
+    assert len(packed) == width * len(numbers)
+    assert katz._tokens(packed, pa.array([1, 2])).tolist() == numbers
+
+
 @pytest.mark.parametrize("bits", [4, 22, 31, 50])
 def test_ngrams_of_large_vocabularies_are_told_apart(bits):
     numbers = np.random.default_rng(3).choice([0, 1, (1 << bits) - 2, (1 << bits) - 1], (3, 500))
